@@ -1,0 +1,24 @@
+"""The basic operators on their own, on a folder that holds ``prices``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakegauge.operators.lineage import stamp
+from lakegauge.operators.relational import keep_columns, row_count
+from lakegauge.plans.queries import TRIAL_RUN
+from lakegauge.sources.tables import load_table
+
+
+def collection_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection date of every price, repeats included."""
+    return keep_columns(load_table(spark, data_dir, "prices"), ["collected_on"])
+
+
+def price_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of prices."""
+    return row_count(load_table(spark, data_dir, "prices"))
+
+
+def stamped_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each delivery, stamped with the run that saw it."""
+    deliveries = load_table(spark, data_dir, "prices").groupBy("delivery_id").count()
+    return stamp(deliveries.withColumnRenamed("count", "row_count"), TRIAL_RUN)

@@ -1,0 +1 @@
+SELECT collected_on FROM prices

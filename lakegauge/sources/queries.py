@@ -1,0 +1,42 @@
+"""The readers and writers on their own, on a folder of tables. Output goes to scratch space."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakegauge.functions.expressions import to_ddl
+from lakegauge.prices.rules import PRICE_COLUMNS
+from lakegauge.sources.csv import read_records, read_texts, read_written_csv, write_csv
+from lakegauge.sources.csv_inference import describe_schema, infer_columns
+from lakegauge.sources.history import append_history, append_new_runs, read_history
+from lakegauge.sources.scratch import scratch_folder
+from lakegauge.sources.tables import load_table, table_path
+
+
+def raw_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the raw price files, typed, with null for what is missing or ill-formed."""
+    return read_records(spark, table_path(data_dir, "price_csv"), PRICE_COLUMNS)
+
+
+def raw_price_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column types that fit the raw price files taken together."""
+    texts = read_texts(spark, table_path(data_dir, "price_csv"), list(PRICE_COLUMNS))
+    return describe_schema(spark, infer_columns(texts))
+
+
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed raw records out as well-formed CSV, and return what the output folder holds."""
+    target = f"{scratch_folder(spark, 'export')}/output"
+    write_csv(raw_price_records(spark, data_dir), target)
+    return read_written_csv(spark, target, to_ddl(PRICE_COLUMNS))
+
+
+def recorded_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of the lake's history of check results."""
+    return read_history(spark, table_path(data_dir, "check_history"))
+
+
+def restored_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the check history with the purged runs that the warehouse still has, and return it."""
+    history = scratch_folder(spark, "history")
+    append_history(recorded_checks(spark, data_dir), history)
+    append_new_runs(load_table(spark, data_dir, "warehouse_checks"), history)
+    return read_history(spark, history)

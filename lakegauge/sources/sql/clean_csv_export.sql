@@ -1,0 +1 @@
+-- include sources/sql/raw_price_records.sql
