@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.paths import bucket_of
-from lakegauge.lake.planning import transfers
+from lakegauge.lake.planning import LISTING_COLUMNS, transfers
 from lakegauge.operators.combine import side_by_side
 from lakegauge.sources.tables import constant_table
 from lakegauge.sources.versioned import VersionedTable
@@ -32,7 +32,7 @@ class ObjectCatalog:
         return self
 
     def listing(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(*LISTING_COLUMNS)
 
     def apply_removals(self, plan: DataFrame) -> None:
         """Take exactly the planned paths out of the listing."""

@@ -8,7 +8,7 @@ common object stores.
 import posixpath
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegauge.operators.combine import stack
-from lakegauge.session import shuffle_partitions
+from lakegauge.session import run_together, shuffle_partitions
 from lakegauge.sources.scratch import materialize
 from lakegauge.sources.tables import constant_table
 
@@ -46,11 +47,14 @@ class FileTree:
     root: str
 
     @classmethod
-    def at(cls, uri: str) -> "FileTree":
-        """The tree at an absolute path or a URI. Build one directly to give a file system its own endpoint."""
-        if uri.startswith("file:"):
-            return cls(fs.LocalFileSystem(), "/" + uri.removeprefix("file:").strip("/"))
-        filesystem, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    def at(cls, uri: str, s3_endpoint: str | None = None) -> "FileTree":
+        """The tree at an absolute path or a URI. ``s3_endpoint`` is the URL of an S3-compatible store."""
+        scheme, _, path = uri.partition(":")
+        if scheme == "file":
+            return cls(fs.LocalFileSystem(), "/" + path.strip("/"))
+        if scheme in ("s3", "s3a"):
+            return cls(fs.S3FileSystem(endpoint_override=s3_endpoint), path.strip("/"))
+        filesystem, root = fs.FileSystem.from_uri(uri)
         return cls(filesystem, root.rstrip("/"))
 
     def path_of(self, object_path: str) -> str:
@@ -77,6 +81,11 @@ def list_files(spark: SparkSession, tree: FileTree, entries_per_task: int = ENTR
         folders = folders.repartition(shuffle_partitions(spark), "object_path")
 
 
+def inventory(spark: SparkSession, trees: Sequence[FileTree]) -> DataFrame:
+    """The listings of several trees together. ``root`` says which one an object's path is relative to."""
+    return stack(run_together(spark, lambda tree: list_files(spark, tree).withColumn("root", F.lit(tree.root)), trees))
+
+
 def copy_files(plan: DataFrame, source: FileTree, target: FileTree) -> int:
     """Copy the planned paths from one tree to the same paths in another, and return how many there were.
 

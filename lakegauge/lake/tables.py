@@ -25,8 +25,11 @@ class ExpiringTable:
     """A table stored in one folder per week of ``time_column``, so that retention is cheap however large it is."""
 
     def __init__(self, spark: SparkSession, root: str, time_column: str):
-        self.table = VersionedTable(spark, root, partition_by=f"unix_date({week_start(time_column)})")
+        week = f"unix_date({week_start(time_column)})"
+        self.table = VersionedTable(spark, root, partition_by=week)
         self._time_column = time_column
+        if self.table.current.partition_by != week:
+            raise ValueError(f"the table at {root} is not stored by week of {time_column}")
 
     def expire(self, retention: Retention) -> None:
         """Take the expired rows out in one atomic step.
@@ -67,9 +70,9 @@ def compact_history(
     return table
 
 
-def plan_superseded_purge(table: VersionedTable, retention: Retention) -> DataFrame:
+def plan_superseded_purge(table: VersionedTable, retention: Retention, s3_endpoint: str | None = None) -> DataFrame:
     """The data files of a versioned table that no version has used within the retention, relative to its root."""
-    listing = list_files(table.spark, FileTree.at(table.root))
+    listing = list_files(table.spark, FileTree.at(table.root, s3_endpoint))
     in_use = {folder for version in table.versions_since(retention.cutoff) for folder in version.folders}
     used = constant_table(table.spark, [{"folder": f"{folder}/"} for folder in in_use], "folder string")
     old_data = listing.filter(is_below("object_path", ["data"]) & retention.has_expired("modified_at"))

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import quoted
+from lakegauge.functions.expressions import named, quoted
+from lakegauge.operators.frequent import heavy_hitters
 from lakegauge.session import shuffle_partitions
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.scratch import materialize, scratch_folder
 
-# A key with more than this share of the rows is salted, so at most a thousand keys are.
-HOT_SHARE = 0.001
+# Pieces are hashed to tasks, so it takes many per task to load the tasks evenly.
+_PIECES_PER_TASK = 32
+_MAX_PIECES = 10_000
 
 _SALT = "_salt"
 
@@ -47,18 +49,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Cut each hot key into pieces in proportion to its share, and give every piece a copy of the key's partner."""
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)})"
-    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()
-    if not hot_hashes:
-        return join_null_safe(rows, per_key, keys, how)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
+    pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
+    hot = heavy_hitters(rows, key_hash, 1 / pieces).select(*named(_hash="item", _salts=f"int(ceil(share * {pieces}))"))
+    # Stored, because both sides must see the same estimates. Shares add up to 1, so it has about `pieces` rows at most.
+    hot = F.broadcast(materialize(hot))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.withColumn("_hash", F.expr(key_hash)).join(hot, "_hash", "left").fillna({"_salts": 1})
+        return counted.withColumn(_SALT, F.expr(salt)).drop("_hash", "_salts")
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salts = f"if({is_hot}, {shuffle_partitions(rows.sparkSession)}, 1)"
     # The partition id separates identical rows and, unlike a random number, is the same when a task is retried.
-    content = ", ".join(quoted(name) for name, kind in types.items() if "map<" not in kind)
-    spread = rows.withColumn(_SALT, F.expr(f"pmod(hash(spark_partition_id(), {content}), {salts})"))
-    copied = per_key.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    content = [quoted(name) for name, kind in types.items() if "map<" not in kind]
+    spread = salted(rows.withColumn(_SALT, F.hash(F.spark_partition_id(), *content)), f"pmod({_SALT}, _salts)")
+    copied = salted(per_key, "explode(sequence(0, _salts - 1))")
     return join_null_safe(spread, copied, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.joins import join_null_safe
+from lakegauge.session import shuffle_partitions
 from lakegauge.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -53,6 +54,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    is_shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -75,8 +77,8 @@ class OrderedGroups:
             carried[f"_carried_{name}"] = running.aggregate(name).over(across_slices.rowsBetween(*running.frame))
         per_slice = self.sliced.groupBy(*self.keys, _SLICE).agg(*named(**totals))
         combined = {name: F.expr(running.combine(name, f"_carried_{name}")) for name, running in columns.items()}
-        joined = self._carry_over(self.sliced.withColumns(local), per_slice, carried)
-        return replace(self, sliced=joined.withColumns(combined).drop(*carried))
+        joined = self._carry_over(self._one_slice_per_task().withColumns(local), per_slice, carried)
+        return replace(self, sliced=joined.withColumns(combined).drop(*carried), is_shuffled=True)
 
     def with_preceding(self, name: str, value: str, count: int) -> "OrderedGroups":
         """Add an array with the non-null ``value`` of the up to ``count`` rows just before each row, oldest first."""
@@ -85,7 +87,8 @@ class OrderedGroups:
         def last_values(values: str) -> Column:
             return F.expr(f"slice({values}, greatest(size({values}) - {count - 1}, 1), {count})")
 
-        local = self.sliced.withColumn(name, F.collect_list(F.expr(value)).over(in_slice.rowsBetween(-count, -1)))
+        recent = F.collect_list(F.expr(value)).over(in_slice.rowsBetween(-count, -1))
+        local = self._one_slice_per_task().withColumn(name, recent)
         tails = (
             local.withColumn("_is_last", F.lead(F.lit(False), default=True).over(in_slice))
             .filter("_is_last")
@@ -94,7 +97,13 @@ class OrderedGroups:
         carried = {"_carried": F.flatten(F.collect_list("_tail").over(across_slices.rowsBetween(-count, -1)))}
         joined = self._carry_over(local, tails, carried)
         combined = F.coalesce(last_values(f"concat(_carried, {name})"), name)
-        return replace(self, sliced=joined.withColumn(name, combined).drop("_carried"))
+        return replace(self, sliced=joined.withColumn(name, combined).drop("_carried"), is_shuffled=True)
+
+    def _one_slice_per_task(self) -> DataFrame:
+        """Left to itself, a window would hash the slices and could put several in one task."""
+        if self.is_shuffled:
+            return self.sliced
+        return self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
 
     def _windows(self) -> tuple[WindowSpec, WindowSpec]:
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)

@@ -13,7 +13,7 @@ from lakegauge.sources.filesystem import require_apart
 logger = logging.getLogger(__name__)
 
 
-def extract(
+def extract_columns(
     spark: SparkSession, source: str, target: str, columns: Sequence[str], header: Sequence[str] | None = None
 ) -> dict[str, str]:
     """Replace ``target`` with these columns of every record, their text unchanged, and return the source's schema.

@@ -14,10 +14,10 @@ from lakegauge.operators.combine import side_by_side, stack
 from lakegauge.operators.lineage import RUN_STAMP, Run
 from lakegauge.operators.relational import row_count
 from lakegauge.plans.audited import audited_extract
-from lakegauge.plans.extract import extract
+from lakegauge.plans.extract import extract_columns
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.plans.quality import check_table, check_tables, profile_table, publish_quality
-from lakegauge.plans.telemetry import measure_workload, publish_telemetry
+from lakegauge.plans.telemetry import WORKLOAD_SIZES, measure_workload, publish_telemetry
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_SUITE, SUBJECT_TABLE
 from lakegauge.quality.checks import FAILURE, Check
 from lakegauge.quality.repository import METRIC_COLUMNS
@@ -38,7 +38,6 @@ from lakegauge.warehouse.tables import (
 )
 
 TRIAL_RUN = Run(SUBJECT_TABLE, "run-1", datetime(2025, 7, 1))
-WORKLOAD_SIZES = (500, 1000, 1500)
 
 # The key, the required column and the amount of each sales table.
 SALES_TABLES = {
@@ -52,7 +51,7 @@ SALES_TABLES = {
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the collection date of every raw price record to CSV, and return what the output folder holds."""
     target = f"{scratch_folder(spark, 'extract')}/output"
-    extract(spark, table_path(data_dir, "price_csv"), target, ["collected_on"], header=list(PRICE_COLUMNS))
+    extract_columns(spark, table_path(data_dir, "price_csv"), target, ["collected_on"], header=list(PRICE_COLUMNS))
     return read_written_csv(spark, target, "collected_on string")
 
 

@@ -12,6 +12,7 @@ from lakegauge.quality.metrics import KeyMetric, Metric, ScanMetric
 from lakegauge.sources.scratch import materialize
 
 ROWS = "_rows"
+OCCURRENCES = "_occurrences"
 
 
 def measure(rows: DataFrame, metrics: Mapping[str, Metric], by: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +57,9 @@ class Measurements:
         groups = [quoted(name) for name in self.by]
         values = F.expr(f"CAST(array({', '.join(self.names[metric] for metric in metrics)}) AS array<double>)")
         return (
-            self.values.select(*groups, F.posexplode(values).alias("place", "metric_value"))
-            .withColumn("label", F.get(labels, "place"))
-            .select(*groups, "label.*", "metric_value")
+            self.values.select(*groups, F.posexplode(values).alias("_place", "metric_value"))
+            .withColumn("_label", F.get(labels, "_place"))
+            .select(*groups, "_label.*", "metric_value")
         )
 
 
@@ -94,14 +95,14 @@ def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def key_frequencies(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often each key occurs (``occurrences``), within each group of ``by``."""
+    """How often each key occurs (``OCCURRENCES``), within each group of ``by``."""
     columns = map(quoted, dict.fromkeys([*by, *key]))
-    return with_key(rows, key).groupBy(*columns).agg(*named(occurrences="count(*)"))
+    return with_key(rows, key).groupBy(*columns).agg(F.count("*").alias(OCCURRENCES))
 
 
 def key_totals(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The number of rows with a key, of different keys, and of keys that occur once."""
-    totals = named(keyed_rows="sum(occurrences)", distinct_keys="count(*)", once_keys="count_if(occurrences = 1)")
+    totals = named(keyed_rows=f"sum({OCCURRENCES})", distinct_keys="count(*)", once_keys=f"count_if({OCCURRENCES} = 1)")
     return key_frequencies(rows, key, by).groupBy(*map(quoted, by)).agg(*totals)
 
 

@@ -22,8 +22,8 @@ from lakegauge.quality.metrics import (
 MAX_RULES = 10_000
 
 
-def verify_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Verify all rules of a catalog in one query, and return the results with their ``rule_id``.
+def catalog_checks(catalog: DataFrame) -> dict[int, Check]:
+    """Each rule of a catalog as a check, by ``rule_id``. Checks with the same name and level are judged as one.
 
     A rule has ``rule_id``, ``check_name``, ``check_level``, ``metric_name``, ``column_names``, ``allowed_values`` and
     the inclusive bounds ``min_value`` and ``max_value``. A rule that cannot be measured fails on its own.
@@ -31,11 +31,17 @@ def verify_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     rules = catalog.take(MAX_RULES + 1)
     if len(rules) > MAX_RULES:
         raise ValueError(f"the catalog has more than {MAX_RULES} rules; verify it in parts")
-    checks = [
-        Check(rule.check_name, rule.check_level).requires(_metric(rule), _within(rule.min_value, rule.max_value))
-        for rule in rules
-    ]
-    return verify(rows, checks).withColumn("rule_id", _rule_id([rule.rule_id for rule in rules]))
+    return {rule.rule_id: _check(rule) for rule in sorted(rules, key=lambda rule: rule.rule_id)}
+
+
+def verify_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Verify all rules of a catalog in one query, and return the results with their ``rule_id``."""
+    checks = catalog_checks(catalog)
+    return verify(rows, list(checks.values())).withColumn("rule_id", _rule_id(list(checks)))
+
+
+def _check(rule: Row) -> Check:
+    return Check(rule.check_name, rule.check_level).requires(_metric(rule), _within(rule.min_value, rule.max_value))
 
 
 def _metric(rule: Row) -> Metric:

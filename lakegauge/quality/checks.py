@@ -24,6 +24,12 @@ RESULT_COLUMNS = (
     "constraint_message",
 )
 
+_PASSED = "_outcome.value IS NOT NULL AND _outcome.holds IS TRUE"
+_MESSAGE = """CASE
+    WHEN _passed THEN ''
+    WHEN _outcome.value IS NULL THEN 'Value null: there are no rows to judge, or the columns are missing or unfit'
+    ELSE 'Value ' || string(_outcome.value) || ' does not meet the requirement' END"""
+
 # Judges a metric's value inside the query, as in ``lambda share: share >= 0.95``.
 Assertion = Callable[[Column], Column]
 
@@ -102,30 +108,23 @@ def judge(measured: Measurements, checks: Sequence[Check]) -> DataFrame:
     values = {metric: F.expr(f"double({name})") for metric, name in measured.names.items()}
     outcomes = F.array(*[F.struct(values[c.metric], c.assertion(values[c.metric])) for _, c in declared])
     groups = [quoted(name) for name in measured.by]
+    listed = F.posexplode(outcomes.cast("array<struct<value double, holds boolean>>")).alias("_place", "_outcome")
     constraints = (
-        measured.values.select(*groups, F.posexplode(outcomes.cast("array<struct<value double, holds boolean>>")))
+        measured.values.select(*groups, listed)
+        .withColumns({"_label": F.get(labels, "_place"), "_passed": F.expr(_PASSED)})
         .select(
             *groups,
-            F.get(labels, "pos").alias("label"),
-            *named(constraint_no="pos + 1", metric_value="col.value", passed="col.value IS NOT NULL AND col.holds IS TRUE"),
-        )
-        .select(
-            *groups,
-            "label.*",
-            "constraint_no",
-            "metric_value",
+            "_label.*",
             *named(
-                constraint_status=f"if(passed, '{SUCCESS}', '{FAILURE}')",
-                constraint_message="""CASE
-                    WHEN passed THEN ''
-                    WHEN metric_value IS NULL THEN 'Value null: there are no rows to judge, or the columns are missing or unfit'
-                    ELSE 'Value ' || string(metric_value) || ' does not meet the requirement' END""",
+                constraint_no="_place + 1",
+                metric_value="_outcome.value",
+                constraint_status=f"if(_passed, '{SUCCESS}', '{FAILURE}')",
+                constraint_message=_MESSAGE,
             ),
         )
     )
-    return with_check_status(constraints, measured.by).select(
-        *groups, "constraint_no", "metric_name", "metric_value", *RESULT_COLUMNS
-    )
+    results = with_check_status(constraints, measured.by)
+    return results.select(*groups, "constraint_no", "metric_name", "metric_value", *RESULT_COLUMNS)
 
 
 def with_check_status(constraints: DataFrame, by: Sequence[str] = ()) -> DataFrame:

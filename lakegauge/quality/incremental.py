@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named, quoted
 from lakegauge.operators.combine import side_by_side, stack
-from lakegauge.quality.analysis import ROWS, key_frequencies, key_values, metrics_by_key, scan_tallies, scan_values
+from lakegauge.quality.analysis import (
+    OCCURRENCES,
+    ROWS,
+    key_frequencies,
+    key_values,
+    metrics_by_key,
+    scan_tallies,
+    scan_values,
+)
 from lakegauge.quality.metrics import Metric, ScanMetric
 from lakegauge.session import run_together
 from lakegauge.sources.versioned import VersionedTable
@@ -29,7 +37,8 @@ class KeyLedger:
 
     def add(self, rows: DataFrame) -> None:
         """Record all rows of one or more periods, in one atomic step."""
-        sightings = key_frequencies(rows, self._key, [*self._by, self._period]).withColumn("is_new", F.lit(True))
+        counts = key_frequencies(rows, self._key, [*self._by, self._period])
+        sightings = counts.withColumnRenamed(OCCURRENCES, "occurrences").withColumn("is_new", F.lit(True))
         if self._table.exists():
             earlier = self._earlier_sightings(rows).withColumn("is_new", F.lit(False))
             sightings = _without_periods(sightings, self.changes(), self._period).unionByName(earlier)

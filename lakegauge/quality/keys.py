@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.joins import join_per_key
-from lakegauge.quality.analysis import key_frequencies
+from lakegauge.quality.analysis import OCCURRENCES, key_frequencies
 from lakegauge.session import run_together
 from lakegauge.sources.tables import constant_table
 
@@ -19,8 +19,8 @@ SETS_PER_PASS = 4
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur in more than one row, with their ``occurrences``."""
-    return key_frequencies(rows, key).filter("occurrences > 1")
+    """The keys that occur in more than one row, with their ``OCCURRENCES``."""
+    return key_frequencies(rows, key).filter(f"{OCCURRENCES} > 1")
 
 
 def describe_repeats(rows: DataFrame, key: Sequence[str], details: Mapping[str, str | Column]) -> DataFrame:

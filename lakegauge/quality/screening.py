@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.joins import join_per_key
+from lakegauge.quality.analysis import OCCURRENCES
 from lakegauge.quality.checks import SUCCESS, Check, verify
 from lakegauge.quality.keys import repeated_keys
 from lakegauge.quality.metrics import Size
@@ -21,7 +22,7 @@ def quarantine_rows(rows: DataFrame, key: Sequence[str], amount: str, output: Sp
     """
     flags = {
         "missing_key": " OR ".join(f"{quoted(name)} IS NULL" for name in key),
-        "repeated_key": "occurrences IS NOT NULL",
+        "repeated_key": f"{OCCURRENCES} IS NOT NULL",
         f"negative_{amount}": f"({quoted(amount)} < 0) IS TRUE",
     }
     flagged = join_per_key(rows, repeated_keys(rows, key), key, "left").select(*map(quoted, rows.columns), *named(**flags))

@@ -1,6 +1,5 @@
 """Estimates from summaries of bounded size, for tables on which counting every key costs too much."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.combine import stack
+from lakegauge.operators.frequent import heavy_hitters
 from lakegauge.quality.analysis import with_key
 
 # 2^14 registers are at most 16 KB and give a standard error of 0.8%.
@@ -16,8 +16,6 @@ HLL_LOG_REGISTERS = 14
 # A share that is estimated from this many keys has a standard error of at most 0.002.
 SUMMARY_KEYS = 250_000
 
-# Partial summaries are merged in this many tasks before one task merges those.
-_MERGE_TASKS = 256
 _HASH_VALUES = 2**62
 
 
@@ -66,27 +64,10 @@ def estimate_key_metrics(rows: DataFrame, key: Sequence[str], summary_keys: int
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """The values that hold at least ``min_share`` of the rows, per column, in one pass and bounded memory.
-
-    A count is off by less than a tenth of ``min_share`` times the rows. So no value with that share is missed, and
-    none with under eight tenths of it is reported.
-    """
-    tolerance = min_share / 10
-    # A frequent-items sketch that tracks n values is off by at most 2.7 / n of the rows.
-    tracked = math.ceil(4 / tolerance)
-    most_reported = math.ceil(1 / (min_share - 2 * tolerance)) + 1
-
-    def of_column(name: str) -> DataFrame:
-        partial = rows.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
-            *named(row_count="count(*)", sketch=f"approx_top_k_accumulate({quoted(name)}, {tracked})")
-        )
-        top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
-        return (
-            partial.groupBy(F.lit(name).alias("column_name"))
-            .agg(*named(row_count="sum(row_count)", top=top))
-            .select("column_name", "row_count", F.inline("top"))
-            .filter(f"item IS NOT NULL AND count >= {min_share - tolerance!r}D * row_count")
-            .select("column_name", *named(value_text="string(item)", count_estimate="count"))
-        )
-
-    return stack(map(of_column, columns))
+    """Per column, the non-null values that hold at least about ``min_share`` of the rows, with estimated counts."""
+    return stack(
+        heavy_hitters(rows, quoted(name), min_share)
+        .filter("item IS NOT NULL")
+        .select(*named(column_name=F.lit(name), value_text="string(item)", count_estimate="count"))
+        for name in columns
+    )

@@ -14,7 +14,13 @@ from lakegauge.sources.lines import is_line_table, read_lines
 # A declared CSV schema: the type of each column, in the order of the fields.
 Columns = Mapping[str, str]
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 

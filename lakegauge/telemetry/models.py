@@ -1,6 +1,6 @@
 """Models learned from the task history. Each is a Spark ML pipeline that takes task facts as they are stored."""
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -29,17 +29,17 @@ _LONGEST_LOG_MS = 40
 _LEAST_RISK = 1e-4
 
 
-def fit_runtime_model(tasks: DataFrame) -> PipelineModel | None:
+def train_runtime_model(tasks: DataFrame, path: str) -> PipelineModel | None:
     """Ridge regression of a successful task's log run time on its data sizes and host, solved in one pass.
 
-    Returns None if there is no task to learn from.
+    The model is saved at ``path``, which must be new. Returns None if there is no task to learn from.
     """
     training = tasks.filter("successful").withColumn("log_run_time", F.expr(log_size("executor_run_time")))
     if training.isEmpty():
         return None
     features = {**_SIZE_FEATURES, "host_feature": _HOST_FEATURE}
     regression = LinearRegression(labelCol="log_run_time", solver="normal", regParam=0.01)
-    return Pipeline(stages=[*_hashed(features, _RUNTIME_FEATURES), regression]).fit(training)
+    return _train(training, features, _RUNTIME_FEATURES, regression, path)
 
 
 def predict_runtime(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
@@ -50,11 +50,13 @@ def predict_runtime(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
     return model.transform(tasks).selectExpr(*tasks.columns, f"{predicted} AS predicted_ms")
 
 
-def fit_failure_model(tasks: DataFrame) -> PipelineModel | None:
+def train_failure_model(tasks: DataFrame, path: str) -> PipelineModel | None:
     """Logistic regression of failure on an attempt's host and on whether it is a speculative copy.
 
     The optimizer runs on counts per host and outcome, so the history is read once however many steps it takes. The
-    penalty keeps a host with few tasks close to the average. Returns None if there is no task to learn from.
+    penalty keeps a host with few tasks close to the average.
+
+    The model is saved at ``path``, which must be new. Returns None if there is no task to learn from.
     """
     counts = materialize(tasks.groupBy("host", "speculative", *named(failed="double(NOT successful)")).count())
     (attempts,) = counts.agg(F.sum("count")).first()
@@ -64,7 +66,7 @@ def fit_failure_model(tasks: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         labelCol="failed", weightCol="count", regParam=1 / attempts, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[*_hashed(features, _FAILURE_FEATURES), regression]).fit(counts)
+    return _train(counts, features, _FAILURE_FEATURES, regression, path)
 
 
 def predict_failure(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
@@ -76,9 +78,13 @@ def predict_failure(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
     return scored.selectExpr(*tasks.columns, f"{bounded} AS failure_risk")
 
 
-def _hashed(features: dict[str, str], width: int) -> list[Transformer]:
+def _train(rows: DataFrame, features: dict[str, str], width: int, learner: Estimator, path: str) -> PipelineModel:
+    """Fit, save and load the pipeline, so that the caller scores with exactly what later runs will load."""
     selected = ", ".join(f"{value} AS {name}" for name, value in features.items())
-    return [
+    stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width),
+        learner,
     ]
+    Pipeline(stages=stages).fit(rows).save(path)
+    return PipelineModel.load(path)

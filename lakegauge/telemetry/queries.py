@@ -161,14 +161,14 @@ def host_contention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier runs how long tasks should take, and score the successful tasks of later runs."""
-    model, held_out = _train(spark, data_dir, models.fit_runtime_model)
+    model, held_out = _train(spark, data_dir, models.train_runtime_model)
     scored = models.predict_runtime(model, held_out.filter("successful"))
     return scored.select(*_TASK, "executor_run_time", *named(input_bytes=INPUT_BYTES), "predicted_ms")
 
 
 def task_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier runs which task attempts fail, and score those of later runs."""
-    scored = models.predict_failure(*_train(spark, data_dir, models.fit_failure_model))
+    scored = models.predict_failure(*_train(spark, data_dir, models.train_failure_model))
     return scored.select(*_TASK, "host", *named(unsuccessful="NOT successful"), "failure_risk")
 
 
@@ -178,13 +178,11 @@ def stage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(
-    spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], PipelineModel | None]
+    spark: SparkSession, data_dir: str, train: Callable[[DataFrame, str], PipelineModel | None]
 ) -> tuple[PipelineModel | None, DataFrame]:
-    """A saved model of the training runs, and the tasks that it has not seen."""
+    """A model of the training runs, and the tasks that it has not seen."""
     tasks = _tasks(spark, data_dir)
-    model = fit(tasks.filter(IS_TRAINING_RUN))
-    if model is not None:
-        model.save(f"{scratch_folder(spark, 'model')}/pipeline")
+    model = train(tasks.filter(IS_TRAINING_RUN), f"{scratch_folder(spark, 'model')}/pipeline")
     return model, tasks.filter(f"NOT {IS_TRAINING_RUN}")
 
 

@@ -4,12 +4,20 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.equivalent_sql import equivalent_sql
+from lakegauge.sources.versioned import VersionedTable
+
+WRITE_FAILURE = (Py4JJavaError, PySparkException)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -39,6 +47,25 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
+def failing(rows: DataFrame, condition: str) -> DataFrame:
+    """The rows, but computing one that meets the condition fails, as if the job had been stopped there."""
+    return rows.filter(f"if({condition}, raise_error('stopped'), true)")
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """The block must end with the error that takes the place of its ``number``-th commit to any versioned table."""
+    commit, commits = VersionedTable.commit, count(1)
+
+    def commit_or_stop(table: VersionedTable, *arguments, **options) -> None:
+        if next(commits) == number:
+            raise RuntimeError("stopped before the commit")
+        commit(table, *arguments, **options)
+
+    with patch.object(VersionedTable, "commit", commit_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
