@@ -1,0 +1 @@
+SELECT * FROM check_history

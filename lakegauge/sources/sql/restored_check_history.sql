@@ -1,0 +1,3 @@
+SELECT * FROM check_history
+UNION ALL
+SELECT * FROM warehouse_checks ANTI JOIN check_history USING (execution_id)
