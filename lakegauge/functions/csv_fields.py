@@ -10,10 +10,11 @@ The functions take and return SQL text, so that a wide record is planned in one
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 # What a well-formed value looks like, from the narrowest type to the widest. A plain cast is far more lenient:
-# it trims, and takes '1e3' and 'NaN' for numbers and '2025' for a date.
+# it trims, and takes '1e3' and 'NaN' for numbers and '2025' for a date. Whole numbers with too many digits are
+# ruled out here as well, because a cast that fails is a hundred times slower than a pattern that does.
 VALUE_PATTERNS = {
-    "int": "-?[0-9]+",
-    "bigint": "-?[0-9]+",
+    "int": "-?0*[0-9]{1,10}",
+    "bigint": "-?0*[0-9]{1,19}",
     "double": "-?[0-9]+([.][0-9]+)?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }

@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """SQL for any text, in a form that needs no escaping. Spark folds it to a constant."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -31,6 +36,11 @@ def named(**expressions: str | Column) -> list[Column]:
     ]
 
 
+def sums_of(*names: str) -> dict[str, str]:
+    """Aggregates for ``named`` that sum these columns under their own names."""
+    return {name: f"sum({quoted(name)})" for name in names}
+
+
 def constant_rows(rows: Sequence[Mapping[str, Any]], fields: str) -> Column:
     """One literal array of structs with the given DDL ``fields``."""
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

@@ -60,7 +60,7 @@ def compact_history(
         raise ValueError(f"{source} is a plain Parquet folder; give a target for its compacted form")
     rows = read_history(spark, source)
     expected = _rows_per_date(rows, date_column)
-    rows_per_file = _rows_per_file(rows, max(expected.values(), default=0), file_bytes)
+    rows_per_file = _rows_per_file(rows, list(expected.values()), Location(spark, source).size_bytes(), file_bytes)
     files = {day: max(1, count // rows_per_file) for day, count in expected.items()}
 
     staged = table.stage(_one_task_per_file(rows, date_column, files), gather=False, partition_by=date_column)
@@ -84,13 +84,16 @@ def _rows_per_date(rows: DataFrame, date_column: str) -> dict[str | None, int]:
     return dict(rows.groupBy(F.col(date_column).cast("string")).count().collect())
 
 
-def _rows_per_file(rows: DataFrame, most_rows: int, file_bytes: int) -> int:
-    """Small files compress badly, so the old layout says little about the size of a row in the new one."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'trial')}/rows"
-    trial_rows = max(1, min(most_rows, _TRIAL_ROWS))
+def _rows_per_file(rows: DataFrame, rows_per_date: list[int], source_bytes: int, file_bytes: int) -> int:
+    """How many rows make a file of the target size."""
+    most_rows = max(rows_per_date, default=1)
+    if source_bytes * most_rows <= file_bytes * max(sum(rows_per_date), 1):
+        return most_rows
+    # Small files compress badly, so the size of a row in the new layout has to be tried out.
+    path = f"{scratch_folder(rows.sparkSession, 'trial')}/rows"
+    trial_rows = min(most_rows, _TRIAL_ROWS)
     materialize(rows.coalesce(1).limit(trial_rows), path)
-    return max(1, file_bytes * trial_rows // Location(spark, path).size_bytes())
+    return max(1, file_bytes * trial_rows // Location(rows.sparkSession, path).size_bytes())
 
 
 def _one_task_per_file(rows: DataFrame, date_column: str, files: dict[str | None, int]) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named
 
+_SMALL_INPUT_BYTES = 8 * 2**20
+_MAX_SMALL_TASKS = 32
+
 
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns of every row. Names are taken literally, as a CSV header may hold dots or spaces."""
@@ -19,6 +22,17 @@ def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
     return rows.agg(*named(**{name: "count(*)"}))
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share out an input that is too small to be split, before work that is heavy per row.
+
+    Spark sizes its tasks by compressed bytes, so it gives a few megabytes to one core however many rows they hold.
+    A larger input, or a stream, is returned as it is.
+    """
+    if rows.isStreaming or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TASKS))
+
+
 def range_product(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     """Every combination of the ranges ``0 .. size - 1``, in the columns ``id_0``, ``id_1`` and so on.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Observation, SparkSession
 
 from lakegauge.operators.relational import keep_columns
 from lakegauge.sources.csv import read_texts, write_csv
-from lakegauge.sources.csv_inference import inferred_types
+from lakegauge.sources.csv_inference import infer_in_passing
 from lakegauge.sources.filesystem import require_apart
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def extract_columns(
     require_apart(spark, source, target)
     texts = read_texts(spark, source, header)
     inference = Observation()
-    write_csv(keep_columns(texts.observe(inference, *inferred_types(texts)), columns), target)
+    write_csv(keep_columns(infer_in_passing(texts, inference), columns), target)
     schema = inference.get
     logger.info("inferred schema of %s: %s", source, schema)
     return schema

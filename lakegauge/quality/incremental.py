@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column, named, quoted
-from lakegauge.operators.combine import side_by_side, stack
+from lakegauge.functions.expressions import column, named, quoted, sums_of
+from lakegauge.operators.combine import side_by_side
 from lakegauge.quality.analysis import (
     OCCURRENCES,
     ROWS,
@@ -18,7 +18,7 @@ from lakegauge.quality.analysis import (
 )
 from lakegauge.quality.metrics import Metric, ScanMetric
 from lakegauge.session import run_together
-from lakegauge.sources.versioned import VersionedTable
+from lakegauge.sources.versioned import Batch, VersionedTable
 
 KEY_TOTALS = ("keyed_rows", "distinct_keys", "once_keys")
 
@@ -26,52 +26,66 @@ KEY_TOTALS = ("keyed_rows", "distinct_keys", "once_keys")
 class KeyLedger:
     """Remembers in which period each key was first and second seen, and how each period changed the key totals.
 
-    Later sightings change neither the number of keys nor the number seen once, so the ledger keeps at most two rows
-    per key. Periods, such as days or micro-batches, may be added in any order; one that is already there is ignored.
+    Later sightings change neither the number of keys nor the number seen once, so only two per key are read again.
+    Periods, such as days or micro-batches, may be added in any order; one that is already there is ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], period: str, by: Sequence[str] = ()):
-        self._table = VersionedTable(spark, root, partition_by="entry")
+        self._sightings = VersionedTable(spark, f"{root}/sightings")
+        self._changes = VersionedTable(spark, f"{root}/changes")
         self._key, self._period, self._by = list(key), period, list(by)
-        self._identity = list(dict.fromkeys([*by, *key]))
+        self._identity = list(dict.fromkeys([*key, *by]))
 
     def add(self, rows: DataFrame) -> None:
-        """Record all rows of one or more periods, in one atomic step."""
-        counts = key_frequencies(rows, self._key, [*self._by, self._period])
-        sightings = counts.withColumnRenamed(OCCURRENCES, "occurrences").withColumn("is_new", F.lit(True))
-        if self._table.exists():
+        """Record all rows of one or more periods."""
+        self._total_last_sightings()
+        sightings = key_frequencies(rows, self._key, [*self._by, self._period]).withColumn("is_new", F.lit(True))
+        if self._sightings.exists():
             earlier = self._earlier_sightings(rows).withColumn("is_new", F.lit(False))
-            sightings = _without_periods(sightings, self.changes(), self._period).unionByName(earlier)
+            sightings = _without_periods(sightings, self._changes.read(), self._period).unionByName(earlier)
 
-        before = Window.partitionBy(*self._identity).orderBy(self._period).rowsBetween(Window.unboundedPreceding, -1)
-        counted = sightings.withColumns(
+        # Leading with a hash lets the window's sort settle nearly every comparison on its first eight bytes.
+        same_key = Window.partitionBy("key_hash", *self._identity)
+        before = same_key.orderBy(self._period).rowsBetween(Window.unboundedPreceding, -1)
+        counted = sightings.withColumn("key_hash", F.xxhash64(*self._identity)).withColumns(
             {
-                "seen": F.coalesce(F.sum("occurrences").over(before), F.lit(0)),
-                "seen_on_record": F.coalesce(F.expr("sum(if(is_new, 0, occurrences))").over(before), F.lit(0)),
+                "seen": F.coalesce(F.sum(OCCURRENCES).over(before), F.lit(0)),
+                "seen_on_record": F.coalesce(F.expr(f"sum(if(is_new, 0, {OCCURRENCES}))").over(before), F.lit(0)),
             }
         )
-        changes = counted.groupBy(*self._by, self._period).agg(
+        effects = counted.select(
+            *self._identity,
+            self._period,
             *named(
-                keyed_rows="sum(if(is_new, occurrences, 0))",
-                distinct_keys=_net_change("int({seen} = 0)"),
-                once_keys=_net_change("int({seen} = 0 AND occurrences = 1) - int({seen} = 1)"),
-            )
+                is_needed="is_new AND seen < 2",
+                keyed_rows=f"if(is_new, {OCCURRENCES}, 0)",
+                distinct_keys=_net_effect("int({seen} = 0)"),
+                once_keys=_net_effect(f"int({{seen}} = 0 AND {OCCURRENCES} = 1) - int({{seen}} = 1)"),
+            ),
         )
-        kept = counted.filter("is_new AND seen < 2").select(*self._identity, self._period, "occurrences")
-        entries = [kept.withColumn("entry", F.lit("sighting")), changes.withColumn("entry", F.lit("change"))]
-        self._table.append(stack(entries), gather=False)
+        self._sightings.append(effects.filter(" OR ".join(f"{name} != 0" for name in KEY_TOTALS)))
+        self._total_last_sightings()
 
     def changes(self) -> DataFrame:
         """What each period adds to ``KEY_TOTALS``. Their sum up to a period gives the totals as of that period."""
-        sums = {name: f"sum({name})" for name in KEY_TOTALS}
-        return self._table.read(["change"]).groupBy(*self._by, self._period).agg(*named(**sums))
+        return self._per_period(self._changes.read())
+
+    def _total_last_sightings(self) -> None:
+        """Add the effects of the last append to the changes, unless that was done. This also makes up for a stop."""
+        version = self._sightings.current
+        batch = Batch("sightings", version.number)
+        if version.number and not self._changes.has_batch(batch):
+            self._changes.append(self._per_period(self._sightings.read(version=version.own_part())), batch)
+
+    def _per_period(self, effects: DataFrame) -> DataFrame:
+        return effects.groupBy(*self._by, self._period).agg(*named(**sums_of(*KEY_TOTALS)))
 
     def _earlier_sightings(self, rows: DataFrame) -> DataFrame:
-        """The recorded sightings that can share a key with ``rows``. A key led by a date lets most files be skipped."""
+        """The sightings that can share a key with ``rows``. If the key starts with a date, most files are skipped."""
         leading = column(self._key[0])
         in_range = leading.between(rows.agg(F.min(leading)).scalar(), rows.agg(F.max(leading)).scalar())
-        recorded = self._table.read(["sighting"]).filter(leading.isNull() | in_range)
-        return recorded.select(*self._identity, self._period, "occurrences")
+        recorded = self._sightings.read().filter("is_needed").filter(leading.isNull() | in_range)
+        return recorded.select(*self._identity, self._period, F.col("keyed_rows").alias(OCCURRENCES))
 
 
 class RunningProfile:
@@ -111,9 +125,9 @@ class RunningProfile:
         return per_period.select(self._period, *named(**totals))
 
 
-def _net_change(effect: str) -> str:
+def _net_effect(effect: str) -> str:
     """A sighting's effect now, less what was recorded for it before an earlier period was added."""
-    return f"sum({effect.format(seen='seen')} - if(is_new, 0, {effect.format(seen='seen_on_record')}))"
+    return f"{effect.format(seen='seen')} - if(is_new, 0, {effect.format(seen='seen_on_record')})"
 
 
 def _without_periods(rows: DataFrame, recorded: DataFrame, period: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """Keys: which ones repeat, and which column sets could serve as one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.relational import spread_if_small
 from lakegauge.quality.analysis import OCCURRENCES, key_frequencies
-from lakegauge.session import run_together
 from lakegauge.sources.tables import constant_table
 
 ColumnSet = frozenset[str]
 
 # The search keeps track of every subset of the columns.
 MAX_SEARCHED_COLUMNS = 12
-SETS_PER_PASS = 4
+
+# The estimates that guide the search look at this share of each set's keys, and at no more than this many.
+_ESTIMATED_SHARE = 0.02
+_ESTIMATED_KEYS = 1_000_000
+_SETS_PER_PASS = 24
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,44 +36,75 @@ def describe_repeats(rows: DataFrame, key: Sequence[str], details: Mapping[str,
 def discover_keys(rows: DataFrame, min_uniqueness: float = 0.95) -> DataFrame:
     """The smallest column sets in which at least this share of the rows is unique. Null is an ordinary value.
 
-    Adding a column never lowers uniqueness, so counting one set also decides all its supersets if it qualifies and
-    all its subsets if not. The search counts the sets that decide the most others, a few at a time, until none is
-    open. The result is exact, at about a quarter of the cost of counting every set.
+    Adding a column never lowers uniqueness, so a set that qualifies decides all its supersets, and one that does not
+    decides all its subsets. Only the sets along that border have to be counted. A cheap estimate of every set says
+    where to look for it; where the estimate was wrong, another pass counts the sets that are still open. Every set is
+    decided by counts over all rows, never by the estimate.
     """
     if len(rows.columns) > MAX_SEARCHED_COLUMNS:
         raise ValueError(f"select at most {MAX_SEARCHED_COLUMNS} candidate columns")
     total = rows.count()
-    undecided = {frozenset(names) for size in range(len(rows.columns)) for names in combinations(rows.columns, size + 1)}
-    qualifying: dict[ColumnSet, int] = {}
-    chosen = [frozenset(rows.columns)] if total else []
-    while chosen:
-        counts = run_together(rows.sparkSession, lambda names: _once_rows(rows, names), chosen)
-        for names, once_rows in zip(chosen, counts):
-            if once_rows / total >= min_uniqueness:
-                qualifying[names] = once_rows
-                undecided = {other for other in undecided if not other >= names}
-            else:
-                undecided = {other for other in undecided if not other <= names}
-        chosen = _most_telling(undecided)
-
+    qualifying = _count_border(rows, total, min_uniqueness) if total else {}
     smallest = [
-        {"key_columns": ",".join(sorted(names)), "column_count": len(names), "once_rows": once, "uniqueness": once / total}
-        for names, once in qualifying.items()
-        if not any(other < names for other in qualifying)
+        {
+            "key_columns": ",".join(sorted(names)),
+            "column_count": len(names),
+            "once_rows": qualifying[names],
+            "uniqueness": qualifying[names] / total,
+        }
+        for names in _smallest(qualifying)
     ]
     fields = "key_columns string, column_count int, once_rows bigint, uniqueness double"
     return constant_table(rows.sparkSession, smallest, fields)
 
 
-def _once_rows(rows: DataFrame, names: ColumnSet) -> int:
-    return rows.groupBy(*map(quoted, sorted(names))).agg(*named(_copies="count(*)")).filter("_copies = 1").count()
+def _count_border(rows: DataFrame, total: int, min_uniqueness: float) -> dict[ColumnSet, int]:
+    """The unique rows of some qualifying sets, among which are all the smallest ones."""
+    sizes = range(1, len(rows.columns) + 1)
+    undecided = {frozenset(names) for size in sizes for names in combinations(rows.columns, size)}
+    share = min(_ESTIMATED_SHARE, _ESTIMATED_KEYS / total)
+    estimates = _once_rows(rows, undecided, share)
+    promising = {names for names, once in estimates.items() if once >= min_uniqueness * share * total}
+
+    qualifying = {}
+    while undecided:
+        border = [*_largest(undecided - promising), *_smallest(undecided & promising)]
+        for names, once in _once_rows(rows, border[:_SETS_PER_PASS]).items():
+            if once / total >= min_uniqueness:
+                qualifying[names] = once
+                undecided = {other for other in undecided if not other >= names}
+            else:
+                undecided = {other for other in undecided if not other <= names}
+    return qualifying
 
 
-def _most_telling(undecided: set[ColumnSet]) -> list[ColumnSet]:
-    """A few sets, none within another, that have many open sets both above and below them."""
-    chosen, candidates = [], sorted(undecided, key=sorted)
-    while candidates and len(chosen) < SETS_PER_PASS:
-        best = max(candidates, key=lambda names: sum(map(names.issubset, candidates)) * sum(map(names.issuperset, candidates)))
-        chosen.append(best)
-        candidates = [other for other in candidates if not (other <= best or other >= best)]
-    return chosen
+def _once_rows(rows: DataFrame, sets: Collection[ColumnSet], share: float = 1) -> dict[ColumnSet, int]:
+    """Per set, how many of its keys occur once; with a ``share``, only among the keys that hash into that share.
+
+    All sets share one scan. A key is shuffled as a 128-bit fingerprint, which is short however long its values are,
+    and long enough that a collision is not to be expected in any table.
+    """
+    bits = {name: 1 << place for place, name in enumerate(rows.columns)}
+    by_mask = {sum(bits[name] for name in names): names for names in sets}
+    hashes, fingerprint = {}, {}
+    for half in ("low", "high"):
+        hashes |= {f"{half}_{bit}": f"xxhash64('{half}_{bit}', {quoted(name)})" for name, bit in bits.items()}
+        fingerprint[half] = " ^ ".join(f"if(mask & {bit} > 0, {half}_{bit}, 0L)" for bit in bits.values())
+    keys = (
+        spread_if_small(rows)
+        .select(*named(**hashes))
+        .select("*", *named(mask=f"explode(array({', '.join(map(str, by_mask))}))"))
+        .select("mask", *named(**fingerprint))
+    )
+    if share < 1:
+        keys = keys.filter(f"low < {int((share - 0.5) * 2**64)}L")
+    counts = dict(keys.groupBy("mask", *fingerprint).count().filter("count = 1").groupBy("mask").count().collect())
+    return {names: counts.get(mask, 0) for mask, names in by_mask.items()}
+
+
+def _smallest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
+    return [names for names in sets if not any(other < names for other in sets)]
+
+
+def _largest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
+    return [names for names in sets if not any(other > names for other in sets)]

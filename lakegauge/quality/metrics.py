@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from lakegauge.functions.expressions import column, quoted
+from lakegauge.functions.expressions import quoted, text_literal
 
 
 class Metric:
@@ -104,8 +104,8 @@ class ContainedIn(ColumnMetric):
     allowed: tuple[str, ...]
     column_type = StringType
 
-    def tally(self) -> Column:
-        return F.count_if(column(self.column).isin(*self.allowed))
+    def tally(self) -> str:
+        return f"count_if({quoted(self.column)} IN ({', '.join(map(text_literal, self.allowed)) or 'NULL'}))"
 
 
 @dataclass(frozen=True)

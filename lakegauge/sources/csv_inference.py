@@ -1,8 +1,12 @@
-"""Column types of CSV data, inferred from all of its values by aggregation."""
+"""Column types of CSV data, inferred from all of its values by aggregation.
+
+Each value is reduced to a bit mask of the types that it fits. The masks of a column are combined with AND, and the
+column gets the narrowest type that is left.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.csv_fields import VALUE_PATTERNS, field_text, is_blank, raw_fields, typed_value
@@ -11,13 +15,22 @@ from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 from lakegauge.sources.tables import constant_table
 
-_TYPES = [*VALUE_PATTERNS, "string"]
-_WIDEST_NUMBER = _TYPES.index("double")
+_BITS = {kind: 1 << place for place, kind in enumerate(VALUE_PATTERNS)}
+_WIDER_TYPES = {"int": ("bigint", "double"), "bigint": ("double",)}
+
+
+def infer_columns(texts: DataFrame) -> dict[str, str]:
+    """The narrowest type that fits all values of each text column."""
+    types = {name: _narrowest_type(f"bit_and({_fitting_types(quoted(name))})") for name in texts.columns}
+    return texts.agg(*named(**types)).first().asDict()
 
 
-def inferred_types(texts: DataFrame) -> list[Column]:
-    """One aggregate per text column that gives its type. They also work in ``observe``, on rows being written."""
-    return named(**{name: _common_type(_narrowest_type(quoted(name))) for name in texts.columns})
+def infer_in_passing(texts: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. Once an action has read them all, ``observation`` holds what ``infer_columns`` would give."""
+    masks = {f"_types_{place}": _fitting_types(quoted(name)) for place, name in enumerate(texts.columns)}
+    types = {name: _narrowest_type(f"bit_and({mask})") for name, mask in zip(texts.columns, masks)}
+    # An observation's expressions are interpreted, so the masks are computed before it, in generated code.
+    return texts.select("*", *named(**masks)).observe(observation, *named(**types)).drop(*masks)
 
 
 def describe_schema(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
@@ -29,42 +42,40 @@ def describe_schema(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return constant_table(spark, rows, "field_no int, column_name string, data_type string")
 
 
-def infer_columns(texts: DataFrame) -> dict[str, str]:
-    """The narrowest type that fits all values of each text column."""
-    return texts.agg(*inferred_types(texts)).first().asDict()
-
-
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """The type of each header field of each file, beside the type that most files have for that column."""
-    fields = (
-        lines.filter(f"line_no >= 1 AND NOT {is_blank('line_text')}")
-        .select("file_path", "line_no", F.posexplode(F.expr(raw_fields("line_text"))).alias("place", "raw"))
-        .select("file_path", *named(field_no="place + 1", in_header="line_no = 1", text=field_text("raw")))
-        .withColumn("narrowest", F.expr(f"if(in_header, NULL, {_narrowest_type('text')})"))
+    field = ["file_path", "field_no"]
+    headers = _fields(lines.filter("line_no = 1")).select(*field, *named(column_name="nvl(text, '')"))
+    values = (
+        _fields(lines.filter("line_no > 1"))
+        .groupBy(*field)
+        .agg(*named(value_count="count(text)", types=f"bit_and({_fitting_types('text')})"))
     )
     schemas = materialize(
-        fields.groupBy("file_path", "field_no")
-        .agg(
-            *named(
-                column_name="max(if(in_header, coalesce(text, ''), NULL))",
-                value_count="count(narrowest)",
-                data_type=_common_type("narrowest"),
-            )
+        headers.join(values, field, "left").select(
+            *headers.columns, *named(value_count="nvl(value_count, 0)", data_type=_narrowest_type("types"))
         )
-        .filter("column_name IS NOT NULL")
     )
     usual = schemas.groupBy("column_name").agg(F.mode("data_type", deterministic=True).alias("usual_type"))
     return join_per_key(schemas, usual, ["column_name"])
 
 
-def _narrowest_type(text: str) -> str:
-    """The position in ``_TYPES`` of the first type that fits one value."""
-    cases = " ".join(f"WHEN {typed_value(text, kind)} IS NOT NULL THEN {place}" for place, kind in enumerate(_TYPES))
-    return f"CASE {cases} END"
+def _fields(lines: DataFrame) -> DataFrame:
+    return (
+        lines.filter(f"NOT {is_blank('line_text')}")
+        .select("file_path", F.posexplode(F.expr(raw_fields("line_text"))).alias("place", "raw"))
+        .select("file_path", *named(field_no="place + 1", text=field_text("raw")))
+    )
+
+
+def _fitting_types(text: str) -> str:
+    """The mask of one value; null for null. Text that starts with neither a minus nor a digit is settled at once."""
+    masks = {kind: sum(_BITS[fitting] for fitting in (kind, *_WIDER_TYPES.get(kind, ()))) for kind in _BITS}
+    cases = " ".join(f"WHEN {typed_value(text, kind)} IS NOT NULL THEN {mask}" for kind, mask in masks.items())
+    return f"CASE WHEN {text} IS NULL THEN NULL WHEN {text} < '-' OR {text} >= ':' THEN 0 {cases} ELSE 0 END"
 
 
-def _common_type(narrowest: str) -> str:
-    """Numbers widen to the widest among them; any other mix, and a column without values, is text."""
-    names = ", ".join(f"'{kind}'" for kind in _TYPES)
-    agree = f"max({narrowest}) <= {_WIDEST_NUMBER} OR min({narrowest}) = max({narrowest})"
-    return f"if({agree}, elt(max({narrowest}) + 1, {names}), 'string')"
+def _narrowest_type(mask: str) -> str:
+    """The type for a column's mask. A column that fits no other type, or has no values, is text."""
+    types = [next((kind for kind, bit in _BITS.items() if bits & bit), "string") for bits in range(2 ** len(_BITS))]
+    return f"get(array{tuple(types)}, nvl({mask}, 0))"

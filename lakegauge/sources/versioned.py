@@ -26,6 +26,9 @@ PARTITION = "partition"
 # The partition of the rows for which the partition expression is null or empty.
 NO_VALUE = "none"
 
+# A gathered partition starts as this many pieces. Spark then merges small pieces and splits large ones.
+_LANES = 4
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table takes each one once, however often it is replayed."""
@@ -46,6 +49,11 @@ class Version:
     last_batches: dict[str, int] = field(default_factory=dict)
     committed_ms: int = 0
 
+    def own_part(self) -> "Version":
+        """Only the folders that were written for this version."""
+        own = {folder: name for folder, name in self.folders.items() if folder.startswith(_folder_prefix(self.number))}
+        return dataclasses.replace(self, folders=own)
+
 
 class VersionedTable:
     """A table below ``root`` with atomic appends and replacements.
@@ -144,7 +152,7 @@ class VersionedTable:
         """
         base = self.current
         partition_by = partition_by or base.partition_by
-        folder = f"data/{base.number + 1:08d}-{uuid.uuid4().hex}"
+        folder = _folder_prefix(base.number + 1) + uuid.uuid4().hex
         path = self.path_of(folder)
         if partition_by is None:
             rows.write.format(base.format).save(path)
@@ -152,7 +160,8 @@ class VersionedTable:
         else:
             labelled = rows.withColumn(PARTITION, _partition_name(partition_by))
             if gather:
-                labelled = labelled.hint("rebalance", PARTITION)
+                lanes = labelled.withColumn("_lane", F.spark_partition_id() % _LANES)
+                labelled = lanes.hint("rebalance", PARTITION, "_lane").drop("_lane")
             labelled.write.format(base.format).partitionBy(PARTITION).save(path)
             written = [name for name in Location(self.spark, path).names() if name.startswith(f"{PARTITION}=")]
             folders = {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in written}
@@ -179,6 +188,10 @@ class VersionedTable:
         return Version(**json.loads(file.read_text()))
 
 
+def _folder_prefix(version_number: int) -> str:
+    return f"data/{version_number:08d}-"
+
+
 def _partition_name(partition_by: str) -> Column:
     return F.expr(f"coalesce(nullif(string({partition_by}), ''), '{NO_VALUE}')")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named, to_ddl
+from lakegauge.functions.expressions import named, sums_of, to_ddl
 from lakegauge.prices.rules import DELIVERED_COLUMNS, PRICE_KEY, PRICE_PROFILE
 from lakegauge.quality.analysis import scan_tallies, scan_values
 from lakegauge.quality.incremental import KEY_TOTALS, KeyLedger
@@ -46,7 +46,7 @@ def follow_key_uniqueness(spark: SparkSession, feed: Feed, root: str) -> Version
         changes = ledger.changes().filter(F.col("batch_no") == batch.number).drop("batch_no")
         if table.exists():
             changes = changes.unionByName(table.read().drop("uniqueness"))
-        totals = changes.groupBy("store").agg(*named(**{name: f"sum({name})" for name in KEY_TOTALS}))
+        totals = changes.groupBy("store").agg(*named(**sums_of(*KEY_TOTALS)))
         table.replace(totals.withColumn("uniqueness", F.expr("once_keys / keyed_rows")), batch=batch)
 
     run_stream(feed.read(spark, to_ddl(DELIVERED_COLUMNS)).select(*PRICE_KEY), feed, root, write)

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import constant_rows, named
+from lakegauge.functions.expressions import constant_rows, named, sums_of
 from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.events import TASK_SUCCEEDED, events, first_line, logged_settings, of_kind, parse_lines
 from lakegauge.telemetry.facts import counter_sums, stage_owners
@@ -123,7 +123,7 @@ def cost_per_statement(log: DataFrame) -> DataFrame:
         .agg(*named(tasks="count(*)", **counter_sums(_SQL_COSTS)))
         .join(stage_owners(parsed, "sql_id_text"), ["app_id", "stage_id"])
         .groupBy("app_id", *named(sql_id="try_cast(sql_id_text AS bigint)"))
-        .agg(*named(**{name: f"sum({name})" for name in costs}))
+        .agg(*named(**sums_of(*costs)))
     )
     return (
         executions.filter("started IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named
+from lakegauge.functions.expressions import named, sums_of
 from lakegauge.functions.times import week_start
 from lakegauge.operators.combine import side_by_side
 from lakegauge.operators.ordered import OrderedGroups
@@ -20,7 +20,7 @@ _TIME_SHARES = {
 def top_stage_names(stages: DataFrame, top: int = 3) -> DataFrame:
     """Per table, the ``top`` code locations by executor time, with their share of the table's time."""
     costs = ("executor_run_time", "jvm_gc_time", "disk_bytes_spilled", "shuffle_bytes_written")
-    locations = stages.groupBy("subject_table", "stage_name").agg(*named(attempts="count(*)", **_sums(*costs)))
+    locations = stages.groupBy("subject_table", "stage_name").agg(*named(attempts="count(*)", **sums_of(*costs)))
     totals = stages.groupBy("subject_table").agg(*named(table_time="sum(executor_run_time)"))
     # Spark applies the rank filter in every task before the window's shuffle, so a table with many names is no burden.
     by_cost = Window.partitionBy("subject_table").orderBy(F.desc("executor_run_time"), F.asc_nulls_last("stage_name"))
@@ -37,12 +37,12 @@ def use_per_week(tasks: DataFrame) -> DataFrame:
     """Task time and its parts per table and week, with subtotals per table, per week and in all (``grain``)."""
     by = ("subject_table", "week_start")
     amounts = {
-        **_sums("duration", "bytes_read", "shuffle_bytes_written", "disk_bytes_spilled"),
+        **sums_of("duration", "bytes_read", "shuffle_bytes_written", "disk_bytes_spilled"),
         "peak_execution_memory": "max(peak_execution_memory)",
     }
     # The cube repeats each of its input rows four times, so it is given the weekly totals and not the tasks.
     weeks = tasks.groupBy("subject_table", *named(week_start=week_start("execution_date"))).agg(
-        *named(tasks="count(*)", **amounts, **_sums(*_TIME_SHARES.values()))
+        *named(tasks="count(*)", **amounts, **sums_of(*_TIME_SHARES.values()))
     )
     shares = {share: f"try_divide(sum({part}), sum(duration))" for share, part in _TIME_SHARES.items()}
     grain = "elt(int(grouping_id()) + 1, 'table_week', 'table', 'week', 'all')"
@@ -57,7 +57,7 @@ def cost_per_day(tasks: DataFrame) -> DataFrame:
             measured_runs="count(DISTINCT execution_id)",
             tasks="count(*)",
             unsuccessful_tasks="count_if(NOT successful)",
-            **_sums("executor_run_time", "records_written"),
+            **sums_of("executor_run_time", "records_written"),
         )
     )
 
@@ -67,7 +67,7 @@ def regressions(stages: DataFrame, baseline: int = 10, min_baseline: int = 3, fa
     runs = (
         stages.distinct()
         .groupBy("subject_table", "execution_id")
-        .agg(*named(start_ms="min(submission_time)", **_sums("executor_run_time", "bytes_read")))
+        .agg(*named(start_ms="min(submission_time)", **sums_of("executor_run_time", "bytes_read")))
     )
     ordered = OrderedGroups.of(runs, ["subject_table"], ["start_ms", "execution_id"])
     return ordered.with_preceding("before", "struct(executor_run_time, bytes_read)", baseline).rows.select(
@@ -101,10 +101,6 @@ def disagreements(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     return compared.filter("finding IS NOT NULL")
 
 
-def _sums(*names: str) -> dict[str, str]:
-    return {name: f"sum({name})" for name in names}
-
-
 def _median_of(values: str) -> str:
     """The lower median of a short array; null if it is empty."""
     return f"get(sort_array({values}), int((size({values}) - 1) div 2))"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.csv_fields import is_blank
 from lakegauge.functions.expressions import named, quoted
+from lakegauge.operators.relational import spread_if_small
 from lakegauge.sources.lines import is_line_table, read_lines
 
 LOG_SCHEMA = "app_id string, line_no bigint, line_text string"
@@ -146,7 +147,7 @@ def events(log: DataFrame, kinds: Sequence[str], fields: Sequence[str], with_bro
     """One row per line of these kinds, with ``app_id``, ``line_no``, ``event_kind`` and the named fields.
 
     A field is null in the kinds that lack it. A line that was collected twice counts once; copies are removed after
-    parsing, so the raw text is never shuffled. Lines that are not whole JSON objects are skipped, or reported with
+    parsing, when the rows are narrow. Lines that are not whole JSON objects are skipped, or reported with
     the kind ``Broken`` if ``with_broken`` is set.
     """
     return parse_lines(log, kinds, fields, with_broken).distinct()
@@ -198,7 +199,8 @@ def _parse(log: DataFrame, wanted: Mapping[str, Mapping[str, Field]], with_broke
         for name, field in fields.items():
             cases.setdefault(name, []).append(f"WHEN '{kind}' THEN event.{'.'.join(map(quoted, field.path))}")
     return (
-        candidates.select("app_id", "line_no", F.inline(F.array(parsed)))
+        spread_if_small(candidates)
+        .select("app_id", "line_no", F.inline(F.array(parsed)))
         .select("app_id", "line_no", *named(event=f"explode(array(if({is_whole}, get(values, 0), NULL)))"))
         .withColumn("event_kind", F.expr(f"CASE {kind_cases} END"))
         .filter("event_kind IS NOT NULL")

@@ -37,6 +37,8 @@ def run_disturbed(job: Callable[[Feed], object], source: str, folder: Path, stop
     [
         (follow_daily_metrics, "prices", queries.stream_quality_metrics, 2),
         (follow_key_uniqueness, "prices", queries.stream_key_uniqueness, 4),
+        (follow_key_uniqueness, "prices", queries.stream_key_uniqueness, 5),
+        (follow_key_uniqueness, "prices", queries.stream_key_uniqueness, 6),
         (follow_stage_progress, "event_log", queries.stream_stage_progress, 2),
         (follow_open_tasks, "event_log", queries.stream_open_tasks, 2),
         (follow_failure_bursts, "task_history", queries.stream_host_failure_bursts, 4),
