@@ -18,4 +18,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         **(STANDARD_SETTINGS if args.standard_tuning else {}),
         **(object_store_settings(args.s3_endpoint) if args.s3_endpoint else {}),
     }
-    args.job(build_session(f"lakegauge {args.command}", settings), args)
+    args.job(build_session(f"lakegauge {args.command}", settings) if args.needs_spark else None, args)

@@ -29,14 +29,15 @@ class Command(NamedTuple):
 
     job: Job
     options: tuple[Option, ...]
+    needs_spark: bool
 
 
 def option(name: str, help: str, **settings: Any) -> Option:
     return Option(name, {"help": help, **settings})
 
 
-def command(*options: Option) -> Callable[[Job], Command]:
-    return lambda job: Command(job, options)
+def command(*options: Option, needs_spark: bool = True) -> Callable[[Job], Command]:
+    return lambda job: Command(job, options, needs_spark)
 
 
 def assignment(text: str) -> tuple[str, str]:
@@ -82,9 +83,9 @@ def build_parser(commands: Iterable[Command]) -> ArgumentParser:
     parser.add_argument("--s3-endpoint", help="the URL of the S3-compatible store behind s3a:// paths")
     parser.add_argument("--standard-tuning", action="store_true", help="start the session with the standard settings")
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job, options in commands:
+    for job, options, needs_spark in commands:
         chosen = choices.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        chosen.set_defaults(job=job)
+        chosen.set_defaults(job=job, needs_spark=needs_spark)
         for name, settings in options:
             chosen.add_argument(name, **settings)
     return parser

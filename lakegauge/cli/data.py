@@ -87,8 +87,15 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     preview(spark, args.statement, dict(args.param), args.limit, **tables).show(args.limit, truncate=False)
 
 
+@command(needs_spark=False)
+def queries(spark: None, args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
 @command(
-    option("name", "one of %(choices)s", choices=sorted(ready_made_queries()), metavar="name"),
+    option("name", "a name that the queries command lists", choices=sorted(ready_made_queries()), metavar="name"),
     option("data_dir", "the folder that holds the tables as <name>.parquet"),
     option("--output", "a new folder for the whole result as Parquet; without it the first rows are shown"),
 )
@@ -101,4 +108,4 @@ def report(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-COMMANDS = (extract, audited_extract, ingest, merge_prices, follow, follow_checks, sql, report)
+COMMANDS = (extract, audited_extract, ingest, merge_prices, follow, follow_checks, sql, queries, report)

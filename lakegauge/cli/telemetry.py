@@ -25,7 +25,9 @@ def _manifest_entry(text: str) -> tuple[TableSpec, str]:
     return tables[name], history
 
 
-@command(option("--sizes", "the sizes of the ranges", nargs="+", type=int, default=telemetry.WORKLOAD_SIZES), *RECORDING)
+@command(
+    option("--sizes", "the sizes of the ranges", nargs="+", type=int, default=telemetry.WORKLOAD_SIZES), *RECORDING
+)
 def measure_workload(spark: SparkSession, args: Namespace) -> None:
     """Count the product of generated ranges under measurement, and record what it cost."""
     print(telemetry.measure_workload(spark, args.sizes, run_of(args), args.zone))

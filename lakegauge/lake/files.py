@@ -103,7 +103,9 @@ def _walk(tree: FileTree, budget: int, batches: Iterator[pa.RecordBatch]) -> Ite
         entries = tree.filesystem.get_file_info(fs.FileSelector(tree.path_of(folder), allow_not_found=True))
         assigned, budget = assigned - 1, budget - len(entries)
         waiting.extend(f"{folder}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
-        yield _entries([(folder + entry.base_name, entry.size, entry.mtime, False) for entry in entries if entry.is_file])
+        yield _entries(
+            [(folder + entry.base_name, entry.size, entry.mtime, False) for entry in entries if entry.is_file]
+        )
     yield _entries([(folder, None, None, True) for folder in waiting])
 
 

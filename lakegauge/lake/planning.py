@@ -64,12 +64,18 @@ def plan_sync(staged: DataFrame, stored: DataFrame, buckets: Sequence[str]) -> D
     skipped otherwise. Nothing is ever planned for an object that is only in the store.
     """
     in_buckets = is_below("object_path", buckets)
-    existing = stored.filter(in_buckets).select("object_path", *named(stored_bytes="size_bytes", stored_at="modified_at"))
+    existing = stored.filter(in_buckets).select(
+        "object_path", *named(stored_bytes="size_bytes", stored_at="modified_at")
+    )
     action = f"""CASE
         WHEN stored_bytes IS NULL THEN '{COPY}'
         WHEN size_bytes != stored_bytes OR modified_at > stored_at THEN '{OVERWRITE}'
         ELSE '{SKIP}' END"""
-    return staged.filter(in_buckets).join(existing, "object_path", "left").select(*LISTING_COLUMNS, *named(sync_action=action))
+    return (
+        staged.filter(in_buckets)
+        .join(existing, "object_path", "left")
+        .select(*LISTING_COLUMNS, *named(sync_action=action))
+    )
 
 
 def transfers(sync_plan: DataFrame) -> DataFrame:

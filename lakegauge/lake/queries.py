@@ -71,7 +71,9 @@ def expire_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.expire(ROW_RETENTION)
     after = raw.table.read().groupBy("delivery_id").agg(*named(kept_rows="count(*)", oldest_kept_at="min(received_at)"))
     deliveries = side_by_side([before, after], ["delivery_id"]).fillna({"kept_rows": 0})
-    return deliveries.select("delivery_id", *named(removed_rows="stored_rows - kept_rows"), "kept_rows", "oldest_kept_at")
+    return deliveries.select(
+        "delivery_id", *named(removed_rows="stored_rows - kept_rows"), "kept_rows", "oldest_kept_at"
+    )
 
 
 def compact_task_history(spark: SparkSession, data_dir: str) -> DataFrame:

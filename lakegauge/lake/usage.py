@@ -47,14 +47,20 @@ def compaction_candidates(
     return (
         listing.filter(is_data_file("object_path"))
         .groupBy(folder_of("object_path").alias("folder_path"))
-        .agg(*named(file_count="count(*)", small_files=f"count_if({is_small})", small_bytes=f"sum(if({is_small}, size_bytes, 0))"))
+        .agg(
+            *named(
+                file_count="count(*)",
+                small_files=f"count_if({is_small})",
+                small_bytes=f"sum(if({is_small}, size_bytes, 0))",
+            )
+        )
         .withColumn("target_files", F.expr(f"greatest((small_bytes + {target_bytes - 1:d}) div {target_bytes:d}, 1)"))
         .filter("small_files > target_files")
     )
 
 
 def abandoned_outputs(listing: DataFrame, prefix: str, levels: int = 2) -> DataFrame:
-    """The job outputs, ``levels`` folders below the prefix, that lack a success marker or still have temporary files."""
+    """The job outputs, ``levels`` folders below the prefix, that lack a success marker or have temporary files."""
     depth = as_folder(prefix).count("/") + levels
     is_temporary = "contains('/' || inner_path, '/_temporary/')"
     return (

@@ -37,7 +37,13 @@ _WALKED = pa.schema(
     ]
 )
 _REACHED = pa.schema(
-    [("graph", pa.string()), ("source", pa.int64()), ("node", pa.int64()), ("hops", pa.int32()), ("is_exit", pa.bool_())]
+    [
+        ("graph", pa.string()),
+        ("source", pa.int64()),
+        ("node", pa.int64()),
+        ("hops", pa.int32()),
+        ("is_exit", pa.bool_()),
+    ]
 )
 
 # The two block functions travel with their tasks, so executors do not need this package installed.

@@ -44,7 +44,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], **quantiles: Quantile)
         for name, quantile in quantiles.items()
     }
     picks = {name: f"max(value) FILTER (WHERE {condition})" for name, condition in holds.items()}
-    return ranked.filter(" OR ".join(holds.values())).groupBy(*keys).agg(*named(value_count="max(value_count)", **picks))
+    return (
+        ranked.filter(" OR ".join(holds.values())).groupBy(*keys).agg(*named(value_count="max(value_count)", **picks))
+    )
 
 
 def _holds_rank(share: float) -> str:

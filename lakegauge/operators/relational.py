@@ -48,7 +48,11 @@ def range_product(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
 
 
 def preview(
-    spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None, limit: int = 20, **tables: DataFrame
+    spark: SparkSession,
+    statement: str,
+    parameters: Mapping[str, Any] | None = None,
+    limit: int = 20,
+    **tables: DataFrame,
 ) -> DataFrame:
     """The first rows of a SQL statement, numbered by ``row_no`` in the statement's own order.
 

@@ -33,7 +33,11 @@ def merge_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], ord
 
 
 def apply_changes(
-    table: VersionedTable, changes: DataFrame, key: Sequence[str], batch: Batch | None = None, deleted: str | None = None
+    table: VersionedTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    batch: Batch | None = None,
+    deleted: str | None = None,
 ) -> None:
     """Put ``changes``, one row per key, in the place of the stored rows with those keys.
 

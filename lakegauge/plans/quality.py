@@ -12,7 +12,7 @@ from lakegauge.plans.layout import MetricsZone
 from lakegauge.quality.analysis import Measurements
 from lakegauge.quality.checks import ERROR, Check, Suite, judge, metrics_of, verify
 from lakegauge.quality.repository import MetricsRepository, ResultKey, as_save
-from lakegauge.sources.history import append_history, has_run, rows_of_run
+from lakegauge.sources.history import append_run, has_run, rows_of_run
 from lakegauge.sources.scratch import materialize
 from lakegauge.warehouse.base import Warehouse
 from lakegauge.warehouse.loading import load_new_runs
@@ -96,6 +96,4 @@ def _result_key(run: Run, label: str) -> ResultKey:
 
 
 def _append_once(results: DataFrame, run: Run, zone: MetricsZone) -> None:
-    history = zone.history(CHECK_RESULTS)
-    if not has_run(results.sparkSession, history, run.execution_id):
-        append_history(results.select(*CHECK_RESULTS.columns), history, files=1)
+    append_run(results.select(*CHECK_RESULTS.columns), zone.history(CHECK_RESULTS), run.execution_id, files=1)

@@ -74,7 +74,9 @@ def quality_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     check_table(prices, PRICE_SUITE, run, zone)
     publish_quality(prices, PRICE_SUITE, run, zone, warehouse)
     counts = named(
-        runs="count(DISTINCT execution_id)", result_rows="count(*)", failed_rows=f"count_if(constraint_status = '{FAILURE}')"
+        runs="count(DISTINCT execution_id)",
+        result_rows="count(*)",
+        failed_rows=f"count_if(constraint_status = '{FAILURE}')",
     )
     return warehouse.read(CHECK_RESULTS).groupBy("subject_table").agg(*counts)
 
@@ -82,7 +84,10 @@ def quality_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_table_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the key, a required column and an amount of four sales tables in one recorded run."""
     tables = {
-        name: (load_table(spark, data_dir, name), [Check("Basics").is_unique(key).is_complete(required).is_non_negative(amount)])
+        name: (
+            load_table(spark, data_dir, name),
+            [Check("Basics").is_unique(key).is_complete(required).is_non_negative(amount)],
+        )
         for name, (key, required, amount) in SALES_TABLES.items()
     }
     results = check_tables(tables, TRIAL_RUN, _scratch_zone(spark))
@@ -93,7 +98,9 @@ def measured_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the standard workload, add it to the histories, and count what they held before and have gained."""
     run, zone = Run(SUBJECT_TABLE), _scratch_zone(spark)
     earlier = {"task_history": TASK_METRICS, "stage_history": STAGE_METRICS}
-    run_together(spark, lambda name: append_history(load_table(spark, data_dir, name), zone.history(earlier[name])), earlier)
+    run_together(
+        spark, lambda name: append_history(load_table(spark, data_dir, name), zone.history(earlier[name])), earlier
+    )
     product_rows = measure_workload(spark, WORKLOAD_SIZES, run, zone)
 
     stamps = stack(
@@ -121,7 +128,9 @@ def telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = warehouse.read(TASK_ROLLUPS).selectExpr(
         "execution_id", "num_tasks", "elapsed_time AS task_elapsed_time", "executor_run_time"
     )
-    stages = warehouse.read(STAGE_ROLLUPS).selectExpr("execution_id", "num_stages", "elapsed_time AS stage_elapsed_time")
+    stages = warehouse.read(STAGE_ROLLUPS).selectExpr(
+        "execution_id", "num_stages", "elapsed_time AS stage_elapsed_time"
+    )
     return side_by_side([tasks, stages], ["execution_id"])
 
 

@@ -1,15 +1,16 @@
 """The telemetry flow: turn measured work into four tables, record them in the lake and reload the warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.operators.conform import TableSpec
 from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.relational import range_product
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.session import run_together
-from lakegauge.sources.history import append_new_runs
+from lakegauge.sources.history import append_new_runs, append_run
 from lakegauge.telemetry.capture import Measurement, measured
 from lakegauge.telemetry.facts import stage_facts, task_facts, work_events
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -26,29 +27,27 @@ def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZ
     An application in which the group ran nothing still gets its two roll-up rows. One that is already in a history
     is not added to it again.
     """
-    work = work_events(log)
-    tasks, stages = task_facts(work, job_group), stage_facts(work, job_group)
+    tables = _telemetry_tables(log, job_group, by=["app_id"])
     applications = log.select("app_id").distinct()
-    tables = {
-        TASK_METRICS.name: tasks,
-        STAGE_METRICS.name: stages,
-        TASK_ROLLUPS.name: applications.join(roll_up_tasks(tasks, ["app_id"]), "app_id", "left").fillna({"num_tasks": 0}),
-        STAGE_ROLLUPS.name: applications.join(roll_up_stages(stages, ["app_id"]), "app_id", "left").fillna({"num_stages": 0}),
-    }
-    _append({name: stamp(rows, run).withColumn("execution_id", F.col("app_id")) for name, rows in tables.items()}, zone)
+    for rollup, count in ((TASK_ROLLUPS.name, "num_tasks"), (STAGE_ROLLUPS.name, "num_stages")):
+        tables[rollup] = applications.join(tables[rollup], "app_id", "left").fillna({count: 0})
+
+    def append(table: TableSpec) -> None:
+        rows = stamp(tables[table.name], run).withColumn("execution_id", F.col("app_id"))
+        append_new_runs(rows.selectExpr(*table.columns), zone.history(table))
+
+    run_together(log.sparkSession, append, TELEMETRY_TABLES)
 
 
 def record_measurement(measurement: Measurement, run: Run, zone: MetricsZone) -> None:
     """Record a measured region of this application as one run."""
-    work = work_events(measurement.log())
-    tasks, stages = task_facts(work, measurement.job_group), stage_facts(work, measurement.job_group)
-    tables = {
-        TASK_METRICS.name: tasks,
-        STAGE_METRICS.name: stages,
-        TASK_ROLLUPS.name: roll_up_tasks(tasks),
-        STAGE_ROLLUPS.name: roll_up_stages(stages),
-    }
-    _append({name: stamp(rows, run) for name, rows in tables.items()}, zone)
+    tables = _telemetry_tables(measurement.log(), measurement.job_group, by=[])
+
+    def append(table: TableSpec) -> None:
+        rows = stamp(tables[table.name], run).selectExpr(*table.columns)
+        append_run(rows, zone.history(table), run.execution_id)
+
+    run_together(measurement.spark, append, TELEMETRY_TABLES)
 
 
 def reload_telemetry(zone: MetricsZone, warehouse: Warehouse) -> None:
@@ -73,9 +72,12 @@ def measure_workload(spark: SparkSession, sizes: Sequence[int], run: Run, zone:
     return product_rows
 
 
-def _append(stamped: Mapping[str, DataFrame], zone: MetricsZone) -> None:
-    run_together(
-        stamped[TASK_METRICS.name].sparkSession,
-        lambda table: append_new_runs(stamped[table.name].selectExpr(*table.columns), zone.history(table)),
-        TELEMETRY_TABLES,
-    )
+def _telemetry_tables(log: DataFrame, job_group: str, by: Sequence[str]) -> dict[str, DataFrame]:
+    work = work_events(log)
+    tasks, stages = task_facts(work, job_group), stage_facts(work, job_group)
+    return {
+        TASK_METRICS.name: tasks,
+        STAGE_METRICS.name: stages,
+        TASK_ROLLUPS.name: roll_up_tasks(tasks, by),
+        STAGE_ROLLUPS.name: roll_up_stages(stages, by),
+    }

@@ -53,7 +53,9 @@ def purge_buckets(catalog: ObjectCatalog, buckets: Sequence[str], plans: str) ->
     return _remove(catalog, plan_bucket_purge(catalog.listing(), buckets), f"{plans}/bucket_purge")
 
 
-def sync_files(spark: SparkSession, staging: FileTree, store: FileTree, buckets: Sequence[str], plans: str) -> DataFrame:
+def sync_files(
+    spark: SparkSession, staging: FileTree, store: FileTree, buckets: Sequence[str], plans: str
+) -> DataFrame:
     """Copy new and changed files from staging to the store, and return the plan. Staging is only read."""
     staged, stored = run_together(spark, lambda tree: list_files(spark, tree), [staging, store])
     plan = write_plan(plan_sync(staged, stored, buckets), f"{plans}/sync")
@@ -62,7 +64,12 @@ def sync_files(spark: SparkSession, staging: FileTree, store: FileTree, buckets:
 
 
 def keep_up_files(
-    spark: SparkSession, staging: FileTree, store: FileTree, policy: UpkeepPolicy, plans: str, remove: Remover | None = None
+    spark: SparkSession,
+    staging: FileTree,
+    store: FileTree,
+    policy: UpkeepPolicy,
+    plans: str,
+    remove: Remover | None = None,
 ) -> None:
     """Sync real files, then plan the retention and the purge from a fresh listing of the store.
 

@@ -35,7 +35,9 @@ def freshness(prices: DataFrame) -> DataFrame:
         )
     )
     days_stale = F.datediff(dated.agg(F.max("collected_on")).scalar(), "last_day").alias("days_stale")
-    return stores.select("store", "first_day", "last_day", days_stale, "missing_days", "longest_gap", "late_rows", "max_delay")
+    return stores.select(
+        "store", "first_day", "last_day", days_stale, "missing_days", "longest_gap", "late_rows", "max_delay"
+    )
 
 
 def monthly_drift(prices: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def outliers(prices: DataFrame, factor: float = 8) -> DataFrame:
     medians = exact_quantiles(priced, ["product_id"], median_price=median("price")).drop("value_count")
     price, usual = F.col("price"), F.col("median_price")
     return (
-        join_per_key(priced.select("collected_on", "product_id", "store", "price", "delivery_id"), medians, ["product_id"])
+        join_per_key(
+            priced.select("collected_on", "product_id", "store", "price", "delivery_id"), medians, ["product_id"]
+        )
         .withColumn("direction", F.when(price > factor * usual, "high").when(usual > factor * price, "low"))
         .filter("direction IS NOT NULL")
     )

@@ -236,7 +236,10 @@ def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rules from the earlier prices, and test whether they hold on the later ones."""
     prices, rules = _prices(spark, data_dir), SuggestedRules(spark, scratch_folder(spark, "suggested-rules"))
     rules.learn(
-        prices.filter(IS_EARLIER_ROW), required=[*PRICE_KEY, "price"], categories=["product_id", "store"], amounts=["price"]
+        prices.filter(IS_EARLIER_ROW),
+        required=[*PRICE_KEY, "price"],
+        categories=["product_id", "store"],
+        amounts=["price"],
     )
     return rules.test(prices.filter(f"NOT {IS_EARLIER_ROW}"))
 

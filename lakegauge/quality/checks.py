@@ -100,7 +100,12 @@ def judge(measured: Measurements, checks: Sequence[Check]) -> DataFrame:
     declared = [(check, constraint) for check in checks for constraint in check.constraints]
     labels = constant_rows(
         [
-            {"check_name": check.name, "check_level": check.level, "constraint_name": c.name, "metric_name": c.metric.name}
+            {
+                "check_name": check.name,
+                "check_level": check.level,
+                "constraint_name": c.name,
+                "metric_name": c.metric.name,
+            }
             for check, c in declared
         ],
         "check_name string, check_level string, constraint_name string, metric_name string",

@@ -25,7 +25,9 @@ def quarantine_rows(rows: DataFrame, key: Sequence[str], amount: str, output: Sp
         "repeated_key": f"{OCCURRENCES} IS NOT NULL",
         f"negative_{amount}": f"({quoted(amount)} < 0) IS TRUE",
     }
-    flagged = join_per_key(rows, repeated_keys(rows, key), key, "left").select(*map(quoted, rows.columns), *named(**flags))
+    flagged = join_per_key(rows, repeated_keys(rows, key), key, "left").select(
+        *map(quoted, rows.columns), *named(**flags)
+    )
     output.replace(flagged, F.expr(" OR ".join(map(quoted, flags))), reasons=list(flags))
 
 

@@ -70,12 +70,19 @@ def forecast_sizes(saves: DataFrame, first_day: date, days: int = 7) -> DataFram
         models.withColumn("day", F.expr(f"explode(sequence(0, {days - 1:d}))"))
         .withColumn("forecast_day", F.expr(f"date_add({start}, day)"))
         .withColumn("centre", F.expr("if(weekday(forecast_day) >= 5, weekends, weekdays)"))
-        .select("subject_table", "forecast_day", "training_days", *named(expected_size="centre.size + growth * (day - centre.day)"))
+        .select(
+            "subject_table",
+            "forecast_day",
+            "training_days",
+            *named(expected_size="centre.size + growth * (day - centre.day)"),
+        )
     )
 
 
 def _saved_values(saves: DataFrame) -> DataFrame:
-    metrics = saves.select("subject_table", "save_id", *named(metric_day=date_of_millis("result_ms")), F.inline("metric_list"))
+    metrics = saves.select(
+        "subject_table", "save_id", *named(metric_day=date_of_millis("result_ms")), F.inline("metric_list")
+    )
     return metrics.filter(is_finite("metric_value"))
 
 

@@ -39,7 +39,7 @@ class SuggestedRules:
         min_occurrences: int = 5,
         limit_share: float = 0.99,
     ) -> None:
-        """Learn how complete ``required`` columns are, the usual values of ``categories`` and limits for ``amounts``."""
+        """Learn the completeness of ``required``, the usual values of ``categories`` and limits for ``amounts``."""
         rules = [
             *(Rule(NOT_NULL, name) for name in required),
             *(Rule(KNOWN_VALUE, name) for name in categories),
@@ -47,7 +47,9 @@ class SuggestedRules:
         ]
         self._known_values.replace(_value_counts(rows, categories).filter(F.col("copies") >= min_occurrences))
         met = _rows_meeting(rows, rules, self._known_values.read())
-        self._rules.replace(met.select(*Rule._fields, *named(required_percent="int(100 * met div nullif(row_count, 0))")))
+        self._rules.replace(
+            met.select(*Rule._fields, *named(required_percent="int(100 * met div nullif(row_count, 0))"))
+        )
 
     def test(self, rows: DataFrame) -> DataFrame:
         """The stored rules, with the share of ``rows`` that meets each and whether that is enough."""
@@ -59,7 +61,9 @@ class SuggestedRules:
         met = _rows_meeting(rows, rules, known).drop("upper_limit")
         return stored.join(met, ["rule_name", "column_name"]).select(
             *stored.columns,
-            *named(test_share="try_divide(met, row_count)", holds="100 * met >= required_percent * nullif(row_count, 0)"),
+            *named(
+                test_share="try_divide(met, row_count)", holds="100 * met >= required_percent * nullif(row_count, 0)"
+            ),
         )
 
 
@@ -77,9 +81,13 @@ def _value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _rows_meeting(rows: DataFrame, rules: Sequence[Rule], known: DataFrame) -> DataFrame:
     """Per rule, the ``row_count`` and how many rows ``met`` it. ``known`` counts the rows of each known value."""
-    labels = constant_rows([rule._asdict() for rule in rules], "rule_name string, column_name string, upper_limit double")
+    labels = constant_rows(
+        [rule._asdict() for rule in rules], "rule_name string, column_name string, upper_limit double"
+    )
     scanned = (
-        rows.agg(*named(row_count="count(*)", counts=F.array(*[F.count_if(_met_without_lookup(rule)) for rule in rules])))
+        rows.agg(
+            *named(row_count="count(*)", counts=F.array(*[F.count_if(_met_without_lookup(rule)) for rule in rules]))
+        )
         .select("row_count", F.posexplode("counts").alias("place", "met"))
         .withColumn("rule", F.get(labels, "place"))
         .select("rule.*", "row_count", "met")

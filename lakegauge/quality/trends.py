@@ -19,7 +19,9 @@ _FAILS = f"constraint_status != '{SUCCESS}'"
 def current_status(history: DataFrame) -> DataFrame:
     """Per table and check: its latest run, how many constraints failed in it, and when the check last passed."""
     runs = history.groupBy(*_CHECK, "execution_id").agg(
-        *named(execution_ts="max(execution_ts)", failed_constraints=f"count(DISTINCT if({_FAILS}, constraint_name, NULL))")
+        *named(
+            execution_ts="max(execution_ts)", failed_constraints=f"count(DISTINCT if({_FAILS}, constraint_name, NULL))"
+        )
     )
     checks = runs.groupBy(*_CHECK).agg(
         *named(
@@ -50,7 +52,9 @@ def incidents(history: DataFrame) -> DataFrame:
 
     The failing runs and the pass that follows them all have the same number of passes before them.
     """
-    runs = history.groupBy(*_CONSTRAINT, "execution_id").agg(*named(run_ts="max(execution_ts)", failed=f"bool_or({_FAILS})"))
+    runs = history.groupBy(*_CONSTRAINT, "execution_id").agg(
+        *named(run_ts="max(execution_ts)", failed=f"bool_or({_FAILS})")
+    )
     ordered = OrderedGroups.of(runs, _CONSTRAINT, ["run_ts", "execution_id"])
     return (
         ordered.with_running(passes_before=sum_before("int(NOT failed)"))

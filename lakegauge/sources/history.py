@@ -31,8 +31,14 @@ def append_history(rows: DataFrame, path: str, files: int | None = None) -> None
         rows.write.mode("append").parquet(path)
 
 
+def append_run(rows: DataFrame, path: str, execution_id: str, files: int | None = None) -> None:
+    """Add the rows of one run unless the history has it, so that a restarted job records nothing twice."""
+    if not has_run(rows.sparkSession, path, execution_id):
+        append_history(rows, path, files)
+
+
 def append_new_runs(rows: DataFrame, path: str, files: int | None = None) -> None:
-    """Add the runs that the history lacks, so that a restarted job records nothing twice."""
+    """``append_run`` for rows of any number of runs."""
     spark = rows.sparkSession
     if history_exists(spark, path):
         rows = join_per_key(rows, read_history(spark, path).select(RUN_ID).distinct(), [RUN_ID], "left_anti")

@@ -34,7 +34,9 @@ class SplitOutput:
         """Add these ``columns`` of each row to one of the tables."""
         self.table.append(self._routed(rows, is_rejected, columns, ()), gather=False)
 
-    def _routed(self, rows: DataFrame, is_rejected: Column, columns: Sequence[str], reasons: Sequence[str]) -> DataFrame:
+    def _routed(
+        self, rows: DataFrame, is_rejected: Column, columns: Sequence[str], reasons: Sequence[str]
+    ) -> DataFrame:
         return rows.select(
             *[quoted(name) for name in columns if name not in reasons],
             *[F.when(is_rejected, column(name)).alias(name, metadata={_IS_REASON: True}) for name in reasons],

@@ -105,7 +105,9 @@ class VersionedTable:
         version = version or self.current
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.root}")
-        paths = [self.path_of(folder) for folder, name in version.folders.items() if partitions is None or name in partitions]
+        paths = [
+            self.path_of(folder) for folder, name in version.folders.items() if partitions is None or name in partitions
+        ]
         reader = self.spark.read.format(version.format).schema(StructType.fromJson(version.schema))
         return reader.load(paths)
 
@@ -140,8 +142,9 @@ class VersionedTable:
         """Put rows in the place of the whole table, or of some partitions. They may derive from the table itself."""
         if self.has_batch(batch):
             return
-        folders = self.current.folders
-        kept = {} if partitions is None else {folder: name for folder, name in folders.items() if name not in partitions}
+        kept = {}
+        if partitions is not None:
+            kept = {folder: name for folder, name in self.current.folders.items() if name not in partitions}
         self.commit(self.stage(rows, gather), kept, batch)
 
     def stage(self, rows: DataFrame, gather: bool = True, partition_by: str | None = None) -> Version:

@@ -50,7 +50,7 @@ def follow_stage_progress(spark: SparkSession, feed: Feed, root: str, buckets: i
 
 
 def follow_open_tasks(spark: SparkSession, feed: Feed, root: str, buckets: int = BUCKETS) -> VersionedTable:
-    """Keep the tasks that have started and not ended. An end is remembered, so a late start does not reopen its task."""
+    """Keep the tasks that have started and not ended. An end is remembered, so a late start reopens nothing."""
     table = _bucketed_table(spark, root, "app_id", buckets)
     task, details = ["app_id", "task_id"], ["stage_id", "executor_id", "host", "launch_time"]
     tasks = (
@@ -87,7 +87,9 @@ def follow_failure_bursts(
         .select(
             "host",
             "execution_id",
-            *named(slot=period_number("finish_time", gap_ms), first_ms="finish_time", last_ms="finish_time", failures="1L"),
+            *named(
+                slot=period_number("finish_time", gap_ms), first_ms="finish_time", last_ms="finish_time", failures="1L"
+            ),
         )
     )
     run_stream(failures, feed, root, write)

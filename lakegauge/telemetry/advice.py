@@ -52,7 +52,7 @@ RULES = (
         setting_name="spark.sql.adaptive.advisoryPartitionSizeInBytes",
         applies="spilling_partition_mb >= 32 AND floor(spilling_partition_mb / 2) < advisory_mb",
         recommended_value="floor(spilling_partition_mb / 2) || 'MB'",
-        evidence="format_string('most tasks of a stage spilled with shuffle partitions of %.0f MB', spilling_partition_mb)",
+        evidence="format_string('most tasks of a stage spilled with partitions of %.0f MB', spilling_partition_mb)",
         expected_saving_ms="shuffle_spill_ms",
     ),
     Rule(
@@ -76,7 +76,7 @@ RULES = (
         topic="memory",
         setting_name="spark.executor.memory",
         applies="spilled_mb > 0 OR excess_gc_ms > 0",
-        recommended_value=f"ceil(greatest(task_memory_mb * cores / {MEMORY_FRACTION}, 1.5 * executor_mb) / 1024) || 'g'",
+        recommended_value="ceil(greatest(needed_heap_mb, 1.5 * executor_mb) / 1024) || 'g'",
         evidence="format_string('%.0f MB spilled to disk, %.0f%% of task time in garbage collection, "
         "and a task needed %.0f MB', spilled_mb, 100 * gc_share, task_memory_mb)",
         expected_saving_ms="spill_ms + excess_gc_ms",
@@ -86,7 +86,7 @@ RULES = (
         setting_name="spark.executor.instances",
         applies="needed_executors < floor(executors)",
         recommended_value="needed_executors",
-        evidence="format_string('tasks used %.0f%% of the core time of %.1f executors', 100 * busy_ms / core_ms, executors)",
+        evidence="format_string('tasks kept %.0f%% of %.1f executors busy', 100 * busy_ms / core_ms, executors)",
         expected_saving_ms="core_ms * (1 - needed_executors / executors)",
     ),
     Rule(
@@ -143,14 +143,14 @@ def _evidence(log: DataFrame) -> DataFrame:
     settings = logged_settings(log, [rule.setting_name for rule in RULES])
     # Where a setting was not logged, Spark's default applies.
     derived = {
-        "cores": "nvl(cores, 1)",
-        "needed_executors": f"if(core_ms > 0, greatest(ceil(executors * busy_ms / core_ms / {TARGET_UTILIZATION}), 1), NULL)",
+        "needed_heap_mb": f"task_memory_mb * nvl(cores, 1) / {MEMORY_FRACTION}",
+        "needed_executors": f"ceil(executors * try_divide(greatest(busy_ms, 1), core_ms) / {TARGET_UTILIZATION})",
         "shuffle_partitions": "nvl(try_cast(settings['spark.sql.shuffle.partitions'] AS bigint), 200)",
         "advisory_mb": f"nvl({_megabytes('spark.sql.adaptive.advisoryPartitionSizeInBytes', 'b')}, 64)",
         "executor_mb": f"nvl({_megabytes('spark.executor.memory', 'm')}, 1024)",
-        "parallelism_first": "NOT lower(settings['spark.sql.adaptive.coalescePartitions.parallelismFirst']) <=> 'false'",
-        "splits_skew": "lower(settings['spark.sql.adaptive.forceOptimizeSkewedJoin']) <=> 'true'",
-        "speculates": "lower(settings['spark.speculation']) <=> 'true'",
+        "parallelism_first": _flag("spark.sql.adaptive.coalescePartitions.parallelismFirst", default=True),
+        "splits_skew": _flag("spark.sql.adaptive.forceOptimizeSkewedJoin", default=False),
+        "speculates": _flag("spark.speculation", default=False),
     }
     joined = _symptoms(_stages(parsed)).join(capacity, "app_id", "left").join(settings, "app_id", "left")
     return joined.withColumns({name: F.expr(value) for name, value in derived.items()})
@@ -190,7 +190,7 @@ def _symptoms(stages: DataFrame) -> DataFrame:
     return stages.groupBy("app_id").agg(
         *named(
             largest_shuffle_mb="max(shuffle_mb)",
-            spilling_partition_mb="min(shuffle_mb / tasks) FILTER (WHERE shuffle_mb > 0 AND 2 * spilling_tasks > tasks)",
+            spilling_partition_mb="min(nullif(shuffle_mb, 0) / tasks) FILTER (WHERE 2 * spilling_tasks > tasks)",
             spill_ms=f"sum({spill_ms})",
             shuffle_spill_ms=f"sum(if(shuffle_mb > 0, {spill_ms}, 0))",
             spilled_mb="sum(spilled_mb)",
@@ -213,6 +213,10 @@ def _has_outlier(value: str) -> str:
     return f"count(*) >= 4 AND {largest} * (count(*) - 1) > {SKEW_FACTOR} * (sum({value}) - {largest})"
 
 
+def _flag(setting: str, default: bool) -> str:
+    return f"nvl(try_cast(settings['{setting}'] AS boolean), {default})"
+
+
 def _megabytes(setting: str, default_unit: str) -> str:
     """SQL for a logged size such as ``4g`` or ``200MB`` in megabytes; null if it is absent or unreadable."""
     text, pattern = f"lower(trim(settings['{setting}']))", "'^([0-9]+)([bkmgt]?)b?$'"

@@ -30,7 +30,7 @@ def scheduling_events(log: DataFrame) -> DataFrame:
 
 
 def summarize_applications(log: DataFrame) -> DataFrame:
-    """One row per application, also one whose log holds nothing readable: who ran it, when, and how much work it did."""
+    """One row per application, also one with an unreadable log: who ran it, when, and how much work it did."""
     parsed = events(
         log,
         ["ApplicationStart", "ApplicationEnd", "JobStart", "JobEnd", "StageCompleted", "TaskEnd"],
@@ -45,7 +45,9 @@ def summarize_applications(log: DataFrame) -> DataFrame:
         **counter_sums(["executor_run_time"]),
     }
     started = first_line("ApplicationStart", "app_name", "user_name", "event_ms")
-    logged = parsed.groupBy("app_id").agg(*named(started=started, ended=first_line("ApplicationEnd", "event_ms"), **work))
+    logged = parsed.groupBy("app_id").agg(
+        *named(started=started, ended=first_line("ApplicationEnd", "event_ms"), **work)
+    )
     return (
         log.select("app_id")
         .distinct()

@@ -111,7 +111,11 @@ EVENT_FIELDS: Mapping[str, Mapping[str, Field]] = {
         "job_group": _text_at("Properties", "spark.jobGroup.id"),
         "sql_id_text": _text_at("Properties", "spark.sql.execution.id"),
     },
-    "JobEnd": {"event_ms": _at("Completion Time"), "job_id": _at("Job ID"), "job_result": _text_at("Job Result", "Result")},
+    "JobEnd": {
+        "event_ms": _at("Completion Time"),
+        "job_id": _at("Job ID"),
+        "job_result": _text_at("Job Result", "Result"),
+    },
     "StageSubmitted": {**_STAGE, "event_ms": _STAGE["submission_time"]},
     "StageCompleted": {
         **_STAGE,
@@ -128,7 +132,11 @@ EVENT_FIELDS: Mapping[str, Mapping[str, Field]] = {
     },
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def read_event_logs(spark: SparkSession, source: str) -> DataFrame:
@@ -139,7 +147,8 @@ def read_event_logs(spark: SparkSession, source: str) -> DataFrame:
     file_name = r"r'/(?:events_([0-9]+)_)?([^/.]+)[^/]*\z'"
     roll = f"nvl(try_cast(regexp_extract(file_path, {file_name}, 1) AS bigint), 0)"
     return lines.select(
-        *named(app_id=f"regexp_extract(file_path, {file_name}, 2)", line_no=f"shiftleft({roll}, 40) + line_no"), "line_text"
+        *named(app_id=f"regexp_extract(file_path, {file_name}, 2)", line_no=f"shiftleft({roll}, 40) + line_no"),
+        "line_text",
     )
 
 
@@ -224,6 +233,7 @@ def _struct_type(fields: Iterable[Field]) -> str:
     for (name, *rest), data_type in fields:
         members.setdefault(name, []).append(Field(tuple(rest), data_type))
     declared = [
-        f"{quoted(name)} {_struct_type(inner) if inner[0].path else inner[0].data_type}" for name, inner in members.items()
+        f"{quoted(name)} {_struct_type(inner) if inner[0].path else inner[0].data_type}"
+        for name, inner in members.items()
     ]
     return f"struct<{', '.join(declared)}>"

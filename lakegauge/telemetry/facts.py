@@ -20,11 +20,13 @@ _STAGE = ("app_id", "stage_id")
 
 
 def work_events(log: DataFrame) -> DataFrame:
-    """All that the fact tables need from a log. It is parsed in one pass and stored, at a fraction of the log's size."""
+    """All that the fact tables need from a log. It is parsed in one pass and stored, at a fraction of the size."""
     job_fields = ["job_id", "job_group", "stage_ids"]
     stage_fields = ["stage_name", "num_tasks", "submission_time"]
     task_fields = [name for name in EVENT_FIELDS["TaskEnd"] if name not in ("task_id", "error_class")]
-    return materialize(events(log, ["JobStart", "StageCompleted", "TaskEnd"], [*job_fields, *stage_fields, *task_fields]))
+    return materialize(
+        events(log, ["JobStart", "StageCompleted", "TaskEnd"], [*job_fields, *stage_fields, *task_fields])
+    )
 
 
 def task_facts(work: DataFrame, job_group: str | None = None) -> DataFrame:
@@ -78,7 +80,9 @@ def stage_owners(parsed: DataFrame, *fields: str) -> DataFrame:
 
     Later jobs list the stages whose output they reuse, so the owner is the lowest-numbered job that lists it.
     """
-    listed = of_kind(parsed, "JobStart").select("app_id", "job_id", "line_no", *fields, *named(stage_id="explode(stage_ids)"))
+    listed = of_kind(parsed, "JobStart").select(
+        "app_id", "job_id", "line_no", *fields, *named(stage_id="explode(stage_ids)")
+    )
     owners = listed.groupBy(*_STAGE).agg(F.min(F.struct("job_id", "line_no", *fields)).alias("owner"))
     return owners.select(*_STAGE, "owner.*").drop("line_no")
 

@@ -12,7 +12,13 @@ from lakegauge.session import run_together
 from lakegauge.sources.scratch import materialize
 from lakegauge.sources.versioned import VersionedTable
 
-DIMENSIONS = ("executor_run_time", "bytes_read", "shuffle_total_bytes_read", "shuffle_bytes_written", "disk_bytes_spilled")
+DIMENSIONS = (
+    "executor_run_time",
+    "bytes_read",
+    "shuffle_total_bytes_read",
+    "shuffle_bytes_written",
+    "disk_bytes_spilled",
+)
 
 _MAX_TRIES = 8
 

@@ -13,7 +13,18 @@ from lakegauge.session import STANDARD_SETTINGS
 from lakegauge.sources.scratch import scratch_folder
 from lakegauge.sources.tables import load_table
 from lakegauge.sources.versioned import VersionedTable
-from lakegauge.telemetry import advice, applications, costs, facts, models, profiles, rollups, skew, stage_graph, timelines
+from lakegauge.telemetry import (
+    advice,
+    applications,
+    costs,
+    facts,
+    models,
+    profiles,
+    rollups,
+    skew,
+    stage_graph,
+    timelines,
+)
 from lakegauge.telemetry.columns import INPUT_BYTES
 
 # Models learn from the runs before this date and are judged on the others.

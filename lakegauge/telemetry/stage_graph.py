@@ -25,12 +25,13 @@ def critical_paths(log: DataFrame) -> DataFrame:
     )
     nodes = stages.join(parents, ["graph", "node"], "left")
     return longest_paths(nodes.select("graph", "node", "weight", *named(parents="nvl(parents, array())"))).select(
-        *named(app_id="graph", stage_id="node", own_ms="weight", path_ms="length", critical_parent="heaviest_parent"), "depth"
+        *named(app_id="graph", stage_id="node", own_ms="weight", path_ms="length", critical_parent="heaviest_parent"),
+        "depth",
     )
 
 
 def failure_reach(log: DataFrame) -> DataFrame:
-    """Per stage with a failed attempt: itself and every stage that depends on it, with the fewest links between them."""
+    """Per stage with a failed attempt: itself and every stage that depends on it, with the fewest links to it."""
     stages = materialize(
         parse_lines(log, ["StageSubmitted", "StageCompleted"], ["stage_id", "parent_ids", "failure_reason"]).select(
             *named(graph="app_id", failed="failure_reason IS NOT NULL"), "stage_id", "parent_ids"
@@ -38,4 +39,6 @@ def failure_reach(log: DataFrame) -> DataFrame:
     )
     failed = stages.filter("failed").select("graph", *named(source="stage_id")).distinct()
     links = stages.select("graph", *named(parent="explode(parent_ids)", child="stage_id")).distinct()
-    return shortest_hops(failed, links).select(*named(app_id="graph", failed_stage_id="source", stage_id="node"), "hops")
+    return shortest_hops(failed, links).select(
+        *named(app_id="graph", failed_stage_id="source", stage_id="node"), "hops"
+    )

@@ -77,7 +77,9 @@ def contention_per_stay(tasks: DataFrame) -> DataFrame:
     # Ordering by step puts an end before a start at the same instant.
     sweep = (
         OrderedGroups.of(_edges(stays, "start_ms", "end_ms"), ["host"], ["at_ms", "step", "execution_id"])
-        .with_running(begun=sum_before("int(step > 0)"), ended=sum_before("int(step < 0)"), since_ms=max_before("at_ms"))
+        .with_running(
+            begun=sum_before("int(step > 0)"), ended=sum_before("int(step < 0)"), since_ms=max_before("at_ms")
+        )
         .with_running(crowded_earlier=sum_before(_CROWDED_MS))
     )
     return sweep.rows.groupBy("execution_id", "host").agg(

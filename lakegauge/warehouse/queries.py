@@ -86,7 +86,9 @@ def conform_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the warehouse's check results with the lake's, run by run."""
-    lake, loaded = (conform(load_table(spark, data_dir, name), CHECK_RESULTS) for name in ("check_history", "warehouse_checks"))
+    lake, loaded = (
+        conform(load_table(spark, data_dir, name), CHECK_RESULTS) for name in ("check_history", "warehouse_checks")
+    )
     return compare_runs(lake, loaded)
 
 

@@ -7,7 +7,12 @@ from lakegauge.quality.checks import RESULT_COLUMNS
 from lakegauge.telemetry.columns import STAGE_COLUMNS, TASK_COLUMNS
 from lakegauge.telemetry.rollups import STAGE_TOTALS, TASK_TOTALS
 
-_STAMP = {"subject_table": "string", "execution_date": "date", "execution_id": "string", "execution_ts": "timestamp_ntz"}
+_STAMP = {
+    "subject_table": "string",
+    "execution_date": "date",
+    "execution_id": "string",
+    "execution_ts": "timestamp_ntz",
+}
 
 
 def _rollup_table(name: str, totals: Mapping[str, str]) -> TableSpec:
@@ -18,7 +23,12 @@ def _rollup_table(name: str, totals: Mapping[str, str]) -> TableSpec:
 
 CHECK_RESULTS = TableSpec(
     "check_results",
-    {**dict.fromkeys(RESULT_COLUMNS, "string"), "execution_id": "string", "execution_ts": "timestamp_ntz", "subject_table": "string"},
+    {
+        **dict.fromkeys(RESULT_COLUMNS, "string"),
+        "execution_id": "string",
+        "execution_ts": "timestamp_ntz",
+        "subject_table": "string",
+    },
     sort_key=("check_name",),
 )
 

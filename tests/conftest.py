@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import settings
+from tests.support import connect, settings
+
+
+def pytest_sessionfinish() -> None:
+    connect.cache_clear()
 
 
 @pytest.fixture(scope="session")
@@ -59,5 +63,7 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
     """Makes small data take the paths of large data: nothing is broadcast by size, and groups span many tasks."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield

@@ -20,7 +20,25 @@ TICK = timedelta(microseconds=1)
 
 # Texts that differ only in case, spacing or Unicode form, and two that UTF-16 and code points order differently.
 NAMES = ["a", "A", "a ", "", "é", "é", "～", "\U0001f600"]
-AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -2.5, 0.01, 1.25, 10.0, 10.0, 10.0, 10.5, 12.0, 80.0, 80.01, 1000.0]
+AMOUNTS = [
+    None,
+    NAN,
+    INFINITY,
+    -INFINITY,
+    0.0,
+    -0.0,
+    -2.5,
+    0.01,
+    1.25,
+    10.0,
+    10.0,
+    10.0,
+    10.5,
+    12.0,
+    80.0,
+    80.01,
+    1000.0,
+]
 # The first of these does not exist on New York's clocks.
 MOMENTS = [
     datetime(2025, 3, 9, 2, 30, 0, 999999),
@@ -68,7 +86,9 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
         "lake_objects": _listing(rng),
         "staged_files": _listing(rng),
         "orders": [{"o_orderkey": key, "o_custkey": 1, "o_totalprice": pick([None, NAN, 0.0])} for key in range(9)],
-        "lineitem": [{"l_orderkey": key // 2, "l_linenumber": pick([None, 1]), "l_extendedprice": -1.0} for key in range(9)],
+        "lineitem": [
+            {"l_orderkey": key // 2, "l_linenumber": pick([None, 1]), "l_extendedprice": -1.0} for key in range(9)
+        ],
         "customer": [{"c_custkey": key, "c_name": pick([None, ""]), "c_acctbal": pick(AMOUNTS)} for key in range(9)],
         "events": [],
     }
@@ -104,7 +124,20 @@ def _prices(rng: random.Random) -> list[dict]:
 def _price_csv(rng: random.Random) -> list[dict]:
     good = [["2025-03-01", "2024-02-29"], ["7", "-0", "007"], ["Rice"], [MAIN_STORE, "a"], ["1.5", "-2", "0"]]
     odd = [
-        ["", '""', " ", "2025-02-30", "2025-3-1", "01/03/2025", '"2025-03-02"', " 2025-03-01", "collected_on", "\\N", "#", "a\rb"],
+        [
+            "",
+            '""',
+            " ",
+            "2025-02-30",
+            "2025-3-1",
+            "01/03/2025",
+            '"2025-03-02"',
+            " 2025-03-01",
+            "collected_on",
+            "\\N",
+            "#",
+            "a\rb",
+        ],
         ["", "+1", "1.0", "9223372036854775807", "9223372036854775808", "2147483648", "٣", '"12"', "1 "],
         ["", '"Rice, 1 kg"', '"say ""hi"""', '5" nail', '""""', "back\\slash", *NAMES],
         ["", '"a"', '"a,"', *NAMES],
@@ -114,10 +147,14 @@ def _price_csv(rng: random.Random) -> list[dict]:
     def line(odd_share: float) -> str:
         fields = [rng.choice(odd[place] if rng.random() < odd_share else good[place]) for place in range(5)]
         text = ",".join(fields)
-        return rng.choice([text[: rng.randrange(len(text) + 1)], text + ",extra", text + ",", "   "]) if rng.random() < odd_share else text
+        misshapen = [text[: rng.randrange(len(text) + 1)], text + ",extra", text + ",", "   "]
+        return rng.choice(misshapen) if rng.random() < odd_share else text
 
     header = "collected_on,product_id,product_name,store,price"
-    files = {f"raw/prices/file {number} (100%)+[x].csv": [line(number / 12) for _ in range(40 + number)] for number in range(7)}
+    files = {
+        f"raw/prices/file {number} (100%)+[x].csv": [line(number / 12) for _ in range(40 + number)]
+        for number in range(7)
+    }
     files["raw/prices/_only_header.csv"] = []
     files["raw/prices/deep/.relatório.csv"] = ["2025-03-01,3000000000,1,2025-03-01,4", '"', '"cut, off']
     return [
@@ -129,7 +166,17 @@ def _price_csv(rng: random.Random) -> list[dict]:
 
 def _quality_rules(rng: random.Random) -> list[dict]:
     metrics = ["Size", "Completeness", "Distinctness", "Uniqueness", "ContainedIn", "NonNegative", "Maximum", "size"]
-    columns = [[], ["price"], ["store"], ["Store"], ["product_id"], ["collected_on"], ["store", "store"], ["price", "store"], [None]]
+    columns = [
+        [],
+        ["price"],
+        ["store"],
+        ["Store"],
+        ["product_id"],
+        ["collected_on"],
+        ["store", "store"],
+        ["price", "store"],
+        [None],
+    ]
     return [
         {
             "rule_id": 1000 - number,
@@ -173,7 +220,15 @@ def _warehouse_checks(rng: random.Random, history: list[dict]) -> list[dict]:
 
 
 def _metric_saves(rng: random.Random) -> list[dict]:
-    pairs = [("env", "prod"), ("env", "prod"), ("env", "Prod"), ("tag", NAMES[-1]), ("tag", NAMES[-2]), ("tag", None), (None, None)]
+    pairs = [
+        ("env", "prod"),
+        ("env", "prod"),
+        ("env", "Prod"),
+        ("tag", NAMES[-1]),
+        ("tag", NAMES[-2]),
+        ("tag", None),
+        (None, None),
+    ]
     first = epoch_millis(datetime(2025, 4, 1))
     times = [-1, first - 1, epoch_millis(datetime(2025, 6, 1)), *(first + day * DAY_MS for day in range(45))]
 
@@ -190,7 +245,9 @@ def _metric_saves(rng: random.Random) -> list[dict]:
             "save_id": save_id,
             "subject_table": rng.choice(["a", "a", "a", *NAMES]),
             "result_ms": rng.choice(times),
-            "tag_pairs": [{"tag_key": key, "tag_value": value} for key, value in rng.choices(pairs, k=rng.randrange(4))],
+            "tag_pairs": [
+                {"tag_key": key, "tag_value": value} for key, value in rng.choices(pairs, k=rng.randrange(4))
+            ],
             "metric_list": [metric() for _ in range(rng.randrange(4))] * rng.choice([1, 2]),
         }
         for save_id in rng.sample(range(-1000, 1000), 700)
@@ -215,60 +272,147 @@ def _event_log(rng: random.Random) -> list[dict]:
         return {"Stage Info": {**info, **some({"Submission Time": instant()}), **more}}
 
     def task() -> dict:
-        info = {"Task ID": rng.randrange(120), "Index": rng.randrange(2), "Launch Time": instant(), "Finish Time": instant()}
-        info |= {"Getting Result Time": pick([0, -1, instant()]), "Executor ID": pick(["1", "01", "2"]), "Host": pick(NAMES)}
-        info |= {"Locality": pick(["PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY", "any"]), "Speculative": pick([True, False])}
+        info = {
+            "Task ID": rng.randrange(120),
+            "Index": rng.randrange(2),
+            "Launch Time": instant(),
+            "Finish Time": instant(),
+        }
+        info |= {
+            "Getting Result Time": pick([0, -1, instant()]),
+            "Executor ID": pick(["1", "01", "2"]),
+            "Host": pick(NAMES),
+        }
+        info |= {
+            "Locality": pick(["PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY", "any"]),
+            "Speculative": pick([True, False]),
+        }
         return {"Stage ID": rng.randrange(16), "Stage Attempt ID": rng.randrange(2), "Task Info": info}
 
     def task_end() -> dict:
         metrics = {
-            **counters("Executor Run Time", "Executor CPU Time", "Executor Deserialize Time", "Executor Deserialize CPU Time"),
+            **counters(
+                "Executor Run Time", "Executor CPU Time", "Executor Deserialize Time", "Executor Deserialize CPU Time"
+            ),
             **counters("Result Serialization Time", "JVM GC Time", "Result Size", "Disk Bytes Spilled"),
             **counters("Memory Bytes Spilled", "Peak Execution Memory"),
             "Input Metrics": counters("Records Read", "Bytes Read"),
             "Output Metrics": counters("Records Written", "Bytes Written"),
-            "Shuffle Read Metrics": counters("Local Bytes Read", "Remote Bytes Read", "Remote Blocks Fetched", "Fetch Wait Time"),
+            "Shuffle Read Metrics": counters(
+                "Local Bytes Read", "Remote Bytes Read", "Remote Blocks Fetched", "Fetch Wait Time"
+            ),
             "Shuffle Write Metrics": counters("Shuffle Write Time", "Shuffle Bytes Written"),
         }
-        reason = {"Reason": pick(["Success", "Success", "success", "TaskKilled"]), **some({"Class Name": pick(NAMES[:4])})}
+        reason = {
+            "Reason": pick(["Success", "Success", "success", "TaskKilled"]),
+            **some({"Class Name": pick(NAMES[:4])}),
+        }
         return {**task(), "Task End Reason": reason, **some({"Task Metrics": some(metrics)})}
 
     def job_start() -> dict:
-        properties = some({"spark.jobGroup.id": pick(["measured", "measured", "Measured"]), "spark.sql.execution.id": pick(["1", "02", "x"])})
-        listed = {"Job ID": rng.randrange(8), "Submission Time": instant(), "Stage IDs": rng.choices(range(15), k=rng.randrange(5))}
+        properties = some(
+            {
+                "spark.jobGroup.id": pick(["measured", "measured", "Measured"]),
+                "spark.sql.execution.id": pick(["1", "02", "x"]),
+            }
+        )
+        listed = {
+            "Job ID": rng.randrange(8),
+            "Submission Time": instant(),
+            "Stage IDs": rng.choices(range(15), k=rng.randrange(5)),
+        }
         return {**listed, **some({"Properties": properties})}
 
     sql = "org.apache.spark.sql.execution.ui.SparkListener"
-    settings = {"spark.driver.memory": ["5G", "5g", "5120m"], "spark.sql.shuffle.partitions": ["200", " 200"], "SPARK.driver.memory": ["1g"]}
+    settings = {
+        "spark.driver.memory": ["5G", "5g", "5120m"],
+        "spark.sql.shuffle.partitions": ["200", " 200"],
+        "SPARK.driver.memory": ["1g"],
+    }
     kinds = [
-        ("SparkListenerApplicationStart", 1, lambda: {"Timestamp": instant(), "App Name": pick(NAMES), "User": pick(NAMES)}),
+        (
+            "SparkListenerApplicationStart",
+            1,
+            lambda: {"Timestamp": instant(), "App Name": pick(NAMES), "User": pick(NAMES)},
+        ),
         ("SparkListenerApplicationEnd", 0.5, lambda: {"Timestamp": instant()}),
-        ("SparkListenerEnvironmentUpdate", 1, lambda: {"Spark Properties": some({k: pick(v) for k, v in settings.items()})}),
-        ("SparkListenerExecutorAdded", 2, lambda: {"Timestamp": instant(), "Executor ID": pick(["1", "01", "3"]), "Executor Info": {"Host": pick(NAMES), "Total Cores": pick([0, 4])}}),
+        (
+            "SparkListenerEnvironmentUpdate",
+            1,
+            lambda: {"Spark Properties": some({k: pick(v) for k, v in settings.items()})},
+        ),
+        (
+            "SparkListenerExecutorAdded",
+            2,
+            lambda: {
+                "Timestamp": instant(),
+                "Executor ID": pick(["1", "01", "3"]),
+                "Executor Info": {"Host": pick(NAMES), "Total Cores": pick([0, 4])},
+            },
+        ),
         ("SparkListenerExecutorRemoved", 0.5, lambda: {"Timestamp": instant(), "Executor ID": pick(["1", "2"])}),
-        (f"{sql}SQLExecutionStart", 2, lambda: {"executionId": rng.randrange(4), "time": instant(), "description": pick(NAMES)}),
+        (
+            f"{sql}SQLExecutionStart",
+            2,
+            lambda: {"executionId": rng.randrange(4), "time": instant(), "description": pick(NAMES)},
+        ),
         (f"{sql}SQLExecutionEnd", 1, lambda: {"executionId": rng.randrange(4), "time": instant()}),
         ("SparkListenerJobStart", 4, job_start),
-        ("SparkListenerJobEnd", 2, lambda: {"Job ID": rng.randrange(9), "Completion Time": instant(), "Job Result": {"Result": pick(["JobSucceeded", "JobFailed"])}}),
+        (
+            "SparkListenerJobEnd",
+            2,
+            lambda: {
+                "Job ID": rng.randrange(9),
+                "Completion Time": instant(),
+                "Job Result": {"Result": pick(["JobSucceeded", "JobFailed"])},
+            },
+        ),
         ("SparkListenerStageSubmitted", 3, stage),
         ("SparkListenerStageCompleted", 5, lambda: stage(**{"Completion Time": instant()})),
-        ("SparkListenerStageCompleted", 1, lambda: stage(**{"Completion Time": instant(), "Failure Reason": pick(["", "lost"])})),
+        (
+            "SparkListenerStageCompleted",
+            1,
+            lambda: stage(**{"Completion Time": instant(), "Failure Reason": pick(["", "lost"])}),
+        ),
         ("SparkListenerTaskStart", 15, task),
         ("SparkListenerTaskEnd", 15, task_end),
-        ("SparkListenerTaskEnded", 1, lambda: {"Stage ID": "text", "Task Info": [1], "Stage IDs": {"a": 1}, "time": 1.5}),
+        (
+            "SparkListenerTaskEnded",
+            1,
+            lambda: {"Stage ID": "text", "Task Info": [1], "Stage IDs": {"a": 1}, "time": 1.5},
+        ),
         ("SparkListenerSQLExecutionStart", 1, lambda: {"executionId": 9, "time": instant()}),
     ]
 
     def line() -> str:
         ((name, _, fields),) = rng.choices(kinds, [weight for _, weight, _ in kinds])
         text = json.dumps({**fields(), "Event": name} if rng.random() < 0.3 else {"Event": name, **fields()})
-        corrupted = ["", "  ", "\t", "null", "7", "{}", f"[{text}]", text[:-1], text[: len(text) // 2], text + "x", text + text, f"{text},{text}"]
+        corrupted = [
+            "",
+            "  ",
+            "\t",
+            "null",
+            "7",
+            "{}",
+            f"[{text}]",
+            text[:-1],
+            text[: len(text) // 2],
+            text + "x",
+            text + text,
+            f"{text},{text}",
+        ]
         unusual = [f" {text} ", text.replace("TaskEnd", "Task\\u0045nd")]
         return pick([*corrupted, *unusual]) if rng.random() < 0.15 else text
 
     sizes = {"a": 300, "A": 150, "": 60, "short": 25, "shorter": 8}
-    rows = [{"app_id": app, "line_no": 3 * number, "line_text": line()} for app, size in sizes.items() for number in range(size)]
-    return _with_copies(rng, [*rows, {"app_id": "unreadable", "line_no": 1, "line_text": '{"Event":"SparkListenerTaskEnd"'}])
+    rows = [
+        {"app_id": app, "line_no": 3 * number, "line_text": line()}
+        for app, size in sizes.items()
+        for number in range(size)
+    ]
+    return _with_copies(
+        rng, [*rows, {"app_id": "unreadable", "line_no": 1, "line_text": '{"Event":"SparkListenerTaskEnd"'}]
+    )
 
 
 def _measured(rng: random.Random, runs: int) -> dict:
@@ -315,8 +459,22 @@ def _stage(rng: random.Random) -> dict:
 
 
 def _listing(rng: random.Random) -> list[dict]:
-    tops = ["lake", "lake/raw", "lake/Raw", "lake/raw_archive", *["lake/output"] * 5, "lake/output_old", "lake-backup", "teste", "spark-events", ""]
+    tops = [
+        "lake",
+        "lake/raw",
+        "lake/Raw",
+        "lake/raw_archive",
+        *["lake/output"] * 5,
+        "lake/output_old",
+        "lake-backup",
+        "teste",
+        "spark-events",
+        "",
+    ]
     names = ["a", "a", "a", "A", "", "_temporary", "_SUCCESS", ".crc", "100% [x]*", "é", "é"]
     paths = {"/".join([rng.choice(tops), *rng.choices(names, k=rng.randrange(6))]) for _ in range(700)}
     sizes = [0, 0, 1, 2**27 - 1, 2**27, 100 * 2**20]
-    return [{"object_path": path, "size_bytes": rng.choice(sizes), "modified_at": rng.choice(MOMENTS)} for path in sorted(paths)]
+    return [
+        {"object_path": path, "size_bytes": rng.choice(sizes), "modified_at": rng.choice(MOMENTS)}
+        for path in sorted(paths)
+    ]

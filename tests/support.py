@@ -24,7 +24,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 @cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables. They are loaded, as Parquet statistics would hide NaN from filters."""
+    """An in-process DuckDB with copies of the folder's tables; in Parquet, statistics would hide NaN from filters."""
     connection = duckdb.connect()
     for file in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE TABLE {file.stem} AS FROM '{file}'")

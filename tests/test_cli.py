@@ -15,7 +15,9 @@ from lakegauge.warehouse.loading import LoadFailed
 def run(spark, small_dir, tmp_path):
     """Runs a command line in which DATA is the folder of tables and OUT an empty folder."""
     (tmp_path / "raw" / "lake").mkdir(parents=True)
-    (tmp_path / "raw" / "lake" / "a.csv").write_text("collected_on,product_id,product_name,store,price\n2025-03-01,1,Tea,x,2\n,,,,\n")
+    (tmp_path / "raw" / "lake" / "a.csv").write_text(
+        "collected_on,product_id,product_name,store,price\n2025-03-01,1,Tea,x,2\n,,,,\n"
+    )
     return lambda line: main(shlex.split(line.replace("DATA", small_dir).replace("OUT", str(tmp_path))))
 
 
@@ -37,7 +39,8 @@ def test_quality_commands(spark, small_dir, run, rows_at, tmp_path):
     run("profile OUT/raw --zone OUT/zone")
     run("check OUT/raw --format csv --zone OUT/zone --run-id one --run-time 2025-07-01T00:00:00Z")
     run("load-checks OUT/zone/check_results --warehouse OUT/warehouse")
-    run("publish-quality DATA/prices.parquet --format parquet --rules OUT/rules --zone OUT/zone --warehouse OUT/warehouse")
+    subject = "DATA/prices.parquet --format parquet --rules OUT/rules"
+    run(f"publish-quality {subject} --zone OUT/zone --warehouse OUT/warehouse")
     run("repair-checks OUT/zone/check_results --warehouse OUT/warehouse --table repaired")
     run("follow-checks OUT/zone/check_results OUT/stream --warehouse OUT/streamed")
     loaded = {rows_at(table) for table in ("warehouse/check_results", "warehouse/repaired", "streamed/check_results")}
@@ -49,7 +52,8 @@ def test_price_commands(spark, small_dir, run, rows_at):
     for command in ("gate", "quarantine", "merge-prices", "follow daily-metrics"):
         run(f"{command} DATA/prices.parquet OUT/{command.split()[0]}")
     prices = load_table(spark, small_dir, "prices").count()
-    assert rows_at("gate/rows") == rows_at("quarantine") == prices > rows_at("merge-prices/prices") > rows_at("follow/table") > 0
+    assert rows_at("gate/rows") == rows_at("quarantine") == prices
+    assert prices > rows_at("merge-prices/prices") > rows_at("follow/table") > 0
 
 
 def test_telemetry_commands(run, rows_at, capsys):
@@ -85,5 +89,7 @@ def test_file_and_table_commands(spark, small_dir, run, rows_at, tmp_path):
 def test_showing_results(run, rows_at, capsys):
     run("sql 'SELECT :word AS word FROM {prices}' --table prices=DATA/prices.parquet --param word=hello --limit 3")
     assert capsys.readouterr().out.count("hello") == 3
+    run("queries")
+    assert "price_check: Whether the prices pass" in capsys.readouterr().out
     run("report price_check DATA --output OUT/report")
     assert rows_at("report") == 6

@@ -27,7 +27,8 @@ def data_dir(request) -> str:
 
 def test_distinctness_estimates(spark, data_dir):
     exact = connect(data_dir).sql("""
-        SELECT ['store_month', 'store', '', 'all'][grouping(store, month) + 1], store, month, count(*), count(DISTINCT product_id)
+        SELECT ['store_month', 'store', '', 'all'][grouping(store, month) + 1],
+               store, month, count(*), count(DISTINCT product_id)
         FROM (SELECT *, date_trunc('month', received_at)::DATE AS month FROM prices WHERE product_id IS NOT NULL)
         GROUP BY ROLLUP (store, month) HAVING count(*) > 0""")
     expected = {row[:3]: row[3:] for row in exact.fetchall()}
@@ -49,7 +50,9 @@ def test_a_small_table_has_its_key_metrics_counted_exactly(spark, data_dir):
 
 
 def test_key_estimates_beyond_the_summary_size_with_a_hot_key(spark):
-    rows = spark.range(3_000_000).selectExpr("CASE id div 1000000 WHEN 0 THEN 0 WHEN 1 THEN id ELSE -(id div 2) END AS key")
+    rows = spark.range(3_000_000).selectExpr(
+        "CASE id div 1000000 WHEN 0 THEN 0 WHEN 1 THEN id ELSE -(id div 2) END AS key"
+    )
     estimate = estimate_key_metrics(rows, ["key"]).first()
     assert estimate == (3_000_000, pytest.approx(1 / 3, abs=0.01), pytest.approx(1 / 2, abs=0.01))
     assert estimate == estimate_key_metrics(rows.repartition(3), ["key"]).first()
@@ -63,12 +66,17 @@ def test_frequent_values(spark, data_dir):
     found = {row[:2]: row.count_estimate for row in prices.approx_frequent_values(spark, data_dir).collect()}
     for name, value, count, total in shares.fetchall():
         estimate = found.pop((name, value), None)
-        assert count < 0.01 * total if estimate is None else count >= 0.008 * total and abs(estimate - count) <= 0.002 * total
+        if estimate is None:
+            assert count < 0.01 * total
+        else:
+            assert count >= 0.008 * total and abs(estimate - count) <= 0.002 * total
     assert not found
 
 
 def test_frequent_values_among_far_more_values_than_are_tracked(spark):
-    rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 126 = 1 THEN -2 ELSE id END AS key")
+    rows = spark.range(1_000_000).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 126 = 1 THEN -2 ELSE id END AS key"
+    )
     (found,) = frequent_values(rows, ["key"]).collect()
     assert found == ("key", "-1", pytest.approx(10_000, abs=1000))
 
@@ -91,10 +99,14 @@ def test_task_quantile_estimates(spark, data_dir):
 
 def test_the_runtime_model_beats_a_line_through_input_size(spark, medium_dir):
     ((line_error, held_out),) = connect(medium_dir).sql(f"""
-        WITH points AS (SELECT ln(1 + executor_run_time) AS y, ln(1 + bytes_read + shuffle_total_bytes_read) AS x, {TRAINS} AS trains
-                        FROM task_history WHERE successful)
+        WITH points AS (
+            SELECT ln(1 + executor_run_time) AS y, ln(1 + bytes_read + shuffle_total_bytes_read) AS x,
+                   {TRAINS} AS trains
+            FROM task_history WHERE successful
+        )
         SELECT sqrt(avg((a + b * x - y) ** 2)), count(*)
-        FROM points, (SELECT regr_intercept(y, x) AS a, regr_slope(y, x) AS b FROM points WHERE trains) WHERE NOT trains""").fetchall()
+        FROM points, (SELECT regr_intercept(y, x) AS a, regr_slope(y, x) AS b FROM points WHERE trains)
+        WHERE NOT trains""").fetchall()
     scored = telemetry.task_runtime_model(spark, medium_dir).collect()
     errors = [math.log1p(row.predicted_ms) - math.log1p(row.executor_run_time) for row in scored]
     assert len(scored) == held_out
@@ -104,15 +116,19 @@ def test_the_runtime_model_beats_a_line_through_input_size(spark, medium_dir):
 def test_the_failure_model_beats_smoothed_host_rates(spark, medium_dir):
     ((rate_loss, held_out),) = connect(medium_dir).sql(f"""
         SELECT -avg(ln(if(successful, 1 - risk, risk))), count(*) FROM (
-            SELECT *, (count(*) FILTER ({TRAINS} AND NOT successful) OVER hosts + 1) / (count(*) FILTER ({TRAINS}) OVER hosts + 20) AS risk
+            SELECT *, (count(*) FILTER ({TRAINS} AND NOT successful) OVER hosts + 1)
+                      / (count(*) FILTER ({TRAINS}) OVER hosts + 20) AS risk
             FROM task_history WINDOW hosts AS (PARTITION BY host)
         ) WHERE NOT {TRAINS}""").fetchall()
     scored = telemetry.task_failure_model(spark, medium_dir).collect()
     assert len(scored) == held_out
-    assert -np.mean([math.log(row.failure_risk if row.unsuccessful else 1 - row.failure_risk) for row in scored]) < rate_loss
+    losses = [-math.log(row.failure_risk if row.unsuccessful else 1 - row.failure_risk) for row in scored]
+    assert np.mean(losses) < rate_loss
 
 
-@pytest.mark.parametrize("training", ["true", "successful AND executor_run_time = 10", "successful AND host = 'a' AND bytes_read = 30"])
+@pytest.mark.parametrize(
+    "training", ["true", "successful AND executor_run_time = 10", "successful AND host = 'a' AND bytes_read = 30"]
+)
 def test_saved_models_give_sane_scores_for_odd_and_unseen_rows(spark, odd_dir, tmp_path, training):
     tasks = load_table(spark, odd_dir, "task_history")
     later = tasks.union(tasks.withColumn("host", F.lit("new")))
@@ -136,7 +152,9 @@ def best_kmeans_cost(points: np.ndarray, clusters: int = 5) -> float:
         centres = points[rng.choice(len(points), clusters, replace=False)]
         for _ in range(40):
             squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[squares.argmin(axis=1) == number].mean(axis=0) for number in set(squares.argmin(axis=1))])
+            centres = np.array(
+                [points[squares.argmin(axis=1) == number].mean(axis=0) for number in set(squares.argmin(axis=1))]
+            )
         costs.append(squares.min(axis=1).sum())
     return min(costs)
 
@@ -145,11 +163,18 @@ def best_kmeans_cost(points: np.ndarray, clusters: int = 5) -> float:
 def test_stage_clusters_are_tight_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     coordinates = ", ".join(f"ln(1 + greatest(sum({name}), 0))" for name in DIMENSIONS)
-    stages = connect(data_dir).sql(f"SELECT execution_id, stage_id, {coordinates} FROM stage_history GROUP BY ALL").fetchall()
+    stages = (
+        connect(data_dir)
+        .sql(f"SELECT execution_id, stage_id, {coordinates} FROM stage_history GROUP BY ALL")
+        .fetchall()
+    )
     found = {row[:2]: row for row in telemetry.stage_clusters(spark, data_dir).collect()}
-    points, numbers = np.array([stage[2:] for stage in stages]), np.array([found[stage[:2]].cluster_no for stage in stages])
+    points = np.array([stage[2:] for stage in stages])
+    numbers = np.array([found[stage[:2]].cluster_no for stage in stages])
     assert len(found) == len(stages) and set(numbers) == set(range(5))
-    distances = np.linalg.norm(points[:, None] - [points[numbers == number].mean(axis=0) for number in range(5)], axis=2)
+    distances = np.linalg.norm(
+        points[:, None] - [points[numbers == number].mean(axis=0) for number in range(5)], axis=2
+    )
     own = distances[np.arange(len(points)), numbers]
     assert [found[stage[:2]].distance for stage in stages] == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=1)) >= 0.98

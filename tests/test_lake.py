@@ -39,15 +39,27 @@ def catalog(spark, odd_dir, tmp_path) -> ObjectCatalog:
 
 @pytest.mark.parametrize("entries_per_task", [3, 1000])
 def test_every_file_is_listed_however_the_walk_is_shared(spark, tmp_path, entries_per_task):
-    names = ["_SUCCESS", ".hidden", "100% [x]*?.csv", "a/b/c/d/e/relatório", *(f"wide/{number}/file" for number in range(12))]
+    names = [
+        "_SUCCESS",
+        ".hidden",
+        "100% [x]*?.csv",
+        "a/b/c/d/e/relatório",
+        *(f"wide/{number}/file" for number in range(12)),
+    ]
     contents = {name: "x" * size for size, name in enumerate(names)}
     listing = list_files(spark, make_files(tmp_path, contents, age_days=2), entries_per_task)
     assert_rows(listing.drop("modified_at"), [(name, len(text)) for name, text in contents.items()])
-    assert all(timedelta(days=2) < utc_now() - row.modified_at < timedelta(days=2, minutes=10) for row in listing.collect())
+    assert all(
+        timedelta(days=2) < utc_now() - row.modified_at < timedelta(days=2, minutes=10) for row in listing.collect()
+    )
 
 
 def test_an_inventory_covers_several_roots_and_a_missing_one_is_empty(spark, tmp_path):
-    trees = [make_files(tmp_path / "a", {"x": ""}), make_files(tmp_path / "b", {"x": ""}), FileTree.at(str(tmp_path / "c"))]
+    trees = [
+        make_files(tmp_path / "a", {"x": ""}),
+        make_files(tmp_path / "b", {"x": ""}),
+        FileTree.at(str(tmp_path / "c")),
+    ]
     assert_rows(inventory(spark, trees).select("root", "object_path"), [(tree.root, "x") for tree in trees[:2]])
 
 
@@ -58,9 +70,17 @@ def test_a_path_outside_the_tree_is_refused(tmp_path, path):
 
 
 def test_upkeep_copies_real_files_and_hands_over_written_removal_plans(spark, tmp_path):
-    staged = {"lake/raw/new.gz": "new", "lake/raw/newer": "new", "lake/raw/cut": "whole", "lake/empty": "", "other/x": "x"}
+    staged = {
+        "lake/raw/new.gz": "new",
+        "lake/raw/newer": "new",
+        "lake/raw/cut": "whole",
+        "lake/empty": "",
+        "other/x": "x",
+    }
     staging = make_files(tmp_path / "staging", staged)
-    make_files(tmp_path / "store", {"lake/raw/newer": "old", "lake/raw/expired": "old", "lake/kept": "old"}, age_days=30)
+    make_files(
+        tmp_path / "store", {"lake/raw/newer": "old", "lake/raw/expired": "old", "lake/kept": "old"}, age_days=30
+    )
     store = make_files(tmp_path / "store", {"lake/raw/cut": "wh", "lake/output/a": "a", "lake/output_old/a": "a"})
     before, plans, handed_over = contents_of(tmp_path / "store"), str(tmp_path / "plans"), []
 
@@ -70,7 +90,9 @@ def test_upkeep_copies_real_files_and_hands_over_written_removal_plans(spark, tm
 
     upkeep.keep_up_files(spark, staging, store, upkeep.UpkeepPolicy(Retention(utc_now())), plans, remove)
     assert handed_over == ["lake/raw/expired", "lake/output/a"]
-    assert contents_of(tmp_path / "store") == before | {name: text for name, text in staged.items() if name != "other/x"}
+    assert contents_of(tmp_path / "store") == before | {
+        name: text for name, text in staged.items() if name != "other/x"
+    }
     assert contents_of(tmp_path / "staging") == staged
     assert transfers(upkeep.sync_files(spark, staging, store, ["lake"], plans)).isEmpty()
 
@@ -119,7 +141,8 @@ def test_a_table_with_another_layout_is_not_taken_for_an_expiring_one(spark, tmp
 
 
 def test_compaction_keeps_every_row_and_the_history_stays_usable(spark, odd_dir, tmp_path):
-    tasks, plain, compacted = load_table(spark, odd_dir, "task_history"), str(tmp_path / "plain"), str(tmp_path / "compact")
+    tasks = load_table(spark, odd_dir, "task_history")
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compact")
     append_history(tasks, plain, files=9)
     with pytest.raises(ValueError, match="give a target"):
         compact_history(spark, plain)
@@ -134,10 +157,15 @@ def test_compaction_keeps_every_row_and_the_history_stays_usable(spark, odd_dir,
 
 
 def test_compaction_spreads_a_large_date_over_even_files_of_the_target_size(spark, tmp_path):
-    rows = spark.range(300_000).selectExpr("date_from_unix_date(if(id < 1000, id % 2, 2)) AS execution_date", "xxhash64(id) AS noise")
+    rows = spark.range(300_000).selectExpr(
+        "date_from_unix_date(if(id < 1000, id % 2, 2)) AS execution_date", "xxhash64(id) AS noise"
+    )
     append_history(rows, str(tmp_path / "plain"))
     table = compact_history(spark, str(tmp_path / "plain"), str(tmp_path / "compact"), file_bytes=500_000)
-    sizes = {day: [Path(file.removeprefix("file:")).stat().st_size for file in table.read([day]).inputFiles()] for day in table.partitions()}
+    sizes = {
+        day: [Path(file.removeprefix("file:")).stat().st_size for file in table.read([day]).inputFiles()]
+        for day in table.partitions()
+    }
     assert [len(sizes[day]) for day in sorted(sizes)] == [1, 1, 4]
     assert all(450_000 < size < 750_000 for size in sizes["1970-01-03"])
 

@@ -23,7 +23,10 @@ from tests.support import assert_rows, executed_plan
 
 def skewed_rows(count: int = 1500) -> list[tuple]:
     rng = random.Random(1)
-    return [("hot" if place % 3 == 0 else rng.choice([None, *"abcdefghij"]), place, rng.randrange(-50, 200)) for place in range(count)]
+    return [
+        ("hot" if place % 3 == 0 else rng.choice([None, *"abcdefghij"]), place, rng.randrange(-50, 200))
+        for place in range(count)
+    ]
 
 
 def largest_task_share(rows) -> float:
@@ -91,10 +94,16 @@ def test_exact_quantiles(skewed):
     for key, _, value in skewed_rows():
         groups[key].append(value)
     expected = [
-        (key, len(values), *[sorted(values)[math.ceil(Fraction(str(share)) * len(values)) - 1] for share in shares.values()])
+        (
+            key,
+            len(values),
+            *[sorted(values)[math.ceil(Fraction(str(share)) * len(values)) - 1] for share in shares.values()],
+        )
         for key, values in groups.items()
     ]
-    assert_rows(exact_quantiles(skewed, ["key"], **{name: Quantile("value", share) for name, share in shares.items()}), expected)
+    assert_rows(
+        exact_quantiles(skewed, ["key"], **{name: Quantile("value", share) for name, share in shares.items()}), expected
+    )
 
 
 @pytest.mark.parametrize(("size", "block_size"), [(40, 9), (3000, 20_000)])
@@ -115,7 +124,9 @@ def test_longest_paths_within_and_across_blocks(spark, size, block_size):
 @pytest.mark.parametrize("block_size", [40, 20_000])
 def test_shortest_hops_with_cycles_within_and_across_blocks(spark, block_size):
     rng = random.Random(3)
-    links = {(node, (node + 1) % 100) for node in range(100)} | {(rng.randrange(100), rng.randrange(100)) for _ in range(12)}
+    links = {(node, (node + 1) % 100) for node in range(100)} | {
+        (rng.randrange(100), rng.randrange(100)) for _ in range(12)
+    }
     sources, expected = [0, 1, 70, 500], []
     for source in sources:
         hops, waiting = {source: 0}, deque([source])

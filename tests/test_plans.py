@@ -50,7 +50,9 @@ def test_a_stopped_quality_flow_records_its_run_once(spark, prices, zone, wareho
     assert history.dtypes == list(CHECK_RESULTS.columns.items())
     assert history.count() == warehouse.read(CHECK_RESULTS).count() == 6
     saved = MetricsRepository(spark, zone.repository).load().groupBy("tag_value", "result_ts").count()
-    assert_rows(saved, [("exemple_2025-07-01", RUN.execution_ts, 8), ("verify_exemple_2025-07-01", RUN.execution_ts, 5)])
+    assert_rows(
+        saved, [("exemple_2025-07-01", RUN.execution_ts, 8), ("verify_exemple_2025-07-01", RUN.execution_ts, 5)]
+    )
 
 
 def test_a_later_run_keeps_the_earlier_one(spark, prices, zone, warehouse):
@@ -91,7 +93,9 @@ def test_the_telemetry_flow_fails_if_a_table_does(zone, warehouse):
 
 def test_a_measured_workload_has_one_stamp_and_consistent_totals(spark, zone):
     assert measure_workload(spark, [30, 20, 10], RUN, zone) == 6000
-    tasks, task_totals, stages, stage_totals = (spark.read.parquet(zone.history(table)).collect() for table in TELEMETRY_TABLES)
+    tasks, task_totals, stages, stage_totals = (
+        spark.read.parquet(zone.history(table)).collect() for table in TELEMETRY_TABLES
+    )
     assert len({tuple(row[name] for name in RUN_STAMP) for row in tasks + task_totals + stages + stage_totals}) == 1
     assert task_totals[0].num_tasks == stage_totals[0].num_tasks == len(tasks) > 0
     assert stage_totals[0].num_stages == len(stages) == 2

@@ -50,7 +50,12 @@ def test_key_metrics_count_partly_null_keys_and_skip_wholly_null_ones(spark, row
 
 def test_nan_is_a_value_and_null_complies_with_nothing(spark):
     rows = spark.createDataFrame([(NAN,), (None,), (-0.0,), (-1.0,)], "`unit.price` double")
-    metrics = [Completeness("unit.price"), NonNegative("unit.price"), Maximum("unit.price"), Compliance("low", "`unit.price` < 5")]
+    metrics = [
+        Completeness("unit.price"),
+        NonNegative("unit.price"),
+        Maximum("unit.price"),
+        Compliance("low", "`unit.price` < 5"),
+    ]
     expected = [("Completeness", 0.75), ("NonNegative", 0.75), ("Maximum", NAN), ("Compliance", 0.5)]
     assert_rows(analyze(rows, metrics).select("metric_name", "metric_value"), expected)
 
@@ -63,7 +68,9 @@ def test_a_share_exactly_at_the_threshold_passes(spark):
 
 def test_a_missing_or_unfit_column_fails_only_its_own_constraints(spark):
     rows = spark.range(3).selectExpr("id", "'x' AS name")
-    check = Check("c", ERROR).is_complete("id").is_complete("absent").is_non_negative("name").is_unique(["id", "absent"])
+    check = (
+        Check("c", ERROR).is_complete("id").is_complete("absent").is_non_negative("name").is_unique(["id", "absent"])
+    )
     check = check.requires(Compliance("broken", "absent > 0"), lambda share: share >= 0)
     assert statuses(rows, check) == ["Success", *["Failure"] * 4]
     both = verify(rows, [check, Check("fine", ERROR).is_unique("id")]).select("check_name", "check_status").distinct()
@@ -86,7 +93,11 @@ def test_a_profile_scans_once_plus_once_per_key_and_only_the_needed_columns(spar
 def test_a_known_key_is_replaced_and_others_are_kept(spark, tmp_path):
     repository = MetricsRepository(spark, str(tmp_path))
     may, june = datetime(2025, 5, 1), datetime(2025, 6, 1)
-    for size, moment, tags in [(1, may, {"tag": "a", "env": "prod"}), (2, june, {"tag": "b"}), (3, may, {"env": "prod", "tag": "a"})]:
+    for size, moment, tags in [
+        (1, may, {"tag": "a", "env": "prod"}),
+        (2, june, {"tag": "b"}),
+        (3, may, {"env": "prod", "tag": "a"}),
+    ]:
         repository.save(as_save(analyze(spark.range(size), [Size()]), ResultKey("t", moment, tags)))
     assert_rows(repository.load().select("result_ts", "tag_value", "metric_value"), [(may, "a", 3.0), (june, "b", 2.0)])
     assert_rows(repository.load(Selection({"tag": "b"})).select("metric_value"), [(2.0,)])

@@ -6,7 +6,9 @@ from lakegauge.equivalent_sql import equivalent_sql
 from lakegauge.reports import ready_made_queries
 from tests.support import assert_matches_sql
 
-each_query = pytest.mark.parametrize("query", [query for query in ready_made_queries().values() if equivalent_sql(query)])
+each_query = pytest.mark.parametrize(
+    "query", [query for query in ready_made_queries().values() if equivalent_sql(query)]
+)
 
 
 @each_query

@@ -44,7 +44,9 @@ def run_disturbed(job: Callable[[Feed], object], source: str, folder: Path, stop
         (follow_failure_bursts, "task_history", queries.stream_host_failure_bursts, 4),
     ],
 )
-def test_batches_stops_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path, follow, table, query, stopped_commit):
+def test_batches_stops_and_replays_do_not_change_the_result(
+    spark, odd_dir, tmp_path, follow, table, query, stopped_commit
+):
     def job(feed: Feed):
         return follow(spark, feed, str(tmp_path / "job"))
 
@@ -71,7 +73,10 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
     (tmp_path / "feed").mkdir()
 
     def bursts_after(*finish_times: int):
-        rows = [{"execution_id": f"run-{time % 2}", "host": "h", "finish_time": time, "successful": False} for time in finish_times]
+        rows = [
+            {"execution_id": f"run-{time % 2}", "host": "h", "finish_time": time, "successful": False}
+            for time in finish_times
+        ]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / "feed" / f"{finish_times[0]}.parquet")
         return follow_failure_bursts(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "job")).read()
 

@@ -49,9 +49,17 @@ def test_single_file_rolling_and_compressed_logs_are_read_in_order(spark, tmp_pa
     (tmp_path / "eventlog_v2_app_2").mkdir()
     for name, jobs in files.items():
         with pa.output_stream(tmp_path / name, compression="zstd" if name.endswith(".zstd") else None) as file:
-            file.write("".join(json.dumps({"Event": "SparkListenerJobEnd", "Job ID": job}) + "\n" for job in jobs).encode())
+            file.write(
+                "".join(json.dumps({"Event": "SparkListenerJobEnd", "Job ID": job}) + "\n" for job in jobs).encode()
+            )
     found = events(read_event_logs(spark, str(tmp_path)), ["JobEnd"], ["job_id"]).orderBy("app_id", "line_no")
-    assert found.select("app_id", "job_id").collect() == [("app-1", 0), ("app-1", 1), ("app_2", 0), ("app_2", 1), ("app_2", 2)]
+    assert found.select("app_id", "job_id").collect() == [
+        ("app-1", 0),
+        ("app-1", 1),
+        ("app_2", 0),
+        ("app_2", 1),
+        ("app_2", 2),
+    ]
 
 
 def test_a_line_is_parsed_once_and_only_for_the_wanted_fields(spark, small_dir):
@@ -65,7 +73,9 @@ def application(tasks: list[dict], executors: int = 1, settings: dict | None = N
     lines, clock = [{"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": settings or {}}], 0
     for number in range(executors):
         info = {"Host": "h", "Total Cores": 1}
-        lines.append({"Event": "SparkListenerExecutorAdded", "Timestamp": 0, "Executor ID": str(number), "Executor Info": info})
+        lines.append(
+            {"Event": "SparkListenerExecutorAdded", "Timestamp": 0, "Executor ID": str(number), "Executor Info": info}
+        )
     for task in tasks:
         time = task.get("ms", 10_000)
         metrics = {
@@ -87,8 +97,12 @@ def test_each_symptom_gets_its_advice_and_a_healthy_application_none(spark):
         "healthy": application([{}] * 8),
         "idle": application([{}] * 8, executors=10),
         "collecting": application([{"gc_ms": 2995}] * 8, settings={"spark.executor.memory": "4G"}),
-        "spilling": application([{"shuffle_mb": 1000, "spill_mb": 100}] * 2, settings={"spark.sql.shuffle.partitions": "2"}),
-        "coarse": application([{"spill_mb": 1}] * 8, settings={"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200MB"}),
+        "spilling": application(
+            [{"shuffle_mb": 1000, "spill_mb": 100}] * 2, settings={"spark.sql.shuffle.partitions": "2"}
+        ),
+        "coarse": application(
+            [{"spill_mb": 1}] * 8, settings={"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200MB"}
+        ),
         "fragmented": application([{"shuffle_mb": 1}] * 11),
         "skewed": application([{}] * 7 + [{"ms": 90_000, "shuffle_mb": 900}]),
         "straggling": application([{}] * 7 + [{"ms": 90_000}]),
