@@ -2,18 +2,19 @@
 
 from argparse import ArgumentTypeError, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.cli.commands import RECORDING, WAREHOUSE, assignment, command, option, run_of, warehouse_of
 from lakegauge.operators.conform import TableSpec
 from lakegauge.plans import telemetry
-from lakegauge.telemetry.events import read_event_logs
+from lakegauge.telemetry.events import of_finished_applications, read_event_logs
 from lakegauge.warehouse.loading import reload_tables, require_loaded
 from lakegauge.warehouse.tables import TELEMETRY_TABLES
 
 _LOGS = (
     option("logs", "a folder of event logs, or a Parquet table of their lines"),
     option("--job-group", "the job group that marks the measured work", default="measured"),
+    option("--only-finished", "leave applications that are still running for a later call", action="store_true"),
 )
 
 
@@ -36,7 +37,7 @@ def measure_workload(spark: SparkSession, args: Namespace) -> None:
 @command(*_LOGS, *RECORDING)
 def record_telemetry(spark: SparkSession, args: Namespace) -> None:
     """Append each logged application's measured work to the four histories."""
-    telemetry.record_applications(read_event_logs(spark, args.logs), args.job_group, run_of(args), args.zone)
+    telemetry.record_applications(_log(spark, args), args.job_group, run_of(args), args.zone)
 
 
 @command(option("manifest", "table=history for each table to reload", nargs="+", type=_manifest_entry), *WAREHOUSE)
@@ -51,8 +52,12 @@ def reload(spark: SparkSession, args: Namespace) -> None:
 @command(*_LOGS, *RECORDING, *WAREHOUSE)
 def publish_telemetry(spark: SparkSession, args: Namespace) -> None:
     """Record the logged applications and then reload the warehouse."""
+    telemetry.publish_telemetry(_log(spark, args), args.job_group, run_of(args), args.zone, warehouse_of(spark, args))
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     log = read_event_logs(spark, args.logs)
-    telemetry.publish_telemetry(log, args.job_group, run_of(args), args.zone, warehouse_of(spark, args))
+    return of_finished_applications(log) if args.only_finished else log
 
 
 COMMANDS = (measure_workload, record_telemetry, reload, publish_telemetry)

@@ -145,7 +145,7 @@ def _search_block(block: pa.Table) -> pa.Table:
             hops, node, is_exit = heapq.heappop(queue)
             if node not in seen:
                 seen.add(node)
-                reached.append({"graph": graph, "source": source, "node": node, "hops": hops, "is_exit": is_exit})
+                reached.append((graph, source, node, hops, is_exit))
                 for child, leaves_block in children.get(node, ()):
                     heapq.heappush(queue, (hops + 1, child, leaves_block))
-    return pa.Table.from_pylist(reached, _REACHED)
+    return pa.Table.from_struct_array(pa.array(reached, pa.struct(_REACHED)))

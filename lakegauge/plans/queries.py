@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.combine import side_by_side, stack
+from lakegauge.operators.conform import TableSpec
 from lakegauge.operators.lineage import RUN_STAMP, Run
 from lakegauge.operators.relational import row_count
 from lakegauge.plans.audited import audited_extract
@@ -21,11 +22,11 @@ from lakegauge.plans.telemetry import WORKLOAD_SIZES, measure_workload, publish_
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_SUITE, SUBJECT_TABLE
 from lakegauge.quality.checks import FAILURE, Check
 from lakegauge.quality.repository import METRIC_COLUMNS
-from lakegauge.session import run_together
 from lakegauge.sources.csv import read_records, read_written_csv
-from lakegauge.sources.history import append_history, read_history
+from lakegauge.sources.history import read_history
 from lakegauge.sources.scratch import materialize, scratch_folder
 from lakegauge.sources.tables import load_table, table_path
+from lakegauge.sources.versioned import VersionedTable
 from lakegauge.warehouse.base import ParquetWarehouse
 from lakegauge.warehouse.queries import scratch_warehouse
 from lakegauge.warehouse.tables import (
@@ -69,8 +70,8 @@ def quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the prices, stop, and restart the whole flow; return the warehouse's runs and results per table."""
     prices, run = load_table(spark, data_dir, "prices"), Run(SUBJECT_TABLE)
-    zone, warehouse = _scratch_zone(spark), scratch_warehouse(spark, data_dir)
-    append_history(load_table(spark, data_dir, "check_history"), zone.history(CHECK_RESULTS))
+    zone = _scratch_zone(spark, (CHECK_RESULTS, table_path(data_dir, "check_history")))
+    warehouse = scratch_warehouse(spark, data_dir)
     check_table(prices, PRICE_SUITE, run, zone)
     publish_quality(prices, PRICE_SUITE, run, zone, warehouse)
     counts = named(
@@ -96,11 +97,8 @@ def many_table_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measured_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the standard workload, add it to the histories, and count what they held before and have gained."""
-    run, zone = Run(SUBJECT_TABLE), _scratch_zone(spark)
-    earlier = {"task_history": TASK_METRICS, "stage_history": STAGE_METRICS}
-    run_together(
-        spark, lambda name: append_history(load_table(spark, data_dir, name), zone.history(earlier[name])), earlier
-    )
+    tasks, stages = table_path(data_dir, "task_history"), table_path(data_dir, "stage_history")
+    run, zone = Run(SUBJECT_TABLE), _scratch_zone(spark, (TASK_METRICS, tasks), (STAGE_METRICS, stages))
     product_rows = measure_workload(spark, WORKLOAD_SIZES, run, zone)
 
     stamps = stack(
@@ -155,8 +153,12 @@ def audited_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scratch_zone(spark: SparkSession) -> MetricsZone:
-    return MetricsZone(scratch_folder(spark, "metrics"))
+def _scratch_zone(spark: SparkSession, *histories: tuple[TableSpec, str]) -> MetricsZone:
+    """A zone in which these tables' histories start as existing Parquet data, without copying it."""
+    zone = MetricsZone(scratch_folder(spark, "metrics"))
+    for table, path in histories:
+        VersionedTable(spark, zone.history(table)).adopt(path)
+    return zone
 
 
 def _raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.relational import range_product
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.session import run_together
-from lakegauge.sources.history import append_new_runs, append_run
+from lakegauge.sources.history import append_new_runs, append_run, without_recorded_runs
 from lakegauge.telemetry.capture import Measurement, measured
 from lakegauge.telemetry.facts import stage_facts, task_facts, work_events
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -25,8 +25,11 @@ def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZ
     """Record what a job group did in each application of a log, with the application's id as its run id.
 
     An application in which the group ran nothing still gets its two roll-up rows. One that is already in a history
-    is not added to it again.
+    is not added to it again. The stage roll-up is appended last, so an application that has one is fully recorded and
+    its log is not even parsed.
     """
+    spark = log.sparkSession
+    log = without_recorded_runs(log, zone.history(STAGE_ROLLUPS), run_column="app_id")
     tables = _telemetry_tables(log, job_group, by=["app_id"])
     applications = log.select("app_id").distinct()
     for rollup, count in ((TASK_ROLLUPS.name, "num_tasks"), (STAGE_ROLLUPS.name, "num_stages")):
@@ -36,7 +39,8 @@ def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZ
         rows = stamp(tables[table.name], run).withColumn("execution_id", F.col("app_id"))
         append_new_runs(rows.selectExpr(*table.columns), zone.history(table))
 
-    run_together(log.sparkSession, append, TELEMETRY_TABLES)
+    run_together(spark, append, [TASK_METRICS, TASK_ROLLUPS, STAGE_METRICS])
+    append(STAGE_ROLLUPS)
 
 
 def record_measurement(measurement: Measurement, run: Run, zone: MetricsZone) -> None:

@@ -13,7 +13,7 @@ from lakegauge.operators.relational import preview
 from lakegauge.prices import monitors
 from lakegauge.prices.curation import CuratedPrices, ingest_csv
 from lakegauge.prices.rules import MAIN_STORE, PRICE_CHECK, PRICE_KEY, PRICE_PROFILE
-from lakegauge.quality import keys, sketches
+from lakegauge.quality import consistency, keys, sketches
 from lakegauge.quality.analysis import analyze, measure
 from lakegauge.quality.catalog import verify_catalog
 from lakegauge.quality.checks import ERROR, Check, verify
@@ -207,6 +207,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.outliers(_prices(spark, data_dir))
 
 
+def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store names that differ from the usual spelling only in case, outer spaces or Unicode form."""
+    return consistency.spelling_variants(_prices(spark, data_dir), "store")
+
+
+def misread_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that were delivered for a product name in place of its usual one, placeholders included."""
+    return consistency.minority_values(_prices(spark, data_dir), "product_name", "product_id")
+
+
 def discover_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest column sets that nearly identify a price row."""
     return keys.discover_keys(_prices(spark, data_dir))

@@ -1,6 +1,6 @@
 """Reports on a folder that holds ``check_history`` and ``metric_saves``, the records of earlier quality runs."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +66,8 @@ def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's expected size in the first week of July 2025, as a yardstick for volume checks."""
     return series.forecast_sizes(load_table(spark, data_dir, "metric_saves"), FIRST_FORECAST_DAY)
+
+
+def volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's sizes in the last week of June 2025 beside their forecast, with the unexpected ones flagged."""
+    return series.compare_sizes(load_table(spark, data_dir, "metric_saves"), FIRST_FORECAST_DAY - timedelta(weeks=1))

@@ -39,8 +39,24 @@ def forecast_sizes(saves: DataFrame, first_day: date, days: int = 7) -> DataFram
     That least-squares fit is two parallel lines, through the mean of the weekday points and of the weekend points,
     so it follows from two aggregations. A table needs two points of each kind.
     """
+    return _forecast(_daily_sizes(saves), first_day, days)
+
+
+def compare_sizes(saves: DataFrame, first_day: date, days: int = 7, tolerance: float = 0.2) -> DataFrame:
+    """The sizes saved from ``first_day`` on, beside what the days before it foretold.
+
+    ``unexpected`` says that a size is off by more than ``tolerance`` times the forecast. Unlike a fixed bound, this
+    allows for growth and for the weekend dip.
+    """
+    sizes = _daily_sizes(saves)
+    forecast = _forecast(sizes.filter(F.col("metric_day") < first_day), first_day, days)
+    actual = sizes.select("subject_table", *named(forecast_day="metric_day", saved_size="metric_value"))
+    unexpected = F.expr("abs(saved_size - expected_size)") > tolerance * F.abs("expected_size")
+    return forecast.join(actual, ["subject_table", "forecast_day"]).withColumn("unexpected", unexpected)
+
+
+def _forecast(points: DataFrame, first_day: date, days: int) -> DataFrame:
     start = f"DATE '{first_day.isoformat()}'"
-    points = _daily_points(_saved_values(saves).filter("metric_name = 'Size'"), ["subject_table"])
     kinds = (
         points.withColumn("day", F.expr(f"double(datediff(metric_day, {start}))"))
         .groupBy("subject_table", *named(is_weekend="weekday(metric_day) >= 5"))
@@ -79,6 +95,10 @@ def forecast_sizes(saves: DataFrame, first_day: date, days: int = 7) -> DataFram
     )
 
 
+def _daily_sizes(saves: DataFrame) -> DataFrame:
+    return _daily_points(_saved_values(saves).filter("metric_name = 'Size'"), ["subject_table"])
+
+
 def _saved_values(saves: DataFrame) -> DataFrame:
     metrics = saves.select(
         "subject_table", "save_id", *named(metric_day=date_of_millis("result_ms")), F.inline("metric_list")

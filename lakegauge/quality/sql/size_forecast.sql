@@ -1,17 +1,3 @@
--- Solves the normal equations of the centred day and weekend variables.
-WITH points AS (
-    SELECT subject_table, epoch_ms(result_ms)::DATE AS metric_day, last(metric_value ORDER BY save_id, metric_value) AS size
-    FROM (SELECT *, unnest(metric_list, recursive := true) FROM metric_saves)
-    WHERE metric_name = 'Size' AND isfinite(metric_value)
-    GROUP BY 1, 2
-),
-moments AS (
-    SELECT subject_table, count(*)::INTEGER AS training_days, avg(d) AS mean_d, avg(w) AS mean_w, avg(size) AS mean_size,
-           var_pop(d) AS dd, var_pop(w) AS ww, covar_pop(d, w) AS dw, covar_pop(d, size) AS ds, covar_pop(w, size) AS ws
-    FROM (SELECT *, metric_day - DATE '2025-07-01' AS d, (isodow(metric_day) >= 6)::INTEGER AS w FROM points)
-    GROUP BY subject_table HAVING sum(w) >= 2 AND sum(1 - w) >= 2
-)
-SELECT subject_table, DATE '2025-07-01' + d::INTEGER AS forecast_day, training_days,
-       mean_size + ((ds * ww - ws * dw) * (d - mean_d) + (ws * dd - ds * dw) * ((isodow(forecast_day) >= 6)::INTEGER - mean_w))
-           / (dd * ww - dw * dw) AS expected_size
-FROM moments, range(7) AS days (d)
+WITH period (first_day, fitted_until) AS (VALUES (DATE '2025-07-01', DATE 'infinity')),
+-- include quality/sql/size_model.sql
+SELECT * FROM forecast

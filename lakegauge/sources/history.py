@@ -1,4 +1,7 @@
-"""Histories: plain Parquet folders to which every run appends its stamped rows."""
+"""Histories: Parquet data to which every run appends its stamped rows.
+
+A new history is a plain folder that any engine can read. One that was compacted or adopted is a versioned table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +19,17 @@ def history_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every run of a history. One that was compacted is a versioned table and is read as such."""
-    compacted = VersionedTable(spark, path)
-    return compacted.read() if compacted.exists() else spark.read.parquet(path)
+    """Every run of a history of either kind."""
+    versioned = VersionedTable(spark, path)
+    return versioned.read() if versioned.exists() else spark.read.parquet(path)
 
 
 def append_history(rows: DataFrame, path: str, files: int | None = None) -> None:
     """Add rows to a history. Give ``files`` for small results, which would otherwise leave a file per task."""
     rows = rows.repartition(files) if files else rows
-    compacted = VersionedTable(rows.sparkSession, path)
-    if compacted.exists():
-        compacted.append(rows)
+    versioned = VersionedTable(rows.sparkSession, path)
+    if versioned.exists():
+        versioned.append(rows)
     else:
         rows.write.mode("append").parquet(path)
 
@@ -39,10 +42,16 @@ def append_run(rows: DataFrame, path: str, execution_id: str, files: int | None
 
 def append_new_runs(rows: DataFrame, path: str, files: int | None = None) -> None:
     """``append_run`` for rows of any number of runs."""
+    append_history(without_recorded_runs(rows, path), path, files)
+
+
+def without_recorded_runs(rows: DataFrame, path: str, run_column: str = RUN_ID) -> DataFrame:
+    """The rows of the runs that the history lacks."""
     spark = rows.sparkSession
-    if history_exists(spark, path):
-        rows = join_per_key(rows, read_history(spark, path).select(RUN_ID).distinct(), [RUN_ID], "left_anti")
-    append_history(rows, path, files)
+    if not history_exists(spark, path):
+        return rows
+    recorded = read_history(spark, path).select(F.col(RUN_ID).alias(run_column)).distinct()
+    return join_per_key(rows, recorded, [run_column], "left_anti")
 
 
 def rows_of_run(spark: SparkSession, path: str, execution_id: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lakegauge.sources.versioned import VersionedTable
 from lakegauge.streaming.loading import follow_check_results
 from lakegauge.streaming.quality import follow_daily_metrics, follow_key_uniqueness
 from lakegauge.streaming.runner import Feed
-from lakegauge.streaming.telemetry import follow_failure_bursts, follow_open_tasks, follow_stage_progress
+from lakegauge.streaming.telemetry import FIRST_SEEN, follow_failure_bursts, follow_open_tasks, follow_stage_progress
 from lakegauge.warehouse.queries import scratch_warehouse
 from lakegauge.warehouse.tables import CHECK_RESULTS
 
@@ -29,12 +29,12 @@ def stream_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage attempt's state and task totals, kept current while the event logs stream in."""
-    return _follow(spark, data_dir, "event_log", follow_stage_progress)
+    return _follow(spark, data_dir, "event_log", follow_stage_progress).drop(FIRST_SEEN)
 
 
 def stream_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that are still running or were lost, from streaming event logs."""
-    return _follow(spark, data_dir, "event_log", follow_open_tasks)
+    return _follow(spark, data_dir, "event_log", follow_open_tasks).drop(FIRST_SEEN)
 
 
 def stream_host_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,26 @@ from lakegauge.streaming.runner import Feed, run_stream, run_updates
 from lakegauge.telemetry.events import LOG_SCHEMA, TASK_SUCCEEDED, first_line, parse_lines
 from lakegauge.telemetry.facts import counter_sums
 
-# A stored table is spread over this many folders by application or host, and a batch rewrites only those it changes.
-BUCKETS = 16
+# Bursts are spread over this many folders by host, and a batch rewrites only those of the hosts that had failures.
+HOST_BUCKETS = 16
+
+# Stages and tasks are stored by the hour in which the stream first saw them. They change only while they are young,
+# so a batch rewrites the last hour or two however long the table has grown.
+FIRST_SEEN = "first_seen_hour"
+_THIS_HOUR = "unix_seconds(current_timestamp()) div 3600"
 
 _STAGE_COUNTERS = ("executor_run_time", "disk_bytes_spilled")
 _TASK_OUTCOMES = "execution_id string, host string, finish_time bigint, successful boolean"
 _SPAN = {"first_ms": "min(first_ms)", "last_ms": "max(last_ms)", "failures": "sum(failures)"}
 
 
-def follow_stage_progress(spark: SparkSession, feed: Feed, root: str, buckets: int = BUCKETS) -> VersionedTable:
+def follow_stage_progress(spark: SparkSession, feed: Feed, root: str) -> VersionedTable:
     """Keep each stage attempt's state and task totals while log lines arrive. A line that comes again counts once."""
-    table = _bucketed_table(spark, root, "app_id", buckets)
+    table = VersionedTable(spark, f"{root}/table", partition_by=FIRST_SEEN)
     attempt = ["app_id", "stage_id", "stage_attempt"]
-    lines = parse_lines(
-        feed.read(spark, LOG_SCHEMA),
+    lines = _arriving_events(
+        spark,
+        feed,
         ["StageSubmitted", "StageCompleted", "TaskEnd"],
         ["stage_id", "stage_attempt", "num_tasks", "failure_reason", "end_reason", *_STAGE_COUNTERS],
     )
@@ -42,37 +48,41 @@ def follow_stage_progress(spark: SparkSession, feed: Feed, root: str, buckets: i
                     WHEN count(failure_reason) > 0 THEN 'failed'
                     WHEN bool_or(event_kind = 'StageCompleted') THEN 'complete'
                     ELSE 'running' END""",
-            )
+            ),
+            F.min("seen_hour").alias(FIRST_SEEN),
         )
     )
     run_updates(progress, feed, root, lambda changes, batch: apply_changes(table, changes, attempt, batch))
     return table
 
 
-def follow_open_tasks(spark: SparkSession, feed: Feed, root: str, buckets: int = BUCKETS) -> VersionedTable:
+def follow_open_tasks(spark: SparkSession, feed: Feed, root: str) -> VersionedTable:
     """Keep the tasks that have started and not ended. An end is remembered, so a late start reopens nothing."""
-    table = _bucketed_table(spark, root, "app_id", buckets)
+    table = VersionedTable(spark, f"{root}/table", partition_by=FIRST_SEEN)
     task, details = ["app_id", "task_id"], ["stage_id", "executor_id", "host", "launch_time"]
     tasks = (
-        parse_lines(feed.read(spark, LOG_SCHEMA), ["TaskStart", "TaskEnd"], ["task_id", *details])
+        _arriving_events(spark, feed, ["TaskStart", "TaskEnd"], ["task_id", *details])
         .groupBy(*task)
-        .agg(*named(started=first_line("TaskStart", *details), ended="bool_or(event_kind = 'TaskEnd')"))
-        .select(*task, *[f"started.{name}" for name in details], "ended")
+        .agg(
+            *named(started=first_line("TaskStart", *details), ended="bool_or(event_kind = 'TaskEnd')"),
+            F.min("seen_hour").alias(FIRST_SEEN),
+        )
+        .select(*task, *[f"started.{name}" for name in details], "ended", FIRST_SEEN)
     )
     run_updates(tasks, feed, root, lambda changes, batch: apply_changes(table, changes, task, batch, deleted="ended"))
     return table
 
 
 def follow_failure_bursts(
-    spark: SparkSession, feed: Feed, root: str, gap_ms: int = 5 * MINUTE_MS, buckets: int = BUCKETS
+    spark: SparkSession, feed: Feed, root: str, gap_ms: int = 5 * MINUTE_MS, buckets: int = HOST_BUCKETS
 ) -> VersionedTable:
     """Keep each host's bursts: two or more unsuccessful tasks, each ending less than ``gap_ms`` after the one before.
 
     Time is cut into slots of ``gap_ms``. All failures in a slot belong to one burst, so the state is one row per host,
     slot and run, however many tasks fail. A late failure can unite bursts, so those of its host are derived anew.
     """
-    table = _bucketed_table(spark, root, "host", buckets)
-    slots = VersionedTable(spark, f"{root}/slots", table.current.partition_by)
+    bucket = f"pmod(xxhash64(host), {buckets:d})"
+    table, slots = VersionedTable(spark, f"{root}/table", bucket), VersionedTable(spark, f"{root}/slots", bucket)
 
     def write(failures: DataFrame, batch: Batch) -> None:
         with stored_briefly(_per_slot(failures), spark) as arrived:
@@ -96,6 +106,10 @@ def follow_failure_bursts(
     return table
 
 
+def _arriving_events(spark: SparkSession, feed: Feed, kinds: list[str], fields: list[str]) -> DataFrame:
+    return parse_lines(feed.read(spark, LOG_SCHEMA), kinds, fields).withColumn("seen_hour", F.expr(_THIS_HOUR))
+
+
 def _per_slot(failures: DataFrame) -> DataFrame:
     return failures.groupBy("host", "slot", "execution_id").agg(*named(**_SPAN))
 
@@ -116,7 +130,3 @@ def _bursts(slots: DataFrame, gap_ms: int) -> DataFrame:
         .filter("failures >= 2")
         .drop("burst_no")
     )
-
-
-def _bucketed_table(spark: SparkSession, root: str, column: str, buckets: int) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/table", partition_by=f"pmod(xxhash64({column}), {buckets:d})")

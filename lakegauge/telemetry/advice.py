@@ -58,7 +58,7 @@ RULES = (
     Rule(
         topic="partitions",
         setting_name="spark.sql.adaptive.coalescePartitions.parallelismFirst",
-        applies="needless_tasks > 0 AND parallelism_first",
+        applies="needless_tasks > 0 AND parallelism_first AND shuffle_spill_ms = 0",
         recommended_value="'false'",
         evidence="format_string('%d tasks too many ran on shuffle partitions of under 16 MB', needless_tasks)",
         expected_saving_ms="needless_overhead_ms",
@@ -86,7 +86,7 @@ RULES = (
         setting_name="spark.executor.instances",
         applies="needed_executors < floor(executors)",
         recommended_value="needed_executors",
-        evidence="format_string('tasks kept %.0f%% of %.1f executors busy', 100 * busy_ms / core_ms, executors)",
+        evidence="format_string('tasks kept %.1f%% of %.1f executors busy', 100 * busy_ms / core_ms, executors)",
         expected_saving_ms="core_ms * (1 - needed_executors / executors)",
     ),
     Rule(
@@ -114,10 +114,10 @@ _TASK_FIELDS = (
 )
 
 
-def advise(log: DataFrame) -> DataFrame:
+def advise(log: DataFrame, min_saving_ms: int = 1000) -> DataFrame:
     """One row per application and setting worth changing, with the evidence and the expected saving."""
     advice = F.array_compact(F.array(*map(_advice, RULES)))
-    return _evidence(log).select("app_id", F.inline(advice))
+    return _evidence(log).select("app_id", F.inline(advice)).filter(F.col("expected_saving_ms") >= min_saving_ms)
 
 
 def _advice(rule: Rule) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import constant_rows, named, sums_of
 from lakegauge.sources.scratch import materialize
-from lakegauge.telemetry.events import TASK_SUCCEEDED, events, first_line, logged_settings, of_kind, parse_lines
+from lakegauge.telemetry.events import BROKEN, TASK_SUCCEEDED, events, first_line, logged_settings, of_kind, parse_lines
 from lakegauge.telemetry.facts import counter_sums, stage_owners
 
 TASK_TIME = "greatest(finish_time - launch_time, 0)"
@@ -29,6 +29,37 @@ def scheduling_events(log: DataFrame) -> DataFrame:
     return events(log, kinds, ["job_id", "stage_id", "stage_attempt", "task_id", "event_ms"], with_broken=True)
 
 
+def log_faults(log: DataFrame) -> DataFrame:
+    """One row per application that says how far its log, and so all telemetry derived from it, can be trusted.
+
+    It counts the lines that were collected again or are broken, and the jobs, stage attempts and tasks of which only
+    the start or only the end was logged.
+    """
+    collected = log.groupBy("app_id").agg(
+        *named(lines="count(DISTINCT line_no)", repeated_lines="count(*) - count(DISTINCT line_no)")
+    )
+    faults = (
+        scheduling_events(log)
+        .groupBy("app_id", "job_id", "stage_id", "stage_attempt", "task_id")
+        .agg(
+            *named(
+                broken=f"count_if(event_kind = '{BROKEN}')",
+                started="bool_or(event_kind IN ('JobStart', 'StageSubmitted', 'TaskStart'))",
+                ended="bool_or(event_kind IN ('JobEnd', 'StageCompleted', 'TaskEnd'))",
+            )
+        )
+        .groupBy("app_id")
+        .agg(
+            *named(
+                broken_lines="sum(broken)",
+                missing_starts="count_if(ended AND NOT started)",
+                missing_ends="count_if(started AND NOT ended)",
+            )
+        )
+    )
+    return collected.join(faults, "app_id", "left").fillna(0)
+
+
 def summarize_applications(log: DataFrame) -> DataFrame:
     """One row per application, also one with an unreadable log: who ran it, when, and how much work it did."""
     parsed = events(

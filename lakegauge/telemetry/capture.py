@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegauge.functions.expressions import named
 from lakegauge.sources.scratch import scratch_folder
-from lakegauge.telemetry.events import read_event_logs
 
 _JOB_GROUP = "spark.jobGroup.id"
 _FLUSH_TIMEOUT_MS = 300_000
@@ -23,7 +23,11 @@ class Measurement:
     job_group: str
 
     def log(self) -> DataFrame:
-        return read_event_logs(self.spark, self.log_dir)
+        """The log table. It is one file that was written once, so any distinct numbers will do for its lines."""
+        lines = self.spark.read.text(self.log_dir)
+        return lines.select(
+            *named(app_id="_metadata.file_name", line_no="monotonically_increasing_id()", line_text="value")
+        )
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.csv_fields import is_blank
 from lakegauge.functions.expressions import named, quoted
+from lakegauge.operators.joins import join_per_key
 from lakegauge.operators.relational import spread_if_small
 from lakegauge.sources.lines import is_line_table, read_lines
 
@@ -168,6 +169,12 @@ def parse_lines(log: DataFrame, kinds: Sequence[str], fields: Sequence[str], wit
     return _parse(log, wanted, with_broken).select("app_id", "line_no", "event_kind", *fields)
 
 
+def of_finished_applications(log: DataFrame) -> DataFrame:
+    """The lines of the applications that have ended, whose logs will not grow any more."""
+    finished = parse_lines(log, ["ApplicationEnd"], []).select("app_id").distinct()
+    return join_per_key(log, finished, ["app_id"], "left_semi")
+
+
 def logged_settings(log: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per application, the map ``settings`` with the last logged value of these settings; null where absent."""
     fields = {f"setting_{place}": _text_at("Spark Properties", name) for place, name in enumerate(names)}

@@ -38,6 +38,11 @@ def event_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.scheduling_events(_log(spark, data_dir))
 
 
+def event_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's repeated and broken log lines, and the starts and ends that its log lacks."""
+    return applications.log_faults(_log(spark, data_dir))
+
+
 def task_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timing, CPU, garbage collection, spill, input, output and shuffle of every finished task in the logs."""
     return facts.task_facts(facts.work_events(_log(spark, data_dir)))

@@ -59,8 +59,10 @@ def test_price_commands(spark, small_dir, run, rows_at):
 def test_telemetry_commands(run, rows_at, capsys):
     run("measure-workload --sizes 2 3 4 --zone OUT/zone")
     assert capsys.readouterr().out == "24\n"
-    run("record-telemetry DATA/event_log.parquet --zone OUT/zone")
+    run("record-telemetry DATA/event_log.parquet --zone OUT/zone --only-finished")
+    finished_runs = rows_at("zone/agg_task_metrics")
     run("publish-telemetry DATA/event_log.parquet --zone OUT/zone --warehouse OUT/warehouse")
+    assert 1 < finished_runs < rows_at("warehouse/agg_task_metrics")
     with pytest.raises(LoadFailed):
         run("reload stg_metrics=OUT/absent task_metrics=OUT/zone/task_metrics --warehouse OUT/second")
     assert rows_at("zone/task_metrics") == rows_at("warehouse/task_metrics") == rows_at("second/task_metrics")

@@ -12,7 +12,7 @@ from lakegauge.streaming import queries
 from lakegauge.streaming.loading import follow_check_results
 from lakegauge.streaming.quality import follow_daily_metrics, follow_key_uniqueness
 from lakegauge.streaming.runner import Feed
-from lakegauge.streaming.telemetry import follow_failure_bursts, follow_open_tasks, follow_stage_progress
+from lakegauge.streaming.telemetry import FIRST_SEEN, follow_failure_bursts, follow_open_tasks, follow_stage_progress
 from lakegauge.warehouse.queries import scratch_warehouse
 from lakegauge.warehouse.tables import CHECK_RESULTS
 from tests.support import assert_matches_sql, assert_rows, stop_at_commit
@@ -20,6 +20,12 @@ from tests.support import assert_matches_sql, assert_rows, stop_at_commit
 PARTS = 3
 
 
+@pytest.fixture(autouse=True)
+def short_hours(monkeypatch):
+    """Gives every batch a partition of its own, as if an hour had passed since the one before."""
+    monkeypatch.setattr("lakegauge.streaming.telemetry._THIS_HOUR", "unix_millis(current_timestamp())")
+
+
 def run_disturbed(job: Callable[[Feed], object], source: str, folder: Path, stopped_commit: int):
     """Deliver a table in parts, stop the job at one of its commits, and restart it when the last part is there."""
     table, feed = pq.read_table(source), Feed(str(folder), files_per_batch=1)
@@ -48,15 +54,15 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     spark, odd_dir, tmp_path, follow, table, query, stopped_commit
 ):
     def job(feed: Feed):
-        return follow(spark, feed, str(tmp_path / "job"))
+        return follow(spark, feed, str(tmp_path / "job")).read().drop(FIRST_SEEN)
 
     result = run_disturbed(job, table_path(odd_dir, table), tmp_path / "feed", stopped_commit)
-    assert_matches_sql(result.read(), query, odd_dir)
+    assert_matches_sql(result, query, odd_dir)
 
     # Without Spark's record of the last batch, as after a stop just before it was written, that batch comes again.
     for record in (tmp_path / "job" / "checkpoint" / "commits").glob(f"*{PARTS - 1}*"):
         record.unlink()
-    assert_matches_sql(job(Feed(str(tmp_path / "feed"))).read(), query, odd_dir)
+    assert_matches_sql(job(Feed(str(tmp_path / "feed"))), query, odd_dir)
 
 
 def test_runs_that_span_batches_are_loaded_whole_and_once(spark, odd_dir, tmp_path):

@@ -109,8 +109,9 @@ def test_each_symptom_gets_its_advice_and_a_healthy_application_none(spark):
         "speculating": application([{}] * 7 + [{"ms": 90_000}], settings={"spark.speculation": "TRUE"}),
     }
     log = spark.createDataFrame([(app, *line) for app, lines in applications.items() for line in lines], LOG_SCHEMA)
+    advice = advise(log, min_saving_ms=0)
     assert_rows(
-        advise(log).select("app_id", "setting_name", "current_value", "recommended_value", "expected_saving_ms"),
+        advice.select("app_id", "setting_name", "current_value", "recommended_value", "expected_saving_ms"),
         [
             ("idle", "spark.executor.instances", None, "2", 640_000),
             ("collecting", "spark.executor.memory", "4G", "6g", 16_000),
@@ -131,4 +132,4 @@ def test_advice_is_complete_and_never_repeats_the_current_value(spark, request,
     assert 0 < len(advice) == len({(row.app_id, row.setting_name) for row in advice})
     for row in advice:
         assert row.recommended_value not in (None, row.current_value)
-        assert row.expected_saving_ms >= 0 and "null" not in row.evidence
+        assert row.expected_saving_ms >= 1000 and "null" not in row.evidence
