@@ -48,13 +48,13 @@ class FileTree:
 
     @classmethod
     def at(cls, uri: str, s3_endpoint: str | None = None) -> "FileTree":
-        """The tree at an absolute path or a URI. ``s3_endpoint`` is the URL of an S3-compatible store."""
+        """The tree at a URI or a mounted path. ``s3_endpoint`` is the URL of an S3-compatible store."""
         scheme, _, path = uri.partition(":")
         if scheme == "file":
             return cls(fs.LocalFileSystem(), "/" + path.strip("/"))
         if scheme in ("s3", "s3a"):
             return cls(fs.S3FileSystem(endpoint_override=s3_endpoint), path.strip("/"))
-        filesystem, root = fs.FileSystem.from_uri(uri)
+        filesystem, root = fs.FileSystem.from_uri(uri if "://" in uri else posixpath.abspath(uri))
         return cls(filesystem, root.rstrip("/"))
 
     def path_of(self, object_path: str) -> str:

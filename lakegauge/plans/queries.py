@@ -4,8 +4,6 @@ Each works in scratch space, with a lake and a warehouse that start from the fol
 job left there. The folder itself is only read.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from lakegauge.plans.extract import extract_columns
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.plans.quality import check_table, check_tables, profile_table, publish_quality
 from lakegauge.plans.telemetry import WORKLOAD_SIZES, measure_workload, publish_telemetry
+from lakegauge.prices.basics import TRIAL_RUN
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_SUITE, SUBJECT_TABLE
 from lakegauge.quality.checks import FAILURE, Check
 from lakegauge.quality.repository import METRIC_COLUMNS
@@ -38,8 +37,6 @@ from lakegauge.warehouse.tables import (
     TELEMETRY_TABLES,
 )
 
-TRIAL_RUN = Run(SUBJECT_TABLE, "run-1", datetime(2025, 7, 1))
-
 # The key, the required column and the amount of each sales table.
 SALES_TABLES = {
     "orders": (["o_orderkey"], "o_custkey", "o_totalprice"),

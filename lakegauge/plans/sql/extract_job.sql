@@ -1,3 +1,3 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 SELECT fields[1] AS collected_on FROM records

@@ -1,5 +1,5 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 ,
 -- include prices/sql/price_metrics.sql
 SELECT constraint_no, metric_value, 'Exemple Check' AS check_name, 'Warning' AS check_level,

@@ -1,7 +1,6 @@
 """Profiles, checks and curation on a folder that holds ``prices``, ``price_csv`` and ``quality_rules``."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +13,11 @@ from lakegauge.prices import monitors
 from lakegauge.prices.curation import CuratedPrices, ingest_csv
 from lakegauge.prices.rules import MAIN_STORE, PRICE_CHECK, PRICE_KEY, PRICE_PROFILE
 from lakegauge.quality import consistency, keys, sketches
-from lakegauge.quality.analysis import analyze, measure
+from lakegauge.quality.analysis import measure
 from lakegauge.quality.catalog import verify_catalog
-from lakegauge.quality.checks import ERROR, Check, verify
+from lakegauge.quality.checks import ERROR
 from lakegauge.quality.incremental import RunningProfile
-from lakegauge.quality.metrics import (
-    Completeness,
-    Compliance,
-    Distinctness,
-    Maximum,
-    Metric,
-    NonNegative,
-    Size,
-    Uniqueness,
-)
+from lakegauge.quality.metrics import NonNegative
 from lakegauge.quality.profiling import profile_columns
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
 from lakegauge.quality.suggestions import SuggestedRules
@@ -58,68 +48,6 @@ DEAREST_PRICES = """
 """
 
 
-def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight quality metrics of the prices, computed together."""
-    return analyze(_prices(spark, data_dir), list(PRICE_PROFILE.values()))
-
-
-def price_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of prices, as a metric."""
-    return analyze(_prices(spark, data_dir), _profiled(Size))
-
-
-def price_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of prices that have each of the three key columns."""
-    return analyze(_prices(spark, data_dir), _profiled(Completeness))
-
-
-def price_distinctness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different products over the prices that name one."""
-    return analyze(_prices(spark, data_dir), _profiled(Distinctness))
-
-
-def price_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of prices whose key occurs exactly once."""
-    return analyze(_prices(spark, data_dir), _profiled(Uniqueness))
-
-
-def price_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of prices that come from the main store."""
-    return analyze(_prices(spark, data_dir), _profiled(Compliance))
-
-
-def price_maximum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest price."""
-    return analyze(_prices(spark, data_dir), _profiled(Maximum))
-
-
-def price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the prices pass their six-constraint check, constraint by constraint."""
-    return _verdicts(spark, data_dir, PRICE_CHECK)
-
-
-def complete_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every price has a date, a product and a store."""
-    return _verdicts(spark, data_dir, reduce(Check.is_complete, PRICE_KEY, Check("Complete key")))
-
-
-def product_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether at least 95% of the prices name their product."""
-    check = Check("Most products").has_completeness("product_id", lambda share: share >= 0.95)
-    return _verdicts(spark, data_dir, check)
-
-
-def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether no price key occurs twice."""
-    check = Check("Unique key").has_uniqueness(PRICE_KEY, lambda share: share == 1)
-    return _verdicts(spark, data_dir, check)
-
-
-def price_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether no price is below 0."""
-    return _verdicts(spark, data_dir, Check("Sign").is_non_negative("price"))
-
-
 def csv_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid raw records as a typed table and quarantine the rest; return both, with any reject reason."""
     output = ingest_csv(spark, table_path(data_dir, "price_csv"), scratch_folder(spark, "typed-prices"))
@@ -254,14 +182,5 @@ def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.test(prices.filter(f"NOT {IS_EARLIER_ROW}"))
 
 
-def _profiled(kind: type[Metric]) -> list[Metric]:
-    return [metric for metric in PRICE_PROFILE.values() if isinstance(metric, kind)]
-
-
-def _verdicts(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
-    results = verify(_prices(spark, data_dir), [check])
-    return results.select("constraint_no", "constraint_name", "metric_value", "constraint_status", "check_status")
-
-
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "prices")

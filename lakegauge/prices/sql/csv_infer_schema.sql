@@ -1,11 +1,11 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 , cells AS (
     SELECT file_path, line_no, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS cell FROM csv_lines
 ),
 typed AS (
     SELECT file_path, field_no, count(*) AS value_count,
-           -- include sources/sql/cell_type.sql
+           -- include prices/sql/cell_type.sql
            AS data_type
     FROM cells WHERE line_no > 1 AND cell IS NOT NULL GROUP BY ALL
 ),

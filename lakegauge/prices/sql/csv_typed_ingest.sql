@@ -1,5 +1,5 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 SELECT file_path, line_no,
        if(len(fields) = 5, COLUMNS('^(collected_on|product_id|product_name|store|price)$'), NULL) AS '\1',
        CASE WHEN len(fields) <> 5 THEN 'field_count'

@@ -1,3 +1,3 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 SELECT collected_on, product_id, product_name, store, price FROM records

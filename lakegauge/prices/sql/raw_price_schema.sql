@@ -1,9 +1,9 @@
 WITH
--- include sources/sql/csv_records.sql
+-- include prices/sql/csv_records.sql
 , cells AS (SELECT generate_subscripts(fields, 1) AS field_no, unnest(fields) AS cell FROM records),
 typed AS (
     SELECT field_no,
-           -- include sources/sql/cell_type.sql
+           -- include prices/sql/cell_type.sql
            AS data_type
     FROM cells WHERE cell IS NOT NULL GROUP BY field_no
 )

@@ -2,21 +2,26 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from lakegauge.lake import queries as lake
+from lakegauge.plans import queries as plans
+from lakegauge.prices import basics
+from lakegauge.prices import queries as prices
+from lakegauge.quality import queries as quality
+from lakegauge.streaming import queries as streaming
+from lakegauge.telemetry import queries as telemetry
+from lakegauge.warehouse import queries as warehouse
 
-_PACKAGES = ("plans", "sources", "operators", "prices", "quality", "telemetry", "warehouse", "lake", "streaming")
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function that a package's ``queries`` module defines and that returns a DataFrame."""
-    modules = [import_module(f"lakegauge.{package}.queries") for package in _PACKAGES]
+    """Every public function that one of the query modules defines and that returns a DataFrame."""
     return {
         name: function
-        for module in modules
+        for module in (basics, plans, prices, quality, telemetry, warehouse, lake, streaming)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -11,10 +11,10 @@ from lakegauge.plans.audited import audited_extract
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.plans.quality import CheckFailed, publish_quality
 from lakegauge.plans.telemetry import measure_workload, publish_telemetry, record_applications, reload_telemetry
+from lakegauge.prices.basics import raw_price_records
 from lakegauge.prices.rules import PRICE_CHECK, PRICE_COLUMNS, PRICE_SUITE
 from lakegauge.quality.checks import ERROR
 from lakegauge.quality.repository import MetricsRepository
-from lakegauge.sources.queries import raw_price_records
 from lakegauge.sources.tables import load_table, table_path
 from lakegauge.warehouse.base import ParquetWarehouse
 from lakegauge.warehouse.loading import LoadFailed
