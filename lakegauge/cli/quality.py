@@ -4,12 +4,14 @@ from argparse import Namespace
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegauge.cli.commands import RECORDING, WAREHOUSE, command, option, run_of, warehouse_of
 from lakegauge.plans import quality
-from lakegauge.prices.rules import PRICE_CHECK, PRICE_COLUMNS, PRICE_KEY, PRICE_SUITE
+from lakegauge.prices.rules import PRICE_CHECK, PRICE_COLUMNS, PRICE_KEY, PRICE_PROFILE, PRICE_SUITE
 from lakegauge.quality.catalog import catalog_checks
 from lakegauge.quality.checks import ERROR, Suite
+from lakegauge.quality.incremental import RunningProfile
 from lakegauge.quality.metrics import Size
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
 from lakegauge.sources.csv import read_csv, read_records
@@ -35,7 +37,7 @@ _LOAD = (
     option("--table", "the warehouse table's name", default=CHECK_RESULTS.name),
     *WAREHOUSE,
 )
-_SCREENING = (option("prices", "a Parquet table of delivered prices"), option("root", "the folder for the outputs"))
+_DELIVERIES = (option("prices", "a Parquet table of delivered prices"), option("root", "the folder for the outputs"))
 
 
 @command(*_SUBJECT, *RECORDING)
@@ -69,18 +71,26 @@ def publish_quality(spark: SparkSession, args: Namespace) -> None:
     quality.publish_quality(_rows(spark, args), _suite(spark, args), run_of(args), args.zone, warehouse)
 
 
-@command(*_SCREENING)
+@command(*_DELIVERIES)
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Publish the deliveries that pass the price check, and hold the others back."""
     DeliveryGate(spark, args.root, replace(PRICE_CHECK, level=ERROR)).admit(read_history(spark, args.prices))
 
 
-@command(*_SCREENING)
+@command(*_DELIVERIES)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split prices into clean rows and a quarantine."""
     quarantine_rows(read_history(spark, args.prices), PRICE_KEY, "price", SplitOutput(spark, args.root))
 
 
+@command(*_DELIVERIES)
+def update_profile(spark: SparkSession, args: Namespace) -> None:
+    """Add whole days of newly received prices to the running profile, and show its latest days."""
+    running = RunningProfile(spark, args.root, PRICE_PROFILE, period="arrival_day")
+    running.add(read_history(spark, args.prices).withColumn("arrival_day", F.to_date("received_at")))
+    running.read().orderBy(F.desc("arrival_day")).show()
+
+
 def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return read_history(spark, args.source)
@@ -94,4 +104,4 @@ def _suite(spark: SparkSession, args: Namespace) -> Suite:
     return Suite(args.subject_table, [Size()], list(catalog_checks(spark.read.parquet(args.rules)).values()))
 
 
-COMMANDS = (profile, check, load_checks, repair_checks, publish_quality, gate, quarantine)
+COMMANDS = (profile, check, load_checks, repair_checks, publish_quality, gate, quarantine, update_profile)

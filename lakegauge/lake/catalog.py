@@ -35,15 +35,15 @@ class ObjectCatalog:
         return self._table.read().select(*LISTING_COLUMNS)
 
     def apply_removals(self, plan: DataFrame) -> None:
-        """Take exactly the planned paths out of the listing."""
-        self._table.replace(self._without(plan))
+        """Take exactly the planned objects out of the listing. One that was written anew since then stays."""
+        self._table.replace(self._without(plan, ["object_path", "modified_at"]))
 
     def apply_sync(self, plan: DataFrame) -> None:
         """Enter the planned copies and overwrites into the listing."""
-        self._table.replace(self._without(transfers(plan)).unionByName(transfers(plan)))
+        self._table.replace(self._without(transfers(plan), ["object_path"]).unionByName(transfers(plan)))
 
-    def _without(self, plan: DataFrame) -> DataFrame:
-        return self.listing().join(plan.select("object_path"), "object_path", "left_anti")
+    def _without(self, plan: DataFrame, identity: list[str]) -> DataFrame:
+        return self.listing().join(plan.select(identity), identity, "left_anti").select(*LISTING_COLUMNS)
 
 
 def purge_report(removed: DataFrame, kept: DataFrame, buckets: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.paths import as_folder
 from lakegauge.operators.combine import stack
 from lakegauge.session import run_together, shuffle_partitions
 from lakegauge.sources.scratch import materialize
@@ -64,13 +65,17 @@ class FileTree:
         return f"{self.root}/{object_path}"
 
 
-def list_files(spark: SparkSession, tree: FileTree, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """The listing of all files in a tree as of now, at any depth. A missing tree is empty.
+def list_files(
+    spark: SparkSession, tree: FileTree, below: Sequence[str] | None = None, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
+    """The listing of all files in a tree, or ``below`` some of its prefixes, as of now. A missing folder is empty.
 
     A task walks down from its folders until it has seen ``entries_per_task`` entries, and hands the folders it has not
     opened to the next pass. So a small tree takes one task, and a large one soon occupies the whole cluster.
     """
-    folders = constant_table(spark, [{"object_path": ""}], "object_path string")
+    starts = {""} if below is None else set(map(as_folder, below))
+    outermost = [{"object_path": start} for start in starts if not start.startswith(tuple(starts - {start}))]
+    folders = constant_table(spark, outermost, "object_path string")
     found = []
     while True:
         entries = materialize(folders.mapInArrow(partial(_walk, tree, entries_per_task), _ENTRY_COLUMNS))

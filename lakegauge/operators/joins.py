@@ -1,8 +1,9 @@
 """Joining many rows to one row per key, when a single key may hold a large share of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
@@ -15,6 +16,8 @@ from lakegauge.sources.scratch import materialize, scratch_folder
 _PIECES_PER_TASK = 32
 _MAX_PIECES = 10_000
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
 _SALT = "_salt"
 
 
@@ -27,18 +30,36 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'per-key')}/rows"
-    return join_stored(rows, materialize(per_key, path), Location(spark, path).size_bytes(), keys, how)
+    return StoredPartners.of(per_key, keys).join(rows, how)
+
+
+@dataclass(frozen=True)
+class StoredPartners:
+    """The stored side of ``join_per_key``, for joining it several times."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    stored_bytes: int
 
+    @classmethod
+    def of(cls, per_key: DataFrame, keys: Sequence[str]) -> "StoredPartners":
+        spark = per_key.sparkSession
+        path = f"{scratch_folder(spark, 'per-key')}/rows"
+        return cls(materialize(per_key, path), keys, Location(spark, path).size_bytes())
 
-def join_stored(rows: DataFrame, per_key: DataFrame, stored_bytes: int, keys: Sequence[str], how: str) -> DataFrame:
-    """``join_per_key`` for a table that is already stored, in files of ``stored_bytes`` in all."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied partners of hot keys")
-    if stored_bytes <= _broadcast_threshold(rows.sparkSession):
-        return join_null_safe(rows, F.broadcast(per_key), keys, how)
-    return _join_salted(rows, per_key, keys, how)
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the copied partners of hot keys")
+        if self._fits_broadcast():
+            return join_null_safe(rows, F.broadcast(self.rows), self.keys, how)
+        return _join_salted(rows, self.rows, self.keys, how)
+
+    def _fits_broadcast(self) -> bool:
+        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        if self.stored_bytes > threshold:
+            return False
+        # A narrow key takes only a byte or two in a file but about a hundred in memory, so rows are limited too.
+        return self.stored_bytes <= _MAX_BROADCAST_ROWS or self.rows.count() <= _MAX_BROADCAST_ROWS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,7 +87,3 @@ def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     spread = salted(rows.withColumn(_SALT, F.hash(F.spark_partition_id(), *content)), f"pmod({_SALT}, _salts)")
     copied = salted(per_key, "explode(sequence(0, _salts - 1))")
     return join_null_safe(spread, copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

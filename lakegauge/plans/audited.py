@@ -8,7 +8,7 @@ from lakegauge.operators.relational import keep_columns
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.plans.quality import first_error, measure_suite, record_check, require_no_errors
 from lakegauge.plans.telemetry import record_measurement, reload_telemetry
-from lakegauge.quality.checks import Suite, judge
+from lakegauge.quality.checks import Suite, evaluate
 from lakegauge.session import run_together
 from lakegauge.sources.csv import Columns, read_records, write_csv
 from lakegauge.sources.filesystem import require_apart
@@ -39,7 +39,7 @@ def audited_extract(
     with measured(spark) as measurement:
         records = materialize(read_records(spark, source, declared))
         metrics = measure_suite(records, suite)
-        results = stamp(judge(metrics, suite.checks), run)
+        results = stamp(evaluate(metrics, suite.checks), run)
         if first_error(results) is None:
             write_csv(keep_columns(records, columns), target)
 

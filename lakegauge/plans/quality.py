@@ -10,7 +10,7 @@ from lakegauge.operators.combine import stack
 from lakegauge.operators.lineage import Run, stamp
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.quality.analysis import Measurements
-from lakegauge.quality.checks import ERROR, Check, Suite, judge, metrics_of, verify
+from lakegauge.quality.checks import ERROR, Check, Suite, evaluate, metrics_of, verify
 from lakegauge.quality.repository import MetricsRepository, ResultKey, as_save
 from lakegauge.sources.history import append_run, has_run, rows_of_run
 from lakegauge.sources.scratch import materialize
@@ -43,7 +43,7 @@ def record_check(measured: Measurements, suite: Suite, run: Run, zone: MetricsZo
         as_save(measured.listed(metrics_of(suite.checks)), _result_key(run, f"verify_{suite.label}")),
     ]
     MetricsRepository(measured.values.sparkSession, zone.repository).save(stack(saves))
-    results = stamp(judge(measured, suite.checks), run, with_date=False)
+    results = stamp(evaluate(measured, suite.checks), run, with_date=False)
     _append_once(results, run, zone)
     return results
 

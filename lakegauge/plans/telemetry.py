@@ -1,16 +1,21 @@
 """The telemetry flow: turn measured work into four tables, record them in the lake and reload the warehouse."""
 
+import operator
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.expressions import named
+from lakegauge.functions.times import time_of_millis
 from lakegauge.operators.conform import TableSpec
+from lakegauge.operators.joins import StoredPartners
 from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.relational import range_product
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.session import run_together
-from lakegauge.sources.history import append_new_runs, append_run, without_recorded_runs
+from lakegauge.sources.history import append_missing_rows, append_new_runs, append_run, without_recorded_runs
 from lakegauge.telemetry.capture import Measurement, measured
 from lakegauge.telemetry.facts import stage_facts, task_facts, work_events
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -22,30 +27,45 @@ WORKLOAD_SIZES = (500, 1000, 1500)
 
 
 def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZone) -> None:
-    """Record what a job group did in each application of a log, with the application's id as its run id.
+    """Record what a job group did in each application of a log, as one run per application.
 
-    An application in which the group ran nothing still gets its two roll-up rows. One that is already in a history
-    is not added to it again. The stage roll-up is appended last, so an application that has one is fully recorded and
-    its log is not even parsed.
+    A run has its application's id and the time of its first work, so a retry stamps it the same; ``run`` gives the
+    subject table, and the time for an application that did no work. An application in which the group ran nothing
+    still gets its two roll-up rows. The stage roll-up is appended last, so an application that has one is fully
+    recorded, and its log is not even parsed.
     """
     spark = log.sparkSession
     log = without_recorded_runs(log, zone.history(STAGE_ROLLUPS), run_column="app_id")
-    tables = _telemetry_tables(log, job_group, by=["app_id"])
-    applications = log.select("app_id").distinct()
-    for rollup, count in ((TASK_ROLLUPS.name, "num_tasks"), (STAGE_ROLLUPS.name, "num_stages")):
-        tables[rollup] = applications.join(tables[rollup], "app_id", "left").fillna({count: 0})
+    work = work_events(log)
+    runs = StoredPartners.of(_runs_of_applications(log, work, run), ["app_id"])
+    tasks, stages = task_facts(work, job_group), stage_facts(work, job_group)
 
-    def append(table: TableSpec) -> None:
-        rows = stamp(tables[table.name], run).withColumn("execution_id", F.col("app_id"))
+    def append_facts(table: TableSpec, facts: DataFrame) -> None:
+        append_missing_rows(runs.join(facts).selectExpr(*table.columns), zone.history(table))
+
+    def append_rollups(table: TableSpec, rollups: DataFrame, count: str) -> None:
+        rows = runs.rows.join(rollups, "app_id", "left").fillna({count: 0})
         append_new_runs(rows.selectExpr(*table.columns), zone.history(table))
 
-    run_together(spark, append, [TASK_METRICS, TASK_ROLLUPS, STAGE_METRICS])
-    append(STAGE_ROLLUPS)
+    first = [
+        partial(append_facts, TASK_METRICS, tasks),
+        partial(append_facts, STAGE_METRICS, stages),
+        partial(append_rollups, TASK_ROLLUPS, roll_up_tasks(tasks, ["app_id"]), "num_tasks"),
+    ]
+    run_together(spark, operator.call, first)
+    append_rollups(STAGE_ROLLUPS, roll_up_stages(stages, ["app_id"]), "num_stages")
 
 
 def record_measurement(measurement: Measurement, run: Run, zone: MetricsZone) -> None:
     """Record a measured region of this application as one run."""
-    tables = _telemetry_tables(measurement.log(), measurement.job_group, by=[])
+    work = work_events(measurement.log())
+    tasks, stages = task_facts(work, measurement.job_group), stage_facts(work, measurement.job_group)
+    tables = {
+        TASK_METRICS.name: tasks,
+        STAGE_METRICS.name: stages,
+        TASK_ROLLUPS.name: roll_up_tasks(tasks),
+        STAGE_ROLLUPS.name: roll_up_stages(stages),
+    }
 
     def append(table: TableSpec) -> None:
         rows = stamp(tables[table.name], run).selectExpr(*table.columns)
@@ -76,12 +96,10 @@ def measure_workload(spark: SparkSession, sizes: Sequence[int], run: Run, zone:
     return product_rows
 
 
-def _telemetry_tables(log: DataFrame, job_group: str, by: Sequence[str]) -> dict[str, DataFrame]:
-    work = work_events(log)
-    tasks, stages = task_facts(work, job_group), stage_facts(work, job_group)
-    return {
-        TASK_METRICS.name: tasks,
-        STAGE_METRICS.name: stages,
-        TASK_ROLLUPS.name: roll_up_tasks(tasks, by),
-        STAGE_ROLLUPS.name: roll_up_stages(stages, by),
-    }
+def _runs_of_applications(log: DataFrame, work: DataFrame, run: Run) -> DataFrame:
+    first_work = work.groupBy("app_id").agg(*named(first_work=time_of_millis("min(event_ms)")))
+    applications = stamp(log.select("app_id").distinct().join(first_work, "app_id", "left"), run)
+    time = F.coalesce("first_work", "execution_ts")
+    return applications.withColumns(
+        {"execution_id": F.col("app_id"), "execution_ts": time, "execution_date": F.to_date(time)}
+    )

@@ -57,7 +57,7 @@ def sync_files(
     spark: SparkSession, staging: FileTree, store: FileTree, buckets: Sequence[str], plans: str
 ) -> DataFrame:
     """Copy new and changed files from staging to the store, and return the plan. Staging is only read."""
-    staged, stored = run_together(spark, lambda tree: list_files(spark, tree), [staging, store])
+    staged, stored = run_together(spark, lambda tree: list_files(spark, tree, buckets), [staging, store])
     plan = write_plan(plan_sync(staged, stored, buckets), f"{plans}/sync")
     copy_files(transfers(plan), staging, store)
     return plan
@@ -77,7 +77,7 @@ def keep_up_files(
     ``remove``; without one, the plans are left for the store's own batch deletion.
     """
     sync_files(spark, staging, store, policy.synced_buckets, plans)
-    listing = list_files(spark, store)
+    listing = list_files(spark, store, [*policy.expiring_prefixes, *policy.purged_prefixes])
     removals = {
         "retention": plan_expiry(listing, policy.expiring_prefixes, policy.retention),
         "prefix_purge": plan_prefix_purge(listing, policy.purged_prefixes),

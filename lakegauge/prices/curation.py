@@ -7,7 +7,7 @@ from lakegauge.functions.times import month_start
 from lakegauge.operators.upsert import merge_latest
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_KEY
 from lakegauge.session import run_together
-from lakegauge.sources.csv import Columns, judge_records
+from lakegauge.sources.csv import Columns, screen_records
 from lakegauge.sources.lines import read_lines
 from lakegauge.sources.split import SplitOutput
 from lakegauge.sources.versioned import VersionedTable
@@ -19,7 +19,7 @@ _PRECEDENCE = ("received_at", "delivery_id", "price")
 def ingest_csv(spark: SparkSession, source: str, target: str, columns: Columns = PRICE_COLUMNS) -> SplitOutput:
     """Store valid records as a typed table, and quarantine the others with their file, line, raw text and reason."""
     output = SplitOutput(spark, target)
-    records = judge_records(read_lines(spark, source), columns)
+    records = screen_records(read_lines(spark, source), columns)
     output.replace(records, F.col("reject_reason").isNotNull(), reasons=["line_text", "reject_reason"])
     return output
 

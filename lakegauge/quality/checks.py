@@ -27,7 +27,7 @@ RESULT_COLUMNS = (
 _PASSED = "_outcome.value IS NOT NULL AND _outcome.holds IS TRUE"
 _MESSAGE = """CASE
     WHEN _passed THEN ''
-    WHEN _outcome.value IS NULL THEN 'Value null: there are no rows to judge, or the columns are missing or unfit'
+    WHEN _outcome.value IS NULL THEN 'Value null: there are no rows to measure, or the columns are missing or unfit'
     ELSE 'Value ' || string(_outcome.value) || ' does not meet the requirement' END"""
 
 # Judges a metric's value inside the query, as in ``lambda share: share >= 0.95``.
@@ -92,10 +92,10 @@ def verify(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     The columns are ``RESULT_COLUMNS``, the metric's name and value, and ``constraint_no``, which counts through all
     the checks from 1. A metric that several constraints need is computed once.
     """
-    return judge(Measurements.of(rows, metrics_of(checks), by), checks)
+    return evaluate(Measurements.of(rows, metrics_of(checks), by), checks)
 
 
-def judge(measured: Measurements, checks: Sequence[Check]) -> DataFrame:
+def evaluate(measured: Measurements, checks: Sequence[Check]) -> DataFrame:
     """The result of ``verify`` from metrics that are already measured."""
     declared = [(check, constraint) for check in checks for constraint in check.constraints]
     labels = constant_rows(

@@ -22,6 +22,8 @@ from lakegauge.sources.versioned import Batch, VersionedTable
 
 KEY_TOTALS = ("keyed_rows", "distinct_keys", "once_keys")
 
+_ADDITIONS = "additions"
+
 
 class KeyLedger:
     """Remembers in which period each key was first and second seen, and how each period changed the key totals.
@@ -63,7 +65,8 @@ class KeyLedger:
                 once_keys=_net_effect(f"int({{seen}} = 0 AND {OCCURRENCES} = 1) - int({{seen}} = 1)"),
             ),
         )
-        self._sightings.append(effects.filter(" OR ".join(f"{name} != 0" for name in KEY_TOTALS)))
+        has_effect = " OR ".join(f"{name} != 0" for name in KEY_TOTALS)
+        self._sightings.append(effects.filter(has_effect), Batch(_ADDITIONS, self._additions() + 1))
         self._total_last_sightings()
 
     def changes(self) -> DataFrame:
@@ -72,10 +75,13 @@ class KeyLedger:
 
     def _total_last_sightings(self) -> None:
         """Add the effects of the last append to the changes, unless that was done. This also makes up for a stop."""
-        version = self._sightings.current
-        batch = Batch("sightings", version.number)
-        if version.number and not self._changes.has_batch(batch):
-            self._changes.append(self._per_period(self._sightings.read(version=version.own_part())), batch)
+        batch = Batch(_ADDITIONS, self._additions())
+        if batch.number and not self._changes.has_batch(batch):
+            latest = self._sightings.read(version=self._sightings.current.added_last())
+            self._changes.append(self._per_period(latest), batch)
+
+    def _additions(self) -> int:
+        return self._sightings.current.last_batches.get(_ADDITIONS, 0)
 
     def _per_period(self, effects: DataFrame) -> DataFrame:
         return effects.groupBy(*self._by, self._period).agg(*named(**sums_of(*KEY_TOTALS)))

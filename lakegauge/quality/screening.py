@@ -45,7 +45,7 @@ class DeliveryGate:
 
     def admit(self, rows: DataFrame) -> None:
         """Record the verdict on each new delivery, and only then store its rows."""
-        self.verdicts.append(self._judge(self._not_in(rows, self.verdicts)))
+        self.verdicts.append(self._verdicts(self._not_in(rows, self.verdicts)))
         statuses = self.verdicts.read().select(self._delivery, *named(_held=f"check_status != '{SUCCESS}'"))
         routed = join_per_key(self._not_in(rows, self.output.table), statuses, [self._delivery])
         self.output.append(routed, F.col("_held"), columns=rows.columns)
@@ -55,7 +55,7 @@ class DeliveryGate:
         published = self.output.accepted().groupBy(self._delivery).agg(*named(published_rows="count(*)"))
         return self.verdicts.read().join(published, self._delivery, "left").fillna({"published_rows": 0})
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _verdicts(self, rows: DataFrame) -> DataFrame:
         # The size is measured along with the check, as a last constraint that always holds.
         sized = self._check.requires(Size(), lambda size: size >= 0)
         results = verify(rows, [sized], [self._delivery])

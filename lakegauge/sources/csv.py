@@ -45,7 +45,7 @@ def read_records(spark: SparkSession, source: str, columns: Columns) -> DataFram
     return texts.select(*named(**{name: typed_value(quoted(name), kind) for name, kind in columns.items()}))
 
 
-def judge_records(lines: DataFrame, columns: Columns) -> DataFrame:
+def screen_records(lines: DataFrame, columns: Columns) -> DataFrame:
     """Every record of a line table with its typed fields and a ``reject_reason``, which is null if it is valid.
 
     The reason is ``field_count``, in which case no field is trusted, or the name of the first ill-formed field.

@@ -45,6 +45,19 @@ def append_new_runs(rows: DataFrame, path: str, files: int | None = None) -> Non
     append_history(without_recorded_runs(rows, path), path, files)
 
 
+def append_missing_rows(rows: DataFrame, path: str) -> None:
+    """``append_new_runs`` for rows that a retry computes identically.
+
+    Spark publishes an append file by file, so a stop at that moment can leave part of a large run. This completes it.
+    """
+    spark = rows.sparkSession
+    if history_exists(spark, path):
+        begun = join_per_key(read_history(spark, path), rows.select(RUN_ID).distinct(), [RUN_ID], "left_semi")
+        if not begun.isEmpty():
+            rows = rows.exceptAll(begun.select(rows.columns))
+    append_history(rows, path)
+
+
 def without_recorded_runs(rows: DataFrame, path: str, run_column: str = RUN_ID) -> DataFrame:
     """The rows of the runs that the history lacks."""
     spark = rows.sparkSession

@@ -9,7 +9,7 @@ with. A table has one writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -22,13 +22,16 @@ from pyspark.sql.types import StructType
 from lakegauge.functions.times import epoch_millis, utc_now
 from lakegauge.sources.filesystem import Location
 
-PARTITION = "partition"
+PARTITION = "table_part"
 # The partition of the rows for which the partition expression is null or empty.
 NO_VALUE = "none"
 
 # A gathered partition starts as this many pieces. Spark then merges small pieces and splits large ones.
 _LANES = 4
 
+# Beyond this many folders, an append to an unpartitioned table first merges the smaller half of them.
+MAX_APPENDED_FOLDERS = 30
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table takes each one once, however often it is replayed."""
@@ -49,10 +52,12 @@ class Version:
     last_batches: dict[str, int] = field(default_factory=dict)
     committed_ms: int = 0
 
-    def own_part(self) -> "Version":
-        """Only the folders that were written for this version."""
-        own = {folder: name for folder, name in self.folders.items() if folder.startswith(_folder_prefix(self.number))}
-        return dataclasses.replace(self, folders=own)
+    def only(self, folders: Iterable[str]) -> "Version":
+        return dataclasses.replace(self, folders={folder: self.folders[folder] for folder in folders})
+
+    def added_last(self) -> "Version":
+        """Only the folders that this version added to the one before."""
+        return self.only(folder for folder in self.folders if folder.startswith(_folder_prefix(self.number)))
 
 
 class VersionedTable:
@@ -98,7 +103,10 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong in."""
-        return {name for (name,) in rows.select(_partition_name(self.current.partition_by)).distinct().collect()}
+        partition_by = self.current.partition_by
+        if partition_by is None:
+            raise ValueError(f"the table at {self.root} has no partitions")
+        return {name for (name,) in rows.select(_partition_name(partition_by)).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. ``version`` selects an earlier or a staged version."""
@@ -113,7 +121,7 @@ class VersionedTable:
 
     def size_bytes(self) -> int:
         """The size of the files that the table consists of now."""
-        return sum(Location(self.spark, self.path_of(folder)).size_bytes() for folder in self.current.folders)
+        return sum(map(self._folder_bytes, self.current.folders))
 
     def path_of(self, folder: str) -> str:
         """The absolute path of one of a version's folders."""
@@ -130,6 +138,7 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
         """Add rows to the table."""
         if not self.has_batch(batch):
+            self._merge_small_appends()
             self.commit(self.stage(rows, gather), self.current.folders, batch)
 
     def replace(
@@ -183,6 +192,18 @@ class VersionedTable:
         self._version_file(version.number).publish_text(json.dumps(dataclasses.asdict(version)))
         self._known = version
 
+    def _merge_small_appends(self) -> None:
+        """Keep a table that a stream appends to in few folders. Large ones are rewritten ever more rarely."""
+        version = self.current
+        if version.partition_by is None and len(version.folders) > MAX_APPENDED_FOLDERS:
+            by_size = sorted(version.folders, key=self._folder_bytes)
+            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
+            merged = self.stage(self.read(version=version.only(small)).hint("rebalance"))
+            self.commit(merged, version.only(large).folders)
+
+    def _folder_bytes(self, folder: str) -> int:
+        return Location(self.spark, self.path_of(folder)).size_bytes()
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self._versions}/{number:08d}.json")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lakegauge.operators.conform import TableSpec, conform
-from lakegauge.operators.joins import join_stored
+from lakegauge.operators.joins import StoredPartners
 from lakegauge.sources.history import RUN_ID
 from lakegauge.sources.versioned import Batch, VersionedTable
 from lakegauge.streaming.runner import Feed, run_stream
@@ -20,9 +20,9 @@ def follow_check_results(feed: Feed, warehouse: Warehouse, root: str, table: Tab
     preloaded = VersionedTable(warehouse.spark, f"{root}/preloaded_runs")
     if not preloaded.exists():
         preloaded.replace(warehouse.run_ids(table))
+    skipped_runs = StoredPartners(preloaded.read(), [RUN_ID], preloaded.size_bytes())
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        new_rows = join_stored(rows, preloaded.read(), preloaded.size_bytes(), [RUN_ID], "left_anti")
-        warehouse.append(table, conform(new_rows, table), batch)
+        warehouse.append(table, conform(skipped_runs.join(rows, "left_anti"), table), batch)
 
     run_stream(feed.read(warehouse.spark, table.ddl), feed, root, write)

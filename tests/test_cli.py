@@ -49,11 +49,12 @@ def test_quality_commands(spark, small_dir, run, rows_at, tmp_path):
 
 
 def test_price_commands(spark, small_dir, run, rows_at):
-    for command in ("gate", "quarantine", "merge-prices", "follow daily-metrics"):
+    for command in ("gate", "quarantine", "merge-prices", "update-profile", "follow daily-metrics"):
         run(f"{command} DATA/prices.parquet OUT/{command.split()[0]}")
     prices = load_table(spark, small_dir, "prices").count()
     assert rows_at("gate/rows") == rows_at("quarantine") == prices
     assert prices > rows_at("merge-prices/prices") > rows_at("follow/table") > 0
+    assert rows_at("update-profile/tallies") > 0
 
 
 def test_telemetry_commands(run, rows_at, capsys):

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from lakegauge.functions.times import utc_now
+from lakegauge.functions.times import time_literal, utc_now
 from lakegauge.lake.catalog import ObjectCatalog
 from lakegauge.lake.files import FileTree, inventory, list_files
 from lakegauge.lake.planning import Retention, plan_prefix_purge, transfers
@@ -47,13 +47,18 @@ def test_every_file_is_listed_however_the_walk_is_shared(spark, tmp_path, entrie
         *(f"wide/{number}/file" for number in range(12)),
     ]
     contents = {name: "x" * size for size, name in enumerate(names)}
-    listing = list_files(spark, make_files(tmp_path, contents, age_days=2), entries_per_task)
+    listing = list_files(spark, make_files(tmp_path, contents, age_days=2), entries_per_task=entries_per_task)
     assert_rows(listing.drop("modified_at"), [(name, len(text)) for name, text in contents.items()])
     assert all(
         timedelta(days=2) < utc_now() - row.modified_at < timedelta(days=2, minutes=10) for row in listing.collect()
     )
 
 
+def test_overlapping_prefixes_list_each_file_once(spark, tmp_path):
+    tree = make_files(tmp_path, {"a/x": "", "a/b/x": "", "ab/x": ""})
+    assert_rows(list_files(spark, tree, ["a", "a/", "a/b", "absent"]).select("object_path"), [("a/x",), ("a/b/x",)])
+
+
 def test_an_inventory_covers_several_roots_and_a_missing_one_is_empty(spark, tmp_path):
     trees = [
         make_files(tmp_path / "a", {"x": ""}),
@@ -120,6 +125,14 @@ def test_the_plan_is_written_before_anything_goes_and_can_be_applied_again(spark
     assert 0 < plan.count() == objects - catalog.listing().count()
 
 
+def test_an_old_plan_spares_objects_that_were_written_anew(catalog, tmp_path):
+    objects, plans = catalog.listing().count(), str(tmp_path / "plans")
+    plan = upkeep.purge_prefixes(catalog, ["lake/output"], plans)
+    upkeep.sync_catalog(plan.withColumn("modified_at", time_literal(utc_now())), catalog, ["lake"], plans)
+    catalog.apply_removals(plan)
+    assert catalog.listing().count() == objects
+
+
 @pytest.mark.parametrize("retention", [ROW_RETENTION, Retention(datetime(2025, 3, 17))])
 def test_row_retention_survives_a_stop_and_leaves_later_weeks_unread(spark, odd_dir, tmp_path, retention):
     prices, raw = load_table(spark, odd_dir, "prices"), ExpiringTable(spark, str(tmp_path), "received_at")

@@ -1,7 +1,7 @@
 """The end-to-end jobs: what they record, and that a restart doubles nothing."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -86,6 +86,16 @@ def test_telemetry_recorded_in_parts_and_again_equals_one_undisturbed_run(spark,
         assert_rows(warehouse.read(table), undisturbed.read(table).collect())
 
 
+def test_runs_that_a_stop_left_partial_are_completed_under_their_first_stamp(spark, odd_dir, zone, tmp_path):
+    log, whole = load_table(spark, odd_dir, "event_log"), MetricsZone(str(tmp_path / "whole"))
+    record_applications(log, "measured", RUN, whole)
+    tasks = spark.read.parquet(whole.history(TASK_METRICS))
+    tasks.filter("task_index = 0").write.parquet(zone.history(TASK_METRICS))
+    record_applications(log, "measured", Run(RUN.subject_table), zone)
+    assert_rows(spark.read.parquet(zone.history(TASK_METRICS)), tasks.collect())
+    assert_rows(tasks.select("execution_date").distinct(), [(date(2025, 3, 9),)])
+
+
 def test_the_telemetry_flow_fails_if_a_table_does(zone, warehouse):
     with pytest.raises(LoadFailed):
         reload_telemetry(zone, warehouse)

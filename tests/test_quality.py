@@ -26,7 +26,7 @@ from lakegauge.quality import (
     measure,
     verify,
 )
-from lakegauge.quality.incremental import RunningProfile
+from lakegauge.quality.incremental import KeyLedger, RunningProfile
 from lakegauge.quality.keys import discover_keys
 from lakegauge.quality.queries import SPRING_IN_PRODUCTION, load_metrics, save_metrics
 from lakegauge.quality.repository import MetricsRepository, ResultKey, Selection, as_save
@@ -130,6 +130,18 @@ def test_a_running_profile_takes_days_in_any_order_twice_and_after_a_stop(spark,
     assert_matches_sql(profile().read(), queries.incremental_profile, odd_dir)
 
 
+def test_a_ledger_counts_nothing_twice_after_a_stop_that_follows_merging_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakegauge.sources.versioned.MAX_APPENDED_FOLDERS", 1)
+    ledger = KeyLedger(spark, str(tmp_path), ["id"], "day")
+    days = [spark.range(day, day + 3).withColumn("day", F.lit(day)) for day in range(3)]
+    ledger.add(days[0])
+    ledger.add(days[1])
+    with stop_at_commit(2):
+        ledger.add(days[2])
+    ledger.add(days[2])
+    assert_rows(ledger.changes(), [(0, 3, 3, 3), (1, 3, 1, -1), (2, 3, 1, 0)])
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_key_search_finds_what_counting_every_set_finds(spark, seed):
     rng, names = random.Random(seed), "abcde"

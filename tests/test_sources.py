@@ -141,6 +141,17 @@ def test_a_replayed_batch_is_ignored(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 3
 
 
+def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakegauge.sources.versioned.MAX_APPENDED_FOLDERS", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(spark.range(10, 5000))
+    large = set(table.current.folders)
+    for number in range(10):
+        table.append(spark.range(number, number + 1), Batch("stream", number))
+    assert large < set(table.current.folders) and len(table.current.folders) <= 4
+    assert_rows(table.read(), spark.range(5000).collect())
+
+
 def test_a_stale_writer_and_other_columns_are_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     stale = table.stage(spark.range(1))
