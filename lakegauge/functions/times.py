@@ -9,6 +9,8 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Intervals are cut towards 0, so they are measured from a time before any data.
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
@@ -53,7 +55,7 @@ def without_zone(timestamp: str) -> str:
 
 def whole_seconds(timestamp: str) -> str:
     """SQL that cuts a zoneless timestamp down to seconds. ``date_trunc`` would pass through the session's zone."""
-    return f"({timestamp} - make_dt_interval(0, 0, 0, extract(SECOND FROM {timestamp}) % 1))"
+    return f"({_YEAR_ONE} + CAST(bigint({timestamp} - {_YEAR_ONE}) AS INTERVAL SECOND))"
 
 
 def week_start(day: str) -> str:

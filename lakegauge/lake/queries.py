@@ -66,7 +66,7 @@ def bucket_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prices, expire those received over seven days ago, and report what each delivery lost and kept."""
     raw = ExpiringTable(spark, scratch_folder(spark, "raw-prices"), "received_at")
-    raw.table.append(load_table(spark, data_dir, "prices"))
+    raw.append(load_table(spark, data_dir, "prices"))
     before = raw.table.read().groupBy("delivery_id").agg(*named(stored_rows="count(*)"))
     raw.expire(ROW_RETENTION)
     after = raw.table.read().groupBy("delivery_id").agg(*named(kept_rows="count(*)", oldest_kept_at="min(received_at)"))

@@ -31,6 +31,10 @@ class ExpiringTable:
         if self.table.current.partition_by != week:
             raise ValueError(f"the table at {root} is not stored by week of {time_column}")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. They arrive in time order, so a task has few weeks to write and nothing needs to be shuffled."""
+        self.table.append(rows, gather=False)
+
     def expire(self, retention: Retention) -> None:
         """Take the expired rows out in one atomic step.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.frequent import heavy_hitters
-from lakegauge.session import shuffle_partitions
+from lakegauge.session import broadcast_bytes, shuffle_partitions
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.scratch import materialize, scratch_folder
 
@@ -55,8 +55,7 @@ class StoredPartners:
         return _join_salted(rows, self.rows, self.keys, how)
 
     def _fits_broadcast(self) -> bool:
-        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        if self.stored_bytes > threshold:
+        if self.stored_bytes > broadcast_bytes(self.rows.sparkSession):
             return False
         # A narrow key takes only a byte or two in a file but about a hundred in memory, so rows are limited too.
         return self.stored_bytes <= _MAX_BROADCAST_ROWS or self.rows.count() <= _MAX_BROADCAST_ROWS

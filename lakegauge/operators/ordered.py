@@ -1,10 +1,11 @@
 """Running aggregates over ordered groups of any size.
 
-A window sends a whole group to one task. Here the rows are first cut by range into slices of even size. Windows then
-run within a slice, and what a group carries over from its earlier slices is added by a join.
+A window sends a whole group to one task, so a large group is first cut into slices. Windows then run within a slice,
+and what the group carries over from its earlier slices is added by a join. A table without large groups costs no more
+than a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.joins import join_null_safe
-from lakegauge.session import shuffle_partitions
-from lakegauge.sources.scratch import materialize
+from lakegauge.operators.slices import IS_CUT, SLICE, find_cuts
 
-_SLICE = "_slice"
+# Takes SQL for a value within the slice and for what other slices carry over, which may be null, and merges them.
+Combine = Callable[[str, str], str]
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -25,11 +29,7 @@ class Running:
     value: str
     aggregate: Callable[[Column | str], Column]
     frame: tuple[int, int]
-    combine: Callable[[str, str], str]
-
-
-_EARLIER = (Window.unboundedPreceding, -1)
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+    combine: Combine
 
 
 def sum_before(value: str) -> Running:
@@ -54,64 +54,69 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_shuffled: bool = False
+    has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice the rows. They are stored, as every later step has to see the same range boundaries."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None
+    ) -> "OrderedGroups":
+        """Look for large groups, which reads the key and order columns up to twice.
+
+        If ``rows`` is an aggregate, give the rows it sums up as ``source``; they can be read without a shuffle.
+        """
+        cuts = find_cuts(rows if source is None else source, keys, order)
+        return cls(cuts.apply(rows) if cuts else rows, keys, order, has_cuts=cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(IS_CUT, SLICE)
 
     def with_running(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates. A later call can build on the columns of an earlier one."""
-        in_slice, across_slices = self._windows()
         local, totals, carried = {}, {}, {}
         for name, running in columns.items():
-            total = running.aggregate(F.expr(running.value))
-            totals[name] = total
-            local[name] = total.over(in_slice.rowsBetween(*running.frame))
-            carried[f"_carried_{name}"] = running.aggregate(name).over(across_slices.rowsBetween(*running.frame))
-        per_slice = self.sliced.groupBy(*self.keys, _SLICE).agg(*named(**totals))
-        combined = {name: F.expr(running.combine(name, f"_carried_{name}")) for name, running in columns.items()}
-        joined = self._carry_over(self._one_slice_per_task().withColumns(local), per_slice, carried)
-        return replace(self, sliced=joined.withColumns(combined).drop(*carried), is_shuffled=True)
+            totals[name] = running.aggregate(F.expr(running.value))
+            local[name] = totals[name].over(self._in_slice().rowsBetween(*running.frame))
+            carried[name] = running.aggregate(name).over(self._across_slices().rowsBetween(*running.frame))
+
+        def carry_of(cut_rows: DataFrame) -> DataFrame:
+            return cut_rows.groupBy(*self.keys, SLICE).agg(*named(**totals)).withColumns(carried)
+
+        return self._extended(local, carry_of, {name: running.combine for name, running in columns.items()})
 
     def with_preceding(self, name: str, value: str, count: int) -> "OrderedGroups":
         """Add an array with the non-null ``value`` of the up to ``count`` rows just before each row, oldest first."""
-        in_slice, across_slices = self._windows()
-
-        def last_values(values: str) -> Column:
-            return F.expr(f"slice({values}, greatest(size({values}) - {count - 1}, 1), {count})")
-
-        recent = F.collect_list(F.expr(value)).over(in_slice.rowsBetween(-count, -1))
-        local = self._one_slice_per_task().withColumn(name, recent)
-        tails = (
-            local.withColumn("_is_last", F.lead(F.lit(False), default=True).over(in_slice))
-            .filter("_is_last")
-            .withColumn("_tail", last_values(f"array_append({name}, {value})"))
-        )
-        carried = {"_carried": F.flatten(F.collect_list("_tail").over(across_slices.rowsBetween(-count, -1)))}
-        joined = self._carry_over(local, tails, carried)
-        combined = F.coalesce(last_values(f"concat(_carried, {name})"), name)
-        return replace(self, sliced=joined.withColumn(name, combined).drop("_carried"), is_shuffled=True)
-
-    def _one_slice_per_task(self) -> DataFrame:
-        """Left to itself, a window would hash the slices and could put several in one task."""
-        if self.is_shuffled:
-            return self.sliced
-        return self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
-
-    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        return in_slice, Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _carry_over(self, rows: DataFrame, per_slice: DataFrame, carried: dict[str, Column]) -> DataFrame:
-        slices = F.count("*").over(self._windows()[1].rowsBetween(*_WHOLE))
-        carry = per_slice.select(*self.keys, _SLICE, *named(_slices=slices, **carried))
-        # Only the first and the last group of a slice can go on in another, so this is at most two rows per slice.
-        crossing = carry.filter("_slices > 1").drop("_slices")
-        return join_null_safe(rows, F.broadcast(crossing), [*self.keys, _SLICE], "left")
+        recent = F.collect_list(F.expr(value)).over(self._in_slice().rowsBetween(-count, -1))
+
+        def last_values(values: str) -> str:
+            return f"slice({values}, greatest(size({values}) - {count - 1}, 1), {count})"
+
+        def carry_of(cut_rows: DataFrame) -> DataFrame:
+            is_last = F.lead(F.lit(False), default=True).over(self._in_slice())
+            last_rows = cut_rows.withColumns({name: recent, "_is_last": is_last}).filter("_is_last")
+            tails = F.collect_list(F.expr(last_values(f"array_append({name}, {value})")))
+            return last_rows.withColumn(name, F.flatten(tails.over(self._across_slices().rowsBetween(-count, -1))))
+
+        def combine(local: str, carried: str) -> str:
+            return last_values(f"concat(nvl({carried}, array()), {local})")
+
+        return self._extended({name: recent}, carry_of, {name: combine})
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([IS_CUT, SLICE] if self.has_cuts else [])).orderBy(*self.order)
+
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def _extended(
+        self, local: Mapping[str, Column], carry_of: Callable[[DataFrame], DataFrame], combine: Mapping[str, Combine]
+    ) -> "OrderedGroups":
+        """Add the ``local`` columns, each combined with the like-named one that ``carry_of`` gives for its slice."""
+        rows = self.sliced.withColumns(dict(local))
+        carried = {name: f"_carried.{name}" if self.has_cuts else "NULL" for name in local}
+        if self.has_cuts:
+            carry = carry_of(self.sliced.filter(IS_CUT)).select(*self.keys, SLICE, F.struct(*local).alias("_carried"))
+            # The carry has one row per slice of a large group, so it is as small as the cuts.
+            rows = join_null_safe(rows, F.broadcast(carry), [*self.keys, SLICE], "left")
+        combined = {name: F.expr(combine[name](name, carried[name])) for name in local}
+        return replace(self, sliced=rows.withColumns(combined).drop("_carried"))

@@ -28,25 +28,17 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], **quantiles: Quantile)
     The columns must have a common type. Equal values are counted before anything is sorted.
     """
     columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    counted = (
-        rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value"))
-        .filter("value IS NOT NULL")
-        .groupBy(*keys, "column_no", "value")
-        .agg(*named(copies="count(*)"))
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value")).filter("value IS NOT NULL")
+    counted = values.groupBy(*values.columns).agg(*named(copies="count(*)"))
+    ranked = OrderedGroups.of(counted, [*keys, "column_no"], ["value"], source=values).with_running(
+        smaller=sum_before("copies"), value_count=group_sum("copies")
     )
-    ranked = (
-        OrderedGroups.of(counted, [*keys, "column_no"], ["value"])
-        .with_running(smaller=sum_before("copies"), value_count=group_sum("copies"))
-        .rows
-    )
-    holds = {
-        name: f"(column_no = {columns.index(quantile.column)} AND {_holds_rank(quantile.share)})"
-        for name, quantile in quantiles.items()
+    picks = {
+        name: f"max(value) FILTER (WHERE column_no = {columns.index(column)} AND {_holds_rank(share)})"
+        for name, (column, share) in quantiles.items()
     }
-    picks = {name: f"max(value) FILTER (WHERE {condition})" for name, condition in holds.items()}
-    return (
-        ranked.filter(" OR ".join(holds.values())).groupBy(*keys).agg(*named(value_count="max(value_count)", **picks))
-    )
+    candidates = ranked.rows.filter(" OR ".join(_holds_rank(share) for _, share in quantiles.values()))
+    return candidates.groupBy(*keys).agg(*named(value_count="max(value_count)", **picks))
 
 
 def _holds_rank(share: float) -> str:

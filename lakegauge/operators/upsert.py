@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lakegauge.operators.joins import join_null_safe
 from lakegauge.sources.versioned import Batch, VersionedTable
 
+# A merge's tasks write their rows directly if that leaves each at most this many files. Beyond it, they are gathered.
+_MAX_FILES_PER_TASK = 8
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``, with null lowest and NaN highest.
@@ -25,11 +28,9 @@ def merge_latest(table: VersionedTable, rows: DataFrame, key: Sequence[str], ord
     The outcome does not depend on how rows are split into batches, ordered or repeated. The table must be
     partitioned by a function of the key; only the partitions that ``rows`` touches are read and rewritten.
     """
-    if not table.exists():
-        table.replace(latest_per_key(rows, key, order))
-        return
     touched = table.partitions_of(rows)
-    table.replace(latest_per_key(table.read(touched).unionByName(rows), key, order), touched)
+    versions = table.read(touched).unionByName(rows) if table.exists() else rows
+    table.replace(latest_per_key(versions, key, order), touched, gather=len(touched) > _MAX_FILES_PER_TASK)
 
 
 def apply_changes(

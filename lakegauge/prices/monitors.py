@@ -44,14 +44,16 @@ def monthly_drift(prices: DataFrame) -> DataFrame:
     """Per store and month: the Kolmogorov-Smirnov distance of its prices from those of the month before."""
     pair = ["store", "month_start"]
     # Every price counts twice: in its own month, and as the yardstick of the next one.
-    steps = (
+    counted = (
         prices.filter(is_finite("price"))
         .filter("store IS NOT NULL AND collected_on IS NOT NULL")
         .select("store", "price", *named(own_month=month_start("collected_on"), months_on="explode(array(0, 1))"))
-        .groupBy("store", *named(month_start="add_months(own_month, months_on)"), "price")
-        .agg(*named(now="count_if(months_on = 0)", earlier="count_if(months_on = 1)"))
+        .withColumn("month_start", F.add_months("own_month", "months_on"))
     )
-    cumulative = OrderedGroups.of(steps, pair, ["price"]).with_running(
+    steps = counted.groupBy(*pair, "price").agg(
+        *named(now="count_if(months_on = 0)", earlier="count_if(months_on = 1)")
+    )
+    cumulative = OrderedGroups.of(steps, pair, ["price"], source=counted).with_running(
         below_now=sum_before("now"),
         below_earlier=sum_before("earlier"),
         row_count=group_sum("now"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named, quoted, sums_of
-from lakegauge.operators.combine import side_by_side
+from lakegauge.operators.combine import side_by_side, stack
 from lakegauge.quality.analysis import (
     OCCURRENCES,
     ROWS,
@@ -15,6 +15,7 @@ from lakegauge.quality.analysis import (
     metrics_by_key,
     scan_tallies,
     scan_values,
+    with_key,
 )
 from lakegauge.quality.metrics import Metric, ScanMetric
 from lakegauge.session import run_together
@@ -55,7 +56,28 @@ class KeyLedger:
                 "seen_on_record": F.coalesce(F.expr(f"sum(if(is_new, 0, {OCCURRENCES}))").over(before), F.lit(0)),
             }
         )
-        effects = counted.select(
+        self._record(counted)
+
+    def add_next(self, rows: DataFrame, period: int) -> None:
+        """``add`` for one period that follows all earlier ones. That needs no order, so one aggregation does it."""
+        self._total_last_sightings()
+        sightings = with_key(rows, self._key).select(*self._identity, *named(**{OCCURRENCES: "1L"}, seen="0L"))
+        if self._sightings.exists():
+            if not self._changes.read().filter(F.col(self._period) >= period).isEmpty():
+                return
+            earlier = self._earlier_sightings(rows).withColumnRenamed(OCCURRENCES, "seen").drop(self._period)
+            sightings = stack([sightings, earlier])
+        counted = sightings.groupBy(*self._identity).agg(*named(**sums_of(OCCURRENCES, "seen")))
+        constants = {self._period: F.lit(period).cast("bigint"), "is_new": F.lit(True), "seen_on_record": F.col("seen")}
+        self._record(counted.filter(f"{OCCURRENCES} > 0").withColumns(constants))
+
+    def changes(self) -> DataFrame:
+        """What each period adds to ``KEY_TOTALS``. Their sum up to a period gives the totals as of that period."""
+        return self._per_period(self._changes.read())
+
+    def _record(self, sightings: DataFrame) -> None:
+        """Store the sightings that change a total, given how often their key was ``seen`` in the periods before."""
+        effects = sightings.select(
             *self._identity,
             self._period,
             *named(
@@ -69,10 +91,6 @@ class KeyLedger:
         self._sightings.append(effects.filter(has_effect), Batch(_ADDITIONS, self._additions() + 1))
         self._total_last_sightings()
 
-    def changes(self) -> DataFrame:
-        """What each period adds to ``KEY_TOTALS``. Their sum up to a period gives the totals as of that period."""
-        return self._per_period(self._changes.read())
-
     def _total_last_sightings(self) -> None:
         """Add the effects of the last append to the changes, unless that was done. This also makes up for a stop."""
         batch = Batch(_ADDITIONS, self._additions())

@@ -55,7 +55,8 @@ def incidents(history: DataFrame) -> DataFrame:
     runs = history.groupBy(*_CONSTRAINT, "execution_id").agg(
         *named(run_ts="max(execution_ts)", failed=f"bool_or({_FAILS})")
     )
-    ordered = OrderedGroups.of(runs, _CONSTRAINT, ["run_ts", "execution_id"])
+    results = history.withColumnRenamed("execution_ts", "run_ts")
+    ordered = OrderedGroups.of(runs, _CONSTRAINT, ["run_ts", "execution_id"], source=results)
     return (
         ordered.with_running(passes_before=sum_before("int(NOT failed)"))
         .rows.groupBy(*_CONSTRAINT, "passes_before")

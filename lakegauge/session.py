@@ -21,6 +21,8 @@ STANDARD_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SIZE_UNITS = "kmgtp"
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that point ``s3a://`` paths at an S3-compatible store. Credentials come from the usual providers."""
@@ -32,8 +34,12 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Get or start a session. The master and resources are left to ``spark-submit``; the web UI is off."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config(map={"spark.ui.enabled": "false", **(settings or {})})
+        .getOrCreate()
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,6 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a table; negative if it never does."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    return int(size.rstrip(_SIZE_UNITS)) * 1024 ** (_SIZE_UNITS.find(size[-1]) + 1)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on each item concurrently, under the caller's job group, so small jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
+from lakegauge.operators.joins import join_per_key
 
 
 def is_line_table(source: str) -> bool:
@@ -34,6 +35,6 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
         .agg(*named(lines="count(*)", last_place="max(place)"))
         .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return placed.join(shifts, split).select(
+    return join_per_key(placed, shifts, split).select(
         *named(file_path="url_decode(replace(file_uri, '+', '%2B'))", line_no="place + shift"), "line_text"
     )

@@ -15,7 +15,7 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,7 +106,8 @@ class VersionedTable:
         partition_by = self.current.partition_by
         if partition_by is None:
             raise ValueError(f"the table at {self.root} has no partitions")
-        return {name for (name,) in rows.select(_partition_name(partition_by)).distinct().collect()}
+        values = rows.select(F.expr(partition_by).alias(PARTITION)).distinct()
+        return {name or NO_VALUE for (name,) in values.select(F.col(PARTITION).cast("string")).collect()}
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. ``version`` selects an earlier or a staged version."""
@@ -170,13 +171,13 @@ class VersionedTable:
             rows.write.format(base.format).save(path)
             folders = {folder: None}
         else:
-            labelled = rows.withColumn(PARTITION, _partition_name(partition_by))
+            labelled = rows.withColumn(PARTITION, F.expr(partition_by))
             if gather:
                 lanes = labelled.withColumn("_lane", F.spark_partition_id() % _LANES)
                 labelled = lanes.hint("rebalance", PARTITION, "_lane").drop("_lane")
             labelled.write.format(base.format).partitionBy(PARTITION).save(path)
             written = [name for name in Location(self.spark, path).names() if name.startswith(f"{PARTITION}=")]
-            folders = {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in written}
+            folders = {f"{folder}/{name}": _partition_of_folder(name) for name in written}
         return Version(base.number + 1, rows.schema.jsonValue(), base.format, partition_by, folders, base.last_batches)
 
     def commit(self, staged: Version, kept: dict[str, str | None] | None = None, batch: Batch | None = None) -> None:
@@ -216,8 +217,9 @@ def _folder_prefix(version_number: int) -> str:
     return f"data/{version_number:08d}-"
 
 
-def _partition_name(partition_by: str) -> Column:
-    return F.expr(f"coalesce(nullif(string({partition_by}), ''), '{NO_VALUE}')")
+def _partition_of_folder(folder_name: str) -> str:
+    value = unquote(folder_name.partition("=")[2])
+    return NO_VALUE if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
 def _column_types(version: Version) -> dict[str, str]:

@@ -42,7 +42,7 @@ def follow_key_uniqueness(spark: SparkSession, feed: Feed, root: str) -> Version
     ledger = KeyLedger(spark, f"{root}/keys", PRICE_KEY, period="batch_no", by=["store"])
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        ledger.add(rows.withColumn("batch_no", F.lit(batch.number).cast("bigint")))
+        ledger.add_next(rows, batch.number)
         changes = ledger.changes().filter(F.col("batch_no") == batch.number).drop("batch_no")
         if table.exists():
             changes = changes.unionByName(table.read().drop("uniqueness"))

@@ -7,6 +7,7 @@ from lakegauge.functions.expressions import named, sums_of
 from lakegauge.functions.times import week_start
 from lakegauge.operators.combine import side_by_side
 from lakegauge.operators.ordered import OrderedGroups
+from lakegauge.sources.scratch import materialize
 
 # The parts of a task's duration that are reported as shares of it.
 _TIME_SHARES = {
@@ -64,7 +65,7 @@ def cost_per_day(tasks: DataFrame) -> DataFrame:
 
 def regressions(stages: DataFrame, baseline: int = 10, min_baseline: int = 3, factor: float = 1.5) -> DataFrame:
     """Each run beside the median of its table's preceding runs; ``regressed`` if it took over ``factor`` times that."""
-    runs = (
+    runs = materialize(
         stages.distinct()
         .groupBy("subject_table", "execution_id")
         .agg(*named(start_ms="min(submission_time)", **sums_of("executor_run_time", "bytes_read")))

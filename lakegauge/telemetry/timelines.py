@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions.expressions import named
 from lakegauge.functions.times import DAY_MS, MINUTE_MS, period_number, time_of_millis
 from lakegauge.operators.ordered import OrderedGroups, max_before, sum_before
+from lakegauge.sources.scratch import materialize
 
 # The time since the edge before, if two or more runs were on the host during it.
 _CROWDED_MS = "if(begun - ended >= 2, at_ms - since_ms, 0)"
@@ -17,13 +18,10 @@ _CROWDED_MS = "if(begun - ended >= 2, at_ms - since_ms, 0)"
 
 def concurrency_per_run(tasks: DataFrame) -> DataFrame:
     """Per run: its peak and mean number of running tasks, and the time in which it ran none."""
-    instants = (
-        _edges(tasks.filter("finish_time > launch_time"), "launch_time", "finish_time")
-        .groupBy("execution_id", "at_ms")
-        .agg(*named(step="sum(step)"))
-    )
+    edges = _edges(tasks.filter("finish_time > launch_time"), "launch_time", "finish_time")
+    instants = edges.groupBy("execution_id", "at_ms").agg(*named(step="sum(step)"))
     # Each instant closes a stretch that began at the instant before and in which `running` did not change.
-    stretches = OrderedGroups.of(instants, ["execution_id"], ["at_ms"]).with_running(
+    stretches = OrderedGroups.of(instants, ["execution_id"], ["at_ms"], source=edges).with_running(
         running=sum_before("step"), since_ms=max_before("at_ms")
     )
     return (
@@ -69,7 +67,7 @@ def contention_per_stay(tasks: DataFrame) -> DataFrame:
     The stays that overlap one are those begun before its end, less those ended by its start, less itself. Its shared
     time is how much the host's total of crowded time grew between its start and its end.
     """
-    stays = (
+    stays = materialize(
         tasks.filter("host IS NOT NULL AND finish_time > launch_time")
         .groupBy("host", "execution_id")
         .agg(*named(start_ms="min(launch_time)", end_ms="max(finish_time)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.conform import TableSpec, conform
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.joins import StoredPartners
 from lakegauge.sources.history import RUN_ID, read_history
 from lakegauge.warehouse.base import Warehouse
 
@@ -41,7 +41,7 @@ def compare_runs(lake: DataFrame, loaded: DataFrame) -> DataFrame:
 def repair(history: str, warehouse: Warehouse, table: TableSpec) -> None:
     """Give every run of the history exactly its rows in the table. Runs that only the table has stay as they are."""
     lake = conform(read_history(warehouse.spark, history), table)
-    wrong = compare_runs(lake, warehouse.read(table)).filter("load_state NOT IN ('equal', 'warehouse_only')")
-    corrections = join_per_key(lake, wrong.select(RUN_ID), [RUN_ID], "left_semi")
-    if not corrections.isEmpty():
-        warehouse.replace_runs(table, corrections)
+    states = compare_runs(lake, warehouse.read(table))
+    wrong = StoredPartners.of(states.filter("load_state NOT IN ('equal', 'warehouse_only')").select(RUN_ID), [RUN_ID])
+    if not wrong.rows.isEmpty():
+        warehouse.replace_runs(table, wrong.join(lake, "left_semi"))

@@ -18,7 +18,9 @@ from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.ordered import OrderedGroups, group_sum, max_before, sum_before
 from lakegauge.operators.quantiles import Quantile, exact_quantiles
 from lakegauge.operators.relational import keep_columns, preview, range_product
-from tests.support import assert_rows, executed_plan
+from lakegauge.operators.slices import IS_CUT, SLICE, find_cuts
+from lakegauge.session import broadcast_bytes
+from tests.support import assert_rows, executed_plan, settings
 
 
 def skewed_rows(count: int = 1500) -> list[tuple]:
@@ -87,6 +89,28 @@ def test_one_ordered_group_is_shared_by_many_tasks(spark):
     assert largest_task_share(groups.with_running(before=sum_before("id")).rows.filter("before >= 0")) < 0.3
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_only_large_groups_are_cut_and_their_slices_follow_the_order(spark):
+    amount = "CASE id % 50 WHEN 0 THEN NULL WHEN 2 THEN double('NaN') WHEN 4 THEN -0.0D ELSE id - 3000 END AS amount"
+    rows = spark.range(9000).selectExpr("nullif(id % 2 * (id % 200), 0) AS key", amount, "id")
+    sliced = find_cuts(rows, ["key"], ["amount", "id"]).apply(rows)
+    assert_rows(sliced.filter(IS_CUT).select("key").distinct(), [(None,)])
+    slices = [row[SLICE] for row in sliced.filter(IS_CUT).orderBy("amount", "id").collect()]
+    assert slices == sorted(slices) and len(slices) == 4500
+    assert max(Counter(slices).values()) < 300
+
+
+def test_a_table_without_large_groups_takes_one_plain_window(skewed):
+    plan = executed_plan(OrderedGroups.of(skewed, ["key"], ["place"]).with_running(before=sum_before("value")).rows)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10485760b", 10 * 2**20), ("64k", 2**16), ("2GB", 2**31)])
+def test_the_broadcast_limit_is_the_sessions(spark, text, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert broadcast_bytes(spark) == size
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_exact_quantiles(skewed):
     shares = {"low": 0.07, "middle": 0.5, "top": 1}
