@@ -80,8 +80,8 @@ def compact_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the task history in several appends, compact it, and report each date's content and files."""
     tasks = load_table(spark, data_dir, "task_history")
     history = VersionedTable(spark, scratch_folder(spark, "task-history"))
-    for days in ("BETWEEN 1 AND 10", "BETWEEN 11 AND 20", "> 20"):
-        history.append(tasks.filter(f"day(execution_ts) {days}"))
+    for third_of_month in ("0", "1", "2"):
+        history.append(tasks.filter(F.expr("string(day(execution_date) div 11)") == third_of_month))
     compacted = compact_history(spark, history.root).read().withColumn("file", F.col("_metadata.file_path"))
     return compacted.groupBy("execution_date").agg(
         *named(

@@ -2,8 +2,8 @@
 
 A join per link would take as many Spark jobs as the longest chain has links, and a task per graph would not survive
 one huge graph. So a graph is cut into blocks of consecutive node ids. One task follows all the links inside a block,
-and Spark joins the links between blocks. Graphs that fit in a block are done after the first pass; further passes
-read only what is still open.
+and Spark joins the links between blocks. Graphs that fit in a block are done after the first pass. A chain takes one
+more pass for every block that it crosses into, and those passes read only what is still open.
 
 Graphs are told apart by the text column ``graph``; nodes are 64-bit ids.
 """
@@ -36,15 +36,7 @@ _WALKED = pa.schema(
         ("depth", pa.int32()),
     ]
 )
-_REACHED = pa.schema(
-    [
-        ("graph", pa.string()),
-        ("source", pa.int64()),
-        ("node", pa.int64()),
-        ("hops", pa.int32()),
-        ("is_exit", pa.bool_()),
-    ]
-)
+_REACHED = pa.schema([("graph", pa.string()), ("source", pa.int64()), ("node", pa.int64()), ("hops", pa.int32())])
 
 # The two block functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,30 +76,37 @@ def shortest_hops(sources: DataFrame, links: DataFrame, block_size: int = NODES_
     A source reaches itself in 0 hops.
     """
     pair = ["graph", "source", "node"]
-    task = ["graph", "block", "source_set"]
-    links = links.withColumn("block", _block("parent", block_size))
-    links = links.withColumn("is_exit", F.col("block") != _block("child", block_size))
-    frontier = sources.select("graph", "source", *named(node="source", hops="0"))
+    is_inner = _block("parent", block_size) == _block("child", block_size)
+    inner, crossing = links.filter(is_inner), links.filter(~is_inner).withColumnRenamed("parent", "node")
+    entries = sources.select("graph", "source", *named(node="source", hops="0"))
+    if crossing.isEmpty():
+        return _search_blocks(entries, inner, block_size)
+
     found = []
     while True:
-        entries = frontier.withColumns(
-            {"block": _block("node", block_size), "source_set": _block("source", SOURCES_PER_TASK)}
-        )
-        needed_links = entries.select(*task).distinct().join(links, ["graph", "block"])
-        searches = stack([entries, needed_links]).groupBy(*task)
-        reached = materialize(searches.applyInArrow(_search_block, from_arrow_schema(_REACHED)))
-        found.append(reached.filter("NOT is_exit"))
+        found.append(materialize(_search_blocks(entries, inner, block_size)))
         best = stack(found).groupBy(*pair).agg(*named(hops="min(hops)"))
-        exits = reached.filter("is_exit")
-        if exits.isEmpty():
-            return best
-        frontier = materialize(
-            exits.groupBy(*pair)
-            .agg(*named(hops="min(hops)"))
+        entries = materialize(
+            crossing.join(found[-1], ["graph", "node"])
+            .groupBy("graph", "source", *named(node="child"))
+            .agg(*named(hops="min(hops) + 1"))
             .join(best.withColumnRenamed("hops", "best_hops"), pair, "left")
             .filter("best_hops IS NULL OR hops < best_hops")
             .drop("best_hops")
         )
+        if entries.isEmpty():
+            return best
+
+
+def _search_blocks(entries: DataFrame, inner_links: DataFrame, block_size: int) -> DataFrame:
+    """What each source reaches from the nodes at which it enters a block, without leaving that block."""
+    task = ["graph", "block", "source_set"]
+    entries = entries.withColumns(
+        {"block": _block("node", block_size), "source_set": _block("source", SOURCES_PER_TASK)}
+    )
+    links = inner_links.withColumn("block", _block("parent", block_size))
+    needed_links = entries.select(*task).distinct().join(links, ["graph", "block"])
+    return stack([entries, needed_links]).groupBy(*task).applyInArrow(_search_block, from_arrow_schema(_REACHED))
 
 
 def _block(node: str, size: int) -> Column:
@@ -135,17 +134,17 @@ def _search_block(block: pa.Table) -> pa.Table:
     children, queues = defaultdict(list), defaultdict(list)
     for row in block.to_pylist():
         if row["source"] is None:
-            children[row["parent"]].append((row["child"], row["is_exit"]))
+            children[row["parent"]].append(row["child"])
         else:
-            heapq.heappush(queues[row["source"]], (row["hops"], row["node"], False))
+            heapq.heappush(queues[row["source"]], (row["hops"], row["node"]))
     reached = []
     for source, queue in queues.items():
         seen = set()
         while queue:
-            hops, node, is_exit = heapq.heappop(queue)
+            hops, node = heapq.heappop(queue)
             if node not in seen:
                 seen.add(node)
-                reached.append((graph, source, node, hops, is_exit))
-                for child, leaves_block in children.get(node, ()):
-                    heapq.heappush(queue, (hops + 1, child, leaves_block))
+                reached.append((graph, source, node, hops))
+                for child in children.get(node, ()):
+                    heapq.heappush(queue, (hops + 1, child))
     return pa.Table.from_struct_array(pa.array(reached, pa.struct(_REACHED)))

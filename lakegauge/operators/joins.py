@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +51,14 @@ class StoredPartners:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied partners of hot keys")
-        if self._fits_broadcast():
+        if self._fits_broadcast:
             return join_null_safe(rows, F.broadcast(self.rows), self.keys, how)
         return _join_salted(rows, self.rows, self.keys, how)
 
+    @cached_property
     def _fits_broadcast(self) -> bool:
-        if self.stored_bytes > broadcast_bytes(self.rows.sparkSession):
-            return False
         # A narrow key takes only a byte or two in a file but about a hundred in memory, so rows are limited too.
-        return self.stored_bytes <= _MAX_BROADCAST_ROWS or self.rows.count() <= _MAX_BROADCAST_ROWS
+        return self.stored_bytes <= broadcast_bytes(self.rows.sparkSession) and self.rows.count() <= _MAX_BROADCAST_ROWS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,6 +16,7 @@ from lakegauge.operators.relational import range_product
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.session import run_together
 from lakegauge.sources.history import append_missing_rows, append_new_runs, append_run, without_recorded_runs
+from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.capture import Measurement, measured
 from lakegauge.telemetry.facts import stage_facts, task_facts, work_events
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -37,8 +38,12 @@ def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZ
     spark = log.sparkSession
     log = without_recorded_runs(log, zone.history(STAGE_ROLLUPS), run_column="app_id")
     work = work_events(log)
-    runs = StoredPartners.of(_runs_of_applications(log, work, run), ["app_id"])
-    tasks, stages = task_facts(work, job_group), stage_facts(work, job_group)
+    preparations = [
+        lambda: StoredPartners.of(_runs_of_applications(log, work, run), ["app_id"]),
+        lambda: task_facts(work, job_group),
+        lambda: materialize(stage_facts(work, job_group)),
+    ]
+    runs, tasks, stages = run_together(spark, operator.call, preparations)
 
     def append_facts(table: TableSpec, facts: DataFrame) -> None:
         append_missing_rows(runs.join(facts).selectExpr(*table.columns), zone.history(table))

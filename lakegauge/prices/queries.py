@@ -17,6 +17,7 @@ from lakegauge.quality.analysis import measure
 from lakegauge.quality.catalog import verify_catalog
 from lakegauge.quality.checks import ERROR
 from lakegauge.quality.incremental import RunningProfile
+from lakegauge.quality.key_search import discover_keys
 from lakegauge.quality.metrics import NonNegative
 from lakegauge.quality.profiling import profile_columns
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
@@ -147,7 +148,7 @@ def misread_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest column sets that nearly identify a price row."""
-    return keys.discover_keys(_prices(spark, data_dir))
+    return discover_keys(_prices(spark, data_dir))
 
 
 def approx_distinctness(spark: SparkSession, data_dir: str) -> DataFrame:

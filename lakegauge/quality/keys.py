@@ -1,29 +1,12 @@
-"""Keys: which ones repeat, and which column sets could serve as one."""
+"""The keys that occur more than once."""
 
-from collections.abc import Collection, Mapping, Sequence
-from itertools import combinations
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named, quoted
+from lakegauge.functions.expressions import named
 from lakegauge.operators.joins import join_per_key
-from lakegauge.operators.relational import spread_if_small
 from lakegauge.quality.analysis import OCCURRENCES, key_frequencies
-from lakegauge.session import run_together
-from lakegauge.sources.tables import constant_table
-
-ColumnSet = frozenset[str]
-
-# The search keeps track of every subset of the columns.
-MAX_SEARCHED_COLUMNS = 12
-
-# The estimates that guide the search look at this share of each set's keys, and at no more than about this many.
-_ESTIMATED_SHARE = 0.02
-_ESTIMATED_KEYS = 25_000
-
-# To rule a set out, this many times the keys are counted that its estimate says will do.
-_MARGIN = 1.3
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,96 +18,3 @@ def describe_repeats(rows: DataFrame, key: Sequence[str], details: Mapping[str,
     """The repeated keys with further aggregates, which are computed only for the few rows that have such a key."""
     repeats = join_per_key(rows, repeated_keys(rows, key).select(*key), key, "left_semi")
     return repeats.groupBy(*key).agg(*named(occurrences="count(*)", **details))
-
-
-def discover_keys(rows: DataFrame, min_uniqueness: float = 0.95) -> DataFrame:
-    """The smallest column sets in which at least this share of the rows is unique. Null is an ordinary value.
-
-    Adding a column never lowers uniqueness, so a set that qualifies decides all its supersets, and one that does not
-    decides all its subsets. Only the sets along that border have to be counted. A cheap estimate of every set says
-    where to look for it; where the estimate was wrong, another pass counts the sets that are still open. Every set is
-    decided by exact counts, never by the estimate.
-    """
-    if len(rows.columns) > MAX_SEARCHED_COLUMNS:
-        raise ValueError(f"select at most {MAX_SEARCHED_COLUMNS} candidate columns")
-    total = rows.count()
-    qualifying = _count_border(rows, total, min_uniqueness) if total else {}
-    smallest = [
-        {
-            "key_columns": ",".join(sorted(names)),
-            "column_count": len(names),
-            "once_rows": qualifying[names],
-            "uniqueness": qualifying[names] / total,
-        }
-        for names in _smallest(qualifying)
-    ]
-    fields = "key_columns string, column_count int, once_rows bigint, uniqueness double"
-    return constant_table(rows.sparkSession, smallest, fields)
-
-
-def _count_border(rows: DataFrame, total: int, min_uniqueness: float) -> dict[ColumnSet, int]:
-    """The unique rows of some qualifying sets, among which are all the smallest ones."""
-    sizes = range(1, len(rows.columns) + 1)
-    undecided = {frozenset(names) for size in sizes for names in combinations(rows.columns, size)}
-    estimates = _estimate_uniqueness(rows, undecided, total)
-    promising = {names for names, uniqueness in estimates.items() if uniqueness >= min_uniqueness}
-
-    def count(names: ColumnSet) -> int | None:
-        return _once_rows_if_enough(rows.select(*map(quoted, sorted(names))), total, min_uniqueness, estimates[names])
-
-    qualifying = {}
-    while undecided:
-        border = [*_largest(undecided - promising), *_smallest(undecided & promising)]
-        for names, once in zip(border, run_together(rows.sparkSession, count, border)):
-            if once is None:
-                undecided = {other for other in undecided if not other <= names}
-            else:
-                qualifying[names] = once
-                undecided = {other for other in undecided if not other >= names}
-    return qualifying
-
-
-def _once_rows_if_enough(keys: DataFrame, total: int, min_uniqueness: float, estimate: float) -> int | None:
-    """How many of the keys occur once, or None if that is too few.
-
-    Repeats among some of the keys are repeats of the whole table. So where many are expected, a part of the keys
-    is counted first: if it alone has too many, the rest need not be shuffled.
-    """
-    sufficient = _MARGIN * (1 - min_uniqueness) / (1 - estimate) if estimate < 1 else 1
-    parts = [keys.filter(_falls_in_share(F.xxhash64("*"), sufficient))] if sufficient < 1 else []
-    for counted in (*parts, keys):
-        repeats = counted.groupBy(*map(quoted, keys.columns)).agg(F.count("*").alias(OCCURRENCES))
-        (repeated,) = repeats.filter(f"{OCCURRENCES} > 1").selectExpr(f"nvl(sum({OCCURRENCES}), 0)").first()
-        if (total - repeated) / total < min_uniqueness:
-            return None
-    return total - repeated
-
-
-def _estimate_uniqueness(rows: DataFrame, sets: Collection[ColumnSet], total: int) -> dict[ColumnSet, float]:
-    """The uniqueness of every set, from the keys whose hash falls in a small share. All sets share one scan."""
-    share = min(_ESTIMATED_SHARE, _ESTIMATED_KEYS / total)
-    bits = {name: 1 << place for place, name in enumerate(rows.columns)}
-    by_mask = {sum(bits[name] for name in names): names for names in sets}
-    key_hash = " ^ ".join(f"if(mask & {bit} > 0, hash_{bit}, 0L)" for bit in bits.values())
-    keys = (
-        spread_if_small(rows)
-        .select(*named(**{f"hash_{bit}": f"xxhash64({bit}, {quoted(name)})" for name, bit in bits.items()}))
-        .select("*", *named(mask=f"explode(array({', '.join(map(str, by_mask))}))"))
-        .select("mask", *named(key_hash=key_hash))
-        .filter(_falls_in_share(F.col("key_hash"), share))
-    )
-    once = dict(keys.groupBy("mask", "key_hash").count().filter("count = 1").groupBy("mask").count().collect())
-    return {names: once.get(mask, 0) / (share * total) for mask, names in by_mask.items()}
-
-
-def _falls_in_share(hashed: Column, share: float) -> Column:
-    """Whether a 64-bit hash lies in the lowest ``share`` of its range."""
-    return hashed < int((share - 0.5) * 2**64)
-
-
-def _smallest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
-    return [names for names in sets if not any(other < names for other in sets)]
-
-
-def _largest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
-    return [names for names in sets if not any(other > names for other in sets)]

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import constant_rows, named, sums_of
+from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.events import BROKEN, TASK_SUCCEEDED, events, first_line, logged_settings, of_kind, parse_lines
-from lakegauge.telemetry.facts import counter_sums, stage_owners
+from lakegauge.telemetry.facts import counter_sums, stage_owners, summed_events
 
 TASK_TIME = "greatest(finish_time - launch_time, 0)"
 
@@ -128,7 +129,7 @@ def summarize_jobs(log: DataFrame) -> DataFrame:
         ),
     )
     return (
-        described.join(outcomes, ["app_id", "stage_id"], "left")
+        join_per_key(described, outcomes, ["app_id", "stage_id"], "left")
         .groupBy(*described.drop("stage_id").columns)
         .agg(*named(listed_stages="count(stage_id)", ended_stages="count(failed)", failed_stages="count_if(failed)"))
     )
@@ -137,8 +138,8 @@ def summarize_jobs(log: DataFrame) -> DataFrame:
 def cost_per_statement(log: DataFrame) -> DataFrame:
     """One row per SQL execution with what its tasks used. A stage that several statements share is charged once."""
     statement = ["app_id", "sql_id"]
-    fields = ["event_ms", "sql_id", "description", "job_id", "stage_ids", "sql_id_text", "stage_id", *_SQL_COSTS]
-    parsed = materialize(events(log, ["SQLExecutionStart", "SQLExecutionEnd", "JobStart", "TaskEnd"], fields))
+    fields = ["event_ms", "sql_id", "description", "job_id", "stage_ids", "sql_id_text", "stage_id"]
+    parsed = summed_events(log, ["SQLExecutionStart", "SQLExecutionEnd", "JobStart", "TaskEnd"], fields, _SQL_COSTS)
     executions = (
         of_kind(parsed, "SQLExecutionStart", "SQLExecutionEnd")
         .groupBy(*statement)
@@ -152,8 +153,7 @@ def cost_per_statement(log: DataFrame) -> DataFrame:
     costs = ("tasks", *_SQL_COSTS)
     charged = (
         of_kind(parsed, "TaskEnd")
-        .groupBy("app_id", "stage_id")
-        .agg(*named(tasks="count(*)", **counter_sums(_SQL_COSTS)))
+        .select("app_id", "stage_id", *costs)
         .join(stage_owners(parsed, "sql_id_text"), ["app_id", "stage_id"])
         .groupBy("app_id", *named(sql_id="try_cast(sql_id_text AS bigint)"))
         .agg(*named(**sums_of(*costs)))
@@ -220,23 +220,19 @@ def executors_of(parsed: DataFrame) -> DataFrame:
         )
     )
     last_signs = per_executor.groupBy("app_id").agg(*named(last_ms="coalesce(max(app_end_ms), max(last_finish_ms))"))
-    return (
-        per_executor.filter("added IS NOT NULL")
-        .join(last_signs, "app_id")
-        .select(
-            "app_id",
-            "executor_id",
-            "added.host",
-            "added.cores",
-            *named(
-                added_ms="added.event_ms",
-                ended_ms="coalesce(removed.event_ms, last_ms, added_ms)",
-                core_ms="greatest(added.cores * (ended_ms - added_ms), 0)",
-            ),
-            "tasks",
-            "busy_ms",
-            *named(utilization="try_divide(busy_ms, core_ms)"),
-        )
+    return join_per_key(per_executor.filter("added IS NOT NULL"), last_signs, ["app_id"]).select(
+        "app_id",
+        "executor_id",
+        "added.host",
+        "added.cores",
+        *named(
+            added_ms="added.event_ms",
+            ended_ms="coalesce(removed.event_ms, last_ms, added_ms)",
+            core_ms="greatest(added.cores * (ended_ms - added_ms), 0)",
+        ),
+        "tasks",
+        "busy_ms",
+        *named(utilization="try_divide(busy_ms, core_ms)"),
     )
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named
+from lakegauge.functions.expressions import named, sums_of
 from lakegauge.operators.joins import join_null_safe, join_per_key
 from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.columns import COUNTERS, STAGE_COLUMNS, TASK_COLUMNS
-from lakegauge.telemetry.events import EVENT_FIELDS, TASK_METRIC_FIELDS, TASK_SUCCEEDED, events, of_kind
+from lakegauge.telemetry.events import TASK_METRIC_FIELDS, TASK_SUCCEEDED, events, of_kind
 
 NO_JOB = -1
 
@@ -17,16 +17,44 @@ NO_JOB = -1
 LOCALITIES = ("PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY")
 
 _STAGE = ("app_id", "stage_id")
+_WORK_KINDS = ("JobStart", "StageCompleted", "TaskEnd")
+_JOB_FIELDS = ("job_id", "job_group", "stage_ids")
+_STAGE_FIELDS = ("stage_id", "stage_attempt", "stage_name", "num_tasks", "submission_time", "event_ms")
+_TASK_FIELDS = (
+    "task_index",
+    "launch_time",
+    "finish_time",
+    "result_fetch_start",
+    "executor_id",
+    "host",
+    "locality",
+    "speculative",
+    "end_reason",
+)
 
 
 def work_events(log: DataFrame) -> DataFrame:
     """All that the fact tables need from a log. It is parsed in one pass and stored, at a fraction of the size."""
-    job_fields = ["job_id", "job_group", "stage_ids"]
-    stage_fields = ["stage_name", "num_tasks", "submission_time"]
-    task_fields = [name for name in EVENT_FIELDS["TaskEnd"] if name not in ("task_id", "error_class")]
-    return materialize(
-        events(log, ["JobStart", "StageCompleted", "TaskEnd"], [*job_fields, *stage_fields, *task_fields])
-    )
+    return materialize(_counted_events(log, _WORK_KINDS, [*_JOB_FIELDS, *_STAGE_FIELDS, *_TASK_FIELDS], COUNTERS))
+
+
+def stage_events(log: DataFrame) -> DataFrame:
+    """``work_events`` for callers that want only stage facts, and so need no row per task."""
+    return summed_events(log, _WORK_KINDS, [*_JOB_FIELDS, *_STAGE_FIELDS], COUNTERS)
+
+
+def summed_events(log: DataFrame, kinds: Sequence[str], fields: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Stored events in which the task ends that agree in ``fields`` are one row, of ``tasks`` and summed counters.
+
+    Tasks make up most of a log, so this is small enough to be read once for every kind of event in it.
+    """
+    counted = _counted_events(log, kinds, fields, counters)
+    groups = {
+        name: f"if(event_kind = 'TaskEnd', NULL, {name})" if name in ("line_no", "event_ms") else name
+        for name in counted.columns
+        if name not in counters
+    }
+    return materialize(counted.groupBy(*named(**groups)).agg(*named(tasks="count(*)", **sums_of(*counters))))
 
 
 def task_facts(work: DataFrame, job_group: str | None = None) -> DataFrame:
@@ -40,12 +68,12 @@ def task_facts(work: DataFrame, job_group: str | None = None) -> DataFrame:
         "executor_id",
         "host",
         "speculative",
+        *COUNTERS,
         *named(
             duration="finish_time - launch_time",
             task_locality=f"int(nvl(array_position(array{LOCALITIES}, locality), 0) - 1)",
             getting_result_time="if(result_fetch_start > 0, finish_time - result_fetch_start, 0)",
             successful=TASK_SUCCEEDED,
-            **{name: task_counter(name) for name in COUNTERS},
         ),
     )
     accounted = "executor_run_time + executor_deserialize_time + result_serialization_time + getting_result_time"
@@ -54,9 +82,9 @@ def task_facts(work: DataFrame, job_group: str | None = None) -> DataFrame:
 
 
 def stage_facts(work: DataFrame, job_group: str | None = None) -> DataFrame:
-    """The stage facts of ``work_events``. A counter is the sum over all tasks of the attempt, whenever they ended."""
+    """The stage facts of ``work_events`` or ``stage_events``. A counter sums all tasks, whenever they ended."""
     attempt = [*_STAGE, "stage_attempt"]
-    sums = of_kind(work, "TaskEnd").groupBy(*attempt).agg(*named(**counter_sums(COUNTERS)))
+    sums = of_kind(work, "TaskEnd").groupBy(*attempt).agg(*named(**sums_of(*COUNTERS)))
     completed = of_kind(work, "StageCompleted").select(
         *attempt,
         "line_no",
@@ -89,9 +117,8 @@ def stage_owners(parsed: DataFrame, *fields: str) -> DataFrame:
 
 def task_counter(name: str) -> str:
     """SQL for one of ``COUNTERS`` from the fields of a task's end. A task that failed early reports none; that is 0."""
-    if name.startswith("shuffle_total_"):
-        return " + ".join(task_counter(name.replace("total", side)) for side in ("local", "remote"))
-    return f"nvl({name}, 0)" if name in TASK_METRIC_FIELDS else f"nvl({name}_ns, 0) div 1000000"
+    total = " + ".join(f"nvl({field}, 0)" for field in _counter_fields(name))
+    return f"{total} div 1000000" if f"{name}_ns" in TASK_METRIC_FIELDS else total
 
 
 def counter_sums(names: Sequence[str]) -> dict[str, str]:
@@ -99,6 +126,20 @@ def counter_sums(names: Sequence[str]) -> dict[str, str]:
     return {name: f"sum({task_counter(name)})" for name in names}
 
 
+def _counter_fields(name: str) -> list[str]:
+    """The fields of a task's end that make up one of ``COUNTERS``."""
+    if name.startswith("shuffle_total_"):
+        return [name.replace("total", side) for side in ("local", "remote")]
+    return [name if name in TASK_METRIC_FIELDS else f"{name}_ns"]
+
+
+def _counted_events(log: DataFrame, kinds: Sequence[str], fields: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    logged = dict.fromkeys(field for name in counters for field in _counter_fields(name))
+    return events(log, kinds, [*fields, *logged]).select(
+        "app_id", "line_no", "event_kind", *fields, *named(**{name: task_counter(name) for name in counters})
+    )
+
+
 def _with_jobs(facts: DataFrame, work: DataFrame, job_group: str | None, join=join_per_key) -> DataFrame:
     owners = stage_owners(work, "job_group")
     if job_group is not None:

@@ -55,7 +55,7 @@ def measured_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed stage attempt in the logs, with its tasks' summed counters."""
-    return facts.stage_facts(facts.work_events(_log(spark, data_dir)))
+    return facts.stage_facts(facts.stage_events(_log(spark, data_dir)))
 
 
 def task_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

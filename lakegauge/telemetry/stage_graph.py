@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.graphs import longest_paths, shortest_hops
+from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.events import events, parse_lines
 
@@ -16,10 +17,10 @@ def critical_paths(log: DataFrame) -> DataFrame:
         )
     )
     stages = attempts.groupBy("graph", "node").agg(*named(weight="sum(own_ms)"))
+    links = attempts.select("graph", "node", *named(parent="explode(parent_ids)")).filter("parent < node")
+    completed = attempts.select("graph", *named(parent="node")).distinct()
     parents = (
-        attempts.select("graph", "node", *named(parent="explode(parent_ids)"))
-        .filter("parent < node")
-        .join(attempts.select("graph", *named(parent="node")).distinct(), ["graph", "parent"], "left_semi")
+        join_per_key(links, completed, ["graph", "parent"], "left_semi")
         .groupBy("graph", "node")
         .agg(*named(parents="collect_set(parent)"))
     )

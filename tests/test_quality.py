@@ -27,7 +27,7 @@ from lakegauge.quality import (
     verify,
 )
 from lakegauge.quality.incremental import KeyLedger, RunningProfile
-from lakegauge.quality.keys import discover_keys
+from lakegauge.quality.key_search import discover_keys
 from lakegauge.quality.queries import SPRING_IN_PRODUCTION, load_metrics, save_metrics
 from lakegauge.quality.repository import MetricsRepository, ResultKey, Selection, as_save
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
@@ -162,6 +162,17 @@ def test_key_search_finds_what_counting_every_set_finds(spark, seed):
     assert_rows(discover_keys(spark.createDataFrame(rows, ", ".join(f"{name} int" for name in names))), expected)
 
 
+@pytest.mark.parametrize("estimate", [0.0, 1.0])
+def test_a_wrong_estimate_does_not_change_the_keys_that_are_found(spark, monkeypatch, estimate):
+    monkeypatch.setattr("lakegauge.quality.key_search._KEYS_PER_QUERY", 1)
+    monkeypatch.setattr(
+        "lakegauge.quality.key_search._uniqueness_at_best", lambda rows, total, sets: dict.fromkeys(sets, estimate)
+    )
+    rows = spark.range(2000).selectExpr("id % 40 AS a", "id div 40 AS b", "least(id, 1900) AS c", "least(id, 1899) AS d")
+    expected = [("c", 1, 1900, 0.95), ("a,b", 2, 2000, 1.0)]
+    assert_rows(discover_keys(rows), expected)
+
+
 def test_key_search_takes_nan_and_signed_zero_as_single_values(spark, empty_dir):
     rows = spark.createDataFrame([(NAN, 0.0, 1), (NAN, -0.0, 2)], "a double, b double, c int")
     assert_rows(discover_keys(rows), [("c", 1, 2, 1.0)])
