@@ -22,6 +22,7 @@ _CATALOG = (
     _PLANS,
 )
 _SYNCED = option("--buckets", "the buckets to mirror", nargs="+", default=upkeep.SYNCED_BUCKETS)
+_ROOTS = (option("staging", "the staging root"), option("store", "the store's root"))
 _RETENTION = (
     option("--days", "how many days to keep", type=int, default=Retention.days),
     option("--as-of", "the time to count back from, in ISO form (default: now)", type=datetime.fromisoformat),
@@ -34,12 +35,26 @@ def inventory(spark: SparkSession, args: Namespace) -> None:
     files.inventory(spark, [_tree(root, args) for root in args.roots]).write.parquet(args.output)
 
 
-@command(option("staging", "the staging root"), option("store", "the store's root"), _SYNCED, _PLANS)
+@command(*_ROOTS, _SYNCED, _PLANS)
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Copy new and changed files from staging to the store."""
     upkeep.sync_files(spark, _tree(args.staging, args), _tree(args.store, args), args.buckets, args.plans)
 
 
+@command(
+    *_ROOTS,
+    _SYNCED,
+    option("--expiring", "the prefixes that the retention covers", nargs="*", default=upkeep.EXPIRING_PREFIXES),
+    option("--purged", "the prefixes to purge", nargs="*", default=[upkeep.OUTPUT_PREFIX]),
+    *_RETENTION,
+    _PLANS,
+)
+def keep_up(spark: SparkSession, args: Namespace) -> None:
+    """Sync real files, then write the retention and purge plans from a fresh listing of the store."""
+    policy = upkeep.UpkeepPolicy(_retention(args), args.buckets, args.expiring, args.purged)
+    upkeep.keep_up_files(spark, _tree(args.staging, args), _tree(args.store, args), policy, args.plans)
+
+
 @command(option("staged", "a Parquet listing of the staged files"), *_CATALOG, _SYNCED)
 def sync_catalog(spark: SparkSession, args: Namespace) -> None:
     """Plan a sync from two listings, and enter it into the catalog."""
@@ -100,4 +115,15 @@ def _tree(uri: str, args: Namespace) -> FileTree:
     return FileTree.at(uri, args.s3_endpoint)
 
 
-COMMANDS = (inventory, sync, sync_catalog, expire, purge_prefixes, purge_buckets, expire_rows, compact, plan_superseded)
+COMMANDS = (
+    inventory,
+    sync,
+    keep_up,
+    sync_catalog,
+    expire,
+    purge_prefixes,
+    purge_buckets,
+    expire_rows,
+    compact,
+    plan_superseded,
+)

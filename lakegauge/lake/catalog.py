@@ -1,5 +1,6 @@
 """The stored listing of an object store, which changes only through written plans."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from lakegauge.operators.combine import side_by_side
 from lakegauge.sources.tables import constant_table
 from lakegauge.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def write_plan(plan: DataFrame, path: str) -> DataFrame:
     """Store a plan and return the stored copy, which is what gets applied. Earlier plans stay as older versions."""
     table = VersionedTable(plan.sparkSession, path)
     table.replace(plan)
+    logger.info("wrote a plan as Parquet to %s", *map(table.path_of, table.current.folders))
     return table.read()
 
 

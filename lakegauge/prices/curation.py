@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.expressions import named
 from lakegauge.functions.times import month_start
 from lakegauge.operators.upsert import merge_latest
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_KEY
@@ -24,6 +25,18 @@ def ingest_csv(spark: SparkSession, source: str, target: str, columns: Columns =
     return output
 
 
+def rejects_per_file(lines: DataFrame, columns: Columns = PRICE_COLUMNS) -> DataFrame:
+    """Per file and reason: the records that the ingest would reject. A share near 1 points to a changed format."""
+    outcomes = (
+        screen_records(lines, columns)
+        .groupBy("file_path", "reject_reason")
+        .agg(*named(records="count(*)", first_line_no="min(line_no)"))
+    )
+    # A file has one row per reason here, so the number of columns bounds this window.
+    shares = outcomes.withColumn("rejected_share", F.expr("records / sum(records) OVER (PARTITION BY file_path)"))
+    return shares.filter("reject_reason IS NOT NULL").withColumnRenamed("records", "rejected_records")
+
+
 class CuratedPrices:
     """The latest price of every key, stored below ``root`` by month, so a merge rewrites only the months it touches."""
 

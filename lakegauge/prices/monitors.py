@@ -1,10 +1,11 @@
 """Faults of the feed that pass the row-level checks: stale stores, shifted distributions and wrong units."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import is_finite, named
 from lakegauge.functions.times import month_start
+from lakegauge.operators.gaps import calendar_gaps
 from lakegauge.operators.joins import join_per_key
 from lakegauge.operators.ordered import OrderedGroups, group_sum, sum_before
 from lakegauge.operators.quantiles import exact_quantiles, median
@@ -12,32 +13,13 @@ from lakegauge.operators.quantiles import exact_quantiles, median
 
 def freshness(prices: DataFrame) -> DataFrame:
     """Per store: how far it lags behind the newest prices, the days it skipped, and how late its rows arrive."""
-    dated = prices.filter("store IS NOT NULL AND collected_on IS NOT NULL")
     days = (
-        dated.withColumn("delay", F.expr("datediff(date(received_at), collected_on)"))
+        prices.filter("store IS NOT NULL AND collected_on IS NOT NULL")
+        .withColumn("delay", F.expr("datediff(date(received_at), collected_on)"))
         .groupBy("store", "collected_on")
         .agg(*named(late_rows="count_if(delay > 0)", max_delay="max(delay)"))
     )
-    # A store has one row per day here, so this window is as small as the calendar.
-    day_before = F.lag("collected_on").over(Window.partitionBy("store").orderBy("collected_on"))
-    stores = (
-        days.withColumn("gap", F.coalesce(F.datediff("collected_on", day_before) - 1, F.lit(0)))
-        .groupBy("store")
-        .agg(
-            *named(
-                first_day="min(collected_on)",
-                last_day="max(collected_on)",
-                missing_days="int(sum(gap))",
-                longest_gap="max(gap)",
-                late_rows="sum(late_rows)",
-                max_delay="max(max_delay)",
-            )
-        )
-    )
-    days_stale = F.datediff(dated.agg(F.max("collected_on")).scalar(), "last_day").alias("days_stale")
-    return stores.select(
-        "store", "first_day", "last_day", days_stale, "missing_days", "longest_gap", "late_rows", "max_delay"
-    )
+    return calendar_gaps(days, "store", "collected_on", late_rows="sum(late_rows)", max_delay="max(max_delay)")
 
 
 def monthly_drift(prices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from lakegauge.functions.times import month_start
 from lakegauge.operators.combine import stack
 from lakegauge.operators.relational import preview
 from lakegauge.prices import monitors
-from lakegauge.prices.curation import CuratedPrices, ingest_csv
+from lakegauge.prices.curation import CuratedPrices, ingest_csv, rejects_per_file
 from lakegauge.prices.rules import MAIN_STORE, PRICE_CHECK, PRICE_KEY, PRICE_PROFILE
 from lakegauge.quality import consistency, keys, sketches
 from lakegauge.quality.analysis import measure
@@ -55,6 +55,11 @@ def csv_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([output.accepted(), output.rejected().drop("line_text")])
 
 
+def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each raw file the ingest rejects, why, and from which line on."""
+    return rejects_per_file(load_table(spark, data_dir, "price_csv"))
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw file's column types, inferred from all its lines, beside the usual ones."""
     return infer_file_schemas(load_table(spark, data_dir, "price_csv"))

@@ -72,6 +72,11 @@ def constraint_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.incidents(load_table(spark, data_dir, "check_history"))
 
 
+def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each table was last checked, and how many days its quality runs skipped."""
+    return trends.unchecked_days(load_table(spark, data_dir, "check_history"))
+
+
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved metrics that depart sharply from their own recent history."""
     return series.find_anomalies(load_table(spark, data_dir, "metric_saves"))

@@ -1,4 +1,4 @@
-"""What the history of check results shows: current state, weekly pass rates and incidents.
+"""What the history of check results shows: current state, weekly pass rates, incidents and days without a run.
 
 Each report first reduces the history to one row per run, so a run that was stored twice counts once.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.functions.times import week_start
+from lakegauge.operators.gaps import calendar_gaps
 from lakegauge.operators.ordered import OrderedGroups, sum_before
 from lakegauge.quality.checks import SUCCESS
 
@@ -74,6 +75,12 @@ def incidents(history: DataFrame) -> DataFrame:
     )
 
 
+def unchecked_days(history: DataFrame) -> DataFrame:
+    """Per table: the days without a quality run. A check that stops running shows its last status for ever."""
+    days = history.select("subject_table", *named(run_day="date(execution_ts)")).distinct()
+    return calendar_gaps(days, "subject_table", "run_day", checked_days="count(*)")
+
+
 def daily_runs(history: DataFrame) -> DataFrame:
     """Per table and day: how many quality runs there were, and how many had a failing constraint."""
     return (

@@ -102,6 +102,21 @@ def disagreements(tasks: DataFrame, stages: DataFrame) -> DataFrame:
     return compared.filter("finding IS NOT NULL")
 
 
+def runs_with_copies(facts: DataFrame) -> DataFrame:
+    """The runs of a task or stage history that hold a row more than once, which inflates their roll-ups.
+
+    ``whole_copies`` is how often all of the run was stored, and ``surplus_run_time`` what the extra rows add.
+    """
+    totals = named(
+        stored_rows="sum(copies)",
+        distinct_rows="count(*)",
+        whole_copies="min(copies)",
+        surplus_run_time="sum((copies - 1) * executor_run_time)",
+    )
+    rows = facts.groupBy(*facts.columns).agg(*named(copies="count(*)"))
+    return rows.groupBy("subject_table", "execution_id").agg(*totals).filter("stored_rows > distinct_rows")
+
+
 def _median_of(values: str) -> str:
     """The lower median of a short array; null if it is empty."""
     return f"get(sort_array({values}), int((size({values}) - 1) div 2))"

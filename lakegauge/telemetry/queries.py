@@ -118,6 +118,11 @@ def stage_task_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.disagreements(_tasks(spark, data_dir), _stages(spark, data_dir))
 
 
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that were stored in the task history more than once, and how far that inflates their cost."""
+    return costs.runs_with_copies(_tasks(spark, data_dir))
+
+
 def table_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's daily quality results beside the cost of its runs."""
     sides = [daily_runs(load_table(spark, data_dir, "check_history")), costs.cost_per_day(_tasks(spark, data_dir))]
@@ -134,6 +139,11 @@ def straggler_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew.stragglers(_tasks(spark, data_dir))
 
 
+def speculation_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether speculative copies of slow tasks pay off for each table."""
+    return skew.speculation_per_table(_tasks(spark, data_dir))
+
+
 def host_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each host fails, and how slowly it runs the same work as others."""
     return skew.health_per_host(_tasks(spark, data_dir))

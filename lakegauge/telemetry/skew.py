@@ -52,6 +52,31 @@ def stragglers(tasks: DataFrame, factor: int = 3, min_tasks: int = 4) -> DataFra
     )
 
 
+def speculation_per_table(tasks: DataFrame) -> DataFrame:
+    """Per table: how often a speculative copy finished its task first, and the time of the copies that did not."""
+    races = tasks.groupBy("subject_table", *_STAGE, "task_index").agg(
+        *named(
+            copy_ms="sum(greatest(duration, 0)) FILTER (WHERE speculative)",
+            copy_done="min(finish_time) FILTER (WHERE successful AND speculative)",
+            original_done="min(finish_time) FILTER (WHERE successful AND NOT speculative)",
+        )
+    )
+    return (
+        races.filter("copy_ms IS NOT NULL")
+        .withColumn("copy_won", F.expr("nvl(copy_done < original_done, copy_done IS NOT NULL)"))
+        .groupBy("subject_table")
+        .agg(
+            *named(
+                speculated_tasks="count(*)",
+                won_by_copy="count_if(copy_won)",
+                win_rate="count_if(copy_won) / count(*)",
+                copy_ms="sum(copy_ms)",
+                futile_ms="sum(if(copy_won, 0, copy_ms))",
+            )
+        )
+    )
+
+
 def health_per_host(tasks: DataFrame) -> DataFrame:
     """Per host: how often its tasks fail, and how its successful ones compare with the medians of their stages."""
     medians = exact_quantiles(tasks.filter("successful"), _STAGE, median_duration=median("duration"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.combine import stack
-from lakegauge.operators.conform import conform
+from lakegauge.operators.conform import TableSpec, conform
 from lakegauge.operators.lineage import RUN_STAMP
 from lakegauge.session import run_together
 from lakegauge.sources.history import append_history
@@ -43,7 +43,6 @@ def check_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up both histories, reload the four telemetry tables, and report each one's outcome and content."""
     rollups = scratch_folder(spark, "rollups")
-    warehouse = ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
     derived = [
         (roll_up_tasks(load_table(spark, data_dir, "task_history"), RUN_STAMP), f"{rollups}/tasks"),
         (roll_up_stages(load_table(spark, data_dir, "stage_history"), RUN_STAMP), f"{rollups}/stages"),
@@ -55,22 +54,21 @@ def telemetry_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
         (TASK_ROLLUPS, f"{rollups}/tasks"),
         (STAGE_ROLLUPS, f"{rollups}/stages"),
     ]
-    return stack(
-        warehouse.read(table).agg(
-            *named(
-                table_name=F.lit(outcome.table_name),
-                load_status=F.lit(outcome.load_status),
-                row_count="count(*)",
-                run_count="count(DISTINCT execution_id)",
-                executor_run_time="nvl(sum(executor_run_time), 0)",
-                last_execution_ts="max(execution_ts)",
-                load_error=F.lit(outcome.load_error).cast("string"),
-            )
-        )
-        for (table, _), outcome in zip(manifest, reload_tables(manifest, warehouse))
+    return _reload_and_report(
+        spark,
+        manifest,
+        run_count="count(DISTINCT execution_id)",
+        executor_run_time="nvl(sum(executor_run_time), 0)",
+        last_execution_ts="max(execution_ts)",
     )
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty warehouse from the check, task and stage histories, and report each table's outcome and rows."""
+    histories = [(CHECK_RESULTS, "check_history"), (TASK_METRICS, "task_history"), (STAGE_METRICS, "stage_history")]
+    return _reload_and_report(spark, [(table, table_path(data_dir, name)) for table, name in histories])
+
+
 def conformed_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage history in the form of its warehouse table. A row that does not fit fails the query."""
     return conform(load_table(spark, data_dir, "stage_history"), STAGE_METRICS)
@@ -97,3 +95,20 @@ def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     repair(table_path(data_dir, "check_history"), warehouse, CHECK_RESULTS)
     return warehouse.read(CHECK_RESULTS)
+
+
+def _reload_and_report(spark: SparkSession, manifest: list[tuple[TableSpec, str]], **totals: str) -> DataFrame:
+    """One row per table with its outcome, and the rows and ``totals`` of what the warehouse then holds."""
+    warehouse = ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
+    return stack(
+        warehouse.read(table).agg(
+            *named(
+                table_name=F.lit(outcome.table_name),
+                load_status=F.lit(outcome.load_status),
+                row_count="count(*)",
+                **totals,
+                load_error=F.lit(outcome.load_error).cast("string"),
+            )
+        )
+        for (table, _), outcome in zip(manifest, reload_tables(manifest, warehouse))
+    )

@@ -89,6 +89,13 @@ def test_file_and_table_commands(spark, small_dir, run, rows_at, tmp_path):
     assert rows_at("compact") > 0 and rows_at("plans/superseded") > 0
 
 
+def test_upkeep_of_real_files_says_where_its_plans_are_and_removes_nothing(spark, run, tmp_path, caplog):
+    run("keep-up OUT/raw OUT/store --plans OUT/plans --expiring --purged lake")
+    plan_folder = caplog.messages[-1].split()[-1]
+    assert spark.read.parquet(plan_folder).select("object_path").collect() == [("lake/a.csv",)]
+    assert (tmp_path / "store" / "lake" / "a.csv").exists()
+
+
 def test_showing_results(run, rows_at, capsys):
     run("sql 'SELECT :word AS word FROM {prices}' --table prices=DATA/prices.parquet --param word=hello --limit 3")
     assert capsys.readouterr().out.count("hello") == 3
