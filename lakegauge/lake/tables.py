@@ -15,11 +15,14 @@ from lakegauge.sources.filesystem import Location
 from lakegauge.sources.history import read_history
 from lakegauge.sources.scratch import materialize, scratch_folder
 from lakegauge.sources.tables import constant_table
-from lakegauge.sources.versioned import NO_VALUE, VersionedTable
+from lakegauge.sources.versioned import NO_VALUE, Batch, Version, VersionedTable
 
 # How many rows are written on trial to learn how well a history compresses.
 _TRIAL_ROWS = 500_000
 
+# A table notes the version of its last compaction under this name.
+_COMPACTION = "compaction"
+
 
 class ExpiringTable:
     """A table stored in one folder per week of ``time_column``, so that retention is cheap however large it is."""
@@ -57,20 +60,26 @@ def compact_history(
     """Rewrite a history into one folder per date, in even files of at least about ``file_bytes``.
 
     The new layout becomes the content of ``target`` only after its rows were counted date by date, so a stop leaves
-    the history as it was. A history that is already a versioned table can be compacted in place, without a target.
+    the history as it was. A history that is already a versioned table can be compacted in place, without a target;
+    after the first time, that rewrites only the dates that were appended to.
     """
     table = VersionedTable(spark, target or source)
     if target is None and not table.exists():
         raise ValueError(f"{source} is a plain Parquet folder; give a target for its compacted form")
-    rows = read_history(spark, source)
+    if target is None:
+        kept = _compact_folders(table.current, date_column)
+        rewritten = table.current.only(table.current.folders.keys() - kept.keys())
+        rows, source_bytes = table.read(version=rewritten), table.size_bytes(rewritten)
+    else:
+        kept, rows, source_bytes = {}, read_history(spark, source), Location(spark, source).size_bytes()
     expected = _rows_per_date(rows, date_column)
-    rows_per_file = _rows_per_file(rows, list(expected.values()), Location(spark, source).size_bytes(), file_bytes)
+    rows_per_file = _rows_per_file(rows, list(expected.values()), source_bytes, file_bytes)
     files = {day: max(1, count // rows_per_file) for day, count in expected.items()}
 
     staged = table.stage(_one_task_per_file(rows, date_column, files), gather=False, partition_by=date_column)
     if _rows_per_date(table.read(version=staged), date_column) != expected:
         raise RuntimeError(f"the compacted rows do not match {source}, which is left as it is")
-    table.commit(staged)
+    table.commit(staged, kept, Batch(_COMPACTION, staged.number))
     return table
 
 
@@ -83,6 +92,14 @@ def plan_superseded_purge(table: VersionedTable, retention: Retention, s3_endpoi
     return old_data.join(used, folder_of("object_path") == used.folder, "left_anti")
 
 
+def _compact_folders(version: Version, date_column: str) -> dict[str, str | None]:
+    """The folders of the dates to which nothing was added since the last compaction."""
+    if version.partition_by != date_column:
+        return {}
+    grown = set(version.added_after(version.last_batches.get(_COMPACTION, 0)).folders.values())
+    return {folder: day for folder, day in version.folders.items() if day not in grown}
+
+
 def _rows_per_date(rows: DataFrame, date_column: str) -> dict[str | None, int]:
     """One entry per date, so the calendar bounds its size."""
     return dict(rows.groupBy(F.col(date_column).cast("string")).count().collect())

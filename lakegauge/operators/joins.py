@@ -34,6 +34,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return StoredPartners.of(per_key, keys).join(rows, how)
 
 
+def with_new_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``known``.
+
+    The known keys of an incremental load grow for ever, while the new ones stay few. So the keys are compared on
+    their own, and the rows are joined only to the new ones.
+    """
+    return join_per_key(rows, rows.select(*keys).distinct().subtract(known.select(*keys).distinct()), keys, "left_semi")
+
+
 @dataclass(frozen=True)
 class StoredPartners:
     """The stored side of ``join_per_key``, for joining it several times."""

@@ -95,7 +95,8 @@ class KeyLedger:
         """Add the effects of the last append to the changes, unless that was done. This also makes up for a stop."""
         batch = Batch(_ADDITIONS, self._additions())
         if batch.number and not self._changes.has_batch(batch):
-            latest = self._sightings.read(version=self._sightings.current.added_last())
+            version = self._sightings.current
+            latest = self._sightings.read(version=version.added_after(version.number - 1))
             self._changes.append(self._per_period(latest), batch)
 
     def _additions(self) -> int:

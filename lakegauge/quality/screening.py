@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.joins import join_per_key, with_new_keys
 from lakegauge.quality.analysis import OCCURRENCES
 from lakegauge.quality.checks import SUCCESS, Check, verify
 from lakegauge.quality.keys import repeated_keys
@@ -68,6 +68,4 @@ class DeliveryGate:
         )
 
     def _not_in(self, rows: DataFrame, table: VersionedTable) -> DataFrame:
-        if not table.exists():
-            return rows
-        return join_per_key(rows, table.read().select(self._delivery).distinct(), [self._delivery], "left_anti")
+        return with_new_keys(rows, table.read(), [self._delivery]) if table.exists() else rows

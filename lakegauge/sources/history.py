@@ -6,7 +6,7 @@ A new history is a plain folder that any engine can read. One that was compacted
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.joins import join_per_key, with_new_keys
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.versioned import VersionedTable
 
@@ -63,8 +63,7 @@ def without_recorded_runs(rows: DataFrame, path: str, run_column: str = RUN_ID)
     spark = rows.sparkSession
     if not history_exists(spark, path):
         return rows
-    recorded = read_history(spark, path).select(F.col(RUN_ID).alias(run_column)).distinct()
-    return join_per_key(rows, recorded, [run_column], "left_anti")
+    return with_new_keys(rows, read_history(spark, path).select(F.col(RUN_ID).alias(run_column)), [run_column])
 
 
 def rows_of_run(spark: SparkSession, path: str, execution_id: str) -> DataFrame:

@@ -55,9 +55,10 @@ class Version:
     def only(self, folders: Iterable[str]) -> "Version":
         return dataclasses.replace(self, folders={folder: self.folders[folder] for folder in folders})
 
-    def added_last(self) -> "Version":
-        """Only the folders that this version added to the one before."""
-        return self.only(folder for folder in self.folders if folder.startswith(_folder_prefix(self.number)))
+    def added_after(self, number: int) -> "Version":
+        """Only the folders that were written after the version with this number."""
+        written = (folder for folder in self.folders if folder.startswith("data/"))
+        return self.only(folder for folder in written if folder >= _folder_prefix(number + 1))
 
 
 class VersionedTable:
@@ -70,17 +71,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, format: str = "parquet"):
         self.spark = spark
         self.root = Location(spark, root).uri
-        self._versions = f"{self.root}/versions"
         self._known = Version(format=format, partition_by=partition_by)
-        committed = [name for name in Location(spark, self._versions).names() if name.endswith(".json")]
-        if committed:
-            self._known = self._load(Location(spark, f"{self._versions}/{committed[-1]}"))
 
     @property
     def current(self) -> Version:
-        """The newest committed version."""
-        while (newer := self._version_file(self._known.number + 1)).exists():
-            self._known = self._load(newer)
+        """The newest committed version. Their numbers have no gaps, so it is found without listing them."""
+        newest, stride = self._known.number, 1
+        while stride:
+            if self._version_file(newest + stride).exists():
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest > self._known.number:
+            self._known = self._load(self._version_file(newest))
         return self._known
 
     def versions_since(self, moment: datetime) -> Iterator[Version]:
@@ -120,9 +123,9 @@ class VersionedTable:
         reader = self.spark.read.format(version.format).schema(StructType.fromJson(version.schema))
         return reader.load(paths)
 
-    def size_bytes(self) -> int:
-        """The size of the files that the table consists of now."""
-        return sum(map(self._folder_bytes, self.current.folders))
+    def size_bytes(self, version: Version | None = None) -> int:
+        """The size of the files that the table consists of, now or in some version."""
+        return sum(map(self._folder_bytes, (version or self.current).folders))
 
     def path_of(self, folder: str) -> str:
         """The absolute path of one of a version's folders."""
@@ -206,7 +209,7 @@ class VersionedTable:
         return Location(self.spark, self.path_of(folder)).size_bytes()
 
     def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self._versions}/{number:08d}.json")
+        return Location(self.spark, f"{self.root}/versions/{number:08d}.json")
 
     @staticmethod
     def _load(file: Location) -> Version:

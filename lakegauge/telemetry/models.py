@@ -79,12 +79,13 @@ def predict_failure(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
 
 
 def _train(rows: DataFrame, features: dict[str, str], width: int, learner: Estimator, path: str) -> PipelineModel:
-    """Fit, save and load the pipeline, so that the caller scores with exactly what later runs will load."""
+    """Fit and save the pipeline. It derives its own features, so later runs need only ``PipelineModel.load``."""
     selected = ", ".join(f"{value} AS {name}" for name, value in features.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width),
         learner,
     ]
-    Pipeline(stages=stages).fit(rows).save(path)
-    return PipelineModel.load(path)
+    model = Pipeline(stages=stages).fit(rows)
+    model.save(path)
+    return model

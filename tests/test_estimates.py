@@ -135,7 +135,8 @@ def test_saved_models_give_sane_scores_for_odd_and_unseen_rows(spark, odd_dir, t
     models.train_runtime_model(tasks.filter(training), str(tmp_path / "runtime"))
     times = models.predict_runtime(PipelineModel.load(str(tmp_path / "runtime")), later)
     assert all(0 <= time < math.inf for (time,) in times.select("predicted_ms").collect())
-    risks = models.predict_failure(models.train_failure_model(tasks.filter(training), str(tmp_path / "failure")), later)
+    models.train_failure_model(tasks.filter(training), str(tmp_path / "failure"))
+    risks = models.predict_failure(PipelineModel.load(str(tmp_path / "failure")), later)
     assert all(0 < risk < 1 for (risk,) in risks.select("failure_risk").collect())
 
 

@@ -169,6 +169,18 @@ def test_compaction_keeps_every_row_and_the_history_stays_usable(spark, odd_dir,
     assert len(rows.inputFiles()) == tasks.select("execution_date").distinct().count()
 
 
+def test_a_later_compaction_rewrites_only_the_dates_that_grew(spark, tmp_path):
+    rows = spark.range(90).selectExpr("date_from_unix_date(nullif(id % 3, 2)) AS execution_date", "id")
+    VersionedTable(spark, str(tmp_path)).append(rows)
+    table = compact_history(spark, str(tmp_path))
+    first_files = set(table.read().inputFiles())
+    table.append(rows.filter("id % 3 = 1"))
+    later_files = set(compact_history(spark, str(tmp_path)).read().inputFiles())
+    assert (len(later_files), len(first_files & later_files)) == (3, 2)
+    assert set(compact_history(spark, str(tmp_path)).read().inputFiles()) == later_files
+    assert_rows(table.read(), rows.union(rows.filter("id % 3 = 1")).collect())
+
+
 def test_compaction_spreads_a_large_date_over_even_files_of_the_target_size(spark, tmp_path):
     rows = spark.range(300_000).selectExpr(
         "date_from_unix_date(if(id < 1000, id % 2, 2)) AS execution_date", "xxhash64(id) AS noise"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.operators.conform import TableSpec, clustered, conform, split_misfits
 from lakegauge.operators.graphs import longest_paths, shortest_hops
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.joins import join_per_key, with_new_keys
 from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.ordered import OrderedGroups, group_sum, max_before, sum_before
 from lakegauge.operators.quantiles import Quantile, exact_quantiles
@@ -63,6 +63,11 @@ def test_salted_join_spreads_a_hot_key_whose_types_differ(spark):
     assert largest_task_share(joined) < 0.2
 
 
+def test_rows_with_new_keys_are_kept_whole(spark, skewed):
+    known = spark.createDataFrame([("a",), ("a",), (None,), ("unused",)], "key string")
+    assert_rows(with_new_keys(skewed, known, ["key"]), [row for row in skewed_rows() if row[0] not in ("a", None)])
+
+
 def test_a_small_partner_is_broadcast(skewed):
     joined = join_per_key(skewed, skewed.groupBy("key").count(), ["key"])
     assert "BroadcastHashJoin" in executed_plan(joined)

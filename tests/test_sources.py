@@ -150,6 +150,7 @@ def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
         table.append(spark.range(number, number + 1), Batch("stream", number))
     assert large < set(table.current.folders) and len(table.current.folders) <= 4
     assert_rows(table.read(), spark.range(5000).collect())
+    assert VersionedTable(spark, str(tmp_path)).current == table.current
 
 
 def test_a_stale_writer_and_other_columns_are_refused(spark, tmp_path):
