@@ -14,6 +14,7 @@ from lakegauge.warehouse.tables import TELEMETRY_TABLES
 _LOGS = (
     option("logs", "a folder of event logs, or a Parquet table of their lines"),
     option("--job-group", "the job group that marks the measured work", default="measured"),
+    option("--all-jobs", "record all work, whatever its group", dest="job_group", action="store_const", const=None),
     option("--only-finished", "leave applications that are still running for a later call", action="store_true"),
 )
 

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
-from lakegauge.operators.frequent import heavy_hitters
-from lakegauge.session import broadcast_bytes, shuffle_partitions
+from lakegauge.operators.hot_keys import Pieces, plan_pieces
+from lakegauge.session import broadcast_bytes
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.scratch import materialize, scratch_folder
 
 # Pieces are hashed to tasks, so it takes many per task to load the tasks evenly.
 _PIECES_PER_TASK = 32
-_MAX_PIECES = 10_000
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
@@ -27,7 +26,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
     ``per_key`` is stored first, so its size is known and not estimated. Within the session's broadcast threshold it
     is broadcast, and ``rows`` is not shuffled at all. Beyond it, the rows of hot keys are spread over all tasks and
-    only their partners are copied; that reads the key columns of ``rows`` one more time.
+    only their partners are copied; looking for them reads the key columns of ``rows`` up to twice.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -62,7 +61,11 @@ class StoredPartners:
             raise ValueError(f"a {how} join would repeat the copied partners of hot keys")
         if self._fits_broadcast:
             return join_null_safe(rows, F.broadcast(self.rows), self.keys, how)
-        return _join_salted(rows, self.rows, self.keys, how)
+        pieces = plan_pieces(rows, self.keys, _PIECES_PER_TASK)
+        # Without the hint, Spark would broadcast a side that is small on disk but has too many rows.
+        if pieces is None:
+            return join_null_safe(rows, self.rows.hint("merge"), self.keys, how)
+        return _join_salted(rows, self.rows, self.keys, how, pieces)
 
     @cached_property
     def _fits_broadcast(self) -> bool:
@@ -77,13 +80,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())
 
 
-def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, pieces: Pieces) -> DataFrame:
     """Cut each hot key into pieces in proportion to its share, and give every piece a copy of the key's partner."""
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PIECES)
-    hot = heavy_hitters(rows, key_hash, 1 / pieces).select(*named(_hash="item", _salts=f"int(ceil(share * {pieces}))"))
-    # Stored, because both sides must see the same estimates. Shares add up to 1, so it has about `pieces` rows at most.
+    sampled = pieces.sample(rows).groupBy(*named(_hash=key_hash))
+    hot = sampled.agg(*named(_salts=f"int(ceil(count(*) / {pieces.samples}))")).filter("_salts > 1")
+    # Stored, because both sides must see the same estimates. It has at most about _PIECES_PER_TASK * MAX_TASKS rows.
     hot = F.broadcast(materialize(hot))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -94,4 +97,4 @@ def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     content = [quoted(name) for name, kind in types.items() if "map<" not in kind]
     spread = salted(rows.withColumn(_SALT, F.hash(F.spark_partition_id(), *content)), f"pmod({_SALT}, _salts)")
     copied = salted(per_key, "explode(sequence(0, _salts - 1))")
-    return join_null_safe(spread, copied, [*keys, _SALT], how).drop(_SALT)
+    return join_null_safe(spread, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

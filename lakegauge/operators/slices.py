@@ -1,29 +1,20 @@
-"""Cutting the groups that are too large for one task into slices of consecutive rows.
+"""Cutting the groups that are too large for one task into slices of consecutive rows."""
 
-A sample only decides where the cuts fall. Every row is kept, and no result depends on the cuts.
-"""
-
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegauge.operators.hot_keys import plan_pieces
 from lakegauge.operators.joins import join_null_safe
-from lakegauge.session import shuffle_partitions
 from lakegauge.sources.scratch import materialize
 
 IS_CUT = "_is_cut"
 SLICE = "_slice"
 
-# One task sorts this many rows in about a second, so a smaller group is not worth cutting.
-MIN_CUT_ROWS = 1_000_000
-
 # Slices are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SLICES_PER_TASK = 8
-_MAX_TASKS = 10_000
-_SAMPLES_PER_SLICE = 50
 
 _CUTS = "_cuts"
 
@@ -39,7 +30,7 @@ class Cuts:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``IS_CUT``, whether the row's group is a large one, and ``SLICE``, which rises with the order."""
-        # There are at most about _SLICES_PER_TASK * _MAX_TASKS cuts in all, however large the table is.
+        # There are at most about _SLICES_PER_TASK * MAX_TASKS cuts in all, however large the table is.
         placed = join_null_safe(rows, F.broadcast(self.per_group), self.keys, "left")
         placed = placed.withColumns({IS_CUT: F.col(_CUTS).isNotNull(), SLICE: F.lit(0)})
         # A binary search for the number of cuts before the row, which settles one bit of it per step.
@@ -52,28 +43,17 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Where to cut the groups that hold more than one task's share of the rows; None if there is no such group."""
-    total, largest = _estimate_sizes(rows, keys)
-    task_rows = max(total / min(shuffle_partitions(rows.sparkSession), _MAX_TASKS), MIN_CUT_ROWS)
-    if largest <= task_rows:
+    slices = plan_pieces(rows, keys, _SLICES_PER_TASK)
+    if slices is None:
         return None
-    slice_rows = math.ceil(task_rows / _SLICES_PER_TASK)
-    samples_per_slice = min(slice_rows, _SAMPLES_PER_SLICE)
     # Stored, because every step that slices the rows has to see the same cuts, also when its tasks are retried.
     per_group = materialize(
-        rows.select(*keys, *order)
-        .sample(fraction=samples_per_slice / slice_rows, seed=0)
+        slices.sample(rows.select(*keys, *order))
         .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .filter(F.col("_place") % samples_per_slice == 0)
+        .filter(F.col("_place") % slices.samples == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
         .filter(F.size(_CUTS) >= _SLICES_PER_TASK)
     )
-    return Cuts(per_group, keys, order, most_per_group=math.ceil(2 * largest / slice_rows))
-
-
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
-    """About how many rows the table and its largest group have."""
-    fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / MIN_CUT_ROWS)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    total, largest = sizes.selectExpr("nvl(sum(_size), 0)", "nvl(max(_size), 0)").first()
-    return total / fraction, largest / fraction
+    # The size of the largest group is an estimate, so the search leaves room for twice its cuts.
+    return Cuts(per_group, keys, order, most_per_group=2 * slices.most)

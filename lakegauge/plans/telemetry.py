@@ -27,8 +27,8 @@ from lakegauge.warehouse.tables import STAGE_METRICS, STAGE_ROLLUPS, TASK_METRIC
 WORKLOAD_SIZES = (500, 1000, 1500)
 
 
-def record_applications(log: DataFrame, job_group: str, run: Run, zone: MetricsZone) -> None:
-    """Record what a job group did in each application of a log, as one run per application.
+def record_applications(log: DataFrame, job_group: str | None, run: Run, zone: MetricsZone) -> None:
+    """Record what a job group, or with None every job, did in each application of a log, as one run per application.
 
     A run has its application's id and the time of its first work, so a retry stamps it the same; ``run`` gives the
     subject table, and the time for an application that did no work. An application in which the group ran nothing
@@ -84,7 +84,7 @@ def reload_telemetry(zone: MetricsZone, warehouse: Warehouse) -> None:
     require_loaded(reload_tables([(table, zone.history(table)) for table in TELEMETRY_TABLES], warehouse))
 
 
-def publish_telemetry(log: DataFrame, job_group: str, run: Run, zone: MetricsZone, warehouse: Warehouse) -> None:
+def publish_telemetry(log: DataFrame, job_group: str | None, run: Run, zone: MetricsZone, warehouse: Warehouse) -> None:
     """Record the applications of a log, then reload the warehouse. Both steps are safe to repeat."""
     record_applications(log, job_group, run, zone)
     reload_telemetry(zone, warehouse)

@@ -63,7 +63,7 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def at_scale(spark, monkeypatch) -> Iterator[None]:
     """Makes small data take the paths of large data: nothing is broadcast by size, and groups span many tasks."""
-    monkeypatch.setattr("lakegauge.operators.slices.MIN_CUT_ROWS", 1)
+    monkeypatch.setattr("lakegauge.operators.hot_keys.MIN_HOT_ROWS", 1)
     with settings(
         spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     ):

@@ -67,6 +67,8 @@ def test_telemetry_commands(run, rows_at, capsys):
     with pytest.raises(LoadFailed):
         run("reload stg_metrics=OUT/absent task_metrics=OUT/zone/task_metrics --warehouse OUT/second")
     assert rows_at("zone/task_metrics") == rows_at("warehouse/task_metrics") == rows_at("second/task_metrics")
+    run("record-telemetry DATA/event_log.parquet --zone OUT/everything --all-jobs")
+    assert rows_at("everything/task_metrics") > rows_at("zone/task_metrics")
 
 
 def test_catalog_commands(spark, run, tmp_path):
