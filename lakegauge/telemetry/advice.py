@@ -20,6 +20,8 @@ TARGET_PARTITION_MB = 200
 TARGET_UTILIZATION = 0.75
 TOLERATED_GC_SHARE = 0.1
 SKEW_FACTOR = 4
+# Idle executors are released after a minute and take a while to come back, so less idle time than this saves little.
+LONG_IDLE_MS = 300_000
 # A spill is written and read back at about 100 MB a second each way.
 SPILL_MS_PER_MB = 20
 # The share of the heap that Spark gives to execution and storage by default.
@@ -41,8 +43,8 @@ RULES = (
     Rule(
         topic="partitions",
         setting_name="spark.sql.shuffle.partitions",
-        applies=f"largest_shuffle_mb > 2 * {TARGET_PARTITION_MB} * shuffle_partitions",
-        recommended_value=f"ceil(largest_shuffle_mb / {TARGET_PARTITION_MB})",
+        applies="largest_shuffle_mb > 2 * fitting_partition_mb * shuffle_partitions",
+        recommended_value="ceil(largest_shuffle_mb / fitting_partition_mb)",
         evidence="format_string('a stage read %.0f MB of shuffle with only %d partitions configured', "
         "largest_shuffle_mb, shuffle_partitions)",
         expected_saving_ms="shuffle_spill_ms",
@@ -50,8 +52,8 @@ RULES = (
     Rule(
         topic="partitions",
         setting_name="spark.sql.adaptive.advisoryPartitionSizeInBytes",
-        applies="spilling_partition_mb >= 32 AND floor(spilling_partition_mb / 2) < advisory_mb",
-        recommended_value="floor(spilling_partition_mb / 2) || 'MB'",
+        applies="spill_free_mb < advisory_mb",
+        recommended_value="spill_free_mb || 'MB'",
         evidence="format_string('most tasks of a stage spilled with partitions of %.0f MB', spilling_partition_mb)",
         expected_saving_ms="shuffle_spill_ms",
     ),
@@ -68,7 +70,7 @@ RULES = (
         setting_name="spark.sql.adaptive.forceOptimizeSkewedJoin",
         applies="skewed_stages > 0 AND NOT splits_skew",
         recommended_value="'true'",
-        evidence=f"format_string('in %d stages one task read over {SKEW_FACTOR} times the shuffle of the others', "
+        evidence=f"format_string('in %d stage(s) one task read over {SKEW_FACTOR} times the shuffle of the others', "
         "skewed_stages)",
         expected_saving_ms="skew_wait_ms",
     ),
@@ -84,17 +86,26 @@ RULES = (
     Rule(
         topic="executors",
         setting_name="spark.executor.instances",
-        applies="needed_executors < floor(executors)",
+        applies="needed_executors < floor(executors) AND NOT allocates_dynamically",
         recommended_value="needed_executors",
-        evidence="format_string('tasks kept %.1f%% of %.1f executors busy', 100 * busy_ms / core_ms, executors)",
+        evidence="format_string('the busiest stage kept %.1f of %.0f cores busy', busy_cores, executors * cores)",
         expected_saving_ms="core_ms * (1 - needed_executors / executors)",
     ),
+    Rule(
+        topic="executors",
+        setting_name="spark.dynamicAllocation.enabled",
+        applies=f"idle_ms > greatest(span_ms / 2, {LONG_IDLE_MS}) AND NOT allocates_dynamically",
+        recommended_value="'true'",
+        evidence="format_string('no stage ran in at least %.0f%% of the %.0f minutes that executors were held', "
+        "100 * idle_ms / span_ms, span_ms / 60000)",
+        expected_saving_ms="core_ms * (idle_ms / span_ms)",
+    ),
     Rule(
         topic="executors",
         setting_name="spark.speculation",
         applies="straggling_stages > 0 AND NOT speculates",
         recommended_value="'true'",
-        evidence=f"format_string('in %d stages one task took over {SKEW_FACTOR} times as long without more input', "
+        evidence=f"format_string('in %d stage(s) one task took over {SKEW_FACTOR} times as long without more input', "
         "straggling_stages)",
         expected_saving_ms="straggler_wait_ms",
     ),
@@ -134,26 +145,33 @@ def _advice(rule: Rule) -> Column:
 
 def _evidence(log: DataFrame) -> DataFrame:
     parsed = materialize(events(log, EXECUTOR_KINDS, [*EXECUTOR_FIELDS, *_TASK_FIELDS]))
-    mean_executors = "try_divide(sum(greatest(ended_ms - added_ms, 0)), max(ended_ms) - min(added_ms))"
-    capacity = (
-        executors_of(parsed)
-        .groupBy("app_id")
-        .agg(*named(executors=mean_executors, cores="max(cores)", core_ms="sum(core_ms)", busy_ms="sum(busy_ms)"))
+    capacity = named(
+        span_ms="max(ended_ms) - min(added_ms)",
+        executors="try_divide(sum(greatest(ended_ms - added_ms, 0)), max(ended_ms) - min(added_ms))",
+        cores="max(cores)",
+        core_ms="sum(core_ms)",
+        busy_ms="sum(busy_ms)",
     )
+    executors = executors_of(parsed).groupBy("app_id").agg(*capacity)
     settings = logged_settings(log, [rule.setting_name for rule in RULES])
     # Where a setting was not logged, Spark's default applies.
     derived = {
         "needed_heap_mb": f"task_memory_mb * nvl(cores, 1) / {MEMORY_FRACTION}",
-        "needed_executors": f"ceil(executors * try_divide(greatest(busy_ms, 1), core_ms) / {TARGET_UTILIZATION})",
+        "busy_cores": "greatest(stage_cores, try_divide(busy_ms, span_ms))",
+        "needed_executors": f"greatest(ceil(try_divide(busy_cores, cores) / {TARGET_UTILIZATION}), 1)",
+        "idle_ms": "span_ms - active_ms",
+        "spill_free_mb": "if(spilling_partition_mb >= 32, floor(spilling_partition_mb / 2), NULL)",
+        "fitting_partition_mb": f"least(spill_free_mb, {TARGET_PARTITION_MB})",
         "shuffle_partitions": "nvl(try_cast(settings['spark.sql.shuffle.partitions'] AS bigint), 200)",
         "advisory_mb": f"nvl({_megabytes('spark.sql.adaptive.advisoryPartitionSizeInBytes', 'b')}, 64)",
         "executor_mb": f"nvl({_megabytes('spark.executor.memory', 'm')}, 1024)",
         "parallelism_first": _flag("spark.sql.adaptive.coalescePartitions.parallelismFirst", default=True),
         "splits_skew": _flag("spark.sql.adaptive.forceOptimizeSkewedJoin", default=False),
         "speculates": _flag("spark.speculation", default=False),
+        "allocates_dynamically": _flag("spark.dynamicAllocation.enabled", default=False),
     }
-    joined = _symptoms(_stages(parsed)).join(capacity, "app_id", "left").join(settings, "app_id", "left")
-    return joined.withColumns({name: F.expr(value) for name, value in derived.items()})
+    joined = _symptoms(_stages(parsed)).join(executors, "app_id", "left").join(settings, "app_id", "left")
+    return joined.select("*", *named(**derived))
 
 
 def _stages(parsed: DataFrame) -> DataFrame:
@@ -167,6 +185,8 @@ def _stages(parsed: DataFrame) -> DataFrame:
         .agg(
             *named(
                 tasks="count(*)",
+                task_ms=f"sum({TASK_TIME})",
+                elapsed_ms="greatest(max(finish_time) - min(launch_time), 0)",
                 run_ms="sum(nvl(executor_run_time, 0))",
                 overhead_ms=f"sum(greatest({TASK_TIME} - nvl(executor_run_time, 0), 0))",
                 wait_ms=f"max({TASK_TIME}) - avg({TASK_TIME})",
@@ -189,6 +209,8 @@ def _symptoms(stages: DataFrame) -> DataFrame:
     is_skewed, is_straggling = "has_slow_task AND has_large_shuffle", "has_slow_task AND NOT has_large_input"
     return stages.groupBy("app_id").agg(
         *named(
+            active_ms="sum(elapsed_ms)",
+            stage_cores="max(try_divide(task_ms, elapsed_ms))",
             largest_shuffle_mb="max(shuffle_mb)",
             spilling_partition_mb="min(nullif(shuffle_mb, 0) / tasks) FILTER (WHERE 2 * spilling_tasks > tasks)",
             spill_ms=f"sum({spill_ms})",

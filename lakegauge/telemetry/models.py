@@ -79,13 +79,15 @@ def predict_failure(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
 
 
 def _train(rows: DataFrame, features: dict[str, str], width: int, learner: Estimator, path: str) -> PipelineModel:
-    """Fit and save the pipeline. It derives its own features, so later runs need only ``PipelineModel.load``."""
+    """Fit and save the pipeline, and return it as later runs will load it.
+
+    The fitted one holds the session in its training summary, so it cannot always be sent to tasks.
+    """
     selected = ", ".join(f"{value} AS {name}" for name, value in features.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width),
         learner,
     ]
-    model = Pipeline(stages=stages).fit(rows)
-    model.save(path)
-    return model
+    Pipeline(stages=stages).fit(rows).save(path)
+    return PipelineModel.load(path)

@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lakegauge.prices import queries as prices
@@ -140,6 +141,13 @@ def test_saved_models_give_sane_scores_for_odd_and_unseen_rows(spark, odd_dir, t
     assert all(0 < risk < 1 for (risk,) in risks.select("failure_risk").collect())
 
 
+def test_a_new_model_scores_in_a_session_that_has_observed_a_query(spark, odd_dir, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    tasks = load_table(spark, odd_dir, "task_history")
+    scored = models.predict_failure(models.train_failure_model(tasks, str(tmp_path / "model")), tasks)
+    assert len(scored.collect()) == tasks.count()
+
+
 def test_without_training_rows_the_scores_are_null(spark, small_dir, tmp_path):
     tasks = load_table(spark, small_dir, "task_history")
     tasks.filter(f"NOT {TRAINS}").write.parquet(str(tmp_path / "task_history.parquet"))

@@ -168,7 +168,7 @@ def test_a_wrong_estimate_does_not_change_the_keys_that_are_found(spark, monkeyp
     monkeypatch.setattr(
         "lakegauge.quality.key_search._uniqueness_at_best", lambda rows, total, sets: dict.fromkeys(sets, estimate)
     )
-    rows = spark.range(2000).selectExpr("id % 40 AS a", "id div 40 AS b", "least(id, 1900) AS c", "least(id, 1899) AS d")
+    rows = spark.range(2000).selectExpr("id % 40", "id div 40", "least(id, 1900)", "least(id, 1899)").toDF(*"abcd")
     expected = [("c", 1, 1900, 0.95), ("a,b", 2, 2000, 1.0)]
     assert_rows(discover_keys(rows), expected)
 

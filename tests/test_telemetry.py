@@ -126,6 +126,18 @@ def test_each_symptom_gets_its_advice_and_a_healthy_application_none(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("dynamic", "expected"), [("false", [("spark.dynamicAllocation.enabled", "true", 3_500_000)]), ("true", [])]
+)
+def test_an_application_that_idles_after_a_burst_keeps_its_executors(spark, dynamic, expected):
+    setup = application([], executors=4, settings={"spark.dynamicAllocation.enabled": dynamic})
+    burst = application([{"ms": 125_000}])[-1:] * 4
+    end = json.dumps({"Event": "SparkListenerApplicationEnd", "Timestamp": 1_000_000})
+    lines = [*(text for _, text in setup + burst), end]
+    log = spark.createDataFrame([("bursty", *line) for line in enumerate(lines)], LOG_SCHEMA)
+    assert_rows(advise(log).select("setting_name", "recommended_value", "expected_saving_ms"), expected)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_advice_is_complete_and_never_repeats_the_current_value(spark, request, folder):
     advice = tuning_advice(spark, request.getfixturevalue(folder)).collect()
