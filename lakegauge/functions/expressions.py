@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A lower-case name for a working column, with underscores in front until none of the tables has it."""
+    taken = {existing.lower() for table in tables for existing in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def to_ddl(columns: Mapping[str, str]) -> str:
     """The schema text for columns and their SQL types."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named, quoted
+from lakegauge.functions.expressions import named, quoted, unused_name
 from lakegauge.operators.hot_keys import Pieces, plan_pieces
 from lakegauge.session import broadcast_bytes
 from lakegauge.sources.filesystem import Location
@@ -18,8 +18,6 @@ _PIECES_PER_TASK = 32
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
-_SALT = "_salt"
-
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Nulls in the keys compare equal.
@@ -75,7 +73,7 @@ class StoredPartners:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which nulls compare equal. The result has the columns of ``left``, then the others."""
-    partners = {key: f"_partner_{place}" for place, key in enumerate(keys)}
+    partners = {key: unused_name(f"_partner_{place}", left, right) for place, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {partner}" for key, partner in partners.items())
     return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())
 
@@ -84,17 +82,18 @@ def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     """Cut each hot key into pieces in proportion to its share, and give every piece a copy of the key's partner."""
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    sampled = pieces.sample(rows).groupBy(*named(_hash=key_hash))
-    hot = sampled.agg(*named(_salts=f"int(ceil(count(*) / {pieces.samples}))")).filter("_salts > 1")
+    hashed, salts, salt = (unused_name(name, rows, per_key) for name in ("_hash", "_salts", "_salt"))
+    sampled = pieces.sample(rows).groupBy(F.expr(key_hash).alias(hashed))
+    hot = sampled.agg(F.expr(f"int(ceil(count(*) / {pieces.samples}))").alias(salts)).filter(f"{salts} > 1")
     # Stored, because both sides must see the same estimates. It has at most about _PIECES_PER_TASK * MAX_TASKS rows.
     hot = F.broadcast(materialize(hot))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.withColumn("_hash", F.expr(key_hash)).join(hot, "_hash", "left").fillna({"_salts": 1})
-        return counted.withColumn(_SALT, F.expr(salt)).drop("_hash", "_salts")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        counted = side.withColumn(hashed, F.expr(key_hash)).join(hot, hashed, "left")
+        return counted.withColumn(salt, F.expr(value)).drop(hashed, salts)
 
     # The partition id separates identical rows and, unlike a random number, is the same when a task is retried.
     content = [quoted(name) for name, kind in types.items() if "map<" not in kind]
-    spread = salted(rows.withColumn(_SALT, F.hash(F.spark_partition_id(), *content)), f"pmod({_SALT}, _salts)")
-    copied = salted(per_key, "explode(sequence(0, _salts - 1))")
-    return join_null_safe(spread, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    spread = salted(rows.withColumn(salt, F.hash(F.spark_partition_id(), *content)), f"pmod({salt}, nvl({salts}, 1))")
+    copied = salted(per_key, f"explode(sequence(0, nvl({salts}, 1) - 1))")
+    return join_null_safe(spread, copied.hint("merge"), [*keys, salt], how).drop(salt)
