@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column
+from lakegauge.functions.expressions import column, unused_name
 from lakegauge.llm.blocks import decoded, map_blocks, utf8
-from lakegauge.llm.columns import unused_name
 from lakegauge.llm.markup import HEADINGS, Block, Element, read_page
 from lakegauge.llm.page_templates import deduce_templates, host_of
 from lakegauge.operators.joins import join_per_key
@@ -35,7 +34,7 @@ def extract_main_text(
     """
     if templates is None:
         templates = deduce_templates(pages, url_column=url_column, html_column=html_column)
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
+    host, template = unused_name("host", pages), unused_name("template", pages)
     by_host = templates.select(F.col("host").alias(host), F.to_json(F.struct("fixed_texts", "slots")).alias(template))
     matched = join_per_key(pages.withColumn(host, host_of(column(url_column))), by_host, [host], "left")
     text = map_blocks(_extract_block, pa.string(), utf8(column(html_column)), utf8(F.col(template)))

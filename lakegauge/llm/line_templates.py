@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column, named
-from lakegauge.llm.columns import let, text_key, unused_name, words
+from lakegauge.functions.expressions import column, named, unused_name
+from lakegauge.llm.columns import let, text_key, words
 from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def drop_recurring_lines(
     lines = _recurring_lines(docs, tree, id_column, text_column)
     if keep_first:
         lines = lines.filter("text_key != first_holder.text_key")
-    key, dropped = unused_name(docs, "text_key"), unused_name(docs, "dropped")
+    key, dropped = unused_name("text_key", docs), unused_name("dropped", docs)
     per_text = lines.groupBy(F.col("text_key").alias(key)).agg(F.sort_array(F.collect_list("line_no")).alias(dropped))
     text, numbers = column(text_column), F.col(dropped)
     marked = join_per_key(docs.withColumn(key, text_key(text)), per_text, [key], "left")

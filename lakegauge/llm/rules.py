@@ -13,8 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column
-from lakegauge.llm.columns import unused_name
+from lakegauge.functions.expressions import column, unused_name
 from lakegauge.llm.examples import LabelledDocuments
 from lakegauge.llm.text_statistics import text_counts
 
@@ -89,7 +88,7 @@ def apply_rules(docs: DataFrame, rules: DecisionList, text_column: str = "text")
     The base rule comes first. It rejects a text with fewer than ``MIN_WORDS`` words, and so a null or empty one, or
     with over ``MAX_REPEAT_PERCENT`` percent of its words in repeated windows. Every row is judged by its text alone.
     """
-    name = unused_name(docs, "counts")
+    name = unused_name("counts", docs)
     # Spark moves no filter below a generator. Otherwise a filter on the verdict would count the text again per rule.
     counted = docs.withColumn(name, F.explode_outer(F.array(text_counts(column(text_column)))))
     counts = {field: F.col(name)[field] for field in counted.schema[name].dataType.names}

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column, named
-from lakegauge.llm.columns import constant_array, cuts_reached, let, unused_name
+from lakegauge.functions.expressions import column, named, unused_name
+from lakegauge.llm.columns import constant_array, cuts_reached, let
 from lakegauge.llm.ordering import store_with_row_ids, with_rank, with_total_before
 
 MAX_BITS = 16
@@ -29,7 +29,7 @@ def assign_shards(
     """
     if n_shards < 1 or not 1 <= bits <= MAX_BITS or not 1 <= len(dimensions) * bits <= 62:
         raise ValueError(f"give at least one shard and dimension, up to {MAX_BITS} bits for each and up to 62 in all")
-    row_id, rank = unused_name(rows, "row_id"), unused_name(rows, "rank")
+    row_id, rank = unused_name("row_id", rows), unused_name("rank", rows)
     stored = store_with_row_ids(rows, row_id)
     total = max(stored.count(), 1)
     indexed = stored.withColumn("curve_index", hilbert_index(_cells(stored, dimensions, total, bits), bits))

@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import column, named
+from lakegauge.functions.expressions import column, named, unused_name
 from lakegauge.llm.blocks import map_blocks, utf8
-from lakegauge.llm.columns import constant_array, unused_name
+from lakegauge.llm.columns import constant_array
 from lakegauge.llm.components import component_roots, spanning_links
 from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     """
     doc_id, text = column(id_column), column(text_column)
     identity = F.struct(*named(has_no_id=doc_id.isNull(), id=doc_id, text_hash=F.xxhash64(text)))
-    key = unused_name(docs, "identity")
+    key = unused_name("identity", docs)
     keepers = _grouped(docs, identity, text, shingle_words, radius).groupBy("root").agg(F.min("member").alias(key))
     # Both sides have one row per key, so the join is even, and it reuses the shuffle that merges repeated rows.
     distinct_rows = docs.withColumn(key, identity).dropDuplicates([key])
