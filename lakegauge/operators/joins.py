@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named, quoted, unused_name
+from lakegauge.functions.expressions import quoted, unused_name
 from lakegauge.operators.hot_keys import Pieces, plan_pieces
 from lakegauge.session import broadcast_bytes
 from lakegauge.sources.filesystem import Location

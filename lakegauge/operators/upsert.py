@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.operators.joins import join_null_safe
-from lakegauge.sources.versioned import Batch, VersionedTable
+from lakegauge.operators.joins import StoredPartners, join_null_safe
+from lakegauge.sources.versioned import NO_VALUE, Batch, VersionedTable
 
 # A merge's tasks write their rows directly if that leaves each at most this many files. Beyond it, they are gathered.
 _MAX_FILES_PER_TASK = 8
@@ -54,3 +54,29 @@ def apply_changes(
     touched = table.partitions_of(changes)
     unchanged = join_null_safe(table.read(touched), changes.select(*key), key, "left_anti")
     table.replace(unchanged.unionByName(added), touched, batch)
+
+
+def replace_groups(
+    table: VersionedTable, groups: DataFrame, rows: DataFrame, partition_by: str, sort_key: Sequence[str] = ()
+) -> None:
+    """In one step, remove the stored rows whose key is a row of ``groups``, and add ``rows``.
+
+    Only the partitions that hold such a group are rewritten. Rows that were stored without a partition, as adopted
+    ones are, get theirs the first time that one of them goes.
+    """
+    version = table.current
+    partition_by = version.partition_by or partition_by
+    kept = version.folders
+    if kept and not groups.isEmpty():
+        gone = StoredPartners.of(groups, groups.columns)
+        holding = gone.join(table.read(table.partitions()), "left_semi").selectExpr(f"string({partition_by})")
+        touched = {name or NO_VALUE for (name,) in holding.distinct().collect()}
+        if None in kept.values() and not gone.join(table.read([None]), "left_semi").isEmpty():
+            touched.add(None)
+        rows = gone.join(table.read(touched), "left_anti").unionByName(rows)
+        kept = {folder: name for folder, name in kept.items() if name not in touched}
+    ordered = rows.sortWithinPartitions(F.expr(partition_by), *sort_key)
+    staged = table.stage(ordered, gather=False, partition_by=partition_by)
+    if staged.number != version.number + 1:
+        raise FileExistsError(f"another job changed the table at {table.root} meanwhile")
+    table.commit(staged, kept)

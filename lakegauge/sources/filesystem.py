@@ -51,12 +51,28 @@ class Location:
         if self.exists() or not self._filesystem.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
+    def move_files_to(self, folder: str) -> None:
+        """Move the files in this folder, one by one, into another that has none of their names."""
+        target = Location(self._spark, folder)._path
+        self._filesystem.mkdirs(target)
+        for name in self.names():
+            if not self._filesystem.rename(self._path.suffix(f"/{name}"), target.suffix(f"/{name}")):
+                raise OSError(f"could not move {name} to {folder}")
+
+    def make_folder(self) -> str:
+        """Make this folder unless it exists, and return its URI."""
+        self._filesystem.mkdirs(self._path)
+        return self.uri
+
+    def new_folder(self, label: str) -> str:
+        """Make a folder with a fresh name in this one."""
+        return Location(self._spark, f"{self.uri}/{label}-{uuid.uuid4().hex}").make_folder()
+
     def new_temporary_folder(self, label: str) -> str:
-        """Make a folder with a fresh name in this one. It is removed again when the application ends."""
-        folder = Location(self._spark, f"{self.uri}/{label}-{uuid.uuid4().hex}")
-        self._filesystem.mkdirs(folder._path)
-        self._filesystem.deleteOnExit(folder._path)
-        return folder.uri
+        """A ``new_folder`` that is removed again when the application ends."""
+        folder = self.new_folder(label)
+        self._filesystem.deleteOnExit(Location(self._spark, folder)._path)
+        return folder
 
     @contextmanager
     def temporary_folder(self, label: str) -> Iterator[str]:

@@ -8,12 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.sources.filesystem import Location
 
+# The property of a thread, inherited by the threads that it starts, that names the folder of its scratch scope.
+_SCOPE = "lakegauge.scratch.scope"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts until the application ends."""
+    """A new, empty, shared folder that lasts until its ``scratch_scope`` ends, or else the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    if scope:
+        return Location(spark, scope).new_folder(label)
     return Location(spark, _shared_root(spark)).new_temporary_folder(label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, after the block, all scratch space taken within it. It is for work that ends in a write."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Location(spark, _shared_root(spark)).temporary_folder("scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored copy. Use it before a costly result is read twice."""
     spark = rows.sparkSession

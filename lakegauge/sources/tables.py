@@ -1,4 +1,4 @@
-"""Named Parquet tables in a data folder, and small tables of constants."""
+"""Named Parquet tables in a data folder, the files of a table, and small tables of constants."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -6,7 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import constant_rows
+from lakegauge.functions.expressions import constant_rows, named
+from lakegauge.functions.times import without_zone
+from lakegauge.sources.filesystem import Location
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +20,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def listing_of(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """The data files at or in ``paths`` as a listing, with paths relative to ``root``. No file is opened."""
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    relative = F.substr(path, F.lit(len(Location(spark, root).uri) + 2))
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.select(*named(object_path=relative, size_bytes="length", modified_at=without_zone("modificationTime")))
+
+
 def constant_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], fields: str) -> DataFrame:
     """A few rows of job metadata, such as load outcomes, as a table with the given DDL ``fields``."""
     return spark.range(0, 1, 1, 1).select(F.inline(constant_rows(rows, fields)))

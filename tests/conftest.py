@@ -1,11 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import write_empty_tables, write_given_tables, write_odd_tables
 from tests.support import connect, settings
 
 
@@ -60,6 +60,16 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return write_empty_tables(small_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def report(spark, small_dir, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on a folder of just the given tables."""
+
+    def run(query: Callable, **tables: list[dict]) -> DataFrame:
+        return query(spark, write_given_tables(small_dir, tmp_path_factory.mktemp("given"), tables))
+
+    return run
+
+
 @pytest.fixture
 def at_scale(spark, monkeypatch) -> Iterator[None]:
     """Makes small data take the paths of large data: nothing is broadcast by size, and groups span many tasks."""

@@ -70,6 +70,16 @@ def write_empty_tables(schema_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def write_given_tables(schema_dir: str, folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write rows that name only some columns. The others are empty texts and lists, false, 0 or the start of 1970."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{schema_dir}/{name}.parquet")
+        blanks = {pa.string(): "", pa.large_string(): "", pa.bool_(): False}
+        blank = {field.name: [] if pa.types.is_nested(field.type) else blanks.get(field.type, 0) for field in schema}
+        pq.write_table(pa.Table.from_pylist([blank | row for row in rows], schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def _tables(rng: random.Random) -> dict[str, list[dict]]:
     history = _check_history(rng)
     pick = rng.choice
@@ -91,6 +101,9 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
         ],
         "customer": [{"c_custkey": key, "c_name": pick([None, ""]), "c_acctbal": pick(AMOUNTS)} for key in range(9)],
         "events": [],
+        "part": [{"p_partkey": key} for key in (None, 1, 1)],
+        "supplier": [],
+        "launch_settings": [{"app_id": "a", "setting_name": "spark.executor.memory", "setting_value": "2300mb"}] * 2,
     }
 
 

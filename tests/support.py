@@ -7,6 +7,7 @@ from functools import cache
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pytest
@@ -15,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.equivalent_sql import equivalent_sql
+from lakegauge.sources.filesystem import Location
 from lakegauge.sources.versioned import VersionedTable
 
 WRITE_FAILURE = (Py4JJavaError, PySparkException)
@@ -54,16 +56,45 @@ def failing(rows: DataFrame, condition: str) -> DataFrame:
 
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
-    """The block must end with the error that takes the place of its ``number``-th commit to any versioned table."""
-    commit, commits = VersionedTable.commit, count(1)
+    """The block must end with the error that takes the place of its ``number``-th commit.
 
-    def commit_or_stop(table: VersionedTable, *arguments, **options) -> None:
-        if next(commits) == number:
-            raise RuntimeError("stopped before the commit")
-        commit(table, *arguments, **options)
+    A commit is a new version of a table, or the moving of appended files into one folder.
+    """
+    commits = count(1)
 
-    with patch.object(VersionedTable, "commit", commit_or_stop), pytest.raises(Exception, match="stopped before"):
+    def stoppable(owner: type, name: str):
+        commit = getattr(owner, name)
+
+        def commit_or_stop(*arguments, **options) -> None:
+            if next(commits) == number:
+                raise RuntimeError("stopped before the commit")
+            commit(*arguments, **options)
+
+        return patch.object(owner, name, commit_or_stop)
+
+    with stoppable(VersionedTable, "commit"), stoppable(Location, "move_files_to"):
+        with pytest.raises(Exception, match="stopped before"):
+            yield
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Within the block, any job that reads one of these Parquet files fails."""
+    paths = (Path(unquote(urlparse(file).path)) for file in files)
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
         yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+def table(columns: str, *rows: tuple, **constants: object) -> list[dict]:
+    """Rows with values for the columns named in one text, and the same ``constants`` in all."""
+    return [dict(zip(columns.split(), row, strict=True), **constants) for row in rows]
 
 
 def executed_plan(result: DataFrame) -> str:
