@@ -8,8 +8,9 @@ from lakegauge.functions.times import month_start
 from lakegauge.operators.upsert import merge_latest
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_KEY
 from lakegauge.session import run_together
-from lakegauge.sources.csv import Columns, screen_records
-from lakegauge.sources.lines import read_lines
+from lakegauge.sources.csv import Columns, require_header, screen_records
+from lakegauge.sources.lines import is_line_table, read_lines
+from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.split import SplitOutput
 from lakegauge.sources.versioned import VersionedTable
 
@@ -18,10 +19,17 @@ _PRECEDENCE = ("received_at", "delivery_id", "price")
 
 
 def ingest_csv(spark: SparkSession, source: str, target: str, columns: Columns = PRICE_COLUMNS) -> SplitOutput:
-    """Store valid records as a typed table, and quarantine the others with their file, line, raw text and reason."""
+    """Store valid records as a typed table, and quarantine the others with their file, line, raw text and reason.
+
+    If one of the files has another header, nothing is stored.
+    """
     output = SplitOutput(spark, target)
-    records = screen_records(read_lines(spark, source), columns)
-    output.replace(records, F.col("reject_reason").isNotNull(), reasons=["line_text", "reject_reason"])
+    with scratch_scope(spark):
+        lines = read_lines(spark, source)
+        if not is_line_table(source):
+            require_header(lines, list(columns))
+        records = screen_records(lines, columns)
+        output.replace(records, F.col("reject_reason").isNotNull(), reasons=["line_text", "reject_reason"])
     return output
 
 

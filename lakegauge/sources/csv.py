@@ -25,8 +25,17 @@ _OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Headered CSV files through Spark's reader. Without a schema, an extra pass infers the types."""
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, recursiveFileLookup=True, **_DIALECT)
+    """Headered CSV files through Spark's reader. Without a schema, an extra pass infers the types.
+
+    Fields are read by position, so a file whose header names other columns, or another order, fails the read.
+    """
+    options = {"recursiveFileLookup": True, **_DIALECT}
+    rows = spark.read.csv(path, schema=schema, inferSchema=schema is None, **options)
+    # Spark makes up names for blank and repeated ones in a header, and no file would match those.
+    has_made_up_names = any(name.endswith(str(place)) for place, name in enumerate(rows.columns))
+    if has_made_up_names and not _has_plain_header(spark.read.csv(path, **{**options, "header": False})):
+        return rows
+    return spark.read.csv(path, schema=rows.schema, enforceSchema=False, **options)
 
 
 def read_texts(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -45,6 +54,14 @@ def read_records(spark: SparkSession, source: str, columns: Columns) -> DataFram
     return texts.select(*named(**{name: typed_value(quoted(name), kind) for name, kind in columns.items()}))
 
 
+def require_header(lines: DataFrame, names: Sequence[str]) -> None:
+    """Refuse lines of a file whose header is not these names in this order, in upper or lower case."""
+    expected = F.lit([name.lower() for name in names])
+    differing = _headers(lines).filter(~F.transform("names", lambda name: F.lower(name)).eqNullSafe(expected)).first()
+    if differing is not None:
+        raise ValueError(f"{differing.file_path} has the header {differing.names}, not {list(names)}")
+
+
 def screen_records(lines: DataFrame, columns: Columns) -> DataFrame:
     """Every record of a line table with its typed fields and a ``reject_reason``, which is null if it is valid.
 
@@ -96,9 +113,20 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _header(lines: DataFrame) -> list[str]:
+def _has_plain_header(records: DataFrame) -> bool:
+    """Whether the first record's fields are all filled and all different."""
+    fields = records.first() or ()
+    return len({field.lower() for field in fields if field}) == len(fields)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
     headers = lines.filter(f"line_no = 1 AND NOT {is_blank('line_text')}")
-    header = headers.selectExpr(f"transform({raw_fields('line_text')}, raw -> {field_text('raw')})").first()
+    names = f"transform({raw_fields('line_text')}, raw -> {field_text('raw')})"
+    return headers.select("file_path", *named(names=names))
+
+
+def _header(lines: DataFrame) -> list[str]:
+    header = _headers(lines).first()
     if header is None:
         raise ValueError("no file has a header line")
-    return [name or f"_c{place}" for place, name in enumerate(header[0])]
+    return [name or f"_c{place}" for place, name in enumerate(header.names)]

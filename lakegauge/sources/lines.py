@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.joins import join_per_key
+from lakegauge.sources.scratch import materialize
 
 
 def is_line_table(source: str) -> bool:
@@ -15,12 +16,12 @@ def is_line_table(source: str) -> bool:
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The numbered lines of all files below ``source``.
 
-    A large file is still read by many tasks. A first pass counts the lines of each split, and a line's number is its
-    place in its split plus the lines of the splits before.
+    A large file is still read by many tasks. A line's number is its place in its split plus the lines of the splits
+    before. The placed lines are stored, because a second scan may cut other splits once executors have come or gone.
     """
     if is_line_table(source):
         return spark.read.parquet(source)
-    placed = spark.read.text(source, recursiveFileLookup=True).select(
+    scanned = spark.read.text(source, recursiveFileLookup=True).select(
         *named(
             file_uri="_metadata.file_path",
             split_start="_metadata.file_block_start",
@@ -28,7 +29,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
             line_text="value",
         )
     )
-    split = ["file_uri", "split_start"]
+    placed, split = materialize(scanned), ["file_uri", "split_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
     shifts = (
         placed.groupBy(*split)
