@@ -82,11 +82,12 @@ def purge_buckets(spark: SparkSession, args: Namespace) -> None:
 @command(
     option("table", "the folder of an expiring table"),
     option("--time-column", "the column that gives a row's age", default="received_at"),
+    option("--plans", "the folder to which the removal plan is written (default: the table's)"),
     *_RETENTION,
 )
 def expire_rows(spark: SparkSession, args: Namespace) -> None:
-    """Take the rows that are past the retention out of a stored table."""
-    ExpiringTable(spark, args.table, args.time_column).expire(_retention(args))
+    """Take the rows that are past the retention out of a stored table, and plan the removal of their files."""
+    ExpiringTable(spark, args.table, args.time_column).expire(_retention(args), args.plans)
 
 
 @command(option("history", "the history to compact"), option("--target", "where a plain history's compacted form goes"))

@@ -5,12 +5,15 @@ process. Here tasks list and copy through Arrow's file systems, which cover loca
 common object stores.
 """
 
+import os
 import posixpath
 import sys
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -71,7 +74,8 @@ def list_files(
     """The listing of all files in a tree, or ``below`` some of its prefixes, as of now. A missing folder is empty.
 
     A task walks down from its folders until it has seen ``entries_per_task`` entries, and hands the folders it has not
-    opened to the next pass. So a small tree takes one task, and a large one soon occupies the whole cluster.
+    opened to the next pass. So a small tree takes one task, and a large one soon occupies the whole cluster. Entries
+    leave a task in batches of that size too, however many a folder has.
     """
     starts = {""} if below is None else set(map(as_folder, below))
     outermost = [{"object_path": start} for start in starts if not start.startswith(tuple(starts - {start}))]
@@ -100,22 +104,48 @@ def copy_files(plan: DataFrame, source: FileTree, target: FileTree) -> int:
     return paths.mapInArrow(partial(_copy, source, target), "object_path string").count()
 
 
-def _walk(tree: FileTree, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = deque(path for batch in batches for path in batch["object_path"].to_pylist())
-    assigned = len(waiting)
-    while waiting and (assigned > 0 or budget > 0):
-        folder = waiting.popleft()
+def _walk(tree: FileTree, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    assigned = (path for batch in batches for path in batch["object_path"].to_pylist())
+    entries = _entries_below(tree, assigned, budget=batch_size)
+    while some := list(islice(entries, batch_size)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY_SCHEMA)))
+
+
+def _entries_below(tree: FileTree, assigned: Iterator[str], budget: int) -> Iterator[tuple]:
+    """The files in the assigned folders and, while the budget lasts, below them; then the folders left unopened."""
+    for start in assigned:
+        waiting = deque([start])
+        while waiting and (waiting[0] == start or budget > 0):
+            for entry in _folder_entries(tree, waiting.popleft()):
+                budget -= 1
+                path, _, _, is_folder = entry
+                if is_folder and budget > 0:
+                    waiting.append(path)
+                else:
+                    yield entry
+        yield from map(_open_folder, waiting)
+
+
+def _folder_entries(tree: FileTree, folder: str) -> Iterator[tuple]:
+    """A mounted folder is read as a stream. For other stores, Arrow only offers a folder's entries all at once."""
+    if isinstance(tree.filesystem, fs.LocalFileSystem):
+        entries = _stream_mounted(tree, folder)
+    else:
         entries = tree.filesystem.get_file_info(fs.FileSelector(tree.path_of(folder), allow_not_found=True))
-        assigned, budget = assigned - 1, budget - len(entries)
-        waiting.extend(f"{folder}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
-        yield _entries(
-            [(folder + entry.base_name, entry.size, entry.mtime, False) for entry in entries if entry.is_file]
-        )
-    yield _entries([(folder, None, None, True) for folder in waiting])
+    for entry in entries:
+        if entry.is_file:
+            yield folder + entry.base_name, entry.size, entry.mtime, False
+        elif entry.type == fs.FileType.Directory:
+            yield _open_folder(f"{folder}{entry.base_name}/")
 
 
-def _entries(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY_SCHEMA)))
+def _stream_mounted(tree: FileTree, folder: str) -> Iterator[fs.FileInfo]:
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(tree.path_of(folder)) as entries:
+        yield from (tree.filesystem.get_file_info(entry.path) for entry in entries)
+
+
+def _open_folder(path: str) -> tuple:
+    return path, None, None, True
 
 
 def _copy(source: FileTree, target: FileTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,24 +1,26 @@
 """Upkeep of stored tables: retention of their rows and compaction of their files."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.expressions import column
 from lakegauge.functions.paths import folder_of, is_below
 from lakegauge.functions.times import week_start
+from lakegauge.lake.catalog import write_plan
 from lakegauge.lake.files import FileTree, list_files
 from lakegauge.lake.planning import Retention
 from lakegauge.lake.usage import TARGET_FILE_BYTES
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.history import read_history
-from lakegauge.sources.scratch import materialize, scratch_folder
-from lakegauge.sources.tables import constant_table
+from lakegauge.sources.tables import constant_table, listing_of
 from lakegauge.sources.versioned import NO_VALUE, Batch, Version, VersionedTable
 
-# How many rows are written on trial to learn how well a history compresses.
-_TRIAL_ROWS = 500_000
+# A compacted date has at most one file more than it fills with files of this share of the target size.
+_MIN_FILE_SHARE = 0.64
 
 # A table notes the version of its last compaction under this name.
 _COMPACTION = "compaction"
@@ -38,16 +40,20 @@ class ExpiringTable:
         """Add rows. They arrive in time order, so a task has few weeks to write and nothing needs to be shuffled."""
         self.table.append(rows, gather=False)
 
-    def expire(self, retention: Retention) -> None:
-        """Take the expired rows out in one atomic step.
+    def expire(self, retention: Retention, plans: str | None = None) -> DataFrame:
+        """Take the expired rows out in one atomic step, then write and return the plan to remove their files.
 
-        Earlier weeks are dropped and later ones kept without being read; only the week of the cutoff is rewritten.
+        Earlier weeks are dropped and later ones kept without being read; only the week of the cutoff is rewritten. The
+        plan goes below ``plans``, by default the table's own folder, and its paths are relative to the table.
         """
-        cutoff = retention.cutoff.date()
+        cutoff, before = retention.cutoff.date(), self.table.current
         boundary = (cutoff - date(1970, 1, 1)).days - cutoff.weekday()
         affected = {week for week in self.table.partitions() if week != NO_VALUE and int(week) <= boundary}
         survivors = self.table.read([str(boundary)]).filter(~retention.has_expired(self._time_column))
         self.table.replace(survivors, affected, gather=False)
+        superseded = [self.table.path_of(folder) for folder, week in before.folders.items() if week in affected]
+        plan = listing_of(self.table.spark, superseded, self.table.root)
+        return write_plan(plan, f"{plans or self.table.root}/expired_rows")
 
 
 def compact_history(
@@ -57,7 +63,7 @@ def compact_history(
     date_column: str = "execution_date",
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> VersionedTable:
-    """Rewrite a history into one folder per date, in even files of at least about ``file_bytes``.
+    """Rewrite a history into one folder per date, in even files of about ``file_bytes``.
 
     The new layout becomes the content of ``target`` only after its rows were counted date by date, so a stop leaves
     the history as it was. A history that is already a versioned table can be compacted in place, without a target;
@@ -72,11 +78,11 @@ def compact_history(
         rows, source_bytes = table.read(version=rewritten), table.size_bytes(rewritten)
     else:
         kept, rows, source_bytes = {}, read_history(spark, source), Location(spark, source).size_bytes()
-    expected = _rows_per_date(rows, date_column)
-    rows_per_file = _rows_per_file(rows, list(expected.values()), source_bytes, file_bytes)
-    files = {day: max(1, count // rows_per_file) for day, count in expected.items()}
+    expected, widths = _rows_and_widths(rows, date_column)
+    # A first guess shares the source's bytes out by the raw width of each date's rows.
+    files = {day: max(1, source_bytes * width // sum(widths.values()) // file_bytes) for day, width in widths.items()}
 
-    staged = table.stage(_one_task_per_file(rows, date_column, files), gather=False, partition_by=date_column)
+    staged = _stage_in_files(table, rows, date_column, files, file_bytes)
     if _rows_per_date(table.read(version=staged), date_column) != expected:
         raise RuntimeError(f"the compacted rows do not match {source}, which is left as it is")
     table.commit(staged, kept, Batch(_COMPACTION, staged.number))
@@ -100,32 +106,55 @@ def _compact_folders(version: Version, date_column: str) -> dict[str, str | None
     return {folder: day for folder, day in version.folders.items() if day not in grown}
 
 
-def _rows_per_date(rows: DataFrame, date_column: str) -> dict[str | None, int]:
+def _rows_per_date(rows: DataFrame, date_column: str) -> dict[str, int]:
     """One entry per date, so the calendar bounds its size."""
-    return dict(rows.groupBy(F.col(date_column).cast("string")).count().collect())
+    return dict(rows.groupBy(_date_name(date_column)).count().collect())
 
 
-def _rows_per_file(rows: DataFrame, rows_per_date: list[int], source_bytes: int, file_bytes: int) -> int:
-    """How many rows make a file of the target size."""
-    most_rows = max(rows_per_date, default=1)
-    if source_bytes * most_rows <= file_bytes * max(sum(rows_per_date), 1):
-        return most_rows
-    # Small files compress badly, so the size of a row in the new layout has to be tried out.
-    path = f"{scratch_folder(rows.sparkSession, 'trial')}/rows"
-    trial_rows = min(most_rows, _TRIAL_ROWS)
-    materialize(rows.coalesce(1).limit(trial_rows), path)
-    return max(1, file_bytes * trial_rows // Location(rows.sparkSession, path).size_bytes())
+def _rows_and_widths(rows: DataFrame, date_column: str) -> tuple[dict[str, int], dict[str, int]]:
+    """Per date, its rows and their raw bytes: those of the texts, and eight for every value."""
+    texts = (F.zeroifnull(F.octet_length(column(name))) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    width = sum(texts, F.lit(8 * len(rows.columns)).cast("bigint"))
+    dates = rows.groupBy(_date_name(date_column)).agg(F.count("*"), F.sum(width)).collect()
+    return {day: count for day, count, _ in dates}, {day: total for day, _, total in dates}
 
 
-def _one_task_per_file(rows: DataFrame, date_column: str, files: dict[str | None, int]) -> DataFrame:
+def _date_name(date_column: str) -> Column:
+    return F.nvl(F.col(date_column).cast("string"), F.lit(NO_VALUE))
+
+
+def _stage_in_files(
+    table: VersionedTable, rows: DataFrame, date_column: str, files: dict[str, int], file_bytes: int
+) -> Version:
+    """Write each date in its number of files, measure it, and write it again if they are too small or too large.
+
+    Only the first guess can be raised, so the numbers fall from then on and the loop ends.
+    """
+    fitting, is_guess = {}, True
+    while True:
+        staged = table.stage(_one_task_per_file(rows, date_column, files), gather=False, partition_by=date_column)
+        corrected = {}
+        for folder, day in staged.folders.items():
+            stored = table.size_bytes(staged.only([folder]))
+            too_small = files[day] > 1 + stored // (_MIN_FILE_SHARE * file_bytes)
+            if too_small or (is_guess and stored >= 2 * file_bytes * files[day]):
+                corrected[day] = max(1, stored // file_bytes)
+            else:
+                fitting[folder] = day
+        if not corrected:
+            return replace(staged, folders=fitting)
+        rows, files, is_guess = table.read(corrected, staged), corrected, False
+
+
+def _one_task_per_file(rows: DataFrame, date_column: str, files: dict[str, int]) -> DataFrame:
     """Give each date its own run of tasks and spread its rows evenly over them."""
     firsts = accumulate(files.values(), initial=0)
     layout = [{"_day": day, "_first": first, "_files": count} for (day, count), first in zip(files.items(), firsts)]
-    dates = F.broadcast(constant_table(rows.sparkSession, layout, "_day date, _first int, _files int"))
+    dates = F.broadcast(constant_table(rows.sparkSession, layout, "_day string, _first int, _files int"))
     spread = F.hash(F.spark_partition_id(), *rows.columns)
     return (
         rows.withColumn("_spread", spread)
-        .join(dates, F.col(date_column).eqNullSafe(F.col("_day")))
+        .join(dates, _date_name(date_column) == F.col("_day"))
         .repartitionById(max(1, sum(files.values())), F.expr("_first + pmod(_spread, _files)"))
         .drop("_spread", "_day", "_first", "_files")
     )

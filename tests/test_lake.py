@@ -5,11 +5,13 @@ import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from lakegauge.functions.times import time_literal, utc_now
 from lakegauge.lake.catalog import ObjectCatalog
-from lakegauge.lake.files import FileTree, inventory, list_files
+from lakegauge.lake.files import FileTree, _walk, inventory, list_files
 from lakegauge.lake.planning import Retention, plan_prefix_purge, transfers
 from lakegauge.lake.queries import OBJECT_RETENTION, ROW_RETENTION
 from lakegauge.lake.tables import ExpiringTable, compact_history, plan_superseded_purge
@@ -54,6 +56,20 @@ def test_every_file_is_listed_however_the_walk_is_shared(spark, tmp_path, entrie
     )
 
 
+def test_a_huge_folder_is_read_and_handed_on_in_bounded_batches(tmp_path):
+    class NoWholeFolders(fs.LocalFileSystem):
+        def get_file_info(self, path):
+            described.append(path)
+            return super().get_file_info(path)
+
+    described, names = [], {f"{number}{'/file' * (number % 2)}": "" for number in range(500)}
+    tree = FileTree(NoWholeFolders(), make_files(tmp_path, names).root)
+    batches = _walk(tree, 20, iter([pa.record_batch({"object_path": [""]})]))
+    first = next(batches)
+    assert all(isinstance(path, str) for path in described) and len(described) <= 40
+    assert [len(batch) for batch in (first, *batches)] == [20] * 25
+
+
 def test_overlapping_prefixes_list_each_file_once(spark, tmp_path):
     tree = make_files(tmp_path, {"a/x": "", "a/b/x": "", "ab/x": ""})
     assert_rows(list_files(spark, tree, ["a", "a/", "a/b", "absent"]).select("object_path"), [("a/x",), ("a/b/x",)])
@@ -147,6 +163,19 @@ def test_row_retention_survives_a_stop_and_leaves_later_weeks_unread(spark, odd_
     assert files & set(raw.table.read().inputFiles())
 
 
+def test_row_retention_plans_the_removal_of_exactly_the_files_that_it_supersedes(spark, odd_dir, tmp_path):
+    root = tmp_path / "raw +prices"
+    raw = ExpiringTable(spark, str(root), "received_at")
+    raw.append(load_table(spark, odd_dir, "prices"))
+    plan = raw.expire(ROW_RETENTION, str(tmp_path / "plans")).collect()
+    kept = raw.table.read().collect()
+    assert_rows(read_history(spark, str(tmp_path / "plans" / "expired_rows")), plan)
+    for planned in plan:
+        (root / planned.object_path).unlink()
+    assert_rows(spark.read.parquet(str(root / "data"), recursiveFileLookup=True), kept)
+    assert_rows(raw.table.read(), kept)
+
+
 def test_a_table_with_another_layout_is_not_taken_for_an_expiring_one(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), partition_by="id").append(spark.range(2))
     with pytest.raises(ValueError, match="by week"):
@@ -195,6 +224,20 @@ def test_compaction_spreads_a_large_date_over_even_files_of_the_target_size(spar
     assert all(450_000 < size < 750_000 for size in sizes["1970-01-03"])
 
 
+def test_compaction_sizes_each_date_by_its_own_bytes(spark, tmp_path):
+    # The last date's rows are as wide as the first's, but shrink to next to nothing.
+    payloads = [(20_000, "sha2(string(id), 512)"), (200_000, "''"), (60_000, "repeat('x', 128)")]
+    history = VersionedTable(spark, str(tmp_path))
+    for day, (count, payload) in enumerate(payloads):
+        rows = spark.range(count).selectExpr(f"date_from_unix_date({day}) AS execution_date", f"{payload} AS payload")
+        history.append(rows)
+    table = compact_history(spark, str(tmp_path), file_bytes=300_000)
+    wide, narrow, shrinking = (table.read([day]).inputFiles() for day in sorted(table.partitions()))
+    assert len(narrow) == len(shrinking) == 1
+    assert all(250_000 < Path(file.removeprefix("file:")).stat().st_size < 600_000 for file in wide)
+    assert table.read().count() == 280_000
+
+
 def test_only_files_that_no_recent_version_uses_are_planned_for_removal(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by="id % 2")
     table.append(spark.range(4))
