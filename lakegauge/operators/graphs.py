@@ -1,9 +1,10 @@
 """Paths through many dependency graphs, of any size and depth.
 
 A join per link would take as many Spark jobs as the longest chain has links, and a task per graph would not survive
-one huge graph. So a graph is cut into blocks of consecutive node ids. One task follows all the links inside a block,
-and Spark joins the links between blocks. Graphs that fit in a block are done after the first pass. A chain takes one
-more pass for every block that it crosses into, and those passes read only what is still open.
+one huge graph. So a graph's nodes are ranked by id and cut into blocks. A task follows all the links inside each of its
+blocks, and Spark joins the links between blocks. Graphs that fit in a block are done after the first pass, however
+sparse their ids. A chain takes one more pass for every block that it crosses into, and a pass reads only what the one
+before left open.
 
 Graphs are told apart by the text column ``graph``; nodes are 64-bit ids.
 """
@@ -11,34 +12,52 @@ Graphs are told apart by the text column ``graph``; nodes are 64-bit ids.
 import heapq
 import sys
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.combine import stack
+from lakegauge.operators.joins import StoredPartners
+from lakegauge.operators.ordered import OrderedGroups, sum_before
 from lakegauge.sources.scratch import materialize
 
 NODES_PER_BLOCK = 20_000
-SOURCES_PER_TASK = 64
+SOURCES_PER_SEARCH = 64
 
+_ROWS_PER_BATCH = 10_000
+
+_KNOWN = pa.list_(pa.struct([("parent", pa.int64()), ("length", pa.int64()), ("depth", pa.int32())]))
 _WALKED = pa.schema(
     [
         ("graph", pa.string()),
         ("node", pa.int64()),
         ("weight", pa.int64()),
+        ("block", pa.int64()),
         ("parents", pa.list_(pa.int64())),
+        ("known", _KNOWN),
         ("length", pa.int64()),
         ("heaviest_parent", pa.int64()),
         ("depth", pa.int32()),
     ]
 )
-_REACHED = pa.schema([("graph", pa.string()), ("source", pa.int64()), ("node", pa.int64()), ("hops", pa.int32())])
+_REACHED = pa.schema(
+    [
+        ("graph", pa.string()),
+        ("source", pa.int64()),
+        ("source_set", pa.int64()),
+        ("node", pa.int64()),
+        ("hops", pa.int32()),
+    ]
+)
 
-# The two block functions travel with their tasks, so executors do not need this package installed.
+# The block functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -49,24 +68,26 @@ def longest_paths(nodes: DataFrame, block_size: int = NODES_PER_BLOCK) -> DataFr
     must be a node with a smaller id. The result adds ``length``, the chain's weight with the node's own;
     ``heaviest_parent``, the smallest id on ties; and ``depth``, the most nodes on any chain.
     """
-    settled = []
-    waiting = nodes.withColumn("known", F.expr("CAST(NULL AS array<struct<parent bigint, length bigint, depth int>>)"))
+    results = []
+    nothing_known = F.expr("CAST(array() AS array<struct<parent bigint, length bigint, depth int>>)")
+    waiting = _in_blocks(nodes, "node", block_size).withColumn("known", nothing_known)
     while True:
-        blocks = waiting.withColumn("block", _block("node", block_size)).groupBy("graph", "block")
-        walked = materialize(blocks.applyInArrow(_walk_block, from_arrow_schema(_WALKED)))
-        settled.append(walked.filter("depth IS NOT NULL").drop("parents"))
-        unsettled = walked.filter("depth IS NULL").select("graph", "node", "weight", "parents")
+        walked = materialize(_per_block(waiting, ["graph", "block"], _walk_block, _WALKED))
+        settled = walked.filter("depth IS NOT NULL").drop("block", "parents", "known")
+        unsettled = walked.filter("depth IS NULL").drop("length", "heaviest_parent", "depth")
+        results.append(settled)
         if unsettled.isEmpty():
-            return stack(settled)
-        if settled[-1].isEmpty():
+            return stack(results)
+        if settled.isEmpty():
             raise ValueError("every parent must be a node with a smaller id")
-        known = (
+        learned = (
             unsettled.select("graph", "node", F.explode("parents").alias("parent"))
-            .join(stack(settled).withColumnRenamed("node", "parent"), ["graph", "parent"])
+            .join(settled.withColumnRenamed("node", "parent"), ["graph", "parent"])
             .groupBy("graph", "node")
-            .agg(*named(known="collect_list(struct(parent, length, depth))"))
+            .agg(*named(learned="collect_list(struct(parent, length, depth))"))
         )
-        waiting = unsettled.join(known, ["graph", "node"], "left")
+        informed = unsettled.join(learned, ["graph", "node"], "left")
+        waiting = informed.withColumn("known", F.expr("concat(known, nvl(learned, array()))")).drop("learned")
 
 
 def shortest_hops(sources: DataFrame, links: DataFrame, block_size: int = NODES_PER_BLOCK) -> DataFrame:
@@ -75,49 +96,66 @@ def shortest_hops(sources: DataFrame, links: DataFrame, block_size: int = NODES_
     ``sources`` has ``graph`` and ``source``; ``links`` has ``graph``, ``parent`` and ``child``, and may have cycles.
     A source reaches itself in 0 hops.
     """
-    pair = ["graph", "source", "node"]
-    is_inner = _block("parent", block_size) == _block("child", block_size)
-    inner, crossing = links.filter(is_inner), links.filter(~is_inner).withColumnRenamed("parent", "node")
-    entries = sources.select("graph", "source", *named(node="source", hops="0"))
+    starts = _in_blocks(sources, "source", SOURCES_PER_SEARCH).withColumnRenamed("block", "source_set")
+    ends = links.select("graph", *named(node="explode(array(parent, child))"))
+    nodes = stack([ends, sources.select("graph", *named(node="source"))]).distinct()
+    blocks = StoredPartners.of(_in_blocks(nodes, "node", block_size), ["graph", "node"])
+    to_blocks = blocks.join(links.withColumnRenamed("child", "node"))
+    placed = materialize(
+        blocks.join(to_blocks.select("graph", *named(node="parent", child="node", child_block="block")))
+    )
+    inner, crossing = placed.filter("block = child_block"), placed.filter("block != child_block").drop("block")
+    entries = blocks.join(starts.select("*", *named(node="source", hops="0")))
     if crossing.isEmpty():
-        return _search_blocks(entries, inner, block_size)
-
-    found = []
-    while True:
-        found.append(materialize(_search_blocks(entries, inner, block_size)))
-        best = stack(found).groupBy(*pair).agg(*named(hops="min(hops)"))
-        entries = materialize(
-            crossing.join(found[-1], ["graph", "node"])
-            .groupBy("graph", "source", *named(node="child"))
-            .agg(*named(hops="min(hops) + 1"))
-            .join(best.withColumnRenamed("hops", "best_hops"), pair, "left")
-            .filter("best_hops IS NULL OR hops < best_hops")
-            .drop("best_hops")
+        return _search_blocks(entries, inner).drop("source_set")
+
+    # The border has the fewest hops with which each source has entered a block at a node.
+    found, border = [], entries
+    while not entries.isEmpty():
+        found.append(materialize(_search_blocks(entries, inner)))
+        steps = crossing.join(found[-1], ["graph", "node"]).select(
+            "graph", "source", "source_set", *named(node="child", block="child_block", new_hops="hops + 1")
         )
-        if entries.isEmpty():
-            return best
+        border = materialize(
+            stack([border, steps])
+            .groupBy("graph", "source", "source_set", "node", "block")
+            .agg(*named(is_open="min(hops) IS NULL OR min(new_hops) < min(hops)", hops="min(least(hops, new_hops))"))
+        )
+        entries = border.filter("is_open").drop("is_open")
+    return stack(found or [entries]).groupBy("graph", "source", "node").agg(*named(hops="min(hops)"))
+
 
+def _in_blocks(rows: DataFrame, node: str, size: int) -> DataFrame:
+    """Add ``block``, which counts through each graph's rows, in the order of their ids, ``size`` at a time."""
+    ranked = OrderedGroups.of(rows, ["graph"], [node]).with_running(block=sum_before("1L"))
+    return ranked.rows.withColumn("block", F.expr(f"block div {size:d}"))
 
-def _search_blocks(entries: DataFrame, inner_links: DataFrame, block_size: int) -> DataFrame:
+
+def _search_blocks(entries: DataFrame, inner_links: DataFrame) -> DataFrame:
     """What each source reaches from the nodes at which it enters a block, without leaving that block."""
-    task = ["graph", "block", "source_set"]
-    entries = entries.withColumns(
-        {"block": _block("node", block_size), "source_set": _block("source", SOURCES_PER_TASK)}
-    )
-    links = inner_links.withColumn("block", _block("parent", block_size))
-    needed_links = entries.select(*task).distinct().join(links, ["graph", "block"])
-    return stack([entries, needed_links]).groupBy(*task).applyInArrow(_search_block, from_arrow_schema(_REACHED))
+    search = ["graph", "block", "source_set"]
+    needed_links = entries.select(*search).distinct().join(inner_links, ["graph", "block"])
+    return _per_block(stack([entries, needed_links]), search, _search_block, _REACHED)
 
 
-def _block(node: str, size: int) -> Column:
-    return F.expr(f"{node} div {size}")
+def _per_block(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[list[dict]], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Apply a function to the rows of each key. One Arrow batch carries many small blocks."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+        results = (result for _, block in blocks for result in function(list(block)))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-def _walk_block(block: pa.Table) -> pa.Table:
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _walk_block(rows: list[dict]) -> list[dict]:
     """Settle, in rising order, every node of a block whose parents are all settled."""
-    rows = sorted(block.to_pylist(), key=lambda row: row["node"])
-    settled = {known["parent"]: known for row in rows for known in row["known"] or ()}
-    for row in rows:
+    settled = {known["parent"]: known for row in rows for known in row["known"]}
+    for row in sorted(rows, key=itemgetter("node")):
         parents = row["parents"]
         if all(parent in settled for parent in parents):
             heaviest = min(parents, key=lambda parent: (-settled[parent]["length"], parent), default=None)
@@ -125,26 +163,23 @@ def _walk_block(block: pa.Table) -> pa.Table:
             row["length"] = row["weight"] + (settled[heaviest]["length"] if parents else 0)
             row["depth"] = 1 + max((settled[parent]["depth"] for parent in parents), default=0)
             settled[row["node"]] = row
-    return pa.Table.from_pylist(rows, _WALKED)
+    return rows
 
 
-def _search_block(block: pa.Table) -> pa.Table:
+def _search_block(rows: list[dict]) -> Iterator[dict]:
     """Follow a block's links from the nodes at which each source enters it, nearest nodes first."""
-    graph = block["graph"][0].as_py()
     children, queues = defaultdict(list), defaultdict(list)
-    for row in block.to_pylist():
+    for row in rows:
         if row["source"] is None:
-            children[row["parent"]].append(row["child"])
+            children[row["node"]].append(row["child"])
         else:
             heapq.heappush(queues[row["source"]], (row["hops"], row["node"]))
-    reached = []
     for source, queue in queues.items():
         seen = set()
         while queue:
             hops, node = heapq.heappop(queue)
             if node not in seen:
                 seen.add(node)
-                reached.append((graph, source, node, hops))
+                yield {**rows[0], "source": source, "node": node, "hops": hops}
                 for child in children.get(node, ()):
                     heapq.heappush(queue, (hops + 1, child))
-    return pa.Table.from_struct_array(pa.array(reached, pa.struct(_REACHED)))

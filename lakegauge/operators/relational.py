@@ -1,5 +1,6 @@
 """Projection, counting, generated ranges and previews of SQL statements."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,6 +12,9 @@ from lakegauge.functions.expressions import column, named
 _SMALL_INPUT_BYTES = 8 * 2**20
 _MAX_SMALL_TASKS = 32
 
+# Quoted text, a comment, a name in braces, or any other brace.
+_BRACE_CONTEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(\w+)\}|[{}]""", re.S)
+
 
 def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns of every row. Names are taken literally, as a CSV header may hold dots or spaces."""
@@ -57,7 +61,12 @@ def preview(
     """The first rows of a SQL statement, numbered by ``row_no`` in the statement's own order.
 
     ``:name`` stands for a parameter, which is bound as a value and so can never change the statement. ``{name}``
-    stands for one of ``tables``.
+    stands for one of ``tables``, except in quotes and comments. All other braces are taken literally.
     """
-    first = spark.sql(statement, args=dict(parameters or {}), **tables).limit(limit).coalesce(1)
+
+    def escaped(match: re.Match) -> str:
+        return match[0] if match[1] in tables else match[0].replace("{", "{{").replace("}", "}}")
+
+    text = _BRACE_CONTEXT.sub(escaped, statement) if tables else statement
+    first = spark.sql(text, args=dict(parameters or {}), **tables).limit(limit).coalesce(1)
     return first.select(*named(row_no="int(monotonically_increasing_id() + 1)"), "*")

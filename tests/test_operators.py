@@ -6,11 +6,13 @@ from collections import Counter, defaultdict, deque
 from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from lakegauge.operators import graphs
 from lakegauge.operators.conform import TableSpec, clustered, conform, split_misfits
 from lakegauge.operators.graphs import longest_paths, shortest_hops
 from lakegauge.operators.joins import join_per_key, with_new_keys
@@ -226,3 +228,23 @@ def test_preview_numbers_rows_in_order_and_binds_parameters_as_data(spark, skewe
     assert preview(spark, statement, {"key": "hot"}, 2, rows=skewed).collect() == [(1, 1497), (2, 1494)]
     # An injection attempt, made up for the test.
     assert preview(spark, statement, {"key": "x' OR '1' = '1"}, rows=skewed).isEmpty()
+
+
+def test_preview_takes_all_braces_literally_but_those_of_a_table(spark):
+    stores = spark.createDataFrame([("A_70001",), ("B_7",)], "store string")
+    statement = "SELECT store, '{stores}', '}{' /* it's {0} */ FROM {stores} WHERE store RLIKE '[0-9]{5}'"
+    assert preview(spark, statement, stores=stores).collect() == [(1, "A_70001", "{stores}", "}{")]
+    assert preview(spark, "SELECT '{x}'").collect() == [(1, "{x}")]
+
+
+def test_a_short_chain_of_sparse_ids_takes_one_pass(spark):
+    ids = [number * 20_000 for number in range(20)]
+    chain = [(graph, node, 1, ids[:place][-1:]) for graph in "ab" for place, node in enumerate(ids)]
+    nodes = spark.createDataFrame(chain, "graph string, node bigint, weight bigint, parents array<bigint>")
+    links = nodes.selectExpr("graph", "explode(parents) AS parent", "node AS child")
+    with patch("lakegauge.operators.graphs._per_block", wraps=graphs._per_block) as passes:
+        depths = longest_paths(nodes).select("graph", "node", F.col("depth") - 1)
+        hops = shortest_hops(nodes.filter("node = 0").selectExpr("graph", "node AS source"), links).drop("source")
+    assert passes.call_count == 2
+    for result in (depths, hops):
+        assert_rows(result, [(graph, node, place) for graph in "ab" for place, node in enumerate(ids)])
