@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
+from lakegauge.operators.combine import side_by_side
 from lakegauge.sources.scratch import materialize
 from lakegauge.telemetry.applications import EXECUTOR_FIELDS, EXECUTOR_KINDS, TASK_TIME, executors_of
 from lakegauge.telemetry.events import TASK_SUCCEEDED, events, logged_settings, of_kind
@@ -125,10 +126,27 @@ _TASK_FIELDS = (
 )
 
 
-def advise(log: DataFrame, min_saving_ms: int = 1000) -> DataFrame:
-    """One row per application and setting worth changing, with the evidence and the expected saving."""
+def advise(log: DataFrame, launch_settings: DataFrame | None = None) -> DataFrame:
+    """One row per application and setting worth changing, with the evidence and the expected saving, however small.
+
+    ``launch_settings`` has the ``setting_name`` and ``setting_value`` that the launcher passed to an ``app_id``. They
+    count where the log shows no value.
+    """
     advice = F.array_compact(F.array(*map(_advice, RULES)))
-    return _evidence(log).select("app_id", F.inline(advice)).filter(F.col("expected_saving_ms") >= min_saving_ms)
+    return _evidence(log, _current_settings(log, launch_settings)).select("app_id", F.inline(advice))
+
+
+def _current_settings(log: DataFrame, launch_settings: DataFrame | None) -> DataFrame:
+    names = [rule.setting_name for rule in RULES]
+    logged = logged_settings(log, names)
+    if launch_settings is None:
+        return logged
+    both = [
+        logged.select("app_id", F.explode("settings").alias("setting_name", "logged_value")),
+        launch_settings.filter(F.col("setting_name").isin(names)).select("app_id", "setting_name", "setting_value"),
+    ]
+    settings = "map_from_entries(collect_list(struct(setting_name, nvl(logged_value, setting_value))))"
+    return side_by_side(both, ["app_id", "setting_name"]).groupBy("app_id").agg(*named(settings=settings))
 
 
 def _advice(rule: Rule) -> Column:
@@ -143,7 +161,7 @@ def _advice(rule: Rule) -> Column:
     return F.when(F.expr(rule.applies), F.struct(*fields))
 
 
-def _evidence(log: DataFrame) -> DataFrame:
+def _evidence(log: DataFrame, settings: DataFrame) -> DataFrame:
     parsed = materialize(events(log, EXECUTOR_KINDS, [*EXECUTOR_FIELDS, *_TASK_FIELDS]))
     capacity = named(
         span_ms="max(ended_ms) - min(added_ms)",
@@ -153,8 +171,7 @@ def _evidence(log: DataFrame) -> DataFrame:
         busy_ms="sum(busy_ms)",
     )
     executors = executors_of(parsed).groupBy("app_id").agg(*capacity)
-    settings = logged_settings(log, [rule.setting_name for rule in RULES])
-    # Where a setting was not logged, Spark's default applies.
+    # Where a setting is not known, Spark's default applies.
     derived = {
         "needed_heap_mb": f"task_memory_mb * nvl(cores, 1) / {MEMORY_FRACTION}",
         "busy_cores": "greatest(stage_cores, try_divide(busy_ms, span_ms))",

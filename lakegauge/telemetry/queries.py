@@ -110,7 +110,7 @@ def failed_stage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition, memory and executor settings worth changing per application, with evidence and expected saving."""
-    return advice.advise(_log(spark, data_dir))
+    return advice.advise(_log(spark, data_dir), load_table(spark, data_dir, "launch_settings"))
 
 
 def stage_task_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

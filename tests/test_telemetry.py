@@ -109,7 +109,7 @@ def test_each_symptom_gets_its_advice_and_a_healthy_application_none(spark):
         "speculating": application([{}] * 7 + [{"ms": 90_000}], settings={"spark.speculation": "TRUE"}),
     }
     log = spark.createDataFrame([(app, *line) for app, lines in applications.items() for line in lines], LOG_SCHEMA)
-    advice = advise(log, min_saving_ms=0)
+    advice = advise(log)
     assert_rows(
         advice.select("app_id", "setting_name", "current_value", "recommended_value", "expected_saving_ms"),
         [
@@ -126,6 +126,16 @@ def test_each_symptom_gets_its_advice_and_a_healthy_application_none(spark):
     )
 
 
+def test_the_launchers_settings_count_where_the_log_has_none(spark):
+    memory, collecting = "spark.executor.memory", [{"gc_ms": 2995}] * 8
+    applications = {"launched": application(collecting), "logged": application(collecting, settings={memory: "4G"})}
+    log = spark.createDataFrame([(app, *line) for app, lines in applications.items() for line in lines], LOG_SCHEMA)
+    launched = [(app, memory, "8192mb") for app in ("launched", "launched", "logged", "without a log")]
+    advice = advise(log, spark.createDataFrame(launched, "app_id string, setting_name string, setting_value string"))
+    expected = [("launched", "8192mb", "12g"), ("logged", "4G", "6g")]
+    assert_rows(advice.select("app_id", "current_value", "recommended_value"), expected)
+
+
 @pytest.mark.parametrize(
     ("dynamic", "expected"), [("false", [("spark.dynamicAllocation.enabled", "true", 3_500_000)]), ("true", [])]
 )
@@ -144,4 +154,4 @@ def test_advice_is_complete_and_never_repeats_the_current_value(spark, request,
     assert 0 < len(advice) == len({(row.app_id, row.setting_name) for row in advice})
     for row in advice:
         assert row.recommended_value not in (None, row.current_value)
-        assert row.expected_saving_ms >= 1000 and "null" not in row.evidence
+        assert row.expected_saving_ms >= 0 and "null" not in row.evidence
