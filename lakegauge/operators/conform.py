@@ -1,7 +1,7 @@
 """Giving rows the declared columns, types, nullability and clustering of a table."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,21 @@ _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: the SQL type of each column in order, the columns that may be null, and the sort key."""
+    """A declared table: the SQL type of each column in order, the columns that may be null, and the sort key.
+
+    ``partition_by`` is SQL for the period in whose folder a row lies, where the table is kept as files.
+    """
 
     name: str
     columns: Mapping[str, str]
     nullable: frozenset[str] = frozenset()
     sort_key: tuple[str, ...] = ()
+    partition_by: str = "date(execution_ts)"
 
     @property
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
-    def with_types(self, **types: str) -> "TableSpec":
-        return replace(self, columns={**self.columns, **types})
-
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the declared form. The first row that does not fit fails the action that reads it."""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.combine import stack
-from lakegauge.operators.conform import TableSpec, conform
+from lakegauge.operators.conform import TableSpec, conform, split_misfits
 from lakegauge.operators.lineage import RUN_STAMP
 from lakegauge.session import run_together
-from lakegauge.sources.history import append_history
-from lakegauge.sources.scratch import scratch_folder
+from lakegauge.sources.scratch import materialize, scratch_folder
 from lakegauge.sources.tables import load_table, table_path
 from lakegauge.sources.versioned import VersionedTable
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -18,7 +17,6 @@ from lakegauge.warehouse.loading import load_new_runs, reload_tables, store_conf
 from lakegauge.warehouse.reconcile import compare_runs, repair
 from lakegauge.warehouse.tables import (
     CHECK_RESULTS,
-    NARROW_TASK_METRICS,
     STAGE_METRICS,
     STAGE_ROLLUPS,
     TASK_METRICS,
@@ -47,7 +45,7 @@ def telemetry_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
         (roll_up_tasks(load_table(spark, data_dir, "task_history"), RUN_STAMP), f"{rollups}/tasks"),
         (roll_up_stages(load_table(spark, data_dir, "stage_history"), RUN_STAMP), f"{rollups}/stages"),
     ]
-    run_together(spark, lambda history: append_history(*history), derived)
+    run_together(spark, lambda history: materialize(*history), derived)
     manifest = [
         (TASK_METRICS, table_path(data_dir, "task_history")),
         (STAGE_METRICS, table_path(data_dir, "stage_history")),
@@ -70,15 +68,16 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformed_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage history in the form of its warehouse table. A row that does not fit fails the query."""
-    return conform(load_table(spark, data_dir, "stage_history"), STAGE_METRICS)
+    """The rows of the stage history that fit its warehouse table, which has 32-bit ids, in that table's form."""
+    fitting, _ = split_misfits(load_table(spark, data_dir, "stage_history"), STAGE_METRICS)
+    return fitting
 
 
 def conform_task_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the task history in the form and order of a warehouse table with 32-bit ids, and return what fitted."""
     root = scratch_folder(spark, "conformed")
     target, rejects = VersionedTable(spark, f"{root}/table"), VersionedTable(spark, f"{root}/rejects")
-    store_conformed(load_table(spark, data_dir, "task_history"), NARROW_TASK_METRICS, target, rejects)
+    store_conformed(load_table(spark, data_dir, "task_history"), TASK_METRICS, target, rejects)
     return target.read()
 
 
@@ -108,6 +107,7 @@ def _reload_and_report(spark: SparkSession, manifest: list[tuple[TableSpec, str]
                 row_count="count(*)",
                 **totals,
                 load_error=F.lit(outcome.load_error).cast("string"),
+                rejected_rows=f"{outcome.rejected_rows}L",
             )
         )
         for (table, _), outcome in zip(manifest, reload_tables(manifest, warehouse))

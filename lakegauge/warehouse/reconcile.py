@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.conform import TableSpec, conform
-from lakegauge.operators.joins import StoredPartners
+from lakegauge.operators.joins import StoredPartners, join_per_key
 from lakegauge.sources.history import RUN_ID, read_history
+from lakegauge.sources.scratch import materialize, scratch_scope
 from lakegauge.warehouse.base import Warehouse
 
 
@@ -42,6 +43,20 @@ def repair(history: str, warehouse: Warehouse, table: TableSpec) -> None:
     """Give every run of the history exactly its rows in the table. Runs that only the table has stay as they are."""
     lake = conform(read_history(warehouse.spark, history), table)
     states = compare_runs(lake, warehouse.read(table))
-    wrong = StoredPartners.of(states.filter("load_state NOT IN ('equal', 'warehouse_only')").select(RUN_ID), [RUN_ID])
-    if not wrong.rows.isEmpty():
-        warehouse.replace_runs(table, wrong.join(lake, "left_semi"))
+    wrong_ids = states.filter("load_state NOT IN ('equal', 'warehouse_only')").select(RUN_ID)
+    with scratch_scope(warehouse.spark):
+        wrong = StoredPartners.of(wrong_ids, [RUN_ID])
+        if not wrong.rows.isEmpty():
+            warehouse.replace_runs(table, wrong.join(lake, "left_semi"))
+
+
+def without_repeated_loads(loaded: DataFrame) -> DataFrame:
+    """Each run once, for runs that the lake no longer has to compare with.
+
+    Equal rows can all be real, so they are not simply merged. A run was loaded as often as its rarest row occurs, and
+    every row's copies are divided by that.
+    """
+    counted = materialize(loaded.groupBy(*loaded.columns).agg(*named(_copies="count(*)")))
+    loads = counted.groupBy(RUN_ID).agg(*named(_loads="min(_copies)"))
+    real_copies = F.expr("explode(sequence(1L, _copies div _loads))")
+    return join_per_key(counted, loads, [RUN_ID]).withColumn("_copy", real_copies).select(*loaded.columns)

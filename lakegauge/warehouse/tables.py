@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from lakegauge.functions.times import month_start
 from lakegauge.operators.conform import TableSpec
 from lakegauge.quality.checks import RESULT_COLUMNS
 from lakegauge.telemetry.columns import STAGE_COLUMNS, TASK_COLUMNS
@@ -13,12 +14,16 @@ _STAMP = {
     "execution_id": "string",
     "execution_ts": "timestamp_ntz",
 }
+_NARROW_IDS = {"job_id": "int", "stage_id": "int"}
+
+# Check results are mended run by run, and so are kept by date. Telemetry is only ever reloaded whole.
+_BY_MONTH = month_start("execution_date")
 
 
 def _rollup_table(name: str, totals: Mapping[str, str]) -> TableSpec:
     """A run that measured nothing has a count of 0 and null in all other totals."""
     count, *others = totals
-    return TableSpec(name, {**dict.fromkeys(totals, "bigint"), **_STAMP}, frozenset(others), sort_key=(count,))
+    return TableSpec(name, {**dict.fromkeys(totals, "bigint"), **_STAMP}, frozenset(others), (count,), _BY_MONTH)
 
 
 CHECK_RESULTS = TableSpec(
@@ -34,22 +39,21 @@ CHECK_RESULTS = TableSpec(
 
 TASK_METRICS = TableSpec(
     "task_metrics",
-    {**TASK_COLUMNS, "speculative": "smallint", "successful": "smallint", **_STAMP},
+    {**TASK_COLUMNS, **_NARROW_IDS, "speculative": "smallint", "successful": "smallint", **_STAMP},
     nullable=frozenset({"job_group", "executor_id", "host"}),
     sort_key=("job_id", "stage_id", "task_index"),
+    partition_by=_BY_MONTH,
 )
 
 STAGE_METRICS = TableSpec(
     "stg_metrics",
-    {**STAGE_COLUMNS, **_STAMP},
+    {**STAGE_COLUMNS, **_NARROW_IDS, **_STAMP},
     nullable=frozenset({"job_group", "stage_name"}),
     sort_key=("job_id", "stage_id"),
+    partition_by=_BY_MONTH,
 )
 
 TASK_ROLLUPS = _rollup_table("agg_task_metrics", TASK_TOTALS)
 STAGE_ROLLUPS = _rollup_table("agg_stg_metrics", STAGE_TOTALS)
 
 TELEMETRY_TABLES = (TASK_METRICS, TASK_ROLLUPS, STAGE_METRICS, STAGE_ROLLUPS)
-
-# The tables above take every id that a history can hold. This one is for warehouses that keep ids in 32 bits.
-NARROW_TASK_METRICS = TASK_METRICS.with_types(job_id="int", stage_id="int")
