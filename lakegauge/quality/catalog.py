@@ -1,11 +1,13 @@
 """Checks that are declared as rows of a table and not in code."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakegauge.quality.checks import Assertion, Check, verify
+from lakegauge.functions.expressions import constant_rows, to_ddl
+from lakegauge.operators.combine import stack
+from lakegauge.operators.joins import join_null_safe
+from lakegauge.quality.analysis import Measurements
+from lakegauge.quality.checks import FAILURE, SUCCESS, Assertion, Check, with_check_status
 from lakegauge.quality.metrics import (
     Completeness,
     ContainedIn,
@@ -17,27 +19,45 @@ from lakegauge.quality.metrics import (
     Uniqueness,
     Unmeasurable,
 )
+from lakegauge.session import run_together
+from lakegauge.sources.scratch import materialize
+
+# This many metrics are measured in one query, which keeps its plan small however large a catalog is.
+METRICS_PER_QUERY = 200
 
-# Every rule becomes an expression in one query plan, so a catalog is configuration and has to be small.
-MAX_RULES = 10_000
+_METRIC = ("metric_name", "column_names", "allowed_values")
 
 
-def catalog_checks(catalog: DataFrame) -> dict[int, Check]:
-    """Each rule of a catalog as a check, by ``rule_id``. Checks with the same name and level are judged as one.
+def catalog_checks(catalog: DataFrame) -> list[Check]:
+    """Each rule of a catalog as a check, in id order. Checks with the same name and level are judged as one.
 
     A rule has ``rule_id``, ``check_name``, ``check_level``, ``metric_name``, ``column_names``, ``allowed_values`` and
     the inclusive bounds ``min_value`` and ``max_value``. A rule that cannot be measured fails on its own.
     """
-    rules = catalog.take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"the catalog has more than {MAX_RULES} rules; verify it in parts")
-    return {rule.rule_id: _check(rule) for rule in sorted(rules, key=lambda rule: rule.rule_id)}
+    return [_check(rule) for rule in catalog.orderBy("rule_id").toLocalIterator()]
+
+
+def verify_catalog(rows: DataFrame, catalog: DataFrame, metrics_per_query: int = METRICS_PER_QUERY) -> DataFrame:
+    """Every rule of a catalog with its ``metric_value``, ``constraint_status`` and ``check_status``.
+
+    The rules stay a table. Only their distinct metrics are fetched; they are measured in batches and joined back.
+    """
+    wanted = catalog.select(*_METRIC).distinct()
+    described = wanted.collect()
+    batches = [described[start : start + metrics_per_query] for start in range(0, len(described), metrics_per_query)]
 
+    def values_of(batch: list[Row]) -> DataFrame:
+        measured = Measurements.of(rows, map(_metric, batch))
+        values = F.expr(f"CAST(array({', '.join(measured.names[_metric(row)] for row in batch)}) AS array<double>)")
+        labels = constant_rows([row.asDict() for row in batch], to_ddl(dict(wanted.dtypes)))
+        listed = measured.values.select(F.posexplode(values).alias("place", "metric_value"))
+        return listed.select(F.get(labels, "place").alias("label"), "metric_value").select("label.*", "metric_value")
 
-def verify_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Verify all rules of a catalog in one query, and return the results with their ``rule_id``."""
-    checks = catalog_checks(catalog)
-    return verify(rows, list(checks.values())).withColumn("rule_id", _rule_id(list(checks)))
+    stored = run_together(rows.sparkSession, lambda batch: materialize(values_of(batch)), batches[1:])
+    values = stack([values_of(described[:metrics_per_query]), *stored])
+    holds = "metric_value >= nvl(min_value, metric_value) AND metric_value <= nvl(max_value, metric_value)"
+    status = F.when(F.expr(holds), SUCCESS).otherwise(FAILURE)
+    return with_check_status(join_null_safe(catalog, values, _METRIC).withColumn("constraint_status", status))
 
 
 def _check(rule: Row) -> Check:
@@ -71,8 +91,3 @@ def _within(least: float | None, greatest: float | None) -> Assertion:
         return holds if greatest is None else holds & (value <= greatest)
 
     return assertion
-
-
-def _rule_id(rule_ids: Sequence[int]) -> Column:
-    listed = ", ".join(f"{rule_id:d}L" for rule_id in rule_ids)
-    return F.expr(f"bigint(element_at(array({listed}), constraint_no))")

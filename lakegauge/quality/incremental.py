@@ -1,12 +1,17 @@
 """Metrics of a growing table, kept current from saved state without rereading earlier rows."""
 
+import operator
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named, quoted, sums_of
 from lakegauge.operators.combine import side_by_side, stack
+from lakegauge.operators.increments import row_fingerprint, unrecorded_rows
+from lakegauge.operators.joins import StoredPartners, join_per_key
 from lakegauge.quality.analysis import (
     OCCURRENCES,
     ROWS,
@@ -19,11 +24,18 @@ from lakegauge.quality.analysis import (
 )
 from lakegauge.quality.metrics import Metric, ScanMetric
 from lakegauge.session import run_together
+from lakegauge.sources.scratch import materialize, scratch_scope
 from lakegauge.sources.versioned import Batch, VersionedTable
 
 KEY_TOTALS = ("keyed_rows", "distinct_keys", "once_keys")
 
+# A ledger merges the folders of a partition once it has more than this many.
+MAX_PARTITION_FOLDERS = 16
+
 _ADDITIONS = "additions"
+_FINGERPRINT = "row_fingerprint"
+# The rows of one period that came in one addition.
+_PART = "period_part"
 
 
 class KeyLedger:
@@ -31,10 +43,19 @@ class KeyLedger:
 
     Later sightings change neither the number of keys nor the number seen once, so only two per key are read again.
     Periods, such as days or micro-batches, may be added in any order; one that is already there is ignored.
+    ``partition_by`` is SQL over the key, such as its date; an addition then reads only the partitions of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], period: str, by: Sequence[str] = ()):
-        self._sightings = VersionedTable(spark, f"{root}/sightings")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        period: str,
+        by: Sequence[str] = (),
+        partition_by: str | None = None,
+    ):
+        self._sightings = VersionedTable(spark, f"{root}/sightings", partition_by)
         self._changes = VersionedTable(spark, f"{root}/changes")
         self._key, self._period, self._by = list(key), period, list(by)
         self._identity = list(dict.fromkeys([*key, *by]))
@@ -90,6 +111,9 @@ class KeyLedger:
         has_effect = " OR ".join(f"{name} != 0" for name in KEY_TOTALS)
         self._sightings.append(effects.filter(has_effect), Batch(_ADDITIONS, self._additions() + 1))
         self._total_last_sightings()
+        folders = Counter(self._sightings.current.folders.values())
+        if crowded := {name for name, count in folders.items() if name and count > MAX_PARTITION_FOLDERS}:
+            self._sightings.replace(self._sightings.read(crowded).filter("is_needed"), crowded)
 
     def _total_last_sightings(self) -> None:
         """Add the effects of the last append to the changes, unless that was done. This also makes up for a stop."""
@@ -106,47 +130,80 @@ class KeyLedger:
         return effects.groupBy(*self._by, self._period).agg(*named(**sums_of(*KEY_TOTALS)))
 
     def _earlier_sightings(self, rows: DataFrame) -> DataFrame:
-        """The sightings that can share a key with ``rows``. If the key starts with a date, most files are skipped."""
-        leading = column(self._key[0])
-        in_range = leading.between(rows.agg(F.min(leading)).scalar(), rows.agg(F.max(leading)).scalar())
-        recorded = self._sightings.read().filter("is_needed").filter(leading.isNull() | in_range)
+        """The sightings of the keys in ``rows``. Without partitions, the range of the first key column skips files."""
+        keys = StoredPartners.of(rows.select(*self._key).distinct(), self._key)
+        if self._sightings.current.partition_by:
+            nearby = self._sightings.read(self._sightings.partitions_of(keys.rows))
+        else:
+            leading = column(self._key[0])
+            least, greatest = (keys.rows.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
+            nearby = self._sightings.read().filter(leading.isNull() | leading.between(least, greatest))
+        recorded = keys.join(nearby.filter("is_needed"), "left_semi")
         return recorded.select(*self._identity, self._period, F.col("keyed_rows").alias(OCCURRENCES))
 
 
 class RunningProfile:
-    """The metrics of all rows received up to each period, from state stored below ``root``."""
+    """The metrics of all rows received up to each period, from state stored below ``root``.
+
+    The state has a fingerprint of every row, so a period may be added in any number of parts, and again as a whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str, metrics: Mapping[str, Metric], period: str):
         self._spark, self._metrics, self._period = spark, metrics, period
+        self._latest = VersionedTable(spark, f"{root}/latest_addition")
+        self._seen = VersionedTable(spark, f"{root}/fingerprints")
         self._tallies = VersionedTable(spark, f"{root}/tallies")
         self._ledgers = [
-            (KeyLedger(spark, f"{root}/keys-{'-'.join(key)}", key, period), on_key)
+            (KeyLedger(spark, f"{root}/keys-{'-'.join(key)}", key, _PART), on_key)
             for key, on_key in metrics_by_key(metrics).items()
         ]
 
     def add(self, rows: DataFrame) -> None:
-        """Add all rows of one or more periods. Adding a period again, also after a stop, changes nothing."""
-        tallies = scan_tallies(rows, self._metrics, [self._period])
-        if self._tallies.exists():
-            tallies = _without_periods(tallies, self._tallies.read(), self._period)
-        run_together(self._spark, lambda ledger: ledger.add(rows), [ledger for ledger, _ in self._ledgers])
-        # A period is shown once it has tallies, so they are committed last.
-        self._tallies.append(tallies)
+        """Add the rows that the profile does not have yet, counting repeats. A row is never added twice.
+
+        The new rows are stored first, so the next call can finish an addition that a stop cut short.
+        """
+        with scratch_scope(self._spark):
+            self._apply_latest()
+            self._latest.replace(self._unseen(rows))
+            self._apply_latest()
 
     def read(self) -> DataFrame:
         """One row per period, equal to a fresh profile of the rows up to and including it."""
-        by = [self._period]
+        by, tallies = [self._period], self._tallies.read()
         merges = {name: metric.merge for name, metric in self._metrics.items() if isinstance(metric, ScanMetric)}
-        parts = [scan_values(self._so_far(self._tallies.read(), {ROWS: "sum", **merges}), self._metrics, by)]
+        parts = [scan_values(self._so_far(tallies, {ROWS: "sum", **merges}), self._metrics, by)]
         for ledger, on_key in self._ledgers:
-            # Every period gets a row, also one in which no row had a key.
-            changes = side_by_side([self._tallies.read().select(*by, ROWS), ledger.changes()], by)
+            # Every tallied part gets a row, also one in which no row had a key.
+            changes = tallies.select(_PART).join(ledger.changes(), _PART, "left")
             parts.append(key_values(self._so_far(changes, dict.fromkeys(KEY_TOTALS, "sum")), on_key, by))
-        return side_by_side(parts, by).filter(f"{ROWS} IS NOT NULL").select(*by, *map(quoted, self._metrics))
+        return side_by_side(parts, by).select(*by, *map(quoted, self._metrics))
 
-    def _so_far(self, per_period: DataFrame, merges: Mapping[str, str]) -> DataFrame:
-        """Running totals of a table with one row per period, which the calendar keeps small."""
-        totals = {name: f"{merge}({quoted(name)}) OVER (ORDER BY {self._period})" for name, merge in merges.items()}
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn(_FINGERPRINT, row_fingerprint(rows))
+        if not self._seen.exists():
+            return marked
+        by = [self._period]
+        unseen = materialize(unrecorded_rows(marked.select(*by, _FINGERPRINT), self._seen.read(), by))
+        of_their_periods = join_per_key(marked, unseen.select(*by).distinct(), by, "left_semi")
+        return join_per_key(unseen.drop(*by), of_their_periods.dropDuplicates([_FINGERPRINT]), [_FINGERPRINT])
+
+    def _apply_latest(self) -> None:
+        batch = Batch(_ADDITIONS, self._latest.current.number)
+        if not batch.number or self._tallies.has_batch(batch):
+            return
+        rows = self._latest.read().withColumn(_PART, F.struct(self._period, F.lit(batch.number).alias("addition")))
+        steps = [partial(ledger.add, rows) for ledger, _ in self._ledgers]
+        steps.append(partial(self._seen.append, rows.select(self._period, _FINGERPRINT), batch))
+        run_together(self._spark, operator.call, steps)
+        # A part is shown once it has tallies, so they are committed last.
+        self._tallies.append(scan_tallies(rows, self._metrics, [_PART]), batch)
+
+    def _so_far(self, per_part: DataFrame, merges: Mapping[str, str]) -> DataFrame:
+        """Running totals by period. There is one row per period, so the calendar keeps the window small."""
+        merged = {name: f"{merge}({quoted(name)})" for name, merge in merges.items()}
+        per_period = per_part.groupBy(F.col(_PART)[self._period].alias(self._period)).agg(*named(**merged))
+        totals = {name: f"{total} OVER (ORDER BY {self._period})" for name, total in merged.items()}
         return per_period.select(self._period, *named(**totals))
 
 

@@ -1,14 +1,18 @@
 """The search for the smallest column sets that nearly identify a table's rows.
 
 Adding a column never lowers uniqueness, so a set that qualifies decides all its supersets, and one that does not
-decides all its subsets. Only the sets along that border have to be counted. A cheap estimate of every set says where
+decides all its subsets. Only the sets along that border have to be counted. A cheap estimate of each set says where
 to look for it; where the estimate was wrong, another pass counts the sets that are still open. Every set is decided
 by counting, never by the estimate.
+
+A wide table has too many sets to list. So the search keeps only the smallest sets that are not ruled out, and works
+upwards from them, a bounded number of sets at a time, until all of those qualify.
 """
 
 import math
-from collections.abc import Collection, Mapping
-from itertools import combinations
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,8 +25,8 @@ from lakegauge.sources.tables import constant_table
 
 ColumnSet = frozenset[str]
 
-# The search keeps track of every subset of the columns.
-MAX_SEARCHED_COLUMNS = 12
+# About this many sets are estimated and decided together.
+_SETS_PER_STEP = 512
 
 # The estimates look at this share of each set's keys, and at no more than about this many.
 _ESTIMATED_SHARE = 0.02
@@ -44,10 +48,8 @@ class KeyCounts(NamedTuple):
 
 def discover_keys(rows: DataFrame, min_uniqueness: float = 0.95) -> DataFrame:
     """The smallest column sets in which at least this share of the rows is unique. Null is an ordinary value."""
-    if len(rows.columns) > MAX_SEARCHED_COLUMNS:
-        raise ValueError(f"select at most {MAX_SEARCHED_COLUMNS} candidate columns")
     total = rows.count()
-    qualifying = _count_border(rows, total, min_uniqueness) if total else {}
+    qualifying = _smallest_keys(rows, total, min_uniqueness) if total else {}
     smallest = [
         {
             "key_columns": ",".join(sorted(names)),
@@ -55,32 +57,82 @@ def discover_keys(rows: DataFrame, min_uniqueness: float = 0.95) -> DataFrame:
             "once_rows": qualifying[names],
             "uniqueness": qualifying[names] / total,
         }
-        for names in _smallest(qualifying)
+        for names in qualifying
     ]
     fields = "key_columns string, column_count int, once_rows bigint, uniqueness double"
     return constant_table(rows.sparkSession, smallest, fields)
 
 
-def _count_border(rows: DataFrame, total: int, min_uniqueness: float) -> dict[ColumnSet, int]:
-    """The unique rows of some qualifying sets, among which are all the smallest ones."""
-    sizes = range(1, len(rows.columns) + 1)
-    undecided = {frozenset(names) for size in sizes for names in combinations(rows.columns, size)}
+def _smallest_keys(rows: DataFrame, total: int, min_uniqueness: float) -> dict[ColumnSet, int]:
+    """The unique rows of each smallest qualifying set."""
+    variety = rows.agg(*(F.approx_count_distinct(quoted(name)) for name in rows.columns)).first()
+    columns = [name for _, name in sorted(zip(variety, rows.columns))]
+    lowest, qualifying = {frozenset([name]) for name in columns}, {}
+    while unsettled := sorted(lowest - qualifying.keys(), key=lambda names: (len(names), sorted(names))):
+        step = set(islice(_open_sets(unsettled, columns, _smallest(qualifying)), _SETS_PER_STEP))
+        for names, once in _count_border(rows, total, min_uniqueness, step):
+            if once is None:
+                lowest = _above(lowest, names, columns)
+            else:
+                qualifying[names] = once
+    return {names: qualifying[names] for names in lowest}
+
+
+def _open_sets(lowest: Sequence[ColumnSet], columns: Sequence[str], keys: Sequence[ColumnSet]) -> Iterator[ColumnSet]:
+    """The undecided sets, each once: the supersets of ``lowest`` that hold no known key.
+
+    First comes a chain from each of the lowest that adds the least varied columns first. It runs into a large set that
+    fails, which rules out many at once. Then come the others, level by level.
+    """
+
+    def larger(names: ColumnSet) -> Iterator[ColumnSet]:
+        grown = (names | {name} for name in columns if name not in names)
+        return (candidate for candidate in grown if not any(key <= candidate for key in keys))
+
+    seen, waiting = set(), deque()
+    for names in lowest:
+        while names and names not in seen:
+            yield names
+            seen.add(names)
+            waiting.append(names)
+            names = next(larger(names), None)
+    while waiting:
+        for names in larger(waiting.popleft()):
+            if names not in seen:
+                yield names
+                seen.add(names)
+                waiting.append(names)
+
+
+def _above(lowest: set[ColumnSet], failed: ColumnSet, columns: Sequence[str]) -> set[ColumnSet]:
+    """The smallest sets that are left once ``failed`` and its subsets are ruled out."""
+    kept = {names for names in lowest if not names <= failed}
+    by_excess = defaultdict(list)
+    for names in kept:
+        by_excess[names - failed].append(names)
+    grown = (names | {name} for names in lowest - kept for name in columns if name not in failed)
+    return kept | {names for names in grown if not any(other <= names for other in by_excess[names - failed])}
+
+
+def _count_border(
+    rows: DataFrame, total: int, min_uniqueness: float, undecided: set[ColumnSet]
+) -> Iterator[tuple[ColumnSet, int | None]]:
+    """Sets that decide all the given ones, each with its unique rows, or with None if it does not qualify."""
     at_best = _uniqueness_at_best(rows, total, undecided)
     promising = {names for names in undecided if at_best[names] >= min_uniqueness}
     # Repeats among some of the keys are repeats of the whole table, so a part of the keys can rule a set out.
     parts = {names: _MARGIN * (1 - min_uniqueness) / (1 - at_best[names]) for names in undecided - promising}
 
-    qualifying = {}
     while undecided:
         border = [*_largest(undecided - promising), *_smallest(undecided & promising)]
         shares = {names: min(max(parts.pop(names, 1), _ESTIMATED_SHARE), 1) for names in border}
         for names, counts in _count_keys(rows, total, shares).items():
             if (total - counts.repeated) / total < min_uniqueness:
+                yield names, None
                 undecided = {other for other in undecided if not other <= names}
             elif shares[names] == 1:
-                qualifying[names] = counts.once
+                yield names, counts.once
                 undecided = {other for other in undecided if not other >= names}
-    return qualifying
 
 
 def _uniqueness_at_best(rows: DataFrame, total: int, sets: Collection[ColumnSet]) -> dict[ColumnSet, float]:
@@ -105,26 +157,28 @@ def _count_in_one_scan(rows: DataFrame, shares: Mapping[ColumnSet, float]) -> di
     A key is shuffled as a 128-bit fingerprint, which is short however long its values are, and long enough that a
     collision is not to be expected in any table.
     """
-    bits = {name: 1 << place for place, name in enumerate(rows.columns)}
-    masks = {names: sum(bits[name] for name in names) for names in shares}
-    ranges = [{"mask": masks[names], "highest": int(share * 2**64) - 2**63 - 1} for names, share in shares.items()]
+    ranges = [
+        {"set_no": place, "has": [name in names for name in rows.columns], "highest": int(share * 2**64) - 2**63 - 1}
+        for place, (names, share) in enumerate(shares.items())
+    ]
     hashes, fingerprint = {}, {}
     for half in ("low", "high"):
-        hashes |= {f"{half}_{bit}": f"xxhash64('{half}_{bit}', {quoted(name)})" for name, bit in bits.items()}
-        fingerprint[half] = " ^ ".join(f"if(mask & {bit} > 0, {half}_{bit}, 0L)" for bit in bits.values())
+        own = {f"{half}_{place}": quoted(name) for place, name in enumerate(rows.columns)}
+        hashes |= {salt: f"xxhash64('{salt}', {value})" for salt, value in own.items()}
+        fingerprint[half] = " ^ ".join(f"if(has[{place}], {salt}, 0L)" for place, salt in enumerate(own))
     per_set = (
         spread_if_small(rows)
         .select(*named(**hashes))
-        .select("*", F.inline(constant_rows(ranges, "mask int, highest bigint")))
-        .select("mask", "highest", *named(**fingerprint))
+        .select("*", F.inline(constant_rows(ranges, "set_no int, has array<boolean>, highest bigint")))
+        .select("set_no", "highest", *named(**fingerprint))
         .filter("low <= highest")
-        .groupBy("mask", *fingerprint)
+        .groupBy("set_no", *fingerprint)
         .agg(*named(copies="count(*)"))
-        .groupBy("mask")
+        .groupBy("set_no")
         .agg(*named(once="count_if(copies = 1)", repeated="sum(if(copies > 1, copies, 0))"))
     )
-    found = {row.mask: KeyCounts(row.once, row.repeated) for row in per_set.collect()}
-    return {names: found.get(mask, KeyCounts()) for names, mask in masks.items()}
+    found = {row.set_no: KeyCounts(row.once, row.repeated) for row in per_set.collect()}
+    return {names: found.get(place, KeyCounts()) for place, names in enumerate(shares)}
 
 
 def _smallest(sets: Collection[ColumnSet]) -> list[ColumnSet]:

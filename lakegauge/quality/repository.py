@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import constant_rows, named
 from lakegauge.functions.times import DAY_MS, epoch_millis, period_number, time_of_millis
-from lakegauge.operators.upsert import latest_per_key, merge_latest
-from lakegauge.sources.versioned import VersionedTable
+from lakegauge.operators.upsert import latest_per_key
+from lakegauge.sources.appends import append_files, partition_folders
+from lakegauge.sources.tables import listing_of
 
 METRIC_COLUMNS = ("entity", "metric_instance", "metric_name", "metric_value")
 
 _KEY = ("subject_table", "result_ms", "tag_pairs")
 _TAG_FIELDS = "tag_key string, tag_value string"
-_PARTITION_MS = 28 * DAY_MS
+_METRIC_FIELDS = "entity string, metric_instance string, metric_name string, metric_value double"
+_SAVE_FIELDS = f"""save_id bigint, subject_table string, result_ms bigint,
+    tag_pairs array<struct<{_TAG_FIELDS}>>, metric_list array<struct<{_METRIC_FIELDS}>>"""
+
+_PERIOD = "period"
+_PERIOD_MS = 28 * DAY_MS
 
 
 @dataclass(frozen=True)
@@ -41,22 +47,41 @@ class Selection:
 
 
 class MetricsRepository:
-    """Results stored below ``path`` in four-week partitions, so a save rewrites only the periods it touches."""
+    """Results stored below ``path`` in four-week partitions.
+
+    A save only adds files, so it rewrites nothing and any number of jobs can save at once. Which save of a key counts
+    is decided on loading.
+    """
 
     def __init__(self, spark: SparkSession, path: str, format: str = "json"):
-        self._table = VersionedTable(spark, path, period_number("result_ms", _PARTITION_MS), format)
+        self._spark, self._path, self._format = spark, path, format
 
     def save(self, saves: DataFrame) -> None:
-        """Merge a batch of saves: a new key is added, and a known key has all its metrics replaced."""
-        merge_latest(self._table, _with_tag_sets(saves), _KEY, ["save_id"])
+        """Add a batch of saves: a new key is added, and a known key has all its metrics replaced."""
+        append_files(saves, self._path, _PERIOD, F.expr(period_number("result_ms", _PERIOD_MS)), self._format)
 
     def load(self, selection: Selection | None = None) -> DataFrame:
         """The stored metrics as a flat table. Periods outside the selection are not read."""
-        if selection is None:
-            return flatten(self._table.read())
-        first, last = (epoch_millis(moment) // _PARTITION_MS for moment in (selection.start, selection.end))
-        periods = {period for period in self._table.partitions() if first <= int(period) <= last}
-        return flatten(select_results(self._table.read(periods), selection))
+        saves = self._saves(selection)
+        return flatten(surviving_saves(select_results(saves, selection) if selection else saves))
+
+    def merge(self, since: datetime = datetime.min) -> DataFrame:
+        """Save what counts in the periods from ``since`` on again, in few files; return a plan to remove the others.
+
+        The repository holds the same before, while and after that plan is applied.
+        """
+        saves = self._saves(Selection(start=since))
+        self.save(surviving_saves(saves).repartitionByRange("result_ms", "subject_table", "save_id"))
+        return listing_of(self._spark, saves.inputFiles(), self._path)
+
+    def _saves(self, selection: Selection | None) -> DataFrame:
+        """All saves in the periods that the selection touches."""
+        folders = partition_folders(self._spark, self._path, _PERIOD)
+        if selection:
+            first, last = (epoch_millis(moment) // _PERIOD_MS for moment in (selection.start, selection.end))
+            folders = {period: folder for period, folder in folders.items() if first <= int(period) <= last}
+        paths = [f"{self._path}/{folder}" for folder in folders.values()]
+        return self._spark.read.format(self._format).schema(_SAVE_FIELDS).load(paths)
 
 
 def as_save(metrics: DataFrame, key: ResultKey) -> DataFrame:

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named, quoted
-from lakegauge.operators.joins import join_per_key, with_new_keys
+from lakegauge.operators.combine import stack
+from lakegauge.operators.increments import unrecorded_rows
+from lakegauge.operators.joins import join_null_safe, join_per_key, with_new_keys
+from lakegauge.operators.upsert import latest_per_key
 from lakegauge.quality.analysis import OCCURRENCES
 from lakegauge.quality.checks import SUCCESS, Check, verify
 from lakegauge.quality.keys import repeated_keys
 from lakegauge.quality.metrics import Size
+from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.split import SplitOutput
 from lakegauge.sources.versioned import VersionedTable
 
@@ -35,7 +39,8 @@ class DeliveryGate:
     """Publishes the deliveries that pass a check and holds the others back whole.
 
     Verdicts and rows are stored below ``root``. A delivery is judged and stored once, so the gate can be run again,
-    or on a table that has grown, without publishing a row twice.
+    or on a table that has grown, without publishing a row twice. Rows that come for a delivery after that were not
+    part of what was judged. They are held back, and the report counts them as ``late_rows``.
     """
 
     def __init__(self, spark: SparkSession, root: str, check: Check, delivery: str = "delivery_id"):
@@ -45,15 +50,25 @@ class DeliveryGate:
 
     def admit(self, rows: DataFrame) -> None:
         """Record the verdict on each new delivery, and only then store its rows."""
-        self.verdicts.append(self._verdicts(self._not_in(rows, self.verdicts)))
-        statuses = self.verdicts.read().select(self._delivery, *named(_held=f"check_status != '{SUCCESS}'"))
-        routed = join_per_key(self._not_in(rows, self.output.table), statuses, [self._delivery])
-        self.output.append(routed, F.col("_held"), columns=rows.columns)
+        delivery, stored = [self._delivery], self.output.table
+        with scratch_scope(rows.sparkSession):
+            arrived = unrecorded_rows(rows, stored.read(), delivery) if stored.exists() else rows
+            unjudged = with_new_keys(rows, stored.read(), delivery) if stored.exists() else rows
+            # A delivery whose rows a stop kept from being stored is judged again, as it may have grown meanwhile.
+            admission = self.verdicts.current.number
+            self.verdicts.append(self._verdicts(unjudged).withColumn("admission", F.lit(admission)))
+            passed = self.verdicts.read().filter(f"admission = {admission} AND check_status = '{SUCCESS}'")
+            routed = join_per_key(arrived, passed.select(*delivery, *named(_passed="true")), delivery, "left")
+            self.output.append(routed, F.isnull("_passed"), columns=rows.columns)
 
     def report(self) -> DataFrame:
-        """Each delivery's verdict with the rows it has in the published table."""
-        published = self.output.accepted().groupBy(self._delivery).agg(*named(published_rows="count(*)"))
-        return self.verdicts.read().join(published, self._delivery, "left").fillna({"published_rows": 0})
+        """Each delivery's verdict, with the rows that it has in the published table and those that came late."""
+        delivery = [self._delivery]
+        both = stack([self.output.accepted().select(*delivery, *named(_published="true")), self.output.rejected()])
+        counts = both.groupBy(*delivery).agg(*named(published_rows="count(_published)", _stored="count(*)"))
+        verdicts = latest_per_key(self.verdicts.read(), delivery, ["admission"]).drop("admission")
+        report = join_null_safe(verdicts, counts, delivery, "left").fillna({"published_rows": 0})
+        return report.withColumn("late_rows", F.expr("nvl(_stored - row_count, 0)")).drop("_stored")
 
     def _verdicts(self, rows: DataFrame) -> DataFrame:
         # The size is measured along with the check, as a last constraint that always holds.
@@ -66,6 +81,3 @@ class DeliveryGate:
                 failed_constraints=f"array_join(sort_array({failing}), ',')",
             )
         )
-
-    def _not_in(self, rows: DataFrame, table: VersionedTable) -> DataFrame:
-        return with_new_keys(rows, table.read(), [self._delivery]) if table.exists() else rows

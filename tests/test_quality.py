@@ -26,6 +26,7 @@ from lakegauge.quality import (
     measure,
     verify,
 )
+from lakegauge.quality.catalog import verify_catalog
 from lakegauge.quality.incremental import KeyLedger, RunningProfile
 from lakegauge.quality.key_search import discover_keys
 from lakegauge.quality.queries import SPRING_IN_PRODUCTION, load_metrics, save_metrics
@@ -33,6 +34,7 @@ from lakegauge.quality.repository import MetricsRepository, ResultKey, Selection
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
 from lakegauge.sources.split import SplitOutput
 from lakegauge.sources.tables import load_table
+from lakegauge.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_rows, executed_plan, stop_at_commit
 
 NAN = float("nan")
@@ -114,6 +116,47 @@ def test_a_json_repository_ignores_order_repeats_and_stops(spark, odd_dir, tmp_p
     assert_matches_sql(repository.load(SPRING_IN_PRODUCTION).drop("save_id", "result_ms"), load_metrics, odd_dir)
 
 
+def test_a_save_rewrites_nothing_and_a_merge_plans_the_removal_of_what_it_gathered(spark, tmp_path):
+    repository, files = MetricsRepository(spark, str(tmp_path)), []
+    for size, name in enumerate("abca"):
+        repository.save(as_save(analyze(spark.range(size), [Size()]), ResultKey(name, datetime(2025, 5, 1))))
+        files.append(set(tmp_path.rglob("*.json")))
+    assert files[0] < files[1] < files[2] < files[3]
+    assert all(len(file.read_text().splitlines()) == 1 for file in files[3])
+    planned = {tmp_path / row.object_path for row in repository.merge().collect()}
+    assert planned == files[3]
+    for file in planned:
+        file.unlink()
+    assert_rows(repository.load().select("subject_table", "metric_value"), [("a", 3.0), ("b", 1.0), ("c", 2.0)])
+    assert len(list(tmp_path.rglob("*.json"))) == 1
+
+
+def test_a_catalog_of_any_size_is_measured_in_batches_and_judged_as_a_whole(spark):
+    rules = spark.range(12_000).selectExpr(
+        "id AS rule_id",
+        "if(id < 6000, 'a', 'b') AS check_name",
+        "'Error' AS check_level",
+        "'ContainedIn' AS metric_name",
+        "array('digit') AS column_names",
+        "array(string(id % 5)) AS allowed_values",
+        "if(id = 11999, 0.2D, 0.1D) AS min_value",
+        "double(NULL) AS max_value",
+    )
+    results = verify_catalog(spark.range(10).selectExpr("string(id) AS digit"), rules, metrics_per_query=2)
+    assert_rows(
+        results.groupBy("check_name", "check_status", "constraint_status").count(),
+        [("a", "Success", "Success", 6000), ("b", "Error", "Success", 5999), ("b", "Error", "Failure", 1)],
+    )
+
+
+def test_a_running_profile_takes_later_parts_of_a_day_and_each_row_once(spark, odd_dir, tmp_path):
+    prices = load_table(spark, odd_dir, "prices").withColumn("arrival_day", F.to_date("received_at"))
+    profile = RunningProfile(spark, str(tmp_path), PRICE_PROFILE, "arrival_day")
+    for part in (prices.filter("product_id < 5").distinct(), prices.filter("product_id > 8"), prices, prices):
+        profile.add(part)
+    assert_matches_sql(profile.read(), queries.incremental_profile, odd_dir)
+
+
 def test_a_running_profile_takes_days_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path):
     prices = load_table(spark, odd_dir, "prices").withColumn("arrival_day", F.to_date("received_at"))
 
@@ -142,8 +185,18 @@ def test_a_ledger_counts_nothing_twice_after_a_stop_that_follows_merging_its_fol
     assert_rows(ledger.changes(), [(0, 3, 3, 3), (1, 3, 1, -1), (2, 3, 1, 0)])
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_key_search_finds_what_counting_every_set_finds(spark, seed):
+def test_a_ledger_by_date_keeps_few_folders_per_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakegauge.quality.incremental.MAX_PARTITION_FOLDERS", 1)
+    ledger = KeyLedger(spark, str(tmp_path), ["id"], "batch", partition_by="id % 2")
+    for batch in range(3):
+        ledger.add_next(spark.range(batch, batch + 3), batch)
+    assert_rows(ledger.changes(), [(0, 3, 3, 3), (1, 3, 1, -1), (2, 3, 1, 0)])
+    assert len(VersionedTable(spark, str(tmp_path / "sightings")).current.folders) == 2
+
+
+@pytest.mark.parametrize(("seed", "sets_per_step"), [(0, 512), (1, 512), (2, 512), (3, 6)])
+def test_key_search_finds_what_counting_every_set_finds(spark, monkeypatch, seed, sets_per_step):
+    monkeypatch.setattr("lakegauge.quality.key_search._SETS_PER_STEP", sets_per_step)
     rng, names = random.Random(seed), "abcde"
     widths = rng.sample([2, 8, 8, 40, 40, 200], len(names))
     rows = [tuple(rng.randrange(width) or None for width in widths) for _ in range(200)]
@@ -173,6 +226,12 @@ def test_a_wrong_estimate_does_not_change_the_keys_that_are_found(spark, monkeyp
     assert_rows(discover_keys(rows), expected)
 
 
+def test_key_search_on_a_table_too_wide_to_list_its_column_sets(spark):
+    coarse = [f"id % {2 + place % 3} AS coarse_{place}" for place in range(37)]
+    rows = spark.range(600).selectExpr("id % 60 AS a", "id div 60 AS b", "id AS c", *coarse)
+    assert_rows(discover_keys(rows), [("c", 1, 600, 1.0), ("a,b", 2, 600, 1.0)])
+
+
 def test_key_search_takes_nan_and_signed_zero_as_single_values(spark, empty_dir):
     rows = spark.createDataFrame([(NAN, 0.0, 1), (NAN, -0.0, 2)], "a double, b double, c int")
     assert_rows(discover_keys(rows), [("c", 1, 2, 1.0)])
@@ -201,6 +260,24 @@ def test_the_gate_publishes_no_row_twice_and_none_before_its_verdict(spark, medi
     assert stored.exceptAll(prices).isEmpty() and prices.exceptAll(stored).isEmpty()
 
 
+def test_the_gate_holds_back_what_comes_after_a_verdict_and_judges_again_after_a_stop(spark, tmp_path):
+    gate = DeliveryGate(spark, str(tmp_path), Check("c", ERROR).is_non_negative("price"))
+
+    def admit(*rows: tuple) -> None:
+        gate.admit(spark.createDataFrame(list(rows), "delivery_id bigint, price int"))
+
+    admit((1, 5))
+    with stop_at_commit(2):
+        admit((2, 5))
+    for _ in range(2):
+        admit((1, 5), (1, 5), (1, -1), (2, 5), (2, -1), (3, 5))
+    admit((3, 6))
+    assert_rows(gate.output.accepted(), [(1, 5), (3, 5)])
+    assert_rows(gate.output.rejected(), [(1, 5), (1, -1), (2, 5), (2, -1), (3, 6)])
+    report = gate.report().select("delivery_id", "check_status", "row_count", "published_rows", "late_rows")
+    assert_rows(report, [(1, "Success", 1, 1, 2), (2, "Error", 2, 0, 0), (3, "Success", 1, 1, 1)])
+
+
 def test_merging_prices_ignores_order_repeats_and_stops(spark, odd_dir, tmp_path):
     prices, curated = load_table(spark, odd_dir, "prices"), CuratedPrices(spark, str(tmp_path))
     curated.merge(prices.filter(f"NOT {queries.IS_EARLIER_ROW}"))
