@@ -39,7 +39,7 @@ def follow_key_uniqueness(spark: SparkSession, feed: Feed, root: str) -> Version
     in the executors' state, and a batch adds only its changes to the totals.
     """
     table = VersionedTable(spark, f"{root}/table")
-    ledger = KeyLedger(spark, f"{root}/keys", PRICE_KEY, period="batch_no", by=["store"])
+    ledger = KeyLedger(spark, f"{root}/keys", PRICE_KEY, period="batch_no", by=["store"], partition_by="collected_on")
 
     def write(rows: DataFrame, batch: Batch) -> None:
         ledger.add_next(rows, batch.number)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegauge.sources.scratch import stored_briefly
+from lakegauge.sources.scratch import scratch_scope, stored_briefly
 from lakegauge.sources.versioned import Batch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,7 +32,7 @@ class Feed:
         # A stream cannot start from a single file, but it can from a pattern, which matches a file or a folder alike.
         parent, name = posixpath.split(self.path.rstrip("/"))
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(posixpath.join(parent, "{" + name + "}"))
+        return reader.parquet(posixpath.join(parent, "{" + name + "}"), recursiveFileLookup=True)
 
 
 def run_stream(rows: DataFrame, feed: Feed, root: str, write: BatchWriter, output_mode: str = "append") -> None:
@@ -46,7 +46,8 @@ def run_stream(rows: DataFrame, feed: Feed, root: str, write: BatchWriter, outpu
     def write_batch(batch_rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint, whose batches count from 0 again, has another.
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch_rows, Batch(stream or checkpoint, number))
+        with scratch_scope(rows.sparkSession):
+            write(batch_rows, Batch(stream or checkpoint, number))
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     with _state_on_disk(rows.sparkSession):

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
-from lakegauge.functions.times import MINUTE_MS, period_number
+from lakegauge.functions.times import DAY_MS, MINUTE_MS, period_number
 from lakegauge.operators.upsert import apply_changes
-from lakegauge.sources.scratch import stored_briefly
+from lakegauge.sources.scratch import materialize, stored_briefly
 from lakegauge.sources.versioned import Batch, VersionedTable
 from lakegauge.streaming.runner import Feed, run_stream, run_updates
 from lakegauge.telemetry.events import LOG_SCHEMA, TASK_SUCCEEDED, first_line, parse_lines
 from lakegauge.telemetry.facts import counter_sums
 
-# Bursts are spread over this many folders by host, and a batch rewrites only those of the hosts that had failures.
-HOST_BUCKETS = 16
-
 # Stages and tasks are stored by the hour in which the stream first saw them. They change only while they are young,
 # so a batch rewrites the last hour or two however long the table has grown.
 FIRST_SEEN = "first_seen_hour"
@@ -73,23 +70,30 @@ def follow_open_tasks(spark: SparkSession, feed: Feed, root: str) -> VersionedTa
     return table
 
 
-def follow_failure_bursts(
-    spark: SparkSession, feed: Feed, root: str, gap_ms: int = 5 * MINUTE_MS, buckets: int = HOST_BUCKETS
-) -> VersionedTable:
+def follow_failure_bursts(spark: SparkSession, feed: Feed, root: str, gap_ms: int = 5 * MINUTE_MS) -> VersionedTable:
     """Keep each host's bursts: two or more unsuccessful tasks, each ending less than ``gap_ms`` after the one before.
 
     Time is cut into slots of ``gap_ms``. All failures in a slot belong to one burst, so the state is one row per host,
-    slot and run, however many tasks fail. A late failure can unite bursts, so those of its host are derived anew.
+    slot and run, however many tasks fail. Slots and bursts are stored by day. A batch derives anew only the bursts that
+    hold one of its failures, and reads and rewrites only the days that those span, however late a failure comes.
     """
-    bucket = f"pmod(xxhash64(host), {buckets:d})"
-    table, slots = VersionedTable(spark, f"{root}/table", bucket), VersionedTable(spark, f"{root}/slots", bucket)
+    slots_per_day = max(DAY_MS // gap_ms, 1)
+    first_slot = period_number("first_ms", gap_ms)
+    slots = VersionedTable(spark, f"{root}/slots", period_number("slot", slots_per_day))
+    table = VersionedTable(spark, f"{root}/table", period_number(first_slot, slots_per_day))
 
     def write(failures: DataFrame, batch: Batch) -> None:
         with stored_briefly(_per_slot(failures), spark) as arrived:
             touched = slots.partitions_of(arrived)
             merged = _per_slot(slots.read(touched).unionByName(arrived)) if slots.exists() else arrived
             slots.replace(merged, touched, batch)
-        table.replace(_bursts(slots.read(touched), gap_ms), touched, batch)
+            members = _slots_of_changed_bursts(slots, arrived, gap_ms)
+        days = slots.partitions_of(members)
+        bursts = _bursts(members)
+        if table.exists():
+            earlier = table.read(days).withColumn("slot", F.expr(first_slot))
+            bursts = bursts.unionByName(earlier.join(members, ["host", "slot"], "left_anti").drop("slot"))
+        table.replace(bursts, days, batch)
 
     failures = (
         feed.read(spark, _TASK_OUTCOMES)
@@ -114,19 +118,30 @@ def _per_slot(failures: DataFrame) -> DataFrame:
     return failures.groupBy("host", "slot", "execution_id").agg(*named(**_SPAN))
 
 
-def _bursts(slots: DataFrame, gap_ms: int) -> DataFrame:
+def _slots_of_changed_bursts(slots: VersionedTable, arrived: DataFrame, gap_ms: int) -> DataFrame:
+    """The stored rows, with a ``burst_no``, of the bursts in which something arrived.
+
+    A further day is read only if one of those bursts reaches its edge.
+    """
+    members, days = arrived, None
+    while True:
+        beside = slots.partitions_of(members.select(F.expr("explode(array(slot - 1, slot, slot + 1)) AS slot")))
+        if beside & slots.partitions() == days:
+            return members
+        days = beside & slots.partitions()
+        numbered = _numbered(slots.read(days), gap_ms)
+        changed = numbered.join(arrived, ["host", "slot"], "left_semi").select("host", "burst_no").distinct()
+        members = materialize(slots.read(days).join(numbered.join(changed, ["host", "burst_no"]), ["host", "slot"]))
+
+
+def _numbered(slots: DataFrame, gap_ms: int) -> DataFrame:
     # A host has one row per slot here, so the clock bounds this window.
     in_time = Window.partitionBy("host").orderBy("slot")
     is_new_burst = (F.col("first_ms") - F.lag("last_ms").over(in_time) >= gap_ms).cast("int")
-    numbered = (
-        slots.groupBy("host", "slot")
-        .agg(*named(**_SPAN))
-        .select("host", "slot", F.coalesce(F.sum(is_new_burst).over(in_time), F.lit(0)).alias("burst_no"))
-    )
-    return (
-        slots.join(numbered, ["host", "slot"])
-        .groupBy("host", "burst_no")
-        .agg(*named(**_SPAN, runs="count(DISTINCT execution_id)"))
-        .filter("failures >= 2")
-        .drop("burst_no")
-    )
+    spans = slots.groupBy("host", "slot").agg(*named(**_SPAN))
+    return spans.select("host", "slot", F.coalesce(F.sum(is_new_burst).over(in_time), F.lit(0)).alias("burst_no"))
+
+
+def _bursts(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("host", "burst_no").agg(*named(**_SPAN, runs="count(DISTINCT execution_id)"))
+    return totals.filter("failures >= 2").drop("burst_no")

@@ -1,13 +1,16 @@
 """Each stream gives its batch result when rows come in many batches, with a stop between a batch's commits."""
 
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lakegauge.functions.times import DAY_MS
 from lakegauge.sources.tables import table_path
+from lakegauge.sources.versioned import VersionedTable
 from lakegauge.streaming import queries
 from lakegauge.streaming.loading import follow_check_results
 from lakegauge.streaming.quality import follow_daily_metrics, follow_key_uniqueness
@@ -15,7 +18,7 @@ from lakegauge.streaming.runner import Feed
 from lakegauge.streaming.telemetry import FIRST_SEEN, follow_failure_bursts, follow_open_tasks, follow_stage_progress
 from lakegauge.warehouse.queries import scratch_warehouse
 from lakegauge.warehouse.tables import CHECK_RESULTS
-from tests.support import assert_matches_sql, assert_rows, stop_at_commit
+from tests.support import assert_matches_sql, assert_rows, stop_at_commit, table, unreadable
 
 PARTS = 3
 
@@ -28,18 +31,18 @@ def short_hours(monkeypatch):
 
 def run_disturbed(job: Callable[[Feed], object], source: str, folder: Path, stopped_commit: int):
     """Deliver a table in parts, stop the job at one of its commits, and restart it when the last part is there."""
-    table, feed = pq.read_table(source), Feed(str(folder), files_per_batch=1)
+    rows, feed = pq.read_table(source), Feed(str(folder), files_per_batch=1)
     folder.mkdir()
     for part in range(PARTS):
         if part == PARTS - 1:
             with stop_at_commit(stopped_commit):
                 job(feed)
-        pq.write_table(table.take(list(range(part, len(table), PARTS))), folder / f"part-{part}.parquet")
+        pq.write_table(rows.take(list(range(part, len(rows), PARTS))), folder / f"part-{part}.parquet")
     return job(feed)
 
 
 @pytest.mark.parametrize(
-    ("follow", "table", "query", "stopped_commit"),
+    ("follow", "source", "query", "stopped_commit"),
     [
         (follow_daily_metrics, "prices", queries.stream_quality_metrics, 2),
         (follow_key_uniqueness, "prices", queries.stream_key_uniqueness, 4),
@@ -51,12 +54,12 @@ def run_disturbed(job: Callable[[Feed], object], source: str, folder: Path, stop
     ],
 )
 def test_batches_stops_and_replays_do_not_change_the_result(
-    spark, odd_dir, tmp_path, follow, table, query, stopped_commit
+    spark, odd_dir, tmp_path, follow, source, query, stopped_commit
 ):
     def job(feed: Feed):
         return follow(spark, feed, str(tmp_path / "job")).read().drop(FIRST_SEEN)
 
-    result = run_disturbed(job, table_path(odd_dir, table), tmp_path / "feed", stopped_commit)
+    result = run_disturbed(job, table_path(odd_dir, source), tmp_path / "feed", stopped_commit)
     assert_matches_sql(result, query, odd_dir)
 
     # Without Spark's record of the last batch, as after a stop just before it was written, that batch comes again.
@@ -88,3 +91,40 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
 
     assert_rows(bursts_after(0, 0, 300_000, 599_998, 900_000), [("h", 0, 0, 2, 1), ("h", 300_000, 599_998, 2, 1)])
     assert_rows(bursts_after(1), [("h", 0, 599_998, 5, 2)])
+
+
+def test_a_very_late_failure_costs_only_the_days_of_its_burst(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+
+    def bursts_after(*finish_times: int) -> VersionedTable:
+        rows = table("finish_time", *zip(finish_times), execution_id="run", host="h", successful=False)
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "feed" / f"{finish_times[0]}.parquet")
+        return follow_failure_bursts(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "job"))
+
+    noon = DAY_MS // 2
+    # One burst on day 0, one from day 1 to day 3, and one on day 4.
+    chain = range(2 * DAY_MS - 200_000, 3 * DAY_MS + 1, 200_000)
+    bursts = bursts_after(noon, noon, *chain, 4 * DAY_MS + noon, 4 * DAY_MS + noon)
+    slots = VersionedTable(spark, str(tmp_path / "job" / "slots"))
+    unrelated = {file for stored in (bursts, slots) for file in stored.read(["0", "4"]).inputFiles()}
+    with unreadable(unrelated):
+        bursts_after(3 * DAY_MS + 7, 9 * DAY_MS + noon)
+    assert unrelated < {*bursts.read().inputFiles(), *slots.read().inputFiles()}
+    expected = [(noon, noon, 2), (chain[0], 3 * DAY_MS + 7, len(chain) + 1), (4 * DAY_MS + noon, 4 * DAY_MS + noon, 2)]
+    assert_rows(bursts.read().select("first_ms", "last_ms", "failures"), expected)
+
+
+def test_a_very_late_price_costs_only_its_own_day(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+
+    def totals_after(*days: int):
+        rows = table("collected_on", *((date(2025, 3, day),) for day in days), product_id=1, store="a")
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "feed" / f"{len(days)}.parquet")
+        return follow_key_uniqueness(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "job")).read()
+
+    totals_after(1, 2, 3)
+    sightings = VersionedTable(spark, str(tmp_path / "job" / "keys" / "sightings"))
+    unrelated = set(sightings.read(["2025-03-02", "2025-03-03"]).inputFiles())
+    with unreadable(unrelated):
+        assert_rows(totals_after(1, 20), [("a", 5, 4, 3, 0.6)])
+    assert unrelated < set(sightings.read().inputFiles())
