@@ -9,6 +9,7 @@ from lakegauge.operators.gaps import calendar_gaps
 from lakegauge.operators.joins import join_per_key
 from lakegauge.operators.ordered import OrderedGroups, group_sum, sum_before
 from lakegauge.operators.quantiles import exact_quantiles, median
+from lakegauge.quality.consistency import minority_values
 
 
 def freshness(prices: DataFrame) -> DataFrame:
@@ -60,3 +61,15 @@ def outliers(prices: DataFrame, factor: float = 8) -> DataFrame:
         .withColumn("direction", F.when(price > factor * usual, "high").when(usual > factor * price, "low"))
         .filter("direction IS NOT NULL")
     )
+
+
+def unusual_product_ids(prices: DataFrame, placeholder: int = 0, min_stores: int = 3) -> DataFrame:
+    """Every id that a product name came with besides its usual one, and the ``finding`` on it.
+
+    Stores do not misread an id in the same way. One that ``min_stores`` of them agree on is a second product with a
+    ``shared_name``; any other but the ``placeholder`` was ``misread``.
+    """
+    unusual = minority_values(prices, "product_name", "product_id", "store").withColumnRenamed("sources", "stores")
+    of_real_id = F.when(F.col("stores") >= min_stores, "shared_name").otherwise("misread")
+    finding = F.when(F.col("product_id") == placeholder, "placeholder").otherwise(of_real_id)
+    return unusual.withColumn("finding", finding)

@@ -16,6 +16,7 @@ from lakegauge.quality import consistency, keys, sketches
 from lakegauge.quality.analysis import measure
 from lakegauge.quality.catalog import verify_catalog
 from lakegauge.quality.checks import ERROR
+from lakegauge.quality.dependence import pairwise_dependence
 from lakegauge.quality.incremental import RunningProfile
 from lakegauge.quality.key_search import discover_keys
 from lakegauge.quality.metrics import NonNegative
@@ -93,6 +94,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_prices(spark, data_dir))
 
 
+def column_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the describing columns of the prices tell about each other, pair by pair."""
+    columns = ["collected_on", "delivery_id", "product_id", "product_name", "store"]
+    return pairwise_dependence(_prices(spark, data_dir), columns)
+
+
 def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivery at error level and publish only those that pass; return the verdicts."""
     gate = DeliveryGate(spark, scratch_folder(spark, "gate"), replace(PRICE_CHECK, level=ERROR))
@@ -147,8 +154,8 @@ def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misread_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that were delivered for a product name in place of its usual one, placeholders included."""
-    return consistency.minority_values(_prices(spark, data_dir), "product_name", "product_id")
+    """The ids beside a product name's usual one, each found to be misread, a placeholder or a second product's."""
+    return monitors.unusual_product_ids(_prices(spark, data_dir))
 
 
 def discover_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

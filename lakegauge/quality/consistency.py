@@ -7,14 +7,14 @@ from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 
 
-def minority_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+def minority_values(rows: DataFrame, key: str, value: str, source: str) -> DataFrame:
     """Where ``key`` should determine ``value``: every pair whose value is not the one that most of the key's rows have.
 
-    The result adds the pair's ``row_count``, the ``usual_value``, which is the least on ties, and its ``usual_rows``.
-    Rows with a null on either side are left out.
+    The result adds the pair's ``row_count`` and its different ``sources``, the ``usual_value``, which is the least on
+    ties, and its ``usual_rows``. Rows with a null key or value are left out.
     """
     counted = rows.dropna(subset=[quoted(key), quoted(value)]).groupBy(quoted(key), quoted(value))
-    pairs = materialize(counted.agg(*named(row_count="count(*)")))
+    pairs = materialize(counted.agg(*named(row_count="count(*)", sources=f"count(DISTINCT {quoted(source)})")))
     return join_per_key(pairs, _usual_values(pairs, key, value), [key]).filter(f"{quoted(value)} != usual_value")
 
 

@@ -12,6 +12,7 @@ from lakegauge.quality.repository import MetricsRepository, Selection, flatten,
 from lakegauge.sources.history import append_history, append_new_runs, read_history
 from lakegauge.sources.scratch import scratch_folder
 from lakegauge.sources.tables import load_table, table_path
+from lakegauge.warehouse.reconcile import without_repeated_loads
 
 SAVE_BATCHES = 3
 SPRING_IN_PRODUCTION = Selection({"env": "prod"}, start=datetime(2025, 4, 1), end=datetime(2025, 6, 1))
@@ -43,10 +44,10 @@ def recorded_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the check history with the purged runs that the warehouse still has, and return it."""
+    """Rebuild the check history with the purged runs that the warehouse still has, each once, and return it."""
     history = scratch_folder(spark, "history")
     append_history(recorded_checks(spark, data_dir), history)
-    append_new_runs(load_table(spark, data_dir, "warehouse_checks"), history)
+    append_new_runs(without_repeated_loads(load_table(spark, data_dir, "warehouse_checks")), history)
     return read_history(spark, history)
 
 
