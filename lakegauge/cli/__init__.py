@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from lakegauge.cli import data, lake, quality, telemetry
 from lakegauge.cli.commands import build_parser
-from lakegauge.session import STANDARD_SETTINGS, build_session, object_store_settings
+from lakegauge.session import STANDARD_SETTINGS, build_session, event_log_settings, object_store_settings
 
 COMMANDS = (*data.COMMANDS, *quality.COMMANDS, *telemetry.COMMANDS, *lake.COMMANDS)
 
@@ -17,5 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = {
         **(STANDARD_SETTINGS if args.standard_tuning else {}),
         **(object_store_settings(args.s3_endpoint) if args.s3_endpoint else {}),
+        **(event_log_settings(args.event_log_dir) if args.event_log_dir else {}),
     }
-    args.job(build_session(f"lakegauge {args.command}", settings) if args.needs_spark else None, args)
+    app_name = args.app_name or f"lakegauge {args.command}"
+    args.job(build_session(app_name, settings) if args.needs_spark else None, args)

@@ -52,7 +52,7 @@ RECORDING = (
     option("--zone", "the lake folder for metrics and histories", required=True, type=MetricsZone),
     option("--subject-table", "the table that the run is about", default=SUBJECT_TABLE),
     option("--run-id", "the run's id; give the same one when retrying (default: a new one)"),
-    option("--run-time", "the run's time in ISO form (default: now)", type=datetime.fromisoformat),
+    option("--run-time", "the time of a new run in ISO form (default: now)", type=datetime.fromisoformat),
 )
 
 WAREHOUSE = (
@@ -82,6 +82,8 @@ def build_parser(commands: Iterable[Command]) -> ArgumentParser:
     parser = ArgumentParser("lakegauge", description="Data quality, job telemetry and lake upkeep on Spark.")
     parser.add_argument("--s3-endpoint", help="the URL of the S3-compatible store behind s3a:// paths")
     parser.add_argument("--standard-tuning", action="store_true", help="start the session with the standard settings")
+    parser.add_argument("--event-log-dir", help="an existing folder to which the application writes its event log")
+    parser.add_argument("--app-name", help="the Spark application's name (default: lakegauge and the command)")
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for job, options, needs_spark in commands:
         chosen = choices.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)

@@ -36,10 +36,10 @@ _STREAMS = {
 }
 
 
-@command(*_EXTRACT)
+@command(*_EXTRACT, option("--header", "the source's columns (default: those of its first header)", nargs="+"))
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Replace a folder with some columns of raw CSV, and log the source's inferred schema."""
-    extract_columns(spark, args.source, args.target, args.columns)
+    extract_columns(spark, args.source, args.target, args.columns, args.header)
 
 
 @command(*_EXTRACT, *RECORDING, *WAREHOUSE)

@@ -2,17 +2,21 @@
 
 from argparse import Namespace
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.cli.commands import RECORDING, WAREHOUSE, command, option, run_of, warehouse_of
+from lakegauge.cli.commands import RECORDING, WAREHOUSE, assignment, command, option, run_of, warehouse_of
+from lakegauge.lake.catalog import write_plan
 from lakegauge.plans import quality
 from lakegauge.prices.rules import PRICE_CHECK, PRICE_COLUMNS, PRICE_KEY, PRICE_PROFILE, PRICE_SUITE
 from lakegauge.quality.catalog import catalog_checks
 from lakegauge.quality.checks import ERROR, Suite
 from lakegauge.quality.incremental import RunningProfile
 from lakegauge.quality.metrics import Size
+from lakegauge.quality.references import Link
+from lakegauge.quality.repository import MetricsRepository
 from lakegauge.quality.screening import DeliveryGate, quarantine_rows
 from lakegauge.sources.csv import read_csv, read_records
 from lakegauge.sources.history import read_history
@@ -52,6 +56,19 @@ def check(spark: SparkSession, args: Namespace) -> None:
     quality.require_no_errors(quality.check_table(_rows(spark, args), _suite(spark, args), run_of(args), args.zone))
 
 
+@command(
+    option("links", "child.column=parent.column for each link", nargs="+", type=assignment),
+    option("--table", "name=path of a Parquet table", action="append", required=True, type=assignment),
+    option("--quarantine", "the folder for each child table's orphans", required=True),
+    *RECORDING,
+)
+def check_references(spark: SparkSession, args: Namespace) -> None:
+    """Check that keys exist in the tables that they refer to, quarantine the orphans and record the results."""
+    tables = {name: read_history(spark, path) for name, path in args.table}
+    links = [Link.between(*ends) for ends in args.links]
+    quality.check_references(tables, links, args.quarantine, run_of(args), args.zone)
+
+
 @command(*_LOAD)
 def load_checks(spark: SparkSession, args: Namespace) -> None:
     """Append the check runs that the warehouse lacks."""
@@ -71,6 +88,16 @@ def publish_quality(spark: SparkSession, args: Namespace) -> None:
     quality.publish_quality(_rows(spark, args), _suite(spark, args), run_of(args), args.zone, warehouse)
 
 
+@command(
+    RECORDING[0],
+    option("--plans", "the folder to which the removal plan is written", required=True),
+    option("--since", "merge results from this time on", type=datetime.fromisoformat, default=datetime.min),
+)
+def merge_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Gather the repository's many small files into few, and plan the removal of the small ones."""
+    write_plan(MetricsRepository(spark, args.zone.repository).merge(args.since), f"{args.plans}/merged_metrics")
+
+
 @command(*_DELIVERIES)
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Publish the deliveries that pass the price check, and hold the others back."""
@@ -85,7 +112,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 @command(*_DELIVERIES)
 def update_profile(spark: SparkSession, args: Namespace) -> None:
-    """Add whole days of newly received prices to the running profile, and show its latest days."""
+    """Add the prices that the running profile does not have yet, and show its latest days."""
     running = RunningProfile(spark, args.root, PRICE_PROFILE, period="arrival_day")
     running.add(read_history(spark, args.prices).withColumn("arrival_day", F.to_date("received_at")))
     running.read().orderBy(F.desc("arrival_day")).show()
@@ -101,7 +128,18 @@ def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
 def _suite(spark: SparkSession, args: Namespace) -> Suite:
     if args.rules is None:
         return PRICE_SUITE
-    return Suite(args.subject_table, [Size()], list(catalog_checks(spark.read.parquet(args.rules)).values()))
-
-
-COMMANDS = (profile, check, load_checks, repair_checks, publish_quality, gate, quarantine, update_profile)
+    return Suite(args.subject_table, [Size()], catalog_checks(spark.read.parquet(args.rules)))
+
+
+COMMANDS = (
+    profile,
+    check,
+    check_references,
+    load_checks,
+    repair_checks,
+    publish_quality,
+    merge_metrics,
+    gate,
+    quarantine,
+    update_profile,
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.cli.commands import RECORDING, WAREHOUSE, assignment, command, option, run_of, warehouse_of
 from lakegauge.operators.conform import TableSpec
-from lakegauge.plans import telemetry
+from lakegauge.plans import logged, telemetry
 from lakegauge.telemetry.events import of_finished_applications, read_event_logs
 from lakegauge.warehouse.loading import reload_tables, require_loaded
 from lakegauge.warehouse.tables import TELEMETRY_TABLES
@@ -46,7 +46,7 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     """Reload warehouse tables from their histories. Fails, after trying all of them, if any could not be."""
     outcomes = reload_tables(args.manifest, warehouse_of(spark, args))
     for outcome in outcomes:
-        print(outcome.table_name, outcome.load_status, outcome.load_error or "")
+        print(outcome.table_name, outcome.load_status, outcome.load_error or f"{outcome.rejected_rows} rows rejected")
     require_loaded(outcomes)
 
 
@@ -56,9 +56,21 @@ def publish_telemetry(spark: SparkSession, args: Namespace) -> None:
     telemetry.publish_telemetry(_log(spark, args), args.job_group, run_of(args), args.zone, warehouse_of(spark, args))
 
 
+@command(
+    option("staging", f"the staging root, whose folder {logged.LOG_FOLDER} applications log to"),
+    option("store", "the store's root"),
+    *RECORDING,
+    *WAREHOUSE,
+)
+def publish_logs(spark: SparkSession, args: Namespace) -> None:
+    """Mirror staged event logs into the store, and publish all work in them."""
+    warehouse = warehouse_of(spark, args)
+    logged.publish_staged_logs(args.staging, args.store, run_of(args), args.zone, warehouse, args.s3_endpoint)
+
+
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     log = read_event_logs(spark, args.logs)
     return of_finished_applications(log) if args.only_finished else log
 
 
-COMMANDS = (measure_workload, record_telemetry, reload, publish_telemetry)
+COMMANDS = (measure_workload, record_telemetry, reload, publish_telemetry, publish_logs)

@@ -1,8 +1,16 @@
 """Where jobs keep their records."""
 
-from dataclasses import dataclass
+import hashlib
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from datetime import datetime
 
+from pyspark.sql import SparkSession
+
+from lakegauge.functions.times import as_utc
 from lakegauge.operators.conform import TableSpec
+from lakegauge.operators.lineage import Run
+from lakegauge.sources.filesystem import Location
 
 
 @dataclass(frozen=True)
@@ -15,5 +23,18 @@ class MetricsZone:
     def repository(self) -> str:
         return f"{self.root}/repository"
 
+    @property
+    def recorded_logs(self) -> str:
+        """The table that says how much of each application's log the telemetry histories hold."""
+        return f"{self.root}/recorded_logs"
+
     def history(self, table: TableSpec) -> str:
         return f"{self.root}/{table.name}"
+
+    def first_attempt(self, spark: SparkSession, run: Run) -> Run:
+        """The run with the time under which its id was first seen here, so that a retry files everything alike."""
+        note = Location(spark, f"{self.root}/run_times/{hashlib.sha256(run.execution_id.encode()).hexdigest()}")
+        if not note.exists():
+            with suppress(FileExistsError):
+                note.publish_text(as_utc(run.execution_ts).isoformat())
+        return replace(run, execution_ts=datetime.fromisoformat(note.read_text()))

@@ -1,7 +1,6 @@
 """The quality flow: profile and verify a table, record both, and load the results into the warehouse."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,9 +10,12 @@ from lakegauge.operators.lineage import Run, stamp
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.quality.analysis import Measurements
 from lakegauge.quality.checks import ERROR, Check, Suite, evaluate, metrics_of, verify
+from lakegauge.quality.references import CheckedLink, Link, link_results
 from lakegauge.quality.repository import MetricsRepository, ResultKey, as_save
+from lakegauge.session import run_together
 from lakegauge.sources.history import append_run, has_run, rows_of_run
 from lakegauge.sources.scratch import materialize
+from lakegauge.sources.versioned import VersionedTable
 from lakegauge.warehouse.base import Warehouse
 from lakegauge.warehouse.loading import load_new_runs
 from lakegauge.warehouse.tables import CHECK_RESULTS
@@ -36,13 +38,16 @@ def measure_suite(rows: DataFrame, suite: Suite) -> Measurements:
 def record_check(measured: Measurements, suite: Suite, run: Run, zone: MetricsZone) -> DataFrame:
     """Save the metrics of profile and checks, and append the stamped results to the history once per run.
 
-    The history comes last, so a run that is in it has recorded everything.
+    The history comes last, so a run that is in it has recorded everything. A retry keeps its first attempt's time, so
+    its metrics replace those of that attempt.
     """
+    spark = measured.values.sparkSession
+    run = zone.first_attempt(spark, run)
     saves = [
         as_save(measured.listed(suite.profile), _result_key(run, suite.label)),
         as_save(measured.listed(metrics_of(suite.checks)), _result_key(run, f"verify_{suite.label}")),
     ]
-    MetricsRepository(measured.values.sparkSession, zone.repository).save(stack(saves))
+    MetricsRepository(spark, zone.repository).save(stack(saves))
     results = stamp(evaluate(measured, suite.checks), run, with_date=False)
     _append_once(results, run, zone)
     return results
@@ -50,21 +55,35 @@ def record_check(measured: Measurements, suite: Suite, run: Run, zone: MetricsZo
 
 def profile_table(rows: DataFrame, suite: Suite, run: Run, zone: MetricsZone) -> MetricsRepository:
     """Save only the suite's profile, under the run's time and a tag of the suite's label and the date."""
+    run = zone.first_attempt(rows.sparkSession, run)
     repository = MetricsRepository(rows.sparkSession, zone.repository)
-    profile = Measurements.of(rows, suite.profile).stored().listed(suite.profile)
+    profile = Measurements.of(rows, suite.profile).listed(suite.profile)
     repository.save(as_save(profile, _result_key(run, suite.label)))
     return repository
 
 
 def check_tables(tables: Mapping[str, tuple[DataFrame, Sequence[Check]]], run: Run, zone: MetricsZone) -> DataFrame:
     """Verify several tables in one query, and record the results under one run id with each table's name."""
-    per_table = [
-        stamp(verify(rows, checks), replace(run, subject_table=name), with_date=False)
-        for name, (rows, checks) in tables.items()
-    ]
-    results = materialize(stack(per_table))
-    _append_once(results, run, zone)
-    return results
+    per_table = (verify(*checked).withColumn("subject_table", F.lit(name)) for name, checked in tables.items())
+    return _record_results(stack(per_table), run, zone)
+
+
+def check_references(
+    tables: Mapping[str, DataFrame], links: Sequence[Link], quarantine: str, run: Run, zone: MetricsZone
+) -> DataFrame:
+    """Check links between tables as a warning, record the results under each child table's name, and return them.
+
+    Each child table's orphans, with the link that they break, replace the table of that name below ``quarantine``.
+    """
+    spark = tables[links[0].child_table].sparkSession
+    checked = run_together(spark, lambda link: CheckedLink(tables, link), links)
+
+    def set_aside(name: str) -> None:
+        orphans = stack(each.orphans() for each in checked if each.link.child_table == name)
+        VersionedTable(spark, f"{quarantine}/{name}").replace(orphans)
+
+    run_together(spark, set_aside, {link.child_table for link in links})
+    return _record_results(link_results(checked), run, zone)
 
 
 def publish_quality(rows: DataFrame, suite: Suite, run: Run, zone: MetricsZone, warehouse: Warehouse) -> None:
@@ -73,10 +92,11 @@ def publish_quality(rows: DataFrame, suite: Suite, run: Run, zone: MetricsZone,
     A failed check at error level is published like any other result and then raises ``CheckFailed``.
     """
     spark, history = rows.sparkSession, zone.history(CHECK_RESULTS)
-    if not has_run(spark, history, run.execution_id):
+    run = zone.first_attempt(spark, run)
+    if not has_run(spark, history, run):
         check_table(rows, suite, run, zone)
     load_new_runs(history, warehouse, CHECK_RESULTS)
-    require_no_errors(rows_of_run(spark, history, run.execution_id))
+    require_no_errors(rows_of_run(spark, history, run))
 
 
 def first_error(results: DataFrame) -> Row | None:
@@ -91,9 +111,18 @@ def require_no_errors(results: DataFrame) -> None:
         raise CheckFailed(f"the check {failed.check_name!r} failed on {failed.subject_table}")
 
 
+def _record_results(results: DataFrame, run: Run, zone: MetricsZone) -> DataFrame:
+    """Stamp results that name their own ``subject_table``, append them to the history once per run, and return them."""
+    run = zone.first_attempt(results.sparkSession, run)
+    stamped = stamp(results.withColumnRenamed("subject_table", "_table"), run, with_date=False)
+    stored = materialize(stamped.withColumn("subject_table", F.col("_table")).drop("_table"))
+    _append_once(stored, run, zone)
+    return stored
+
+
 def _result_key(run: Run, label: str) -> ResultKey:
     return ResultKey(run.subject_table, run.execution_ts, {"tag": f"{label}_{run.execution_date}"})
 
 
 def _append_once(results: DataFrame, run: Run, zone: MetricsZone) -> None:
-    append_run(results.select(*CHECK_RESULTS.columns), zone.history(CHECK_RESULTS), run.execution_id, files=1)
+    append_run(results.select(*CHECK_RESULTS.columns), zone.history(CHECK_RESULTS), run, files=1)

@@ -15,17 +15,21 @@ from lakegauge.operators.relational import row_count
 from lakegauge.plans.audited import audited_extract
 from lakegauge.plans.extract import extract_columns
 from lakegauge.plans.layout import MetricsZone
-from lakegauge.plans.quality import check_table, check_tables, profile_table, publish_quality
+from lakegauge.plans.logged import LOG_FOLDER, publish_staged_logs, run_logged
+from lakegauge.plans.quality import check_references, check_table, check_tables, profile_table, publish_quality
 from lakegauge.plans.telemetry import WORKLOAD_SIZES, measure_workload, publish_telemetry
 from lakegauge.prices.basics import TRIAL_RUN
 from lakegauge.prices.rules import PRICE_COLUMNS, PRICE_SUITE, SUBJECT_TABLE
 from lakegauge.quality.checks import FAILURE, Check
+from lakegauge.quality.references import Link
 from lakegauge.quality.repository import METRIC_COLUMNS
+from lakegauge.session import STANDARD_SETTINGS
 from lakegauge.sources.csv import read_records, read_written_csv
 from lakegauge.sources.history import read_history
 from lakegauge.sources.scratch import materialize, scratch_folder
 from lakegauge.sources.tables import load_table, table_path
 from lakegauge.sources.versioned import VersionedTable
+from lakegauge.telemetry.events import logged_settings, parse_lines, read_event_logs
 from lakegauge.warehouse.base import ParquetWarehouse
 from lakegauge.warehouse.queries import scratch_warehouse
 from lakegauge.warehouse.tables import (
@@ -44,6 +48,14 @@ SALES_TABLES = {
     "customer": (["c_custkey"], "c_name", "c_acctbal"),
     "events": (["event_id"], "user_id", "value"),
 }
+# Each key and what it refers to. The last link asks that every order has a line.
+SALES_LINKS = (
+    Link.between("lineitem.l_orderkey", "orders.o_orderkey"),
+    Link.between("lineitem.l_partkey", "part.p_partkey"),
+    Link.between("lineitem.l_suppkey", "supplier.s_suppkey"),
+    Link.between("orders.o_custkey", "customer.c_custkey"),
+    Link.between("orders.o_orderkey", "lineitem.l_orderkey"),
+)
 
 
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +104,15 @@ def many_table_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("subject_table", "metric_name", "metric_value", "constraint_status", "check_status")
 
 
+def referential_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the keys of the sales tables exist where they refer to, quarantine the orphans and record the run."""
+    names = {name for link in SALES_LINKS for name in (link.child_table, link.parent_table)}
+    tables = {name: load_table(spark, data_dir, name) for name in names}
+    results = check_references(tables, SALES_LINKS, scratch_folder(spark, "orphans"), TRIAL_RUN, _scratch_zone(spark))
+    counts = ["child_rows", "null_rows", "orphan_rows", "orphan_keys"]
+    return results.select("child_column", "parent_column", *counts, "match_share", "constraint_status", "check_status")
+
+
 def measured_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the standard workload, add it to the histories, and count what they held before and have gained."""
     tasks, stages = table_path(data_dir, "task_history"), table_path(data_dir, "stage_history")
@@ -150,6 +171,37 @@ def audited_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logged_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract as a logged application and publish its real log; compare that log with the warehouse."""
+    root = scratch_folder(spark, "logged")
+    staging, store, target = (f"{root}/{name}" for name in ("staging", "store", "output"))
+    warehouse = ParquetWarehouse(spark, f"{root}/warehouse")
+    extract = ["extract", table_path(data_dir, "price_csv"), target, "--header", *PRICE_COLUMNS]
+    run_logged(spark, SUBJECT_TABLE, staging, extract)
+    publish_staged_logs(staging, store, TRIAL_RUN, _scratch_zone(spark), warehouse)
+
+    log = read_event_logs(spark, f"{store}/{LOG_FOLDER}")
+    logged = named(
+        app_name="max(app_name)",
+        completed="count_if(event_kind = 'ApplicationEnd') > 0",
+        logged_tasks="count_if(event_kind = 'TaskEnd')",
+    )
+    expected = {**STANDARD_SETTINGS, "spark.eventLog.enabled": "true"}
+    matches = " + ".join(f"count_if(settings['{name}'] = '{value}')" for name, value in expected.items())
+    published = named(run_ids="count(DISTINCT execution_id)", published_tasks="count(*)")
+    summary = side_by_side(
+        [
+            row_count(read_written_csv(spark, target, "collected_on string"), "extracted_rows"),
+            parse_lines(log, ["ApplicationStart", "ApplicationEnd", "TaskEnd"], ["app_name"]).agg(*logged),
+            logged_settings(log, list(expected)).agg(*named(standard_settings=matches)),
+            warehouse.read(TASK_METRICS).agg(*published),
+        ]
+    )
+    return summary.select(
+        "extracted_rows", "app_name", "completed", "standard_settings", "logged_tasks", "run_ids", "published_tasks"
+    )
+
+
 def _scratch_zone(spark: SparkSession, *histories: tuple[TableSpec, str]) -> MetricsZone:
     """A zone in which these tables' histories start as existing Parquet data, without copying it."""
     zone = MetricsZone(scratch_folder(spark, "metrics"))

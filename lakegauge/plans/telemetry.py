@@ -1,8 +1,7 @@
 """The telemetry flow: turn measured work into four tables, record them in the lake and reload the warehouse."""
 
 import operator
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from lakegauge.operators.lineage import Run, stamp
 from lakegauge.operators.relational import range_product
 from lakegauge.plans.layout import MetricsZone
 from lakegauge.session import run_together
-from lakegauge.sources.history import append_missing_rows, append_new_runs, append_run, without_recorded_runs
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.history import RUN_ID, append_run, replace_runs
+from lakegauge.sources.scratch import materialize, scratch_scope
+from lakegauge.sources.versioned import VersionedTable
 from lakegauge.telemetry.capture import Measurement, measured
 from lakegauge.telemetry.facts import stage_facts, task_facts, work_events
 from lakegauge.telemetry.rollups import roll_up_stages, roll_up_tasks
@@ -32,51 +32,61 @@ def record_applications(log: DataFrame, job_group: str | None, run: Run, zone: M
 
     A run has its application's id and the time of its first work, so a retry stamps it the same; ``run`` gives the
     subject table, and the time for an application that did no work. An application in which the group ran nothing
-    still gets its two roll-up rows. The stage roll-up is appended last, so an application that has one is fully
-    recorded, and its log is not even parsed.
+    still gets its two roll-up rows.
+
+    The zone notes how far each log was recorded. A log that has not grown since is not even parsed. One that has, as
+    that of a running application does, replaces its run. The note comes last, so a retry redoes what a stop cut short.
     """
     spark = log.sparkSession
-    log = without_recorded_runs(log, zone.history(STAGE_ROLLUPS), run_column="app_id")
-    work = work_events(log)
-    preparations = [
-        lambda: StoredPartners.of(_runs_of_applications(log, work, run), ["app_id"]),
-        lambda: task_facts(work, job_group),
-        lambda: materialize(stage_facts(work, job_group)),
-    ]
-    runs, tasks, stages = run_together(spark, operator.call, preparations)
-
-    def append_facts(table: TableSpec, facts: DataFrame) -> None:
-        append_missing_rows(runs.join(facts).selectExpr(*table.columns), zone.history(table))
-
-    def append_rollups(table: TableSpec, rollups: DataFrame, count: str) -> None:
-        rows = runs.rows.join(rollups, "app_id", "left").fillna({count: 0})
-        append_new_runs(rows.selectExpr(*table.columns), zone.history(table))
-
-    first = [
-        partial(append_facts, TASK_METRICS, tasks),
-        partial(append_facts, STAGE_METRICS, stages),
-        partial(append_rollups, TASK_ROLLUPS, roll_up_tasks(tasks, ["app_id"]), "num_tasks"),
-    ]
-    run_together(spark, operator.call, first)
-    append_rollups(STAGE_ROLLUPS, roll_up_stages(stages, ["app_id"]), "num_stages")
+    recorded = VersionedTable(spark, zone.recorded_logs)
+    with scratch_scope(spark):
+        grown = StoredPartners.of(_grown_logs(log, recorded), ["app_id"])
+        if recorded.exists() and grown.rows.isEmpty():
+            return
+        work = work_events(grown.join(log, "left_semi") if recorded.exists() else log)
+        preparations = [
+            lambda: StoredPartners.of(_runs_of_applications(grown.rows, work, run), ["app_id"]),
+            lambda: task_facts(work, job_group),
+            lambda: materialize(stage_facts(work, job_group)),
+        ]
+        runs, tasks, stages = run_together(spark, operator.call, preparations)
+
+        def for_every_run(rollups: DataFrame, count: str) -> DataFrame:
+            return runs.rows.join(rollups, "app_id", "left").fillna({count: 0})
+
+        tables = {
+            TASK_METRICS.name: runs.join(tasks),
+            STAGE_METRICS.name: runs.join(stages),
+            TASK_ROLLUPS.name: for_every_run(roll_up_tasks(tasks, ["app_id"]), "num_tasks"),
+            STAGE_ROLLUPS.name: for_every_run(roll_up_stages(stages, ["app_id"]), "num_stages"),
+        }
+
+        def store(table: TableSpec) -> None:
+            replace_runs(tables[table.name].selectExpr(*table.columns), zone.history(table), runs.rows.select(RUN_ID))
+
+        run_together(spark, store, TELEMETRY_TABLES)
+        recorded.append(grown.rows)
 
 
 def record_measurement(measurement: Measurement, run: Run, zone: MetricsZone) -> None:
     """Record a measured region of this application as one run."""
-    work = work_events(measurement.log())
-    tasks, stages = task_facts(work, measurement.job_group), stage_facts(work, measurement.job_group)
-    tables = {
-        TASK_METRICS.name: tasks,
-        STAGE_METRICS.name: stages,
-        TASK_ROLLUPS.name: roll_up_tasks(tasks),
-        STAGE_ROLLUPS.name: roll_up_stages(stages),
-    }
+    spark = measurement.spark
+    run = zone.first_attempt(spark, run)
+
+    def append(table: TableSpec, rows: DataFrame) -> None:
+        append_run(stamp(rows, run).selectExpr(*table.columns), zone.history(table), run)
 
-    def append(table: TableSpec) -> None:
-        rows = stamp(tables[table.name], run).selectExpr(*table.columns)
-        append_run(rows, zone.history(table), run.execution_id)
+    def record(facts_of: Callable, roll_up: Callable, fact_table: TableSpec, rollup_table: TableSpec) -> None:
+        facts = materialize(facts_of(work, measurement.job_group))
+        run_together(spark, lambda output: append(*output), [(fact_table, facts), (rollup_table, roll_up(facts))])
 
-    run_together(measurement.spark, append, TELEMETRY_TABLES)
+    with scratch_scope(spark):
+        work = work_events(measurement.log())
+        grains = [
+            (task_facts, roll_up_tasks, TASK_METRICS, TASK_ROLLUPS),
+            (stage_facts, roll_up_stages, STAGE_METRICS, STAGE_ROLLUPS),
+        ]
+        run_together(spark, lambda grain: record(*grain), grains)
 
 
 def reload_telemetry(zone: MetricsZone, warehouse: Warehouse) -> None:
@@ -101,9 +111,20 @@ def measure_workload(spark: SparkSession, sizes: Sequence[int], run: Run, zone:
     return product_rows
 
 
-def _runs_of_applications(log: DataFrame, work: DataFrame, run: Run) -> DataFrame:
+def _grown_logs(log: DataFrame, recorded: VersionedTable) -> DataFrame:
+    """The applications whose log reaches further than the recorded one, if only in its last line, or has more lines."""
+    extents = log.groupBy("app_id").agg(
+        *named(reach="max(struct(line_no, octet_length(line_text) AS line_bytes))", lines="count(*)")
+    )
+    if not recorded.exists():
+        return extents
+    known = recorded.read().groupBy("app_id").agg(*named(known="max(struct(reach, lines))"))
+    return extents.join(known, "app_id", "left").filter("known IS NULL OR struct(reach, lines) > known").drop("known")
+
+
+def _runs_of_applications(logs: DataFrame, work: DataFrame, run: Run) -> DataFrame:
     first_work = work.groupBy("app_id").agg(*named(first_work=time_of_millis("min(event_ms)")))
-    applications = stamp(log.select("app_id").distinct().join(first_work, "app_id", "left"), run)
+    applications = stamp(logs.select("app_id").join(first_work, "app_id", "left"), run)
     time = F.coalesce("first_work", "execution_ts")
     return applications.withColumns(
         {"execution_id": F.col("app_id"), "execution_ts": time, "execution_date": F.to_date(time)}

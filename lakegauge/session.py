@@ -33,6 +33,11 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def event_log_settings(folder: str) -> dict[str, str]:
+    """Settings that make an application write its event log to an existing folder, for the telemetry jobs to read."""
+    return {"spark.eventLog.enabled": "true", "spark.eventLog.dir": folder}
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and resources are left to ``spark-submit``; the web UI is off."""
     return (

@@ -1,75 +1,113 @@
-"""Histories: Parquet data to which every run appends its stamped rows.
+"""Histories: Parquet data to which every run appends its stamped rows, in one folder per date.
 
-A new history is a plain folder that any engine can read. One that was compacted or adopted is a versioned table.
+A new history is a plain folder that any engine can read and any number of jobs can append to. One that was compacted or
+adopted, or in which runs are replaced, is a versioned table.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.operators.joins import join_per_key, with_new_keys
+from lakegauge.operators.joins import with_new_keys
+from lakegauge.operators.lineage import Run
+from lakegauge.operators.upsert import replace_groups
+from lakegauge.sources.appends import append_files, partition_folders
 from lakegauge.sources.filesystem import Location
-from lakegauge.sources.versioned import VersionedTable
+from lakegauge.sources.versioned import Version, VersionedTable
 
 RUN_ID = "execution_id"
+RUN_DATE = "date(execution_ts)"
+
+_DATE_FOLDER = "run_date"
+_DATE_LAYOUTS = (RUN_DATE, "execution_date")
 
 
 def history_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was appended yet. Leftovers of a write that never finished do not count."""
-    return any(not name.startswith(("_", ".")) for name in Location(spark, path).names())
+    names = (name for name in Location(spark, path).names() if not name.startswith(("_", ".")))
+    return any(Location(spark, f"{path}/{name}").names() for name in names)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every run of a history of either kind."""
+def read_history(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+    """A history of either kind, or any other Parquet table. With ``day``, the folders of other dates are left out."""
     versioned = VersionedTable(spark, path)
-    return versioned.read() if versioned.exists() else spark.read.parquet(path)
+    if versioned.exists():
+        is_pruned = day is not None and versioned.current.partition_by in _DATE_LAYOUTS
+        return versioned.read([None, str(day)] if is_pruned else None)
+    parts = _plain_parts(spark, path)
+    if not any(parts.values()):
+        return spark.read.parquet(path)
+    wanted = [part for part, its_day in parts.items() if day is None or its_day in (None, str(day))]
+    return spark.read.parquet(*wanted)
 
 
 def append_history(rows: DataFrame, path: str, files: int | None = None) -> None:
     """Add rows to a history. Give ``files`` for small results, which would otherwise leave a file per task."""
+    spark = rows.sparkSession
     rows = rows.repartition(files) if files else rows
-    versioned = VersionedTable(rows.sparkSession, path)
+    versioned = VersionedTable(spark, path)
     if versioned.exists():
-        versioned.append(rows)
+        _append_version(versioned, rows)
     else:
-        rows.write.mode("append").parquet(path)
+        day = F.expr(RUN_DATE) if "execution_ts" in rows.columns else F.lit(None).cast("date")
+        append_files(rows, path, _DATE_FOLDER, day)
+        if not history_exists(spark, path):
+            # A file without rows gives an empty history its columns.
+            rows.limit(0).write.mode("append").parquet(path)
 
 
-def append_run(rows: DataFrame, path: str, execution_id: str, files: int | None = None) -> None:
+def append_run(rows: DataFrame, path: str, run: Run, files: int | None = None) -> None:
     """Add the rows of one run unless the history has it, so that a restarted job records nothing twice."""
-    if not has_run(rows.sparkSession, path, execution_id):
+    if not has_run(rows.sparkSession, path, run):
         append_history(rows, path, files)
 
 
 def append_new_runs(rows: DataFrame, path: str, files: int | None = None) -> None:
     """``append_run`` for rows of any number of runs."""
-    append_history(without_recorded_runs(rows, path), path, files)
-
-
-def append_missing_rows(rows: DataFrame, path: str) -> None:
-    """``append_new_runs`` for rows that a retry computes identically.
-
-    Spark publishes an append file by file, so a stop at that moment can leave part of a large run. This completes it.
-    """
     spark = rows.sparkSession
-    if history_exists(spark, path):
-        begun = join_per_key(read_history(spark, path), rows.select(RUN_ID).distinct(), [RUN_ID], "left_semi")
-        if not begun.isEmpty():
-            rows = rows.exceptAll(begun.select(rows.columns))
-    append_history(rows, path)
+    new_rows = with_new_keys(rows, read_history(spark, path), [RUN_ID]) if history_exists(spark, path) else rows
+    append_history(new_rows, path, files)
 
 
-def without_recorded_runs(rows: DataFrame, path: str, run_column: str = RUN_ID) -> DataFrame:
-    """The rows of the runs that the history lacks."""
-    spark = rows.sparkSession
-    if not history_exists(spark, path):
-        return rows
-    return with_new_keys(rows, read_history(spark, path).select(F.col(RUN_ID).alias(run_column)), [run_column])
-
+def replace_runs(rows: DataFrame, path: str, run_ids: DataFrame) -> None:
+    """In one step, take some runs out of a history and add rows to it. Only those runs' dates are rewritten.
 
-def rows_of_run(spark: SparkSession, path: str, execution_id: str) -> DataFrame:
-    """What one run recorded in a history."""
-    return read_history(spark, path).filter(F.col(RUN_ID) == execution_id)
-
-
-def has_run(spark: SparkSession, path: str, execution_id: str) -> bool:
-    return history_exists(spark, path) and not rows_of_run(spark, path, execution_id).isEmpty()
+    Plain files cannot be taken back, so a plain history becomes a versioned table that starts with those files.
+    """
+    table = VersionedTable(rows.sparkSession, path, "execution_date")
+    if not table.exists():
+        folders = _plain_parts(rows.sparkSession, table.root)
+        table.commit(Version(1, rows.schema.jsonValue(), partition_by="execution_date", folders=folders))
+    replace_groups(table, run_ids, rows, "execution_date")
+
+
+def rows_of_run(spark: SparkSession, path: str, run: Run) -> DataFrame:
+    """What a run recorded in a history. Only the run's date is read."""
+    return read_history(spark, path, run.execution_date).filter(F.col(RUN_ID) == run.execution_id)
+
+
+def has_run(spark: SparkSession, path: str, run: Run) -> bool:
+    if not VersionedTable(spark, path).exists():
+        parts = (part for part, day in _plain_parts(spark, path).items() if day in (None, str(run.execution_date)))
+        if not any(Location(spark, part).names() for part in parts):
+            return False
+    return not rows_of_run(spark, path, run).isEmpty()
+
+
+def _plain_parts(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The date folders of a plain history with their dates, and any data files beside them, which have none."""
+    loose = {f"{path}/{name}": None for name in Location(spark, path).names() if name.endswith(".parquet")}
+    return loose | {f"{path}/{folder}": day for day, folder in partition_folders(spark, path, _DATE_FOLDER).items()}
+
+
+def _append_version(table: VersionedTable, rows: DataFrame) -> None:
+    """Try again if another job took the version's number; that job then made progress."""
+    while True:
+        number = table.current.number
+        try:
+            table.append(rows)
+            return
+        except FileExistsError:
+            if table.current.number == number:
+                raise

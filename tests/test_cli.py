@@ -1,13 +1,16 @@
 """Every command, run through the argument parser on real files."""
 
 import shlex
+import shutil
 
 import pytest
 
 from lakegauge.cli import main
 from lakegauge.lake.tables import ExpiringTable
+from lakegauge.quality.repository import MetricsRepository
 from lakegauge.sources.history import read_history
 from lakegauge.sources.tables import load_table
+from lakegauge.telemetry.capture import measured
 from lakegauge.warehouse.loading import LoadFailed
 
 
@@ -45,7 +48,15 @@ def test_quality_commands(spark, small_dir, run, rows_at, tmp_path):
     run("follow-checks OUT/zone/check_results OUT/stream --warehouse OUT/streamed")
     loaded = {rows_at(table) for table in ("warehouse/check_results", "warehouse/repaired", "streamed/check_results")}
     assert loaded == {6 + rows_at("rules")}
-    assert rows_at("zone/repository") == 5
+    run("merge-metrics --zone OUT/zone --plans OUT/plans")
+    saves = MetricsRepository(spark, str(tmp_path / "zone" / "repository")).load().select("save_id").distinct()
+    assert saves.count() == 5 and rows_at("plans/merged_metrics") >= 3
+
+
+def test_checking_references(run, rows_at):
+    tables = "--table orders=DATA/orders.parquet --table nation=DATA/nation.parquet"
+    run(f"check-references orders.o_custkey=nation.n_nationkey {tables} --quarantine OUT/orphans --zone OUT/zone")
+    assert rows_at("zone/check_results") == 1 and rows_at("orphans/orders") > 0
 
 
 def test_price_commands(spark, small_dir, run, rows_at):
@@ -71,6 +82,15 @@ def test_telemetry_commands(run, rows_at, capsys):
     assert rows_at("everything/task_metrics") > rows_at("zone/task_metrics")
 
 
+def test_publishing_a_staged_log_again_doubles_nothing(spark, run, rows_at, tmp_path):
+    with measured(spark) as measurement:
+        spark.range(0, 9, 1, 3).collect()
+    shutil.copytree(measurement.log_dir.removeprefix("file:"), tmp_path / "staging" / "spark-events")
+    for _ in range(2):
+        run("publish-logs OUT/staging OUT/store --zone OUT/zone --warehouse OUT/warehouse")
+    assert (rows_at("warehouse/task_metrics"), rows_at("warehouse/agg_task_metrics")) == (3, 1)
+
+
 def test_catalog_commands(spark, run, tmp_path):
     run("sync-catalog DATA/staged_files.parquet OUT/catalog --listing DATA/lake_objects.parquet --plans OUT/plans")
     run("expire OUT/catalog --plans OUT/plans --days 30 --as-of 2025-07-01")

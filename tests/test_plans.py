@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -9,12 +10,15 @@ from lakegauge.operators.lineage import RUN_STAMP, Run
 from lakegauge.plans import queries
 from lakegauge.plans.audited import audited_extract
 from lakegauge.plans.layout import MetricsZone
-from lakegauge.plans.quality import CheckFailed, publish_quality
+from lakegauge.plans.quality import CheckFailed, check_references, check_table, publish_quality
 from lakegauge.plans.telemetry import measure_workload, publish_telemetry, record_applications, reload_telemetry
 from lakegauge.prices.basics import raw_price_records
 from lakegauge.prices.rules import PRICE_CHECK, PRICE_COLUMNS, PRICE_SUITE
 from lakegauge.quality.checks import ERROR
+from lakegauge.quality.references import Link
 from lakegauge.quality.repository import MetricsRepository
+from lakegauge.session import run_together
+from lakegauge.sources.history import read_history
 from lakegauge.sources.tables import load_table, table_path
 from lakegauge.warehouse.base import ParquetWarehouse
 from lakegauge.warehouse.loading import LoadFailed
@@ -40,13 +44,13 @@ def prices(spark, odd_dir):
     return load_table(spark, odd_dir, "prices")
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [1, 2, 3])
 def test_a_stopped_quality_flow_records_its_run_once(spark, prices, zone, warehouse, commit):
     with stop_at_commit(commit):
         publish_quality(prices, PRICE_SUITE, RUN, zone, warehouse)
     for _ in range(2):
-        publish_quality(prices, PRICE_SUITE, RUN, zone, warehouse)
-    history = spark.read.parquet(zone.history(CHECK_RESULTS))
+        publish_quality(prices, PRICE_SUITE, Run(RUN.subject_table, RUN.execution_id), zone, warehouse)
+    history = read_history(spark, zone.history(CHECK_RESULTS))
     assert history.dtypes == list(CHECK_RESULTS.columns.items())
     assert history.count() == warehouse.read(CHECK_RESULTS).count() == 6
     saved = MetricsRepository(spark, zone.repository).load().groupBy("tag_value", "result_ts").count()
@@ -62,6 +66,33 @@ def test_a_later_run_keeps_the_earlier_one(spark, prices, zone, warehouse):
     assert MetricsRepository(spark, zone.repository).load().count() == 26
 
 
+def test_checks_of_several_tables_run_side_by_side_and_can_be_repeated(spark, prices, zone):
+    for _ in range(2):
+        run_together(spark, lambda name: check_table(prices, PRICE_SUITE, Run(name, f"run-{name}"), zone), "abc")
+    saved = MetricsRepository(spark, zone.repository).load()
+    assert_rows(saved.groupBy("subject_table").count(), [(name, 13) for name in "abc"])
+    history = read_history(spark, zone.history(CHECK_RESULTS))
+    assert_rows(history.groupBy("subject_table").count(), [(name, 6) for name in "abc"])
+
+
+def test_orphans_are_counted_quarantined_and_recorded(spark, zone, tmp_path):
+    tables = {
+        "line": spark.createDataFrame([(1,), (1,), (7,), (7,), (8,), (None,)], "sale int"),
+        "sale": spark.createDataFrame([(1, None), (1, None), (None, None)], "id int, shop int"),
+    }
+    links = [Link("line", "sale", "sale", "id"), Link("sale", "id", "line", "sale"), Link("sale", "shop", "sale", "id")]
+    for _ in range(2):
+        results = check_references(tables, links, str(tmp_path / "orphans"), RUN, zone)
+    assert_rows(
+        results.select("child_rows", "null_rows", "orphan_rows", "orphan_keys", "match_share", "constraint_status"),
+        [(6, 1, 3, 2, 0.4, "Failure"), (3, 1, 0, 0, 1.0, "Success"), (3, 3, 0, 0, None, "Failure")],
+    )
+    orphans = read_history(spark, str(tmp_path / "orphans" / "line"))
+    assert_rows(orphans, [(key, "line.sale", "sale.id") for key in (7, 7, 8)])
+    history = read_history(spark, zone.history(CHECK_RESULTS)).select("subject_table", "check_status", "execution_id")
+    assert_rows(history, [(name, "Warning", "run-a") for name in ("line", "sale", "sale")])
+
+
 def test_nothing_is_loaded_if_the_check_could_not_run(prices, zone, warehouse):
     with pytest.raises(WRITE_FAILURE):
         publish_quality(failing(prices, "price > 100"), PRICE_SUITE, RUN, zone, warehouse)
@@ -86,13 +117,36 @@ def test_telemetry_recorded_in_parts_and_again_equals_one_undisturbed_run(spark,
         assert_rows(warehouse.read(table), undisturbed.read(table).collect())
 
 
+def test_half_a_log_and_then_all_of_it_equals_all_of_it_once(spark, small_dir, zone, tmp_path):
+    log, once = load_table(spark, small_dir, "event_log"), MetricsZone(str(tmp_path / "once"))
+    record_applications(log, None, RUN, once)
+    first_half = log.selectExpr("*", "ntile(2) OVER (PARTITION BY app_id ORDER BY line_no) AS half").filter("half = 1")
+    record_applications(first_half, None, RUN, zone)
+    tasks_so_far = read_history(spark, zone.history(TASK_METRICS)).count()
+    with stop_at_commit(3):
+        record_applications(log, None, RUN, zone)
+    record_applications(log, None, RUN, zone)
+    with patch("lakegauge.plans.telemetry.work_events", side_effect=AssertionError("a log that has not grown")):
+        for known in (log, first_half):
+            record_applications(known, None, RUN, zone)
+    for table in TELEMETRY_TABLES:
+        assert_rows(read_history(spark, zone.history(table)), read_history(spark, once.history(table)).collect())
+    assert 0 < tasks_so_far < read_history(spark, zone.history(TASK_METRICS)).count()
+
+
+def test_a_logged_application_is_published_from_its_real_log(spark, small_dir):
+    (summary,) = queries.logged_session_job(spark, small_dir).collect()
+    tasks = summary.logged_tasks
+    assert tasks > 0 and summary == (raw_price_records(spark, small_dir).count(), "teste", True, 6, tasks, 1, tasks)
+
+
 def test_runs_that_a_stop_left_partial_are_completed_under_their_first_stamp(spark, odd_dir, zone, tmp_path):
     log, whole = load_table(spark, odd_dir, "event_log"), MetricsZone(str(tmp_path / "whole"))
     record_applications(log, "measured", RUN, whole)
-    tasks = spark.read.parquet(whole.history(TASK_METRICS))
+    tasks = read_history(spark, whole.history(TASK_METRICS))
     tasks.filter("task_index = 0").write.parquet(zone.history(TASK_METRICS))
     record_applications(log, "measured", Run(RUN.subject_table), zone)
-    assert_rows(spark.read.parquet(zone.history(TASK_METRICS)), tasks.collect())
+    assert_rows(read_history(spark, zone.history(TASK_METRICS)), tasks.collect())
     assert_rows(tasks.select("execution_date").distinct(), [(date(2025, 3, 9),)])
 
 
@@ -104,7 +158,7 @@ def test_the_telemetry_flow_fails_if_a_table_does(zone, warehouse):
 def test_a_measured_workload_has_one_stamp_and_consistent_totals(spark, zone):
     assert measure_workload(spark, [30, 20, 10], RUN, zone) == 6000
     tasks, task_totals, stages, stage_totals = (
-        spark.read.parquet(zone.history(table)).collect() for table in TELEMETRY_TABLES
+        read_history(spark, zone.history(table)).collect() for table in TELEMETRY_TABLES
     )
     assert len({tuple(row[name] for name in RUN_STAMP) for row in tasks + task_totals + stages + stage_totals}) == 1
     assert task_totals[0].num_tasks == stage_totals[0].num_tasks == len(tasks) > 0

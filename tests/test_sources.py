@@ -1,6 +1,6 @@
 """CSV, text lines, histories, versioned tables and scratch space."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,15 +11,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakegauge.functions.csv_fields import field_text, raw_fields
+from lakegauge.operators.lineage import Run, stamp
 from lakegauge.plans.extract import extract_columns
 from lakegauge.prices.curation import ingest_csv
 from lakegauge.prices.rules import PRICE_COLUMNS
+from lakegauge.session import run_together
 from lakegauge.sources.csv import read_csv, read_records, read_written_csv, write_csv
-from lakegauge.sources.history import append_history, append_new_runs, has_run, read_history
+from lakegauge.sources.history import append_history, append_new_runs, append_run, has_run, read_history, replace_runs
 from lakegauge.sources.lines import read_lines
-from lakegauge.sources.scratch import materialize, stored_briefly
+from lakegauge.sources.scratch import materialize, scratch_scope, stored_briefly
 from lakegauge.sources.versioned import Batch, VersionedTable
-from tests.support import WRITE_FAILURE, assert_rows, failing, settings
+from tests.support import WRITE_FAILURE, assert_rows, failing, settings, unreadable
 
 # Made up for the test, the faults included.
 RAW_FILE = '''collected_on,product_id,product_name,store,price
@@ -76,6 +78,31 @@ def test_line_numbers_are_exact_across_splits(spark, tmp_path):
         assert_rows(lines, [(name, number, str(number)) for name in "ab" for number in range(1, 3001)])
 
 
+def test_lines_survive_a_change_of_the_split_size_after_they_were_read(spark, tmp_path):
+    (tmp_path / "a").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    parallelism = "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", parallelism: "4"}):
+        lines = read_lines(spark, str(tmp_path))
+        spark.conf.set(parallelism, "6")
+        assert_rows(lines.drop("file_path"), [(number, str(number)) for number in range(1, 3001)])
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, raw_dir, tmp_path):
+    Path(raw_dir, "swapped.csv").write_text("store,product_id,product_name,collected_on,price\nx,1,Tea,2025-03-01,2\n")
+    with pytest.raises(WRITE_FAILURE, match="swapped.csv"):
+        read_records(spark, raw_dir, PRICE_COLUMNS).collect()
+    with pytest.raises(WRITE_FAILURE, match="FAILED_READ_FILE"):
+        extract_columns(spark, raw_dir, str(tmp_path / "output"), ["collected_on"])
+    with pytest.raises(ValueError, match="swapped.csv has the header"):
+        ingest_csv(spark, raw_dir, str(tmp_path / "typed"))
+    assert not (tmp_path / "typed").exists()
+
+
+def test_a_header_with_blank_and_repeated_names_can_still_be_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",a,A\n1,2,3\n")
+    assert_rows(read_csv(spark, str(tmp_path)), [(1, 2, 3)])
+
+
 def test_ingest_quarantines_with_file_line_text_and_reason(spark, raw_dir, tmp_path):
     output = ingest_csv(spark, raw_dir, str(tmp_path / "typed"))
     assert_rows(output.accepted().drop("file_path", "line_no"), RAW_RECORDS[:2])
@@ -110,13 +137,39 @@ def test_extract_refuses_a_target_that_is_not_its_output(spark, raw_dir, tmp_pat
 
 def test_a_history_takes_each_run_once(spark, tmp_path):
     history = str(tmp_path / "history")
-    assert not has_run(spark, history, "a")
+    assert not has_run(spark, history, Run("t", "a"))
     append_history(spark.createDataFrame([("a",), ("a",)], "execution_id string"), history, files=1)
     for _ in range(2):
         append_new_runs(spark.createDataFrame([("a",), ("b",), ("b",)], "execution_id string"), history)
     assert_rows(read_history(spark, history), [("a",), ("a",), ("b",), ("b",)])
 
 
+def test_finding_and_replacing_a_run_touch_only_its_date(spark, tmp_path):
+    history = str(tmp_path / "history")
+    old, new = (Run("t", name, datetime(2025, 3, day)) for name, day in (("old", 1), ("new", 2)))
+    append_run(stamp(spark.range(2), old), history, old)
+    old_files = read_history(spark, history).inputFiles()
+    with unreadable(old_files):
+        for _ in range(2):
+            append_run(stamp(spark.range(3), new), history, new)
+    assert_rows(read_history(spark, history).groupBy("execution_id").count(), [("old", 2), ("new", 3)])
+
+    replacement = stamp(spark.range(1), new)
+    replace_runs(replacement, history, replacement.select("execution_id"))
+    with unreadable(old_files):
+        assert has_run(spark, history, new) and not has_run(spark, history, Run("t"))
+    assert set(old_files) < set(read_history(spark, history).inputFiles())
+    assert_rows(read_history(spark, history).groupBy("execution_id").count(), [("old", 2), ("new", 1)])
+
+
+def test_a_history_without_date_folders_keeps_its_runs(spark, tmp_path):
+    history, old, new = str(tmp_path / "history"), Run("t", "old", datetime(2025, 3, 1)), Run("t", "new")
+    stamp(spark.range(1), old).write.parquet(history)
+    for run in (new, old):
+        append_run(stamp(spark.range(1), run), history, run)
+    assert_rows(read_history(spark, history).select("execution_id"), [("old",), ("new",)])
+
+
 def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(3))
@@ -171,3 +224,11 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
         files = [Path(urlparse(file).path) for file in stored.inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_scope_frees_the_scratch_space_of_all_its_threads_and_no_other(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = run_together(spark, materialize, [spark.range(3)] * 2)
+    assert not any(Path(urlparse(file).path).exists() for rows in inside for file in rows.inputFiles())
+    assert before.count() == materialize(spark.range(3)).count() == 3
