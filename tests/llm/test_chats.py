@@ -137,7 +137,8 @@ def test_the_order_is_the_least_one_that_meets_every_dependency(seed):
         ('{"query": "a", "limit": 9, "tags": ["a", 1.0], "near": 3}', []),
         ('{"query": "", "limit": 10}', ["$.limit maximum", "$.query minLength"]),
         ('{"query": "A", "limit": true, "x": 1}', ["$.limit type", "$.query pattern", "$.x not allowed"]),
-        ('{"tags": [true, 1, 1], "near": ""}', ["$.query required", "$.near anyOf", "$.tags maxItems", "$.tags[0] enum"]),
+        ('{"tags": [true, 1, 1]}', ["$.query required", "$.tags maxItems", "$.tags[0] enum"]),
+        ('{"query": "a", "near": ""}', ["$.near anyOf"]),
         ("[]", ["$ type"]),
     ],
 )
