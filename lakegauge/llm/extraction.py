@@ -97,7 +97,7 @@ def _main_text(page: str, template: _Template) -> str:
             inside.add(element)
 
     variable = [block for block in blocks if block.token not in notices]
-    inside.update(_outer_headings(variable, inside, holders))
+    inside.update(_outer_parts(variable, inside, holders))
     return "\n\n".join(block.text for block in variable if block.element in inside)
 
 
@@ -119,14 +119,21 @@ def _widgets(blocks: Sequence[Block], main: int, notices: set[int], template: _T
     return widgets
 
 
-def _outer_headings(blocks: Sequence[Block], inside: set[Element], holders: Sequence[Element]) -> list[Element]:
-    """The headings between the parts of an article, and the last ``h1`` before it if it has none of its own."""
-    places = [place for place, block in enumerate(blocks) if block.element in inside]
-    if not places:
+def _outer_parts(blocks: Sequence[Block], inside: set[Element], holders: Sequence[Element]) -> list[Element]:
+    """What belongs to an article although it lies outside the containers that hold its body.
+
+    If those are sections, it is the prose beside them. The title is the last ``h1`` before the body, or else a heading
+    that stands right beside it.
+    """
+    first = next((place for place, block in enumerate(blocks) if block.element in inside), None)
+    if first is None:
         return []
-    parents = {holder.parent for holder in holders}
-    between = (block.element for block in blocks[places[0] : places[-1]])
-    headings = [element for element in between if element.tag in HEADINGS and element.parent in parents]
-    if any(blocks[place].element.tag == "h1" for place in places):
-        return headings
-    return headings + [block.element for block in blocks[: places[0]] if block.element.tag == "h1"][-1:]
+    around = {holder.parent.slot for holder in holders if holder.parent}
+    is_sectioned = len(holders) > 1 or holders[0].tag == "section"
+    beside = [block for block in blocks if block.element.slot in around and 2 * block.prose >= len(block.text)]
+    parts = [block.element for block in beside if is_sectioned and block.element.slot.parent]
+    if any(element.tag == "h1" for element in inside):
+        return parts
+    earlier = [block.element for block in blocks[:first]]
+    adjacent = [element for element in earlier[-1:] if element.tag in HEADINGS and element.slot in around]
+    return parts + ([element for element in earlier if element.tag == "h1"][-1:] or adjacent)

@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Like a header element, a part with one of these names is furniture unless it is within the article.
+_SITE_HEADERS = ("header", "site-header")
 
 # A comment, an element whose content is never shown as text, a tag, or a declaration. Each may be cut off by the end.
 _MARKUP = re.compile(
@@ -90,7 +92,7 @@ def read_page(page: str) -> list[Element | Block]:
             reader.open(tag.lower(), attributes)
     reader.add_text(parts[-1])
     reader.end_block()
-    _settle([node for node in reader.nodes if isinstance(node, Element)])
+    _settle(reader.nodes)
     return reader.nodes
 
 
@@ -102,12 +104,14 @@ class _Reader:
         self._inline: dict[str, list[bool]] = {}
         self._hiding = self._linked = 0
         self._texts: list[str] = []
+        self._is_line_empty = True
         self._unnamed = Counter()
 
     def add_text(self, text: str) -> None:
         if not self._hiding:
             self._texts.append(html.unescape(text))
             self._linked += len(text) if self._inline.get("a") else 0
+            self._is_line_empty &= text.isspace()
 
     def end_block(self) -> None:
         if self._texts:
@@ -122,7 +126,7 @@ class _Reader:
         if tag in _BLOCKS:
             self._open_block(tag, name, is_marked)
         elif tag == "br":
-            self.add_text(" ")
+            self._break_line()
         elif tag not in _EMPTY and tag not in ("html", "head", "body") and not attributes.endswith("/"):
             hides = is_marked and self._open[-1].tag != "pre"
             self._inline.setdefault(tag, []).append(hides)
@@ -138,11 +142,20 @@ class _Reader:
                     self._close_from(depth)
                     break
 
+    def _break_line(self) -> None:
+        """One break is white space. A second one leaves an empty line, which ends the block."""
+        if self._is_line_empty:
+            self.end_block()
+        self.add_text(" ")
+        self._is_line_empty = True
+
     def _open_block(self, tag: str, name: str, is_marked: bool) -> None:
         self.end_block()
         while self._open[-1].tag in ("p", *_CLOSES.get(tag, ())) or len(self._open) > _MAX_DEPTH:
             self._close_from(len(self._open) - 1)
         parent, role = self._open[-1], f"{tag} {name}"
+        if tag == "header" or name in _SITE_HEADERS:
+            is_marked |= all(outer.tag not in ("article", "main") for outer in self._open)
         if tag in ("div", "td") and not name:
             # Nothing but their order tells such siblings apart.
             self._unnamed[parent] += 1
@@ -172,16 +185,29 @@ def _token(parent: Element, name: str) -> int:
     return xxhash.xxh3_64_intdigest(name.encode(), parent.token) >> 1
 
 
-def _settle(elements: list[Element]) -> None:
-    """Decide what is furniture and which container's slot an element's text falls in. Parents come first.
-
-    A mark does not count on something that encloses ``main``, and a header counts only outside the article.
-    """
-    wrappers = {outer for element in elements if element.tag == "main" for outer in element.and_ancestors()}
-    elements[0].slot = elements[0]
-    for element in elements[1:]:
-        if element.tag == "header":
-            element.is_marked |= all(outer.tag not in ("article", "main") for outer in element.and_ancestors())
+def _settle(nodes: list[Element | Block]) -> None:
+    """Decide what is furniture and which container's slot an element's text falls in. Parents come first."""
+    root, *elements = (node for node in nodes if isinstance(node, Element))
+    wrappers = _wrappers(elements, [node for node in nodes if isinstance(node, Block)])
+    root.slot = root
+    for element in elements:
         element.is_furniture = element.parent.is_furniture or (element.is_marked and element not in wrappers)
         is_paragraph = element.tag in ("div", "td") and not element.has_children and not element.has_name
         element.slot = element if element.tag in CONTAINERS and not is_paragraph else element.parent.slot
+
+
+def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements whose mark is void, as that of a form around the whole page is.
+
+    They enclose ``main``, or they are a division or form that encloses an ``h1`` and most of the page's prose.
+    """
+    prose = Counter()
+    for block in blocks:
+        prose[block.element] += block.prose
+    total, around_main, around_title = prose.total(), set(), set()
+    for element in reversed(elements):
+        prose[element.parent] += prose[element]
+        for tag, around in (("main", around_main), ("h1", around_title)):
+            if element.tag == tag or element in around:
+                around.update((element, element.parent))
+    return around_main | {outer for outer in around_title if outer.tag in ("div", "form") and 2 * prose[outer] > total}

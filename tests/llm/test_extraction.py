@@ -70,6 +70,7 @@ def assert_extracted(table) -> None:
         ("<ul><li>a<li>b</ul></div><table><tr><td>c<td>d<tr><td>e</table>", ["a", "b", "c", "d", "e"]),
         ("a<span class='ad'>b<span>c</span>d</span>e<button>f</button><svg/>g", ["aeg"]),
         ("<pre><span class='comment'># kept</span></pre>", ["# kept"]),
+        ("a<br>b<br> <br/>c", ["a b", "c"]),
         ("a<script>never closed <p>b", ["a"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a" + "<b " * 50_000, ["a"]),
@@ -138,6 +139,18 @@ def test_odd_pages_and_pages_without_a_template(spark):
     assert_clashing_columns_kept(result)
 
 
+def test_an_article_is_found_whole_in_other_layouts(spark):
+    body = sentence(0)
+    layouts = {
+        f"<form><div id='header'><h1>Site</h1></div><div class='text-sidebar'><h1>T</h1><p>{body}": ["T", body],
+        f"<table><tr><td><a>menu</a><td><h2>T</h2><p>{body}<table><tr><td>cell</table><td>side": ["T", body, "cell"],
+        f"<main><h1>T</h1><p>lead<section><p>{body}</section><section><h2>end</h2>": ["T", "lead", body, "end"],
+        f"<div class='a'><h2>T</h2><div class='b'><p>{body}</div><p>unrelated</div>": ["T", body],
+        f"<div><div class='p'>{body}</div><h2>T</h2><div class='p'>more</div><ul><li>item": [body, "T", "more", "item"],
+    }
+    assert_extracted(pages(spark, [(None, page, "\n\n".join(blocks)) for page, blocks in layouts.items()]))
+
+
 def test_hosts_ignore_scheme_case_user_and_port(spark):
     urls = ["HTTPS://me@A.example:80/x?y", "a.example/@b", "//a.example#c", None]
     hosts = spark.createDataFrame([(url,) for url in urls], "url string").select(host_of(F.col("url")))
