@@ -6,6 +6,7 @@ rarest ones are generalised to ``<*>``. What remains is its template. Counts can
 ever gathered in one task, and the result does not depend on the order of the rows.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ WILDCARD = "<*>"
 # A token with a digit or an at sign, or a web address.
 _VARIABLE_TOKEN = r"(?<!\S)(?:[^\s\d@]*+[\d@]|\w++://)\S*+"
 
-# The bitmap of busy leaves has at most this many words of 64 bits, whatever the size of the corpus.
+# The bitmap of the lines in busy leaves has at most this many words of 64 bits, whatever the size of the corpus.
 _BITMAP_WORDS = 2**20
 
 
@@ -87,11 +88,12 @@ def recurring_templates(
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
     """One row per line of a distinct text whose template recurs, with its ``n_documents`` and ``first_holder``."""
-    lines = _in_busy_leaves(_lines(docs, tree, id_column, text_column), tree.min_documents)
+    leaf = _leaf(F.col("line"), tree)
     parsed = materialize(
-        lines.groupBy("text_key", "line_no", "leaf", "line")
+        _in_busy_leaves(_lines(docs, id_column, text_column), leaf, tree.min_documents)
+        .groupBy("text_key", "line_no", "line")
         .agg(*named(id="min(id)"))
-        .select("text_key", "line_no", "leaf", "id", _masked_line(F.col("line")).alias("masked"))
+        .select("text_key", "line_no", "id", *named(leaf=leaf, masked=_masked_line(F.col("line"))))
         .withColumn("shape", F.xxhash64("masked"))
     )
     generalised = join_per_key(parsed, _generalised_shapes(parsed, tree), ["leaf", "shape"], "left")
@@ -103,27 +105,33 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_c
     return join_per_key(templated, counted.filter(F.col("n_documents") >= tree.min_documents), ["leaf", "template"])
 
 
-def _lines(docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str) -> DataFrame:
-    """Every line that has a token, with a hash of its path through the tree as ``leaf``."""
+def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Every line that has a token."""
     text = column(text_column)
     texts = docs.select(*named(id=column(id_column), text_key=text_key(text), text=text))
     lines = texts.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    leading = F.regexp_extract("line", rf"^(?:\s*+\S++){{0,{tree.leading_tokens:d}}}", 0)
-    leaf = F.xxhash64(F.size(words(F.col("line"))), _masked_tokens(leading))
-    return lines.filter(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    return lines.filter(F.ltrim("line", F.lit(string.whitespace)) != "")
 
 
-def _in_busy_leaves(lines: DataFrame, min_lines: int) -> DataFrame:
+def _leaf(line: Column, tree: TemplateTree) -> Column:
+    """A hash of a line's path through the tree."""
+    leading = F.regexp_extract(line, rf"^(?:\s*+\S++){{0,{tree.leading_tokens:d}}}", 0)
+    return F.xxhash64(F.size(words(line)), _masked_tokens(leading))
+
+
+def _in_busy_leaves(lines: DataFrame, leaf: Column, min_lines: int) -> DataFrame:
     """Leave out, before any text is shuffled, the leaves that have too few lines for a template to recur.
 
-    The other leaves are marked in a bitmap. A quiet leaf that shares a bit with one only costs some needless work.
+    The lines of the other leaves are marked in a bitmap by their hash, so the second scan need not parse the rest
+    again. A line of a quiet leaf that shares a bit with one of them only costs some needless work.
     """
-    placed = lines.withColumn("word", F.pmod(F.shiftright("leaf", 6), _BITMAP_WORDS))
-    busy = placed.groupBy("leaf").count().filter(F.col("count") >= min_lines)
-    bitmap = busy.groupBy(F.pmod(F.shiftright("leaf", 6), _BITMAP_WORDS).alias("word")).agg(
-        *named(bits="bit_or(shiftleft(1L, int(leaf & 63)))")
-    )
-    return placed.join(F.broadcast(bitmap), "word").filter("getbit(bits, int(leaf & 63)) = 1")
+    hashed = lines.withColumn("line_hash", F.xxhash64("line"))
+    placed = materialize(hashed.select("line_hash", leaf.alias("leaf")))
+    busy = placed.groupBy("leaf").count().filter(F.col("count") >= min_lines).select("leaf")
+    word, bit = F.pmod(F.shiftright("line_hash", 6), _BITMAP_WORDS).alias("word"), "int(line_hash & 63)"
+    marked = join_per_key(placed, busy, ["leaf"], "left_semi")
+    bitmap = marked.groupBy(word).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))"))
+    return hashed.select("*", word).join(F.broadcast(bitmap), "word").filter(f"getbit(bits, {bit}) = 1")
 
 
 def _masked_tokens(line: Column) -> Column:
