@@ -26,15 +26,24 @@ def decoded(texts: Sequence[bytes]) -> list[str]:
 
 
 def map_blocks(function: Callable[..., Sequence], result: pa.DataType, *columns: Column) -> Column:
-    """A column computed by ``function``, which takes one list per column and returns one value per row.
+    """A column computed by ``function``, which takes one list per column and returns one value per row."""
 
-    A call gets at most ``BLOCK_ROWS`` rows, and no further row once its binary columns hold ``BLOCK_BYTES``. Its memory
-    therefore depends on the longest text alone. Other columns of the table never leave the JVM.
+    def on_lists(*arrays: pa.Array) -> pa.Array:
+        return pa.array(function(*(array.to_pylist() for array in arrays)), result)
+
+    return map_arrow_blocks(on_lists, result, *columns)
+
+
+def map_arrow_blocks(function: Callable[..., pa.Array], result: pa.DataType, *columns: Column) -> Column:
+    """``map_blocks`` for a function of Arrow arrays.
+
+    A call gets at most ``BLOCK_ROWS`` rows, and no further row once it has ``BLOCK_BYTES`` bytes or list elements. Its
+    memory therefore depends on the longest text alone. Other columns of the table never leave the JVM.
     """
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        results = (function(*(array[block].to_pylist() for array in arrays)) for block in _blocks(arrays))
-        return pa.chunked_array([pa.array(values, result) for values in results], result).combine_chunks()
+        results = [function(*(array[block] for array in arrays)) for block in _blocks(arrays)]
+        return pa.chunked_array(results, result).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(result))(*columns)
 
@@ -42,8 +51,8 @@ def map_blocks(function: Callable[..., Sequence], result: pa.DataType, *columns:
 def _blocks(arrays: Sequence[pa.Array]) -> Iterator[slice]:
     sizes = np.zeros(len(arrays[0]), np.int64)
     for array in arrays:
-        if array.type in (pa.binary(), pa.large_binary()):
-            sizes += pc.binary_length(array).fill_null(0).to_numpy()
+        length = pc.list_value_length if pa.types.is_nested(array.type) else pc.binary_length
+        sizes += length(array).fill_null(0).to_numpy()
     before = np.cumsum(sizes) - sizes
     start = 0
     while start < len(sizes):

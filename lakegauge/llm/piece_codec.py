@@ -11,29 +11,27 @@ Tokenization", 2023). Either way the ids are those that the model was trained wi
 """
 
 import math
-import re
+import sys
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from lakegauge.llm.blocks import decoded, map_blocks, utf8
+from lakegauge.llm.blocks import decoded, map_arrow_blocks, utf8
 from lakegauge.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 # What an unknown piece decodes to, and how far below the worst piece a unigram model scores it.
 UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
-# A task remembers this many words of up to this length, and as many steps between pieces.
-_REMEMBERED = 2**18
-_MAX_REMEMBERED_CHARS = 64
-
-_WORD_WITH_SPACES = re.compile(" *[^ ]+| +")
+# A task remembers the ids of this many stretches of text of up to this size, and as many steps between pieces.
+_REMEMBERED = 2**19
+_MAX_REMEMBERED_BYTES = 64
 
 
 def encode(text: Column, model: PieceModel) -> Column:
@@ -42,7 +40,8 @@ def encode(text: Column, model: PieceModel) -> Column:
     A character without a piece becomes its bytes, or the unknown id if the model has no byte pieces. The mark U+2581 is
     how the model spells a space, so it is read as one.
     """
-    return map_blocks(Encoder(model).encode_block, pa.list_(pa.int32()), utf8(text))
+    encoder = Encoder(model)
+    return map_arrow_blocks(lambda texts: encoder.encode_block(texts.to_pylist()), pa.list_(pa.int32()), utf8(text))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -50,43 +49,71 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Control ids give nothing. Unknown, null and out-of-range ids give ``UNKNOWN_TEXT``, and stray bytes U+FFFD.
     """
-    spellings = [*(_spelling(text, kind) for text, _, kind in model.pieces), UNKNOWN_TEXT.encode()]
+    table = pa.array([*(_spelling(text, kind) for text, _, kind in model.pieces), UNKNOWN_TEXT.encode()])
     space = " " if model.adds_leading_space else ""
 
     def apply(sequences: pa.Array) -> pa.Array:
-        table = pa.array(spellings, pa.binary())
         lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
         known = np.minimum(sequences.flatten().fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
         texts = pc.binary_join(_as_lists(table.take(known), lengths), b"").to_pylist()
         return pa.array([text.removeprefix(space) for text in decoded(texts)], pa.string())
 
-    return F.arrow_udf(apply, "string")(ids.cast("array<int>"))
+    return map_arrow_blocks(apply, pa.string(), ids.cast("array<int>"))
+
+
+class _Memo(dict):
+    """The results of a function by argument. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument: Hashable):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
 
 
 class Encoder:
-    """Turns texts into ids. Its tables are built on first use, and so in the task and not before it is sent."""
+    """Turns texts into ids. Its tables are built on first use, and so in the task and not before it is sent.
+
+    All paths meet between two characters that no piece holds side by side. Texts are cut there, into stretches that
+    are mostly words, and each distinct stretch is searched once.
+    """
 
     def __init__(self, model: PieceModel):
         self._model = model
 
     def encode_block(self, texts: Sequence[bytes]) -> pa.Array:
-        packed = [self._packed_ids(text) for text in decoded(texts)]
-        return _as_lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
-
-    def _packed_ids(self, text: str) -> bytes:
+        prepared = [self._prepare(text).encode() for text in decoded(texts)]
+        content = np.frombuffer(b"".join(prepared), np.uint8)
+        text_edges = np.cumsum([0, *map(len, prepared)])
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = self._can_cut[content[:-1], content[1:]]
+        is_cut[text_edges] = True
+        cuts = np.flatnonzero(is_cut)
+
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._ids_of(stretches.dictionary.to_numpy(zero_copy_only=False)).take(stretches.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_edges)), ids.values)
+
+    def _prepare(self, text: str) -> str:
         if self._model.removes_extra_spaces:
             text = " ".join(filter(None, text.split(" ")))
         if text and self._model.adds_leading_space:
             text = " " + text
-        text = text.replace(SPACE_MARK, " ")
-        # If no piece reaches across the end of a word, all paths meet there, and a word's ids can be used again.
-        words = _WORD_WITH_SPACES.findall(text) if self._search.meets_after_words else [text]
-        remembered, afresh = self._remembered_word, self._encode_word
-        return b"".join([remembered(word) if len(word) <= _MAX_REMEMBERED_CHARS else afresh(word) for word in words])
+        return text.replace(SPACE_MARK, " ")
+
+    def _ids_of(self, stretches: Iterable[bytes]) -> pa.ListArray:
+        remembered = self._remembered
+        packed = [remembered[text] if len(text) <= _MAX_REMEMBERED_BYTES else self._encode(text) for text in stretches]
+        return _as_lists(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode(self, stretch: bytes) -> bytes:
         ids, piece_ids = array("i"), self._ids[NORMAL]
-        for piece in self._search.segment(word):
+        for piece in self._search.segment(stretch.decode()):
             if piece in piece_ids:
                 ids.append(piece_ids[piece])
             elif self._ids[BYTE]:
@@ -95,6 +122,19 @@ class Encoder:
                 ids.extend(self._ids[UNKNOWN].values())
         return ids.tobytes()
 
+    @cached_property
+    def _can_cut(self) -> np.ndarray:
+        """For any two bytes, whether a text may be cut between them."""
+        can_cut = np.ones((256, 256), bool)
+        for first, second in {pair for piece in self._ids[NORMAL] for pair in pairwise(piece.encode())}:
+            can_cut[first, second] = False
+        # These bytes continue a character.
+        can_cut[:, 0x80:0xC0] = False
+        if not self._ids[BYTE]:
+            # A run of unknown characters gets one id, and so has to stay whole.
+            can_cut &= [byte < 0x80 and chr(byte) in self._ids[NORMAL] for byte in range(256)]
+        return can_cut
+
     @cached_property
     def _ids(self) -> dict[int, dict[str, int]]:
         by_kind = {NORMAL: {}, BYTE: {}, UNKNOWN: {}}
@@ -107,8 +147,8 @@ class Encoder:
         return StreamingViterbi(self._model)
 
     @cached_property
-    def _remembered_word(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED)(self._encode_word)
+    def _remembered(self) -> _Memo:
+        return _Memo(self._encode)
 
 
 class StreamingViterbi:
@@ -119,40 +159,41 @@ class StreamingViterbi:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._longest = max(map(len, self._scores))
         self._is_bpe = model.is_bpe
-        self._may_follow = lru_cache(_REMEMBERED)(self._survive_merging)
-        # For every beginning of a piece, the pieces that it ends with, longest first. Any one character is a piece.
-        beginnings = {piece[:length] for piece in self._scores for length in range(1, len(piece) + 1)}
-        self._endings = {
-            text: (*(text[cut:] for cut in range(len(text) - 1) if text[cut:] in self._scores), text[-1])
-            for text in beginnings
-        }
-        self.meets_after_words = " " in self._scores and not any(" " in piece.lstrip(" ") for piece in self._scores)
+        self._beginnings = {piece[:length] for piece in self._scores for length in range(len(piece) + 1)}
+        self._endings = _Memo(self._find_endings)
+        self._merges = _Memo(self._list_merges)
+        self._may_follow = _Memo(self._survive_merging)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each as soon after it is certain as the window has to move on."""
-        endings, may_follow = self._endings, self._may_follow
+        """The pieces of the best path. Those that are certain are emitted whenever the window is full."""
+        endings, may_follow, is_bpe = self._endings, self._may_follow, self._is_bpe
         backpointers, totals = [""], [0.0]
-        unfinished, next_look = "", self._longest
+        unfinished, window = "", self._longest
         for character in characters:
-            unfinished += character
-            while (candidates := endings.get(unfinished)) is None and unfinished:
-                unfinished = unfinished[1:]
-            if self._is_bpe:
-                for piece in candidates or character:
-                    if len(piece) == 1 or may_follow(backpointers[-len(piece)], piece):
+            unfinished, longer_pieces = endings[unfinished + character]
+            if is_bpe:
+                for piece in longer_pieces:
+                    if may_follow[backpointers[-len(piece)], piece]:
                         break
+                else:
+                    piece = character
             else:
-                piece = self._best_piece(candidates or character, totals)
+                piece = self._best_piece((*longer_pieces, character), totals)
             backpointers.append(piece)
 
-            if len(backpointers) > next_look:
+            if len(backpointers) > window:
                 meeting = _meeting_point(backpointers, len(unfinished))
                 yield from _path_to(backpointers, meeting)
                 del backpointers[:meeting], totals[:meeting]
-                # Paths can stay apart for long, as in a run of one letter; looking less often keeps that linear.
-                next_look = max(self._longest, 2 * len(backpointers) - self._longest)
+                # Paths can stay apart for long, as in a run of one letter. The window then grows until they meet.
+                window = max(self._longest, 2 * len(backpointers) - self._longest)
         yield from _path_to(backpointers, len(backpointers) - 1)
 
+    def _find_endings(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of a text that can begin a piece, and the pieces of several characters that it ends with."""
+        ends = [text[cut:] for cut in range(len(text) + 1) if text[cut:] in self._beginnings]
+        return ends[0], tuple(sys.intern(end) for end in ends if len(end) > 1 and end in self._scores)
+
     def _best_piece(self, candidates: Iterable[str], totals: list[float]) -> str:
         """The piece that ends the best path, the longest on ties. That path's score is appended to ``totals``."""
         scored = {piece: totals[-len(piece)] + self._scores.get(piece, self._unknown_score) for piece in candidates}
@@ -160,16 +201,38 @@ class StreamingViterbi:
         totals.append(scored[best])
         return best
 
-    def _survive_merging(self, previous: str, piece: str) -> bool:
-        """Whether merging the characters of both, best pair first and leftmost on ties, gives just these two."""
-        parts = list(previous + piece)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            place = scores.index(max(scores))
-            if scores[place] == -math.inf:
-                break
+    def _list_merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece's characters merge, best pair first and leftmost on ties.
+
+        Each state is the score of the next merge, minus infinity at the end, with the first and the last part.
+        """
+        parts, states = list(piece), []
+        while True:
+            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+            best = max(scores, default=-math.inf)
+            states.append((best, parts[0], parts[-1]))
+            if best == -math.inf:
+                return states
+            place = scores.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([previous, piece] if previous else [piece])
+
+    def _survive_merging(self, step: tuple[str, str]) -> bool:
+        """Whether two pieces form side by side without a merge across their boundary ever being the best one."""
+        previous, piece = step
+        if not previous or self._merges[piece][-1][1] != piece:
+            return self._merges[piece][-1][1] == piece
+        left_states, right_states = iter(self._merges[previous]), iter(self._merges[piece])
+        (left_score, _, left_edge), (right_score, right_edge, _) = next(left_states), next(right_states)
+        while True:
+            across = self._scores.get(left_edge + right_edge, -math.inf)
+            if left_score < across >= right_score:
+                return False
+            if right_score > left_score:
+                right_score, right_edge, _ = next(right_states)
+            elif left_score > -math.inf:
+                left_score, _, left_edge = next(left_states)
+            else:
+                return True
 
 
 def _meeting_point(backpointers: list[str], open_characters: int) -> int:
@@ -197,5 +260,5 @@ def _spelling(text: str, kind: int) -> bytes:
     return {NORMAL: text.replace(SPACE_MARK, " "), UNKNOWN: UNKNOWN_TEXT}.get(kind, "").encode()
 
 
-def _as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
+def _as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum(np.append(0, lengths), dtype=np.int32), values)
