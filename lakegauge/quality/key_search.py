@@ -26,14 +26,14 @@ from lakegauge.sources.tables import constant_table
 ColumnSet = frozenset[str]
 
 # About this many sets are estimated and decided together.
-_SETS_PER_STEP = 512
+_SETS_PER_STEP = 1500
 
-# The estimates look at this share of each set's keys, and at no more than about this many.
-_ESTIMATED_SHARE = 0.02
-_ESTIMATED_KEYS = 25_000
+# The estimates look at about this many of each set's keys.
+_ESTIMATED_KEYS = 10_000
 
-# To rule a set out, this many times the keys are counted that its estimate says will do.
+# To rule a set out, this many times the keys are counted that its estimate says will do, and at least this share.
 _MARGIN = 1.3
+_MIN_SHARE = 0.02
 
 # Sets share a query up to this many keys in all. Beyond it, the tasks' partial counts would spill.
 _KEYS_PER_QUERY = 10_000_000
@@ -67,41 +67,48 @@ def _smallest_keys(rows: DataFrame, total: int, min_uniqueness: float) -> dict[C
     """The unique rows of each smallest qualifying set."""
     variety = rows.agg(*(F.approx_count_distinct(quoted(name)) for name in rows.columns)).first()
     columns = [name for _, name in sorted(zip(variety, rows.columns))]
-    lowest, qualifying = {frozenset([name]) for name in columns}, {}
+    lowest, qualifying, growing = {frozenset([name]) for name in columns}, {}, set()
     while unsettled := sorted(lowest - qualifying.keys(), key=lambda names: (len(names), sorted(names))):
-        step = set(islice(_open_sets(unsettled, columns, _smallest(qualifying)), _SETS_PER_STEP))
-        for names, once in _count_border(rows, total, min_uniqueness, step):
-            if once is None:
-                lowest = _above(lowest, names, columns)
-            else:
-                qualifying[names] = once
+        untried = [names for names in unsettled if not any(map(names.issubset, growing))]
+        step = set(islice(_open_sets(untried, growing, columns, qualifying), _SETS_PER_STEP))
+        decided = dict(_count_border(rows, total, min_uniqueness, step)) if step else {}
+        qualifying |= {names: once for names, once in decided.items() if once is not None}
+        failed = set(_largest(growing | (decided.keys() - qualifying.keys())))
+        # Ruling out a set that may still grow would only swell ``lowest`` with sets that are about to go.
+        for names in sorted(failed & growing, key=len, reverse=True):
+            lowest = _above(lowest, names, columns)
+        growing = failed - growing
     return {names: qualifying[names] for names in lowest}
 
 
-def _open_sets(lowest: Sequence[ColumnSet], columns: Sequence[str], keys: Sequence[ColumnSet]) -> Iterator[ColumnSet]:
-    """The undecided sets, each once: the supersets of ``lowest`` that hold no known key.
+def _open_sets(
+    lowest: Sequence[ColumnSet], failed: Collection[ColumnSet], columns: Sequence[str], keys: Collection[ColumnSet]
+) -> Iterator[ColumnSet]:
+    """Sets that hold no known key, each once and the most telling first.
 
-    First comes a chain from each of the lowest that adds the least varied columns first. It runs into a large set that
-    fails, which rules out many at once. Then come the others, level by level.
+    Each set that just ``failed`` is grown in a chain that adds the least varied columns first; if a large set fails
+    too, it rules out many at once. The ``lowest`` sets follow, and then the others level by level.
     """
+    keys_with = {name: [key for key in keys if name in key] for name in columns}
 
     def larger(names: ColumnSet) -> Iterator[ColumnSet]:
-        grown = (names | {name} for name in columns if name not in names)
-        return (candidate for candidate in grown if not any(key <= candidate for key in keys))
+        grown = ((name, names | {name}) for name in columns if name not in names)
+        return (candidate for name, candidate in grown if not any(map(candidate.issuperset, keys_with[name])))
+
+    def candidates() -> Iterator[ColumnSet]:
+        for names in failed:
+            while names := next(larger(names), None):
+                yield names
+        yield from lowest
+        while waiting:
+            yield from larger(waiting.popleft())
 
     seen, waiting = set(), deque()
-    for names in lowest:
-        while names and names not in seen:
-            yield names
+    for names in candidates():
+        if names not in seen:
             seen.add(names)
             waiting.append(names)
-            names = next(larger(names), None)
-    while waiting:
-        for names in larger(waiting.popleft()):
-            if names not in seen:
-                yield names
-                seen.add(names)
-                waiting.append(names)
+            yield names
 
 
 def _above(lowest: set[ColumnSet], failed: ColumnSet, columns: Sequence[str]) -> set[ColumnSet]:
@@ -125,7 +132,7 @@ def _count_border(
 
     while undecided:
         border = [*_largest(undecided - promising), *_smallest(undecided & promising)]
-        shares = {names: min(max(parts.pop(names, 1), _ESTIMATED_SHARE), 1) for names in border}
+        shares = {names: min(max(parts.pop(names, 1), _MIN_SHARE), 1) for names in border}
         for names, counts in _count_keys(rows, total, shares).items():
             if (total - counts.repeated) / total < min_uniqueness:
                 yield names, None
@@ -137,9 +144,9 @@ def _count_border(
 
 def _uniqueness_at_best(rows: DataFrame, total: int, sets: Collection[ColumnSet]) -> dict[ColumnSet, float]:
     """Each set's estimated uniqueness, plus three standard errors."""
-    share = min(_ESTIMATED_SHARE, _ESTIMATED_KEYS / total)
+    share = min(1, _ESTIMATED_KEYS / total)
     counted = _count_keys(rows, total, dict.fromkeys(sets, share))
-    return {names: (counts.once + 3 * math.sqrt(counts.once)) / (share * total) for names, counts in counted.items()}
+    return {names: (once + 3 * math.sqrt(once * (1 - share))) / (share * total) for names, (once, _) in counted.items()}
 
 
 def _count_keys(rows: DataFrame, total: int, shares: Mapping[ColumnSet, float]) -> dict[ColumnSet, KeyCounts]:
