@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 # A class such as "has-sidebar" or "tag-social" says something about a part without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -109,7 +111,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._hiding:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._linked += len(text) if self._inline.get("a") else 0
             self._is_line_empty &= text.isspace()
 

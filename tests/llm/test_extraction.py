@@ -71,6 +71,7 @@ def assert_extracted(table) -> None:
         ("a<span class='ad'>b<span>c</span>d</span>e<button>f</button><svg/>g", ["aeg"]),
         ("<pre><span class='comment'># kept</span></pre>", ["# kept"]),
         ("a<br>b<br> <br/>c", ["a b", "c"]),
+        ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
         ("a<script>never closed <p>b", ["a"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("a" + "<b " * 50_000, ["a"]),
