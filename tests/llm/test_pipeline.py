@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakegauge.llm import queries
+from lakegauge.llm.__main__ import main
 from lakegauge.sources.scratch import materialize
 from lakegauge.sources.tables import load_table, table_path
 from tests.llm.corpus import (
@@ -94,3 +95,8 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_got(spark, planted_di
 )
 def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
+
+
+def test_the_command_line_writes_a_whole_result(spark, planted_dir, tmp_path):
+    main(["rule_verdicts", planted_dir, str(tmp_path / "verdicts")])
+    assert_rows(spark.read.parquet(str(tmp_path / "verdicts")).groupBy("kept").count(), [(True, 34), (False, 21)])
