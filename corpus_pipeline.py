@@ -15,7 +15,7 @@ from lakegauge.llm.packing import pack_documents
 from lakegauge.llm.queries import MIN_QUALITY_SCORE, training_documents
 from lakegauge.llm.rules import apply_rules, learn_rules
 from lakegauge.llm.simhash import drop_near_duplicates
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
 from lakegauge.sources.tables import load_table
 
 
@@ -64,8 +64,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared scratch folder and read again."""
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), output)
     return docs
 
 
