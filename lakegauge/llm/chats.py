@@ -4,8 +4,8 @@ A table of turns has ``conv_id``, ``turn``, ``role`` and ``text``. A turn may ma
 a tool's ``name``, JSON ``arguments`` and the ids of the calls that it ``depends_on``. A turn with a ``tool_call_id``
 is the result of that call. Ids count within a conversation, and results may be logged in any order.
 
-Joins are by conversation and call id or by turn, and a long conversation is written in parts, so none of them is ever
-gathered in one task.
+Linking and ordering work on ids alone; the texts are shuffled only into the finished chats. Joins are by call or by
+turn, and a long conversation is written in parts, so none is ever gathered in one task.
 """
 
 import heapq
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
@@ -22,13 +22,15 @@ from lakegauge.llm.blocks import decoded, map_blocks, utf8
 from lakegauge.llm.columns import text_key
 from lakegauge.llm.ordering import with_rank
 from lakegauge.llm.tool_arguments import Schema, canonical_json, parse_arguments, require_supported, violations
+from lakegauge.operators.combine import stack
 from lakegauge.operators.joins import join_per_key
 from lakegauge.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 
-_EXCHANGE = pa.struct(
-    [("json", pa.string()), ("n_messages", pa.int64()), ("n_calls", pa.int64()), ("problems", pa.list_(pa.string()))]
+_CONTENT = ("key", "role", "text", "tool_calls", "tool_call_id")
+_CHAT = pa.struct(
+    {"n_messages": pa.int64(), "n_calls": pa.int64(), "problems": pa.list_(pa.string()), "chat_json": pa.string()}
 )
 
 
@@ -49,13 +51,12 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
         require_supported(schema)
 
     def format_block(block: list[bytes]) -> list[tuple]:
-        return [_exchange(json.loads(turn), schemas) for turn in decoded(block)]
+        return [_chat(schemas=schemas, **json.loads(part)) for part in decoded(block)]
 
-    content = F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id", "links"), {"ignoreNullFields": "false"})
-    exchanges = _linked(_distinct_turns(turns)).select(
-        "conv_id", "turn", "key", map_blocks(format_block, _EXCHANGE, utf8(content)).alias("exchange")
-    )
-    return _in_parts(materialize(exchanges), turns_per_part)
+    keyed = _with_keys(turns)
+    parts = _gathered(keyed, _in_parts(_linked(_outline(keyed)), turns_per_part))
+    chats = parts.withColumn("chat", map_blocks(format_block, _CHAT, utf8(_as_json("steps", "contents"))))
+    return chats.select("conv_id", "part", "chat.*")
 
 
 def dependency_order(needs: Sequence[set[int]]) -> list[int]:
@@ -74,89 +75,103 @@ def dependency_order(needs: Sequence[set[int]]) -> list[int]:
     return order
 
 
-def _distinct_turns(turns: DataFrame) -> DataFrame:
+def _with_keys(turns: DataFrame) -> DataFrame:
+    """The known columns, and a hash of them all as the turn's ``key``."""
     tool_columns = {
         name: (F.col(name) if name in turns.columns else F.lit(None)).cast(kind)
         for name, kind in {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}.items()
     }
     whole = turns.select("conv_id", "turn", "role", "text", *named(**tool_columns))
-    return materialize(whole.withColumn("key", text_key(F.to_json(F.struct("*")))).dropDuplicates(["key"]))
+    return whole.withColumn("key", text_key(F.to_json(F.struct("*"))))
+
+
+def _outline(keyed: DataFrame) -> DataFrame:
+    """Each distinct turn's ``place`` in its conversation, and the ids that it has called, needed and answered."""
+    ids = named(
+        place="struct(turn IS NULL AS is_last, turn, key)",
+        called="nvl(tool_calls.id, array())",
+        needed="nvl(flatten(array_compact(tool_calls.depends_on)), array())",
+        answered="tool_call_id",
+    )
+    return materialize(keyed.select("conv_id", *ids).distinct())
 
 
-def _links(turns: DataFrame) -> DataFrame:
+def _links(outline: DataFrame) -> DataFrame:
     """The first call with each id, and its first result. Both sides of the hash join have one row per key."""
     calls = (
-        turns.select("conv_id", "turn", "key", F.explode("tool_calls.id").alias("id"))
-        .filter("id IS NOT NULL")
+        outline.withColumn("id", F.explode(F.array_compact("called")))
         .groupBy(*named(reference="struct(conv_id, id)"))
-        .agg(*named(caller="min(struct(turn IS NULL AS is_last, turn, key))"))
+        .agg(*named(caller="min(place)"))
     )
     results = (
-        turns.filter("tool_call_id IS NOT NULL AND nvl(array_size(tool_calls), 0) = 0")
-        .groupBy(*named(reference="struct(conv_id, tool_call_id AS id)"))
-        .agg(*named(result="min(struct(turn IS NULL AS is_last, turn, key, text))"))
+        outline.filter("answered IS NOT NULL AND size(called) = 0")
+        .groupBy(*named(reference="struct(conv_id, answered AS id)"))
+        .agg(*named(result_key="min(place).key"))
     )
     return calls.join(results.hint("shuffle_hash"), "reference", "left")
 
 
-def _linked(turns: DataFrame) -> DataFrame:
-    """Add ``links``, what is known of each id that a turn mentions. A result that moves to its call is left out."""
-    needed = "flatten(array_compact(tool_calls.depends_on))"
-    ids = f"flatten(array_compact(array(tool_calls.id, {needed}, array(tool_call_id))))"
-    mentions = turns.select("conv_id", "turn", "key", *named(id=f"explode(array_distinct(array_compact({ids})))"))
+def _linked(outline: DataFrame) -> DataFrame:
+    """Each turn with ``links``, what is known of the ids it mentions. A result that moves to its call is left out."""
+    ids = F.expr("array_compact(array_union(called || needed, array(answered)))")
+    mentions = outline.withColumn("id", F.explode(ids))
     link = """struct(
         id,
-        caller.key = key AS is_own,
-        caller < struct(turn IS NULL AS is_last, turn, key) AS is_earlier,
-        result IS NOT NULL AS is_answered,
-        if(caller.key = key, result.text, NULL) AS answer
+        caller = place AS is_own,
+        caller < place AS is_earlier,
+        if(caller = place, result_key, NULL) AS result_key
     )"""
-    found = (
-        join_per_key(mentions.withColumn("reference", F.struct("conv_id", "id")), _links(turns), ["reference"])
-        .groupBy("key")
-        .agg(*named(links=f"collect_list({link})", has_moved="max(result.key <=> key)"))
+    found = join_per_key(mentions.withColumn("reference", F.struct("conv_id", "id")), _links(outline), ["reference"])
+    both = stack([outline, found.select("conv_id", "place", *named(link=link, has_moved="result_key = place.key"))])
+    per_turn = both.groupBy("conv_id", "place").agg(*named(links="collect_list(link)", has_moved="max(has_moved)"))
+    return per_turn.filter("has_moved IS NOT TRUE").drop("has_moved")
+
+
+def _in_parts(linked: DataFrame, turns_per_part: int) -> DataFrame:
+    ranked = with_rank(linked, ["conv_id", "place"], "rank")
+    firsts = ranked.groupBy("conv_id").agg(*named(first_rank="min(rank)", size="count(*)"))
+    of_long_ones = join_per_key(ranked, firsts.filter(F.col("size") > turns_per_part), ["conv_id"], "left")
+    part = f"nvl((rank - first_rank) div {turns_per_part:d}, 0)"
+    return of_long_ones.select("conv_id", *named(part=part, step="struct(rank, place.key, links)"))
+
+
+def _gathered(keyed: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each part's ``steps`` in order, and the ``contents`` of its turns. Only those of a later part are looked up."""
+    keys = F.explode(F.array_compact(F.array_append("step.links.result_key", F.col("step.key"))))
+    later = steps.filter("part > 0").select("part", keys.alias("key"))
+    contents = join_per_key(keyed, later, ["key"], "left").select(
+        "conv_id", *named(part="nvl(part, 0)", content=_as_json(*_CONTENT))
     )
-    return turns.join(found, "key", "left").filter("has_moved IS NOT TRUE")
-
-
-def _in_parts(exchanges: DataFrame, turns_per_part: int) -> DataFrame:
-    ranks = with_rank(exchanges.drop("exchange"), ["conv_id", F.asc_nulls_last("turn"), "key"], "rank")
-    firsts = ranks.groupBy("conv_id").agg(*named(first_rank="min(rank)"))
-    parts = join_per_key(ranks, firsts, ["conv_id"]).select(
-        "key", "rank", *named(part=f"(rank - first_rank) div {turns_per_part:d}")
-    )
-    gathered = (
-        exchanges.join(parts, "key")
-        .groupBy("conv_id", "part")
-        .agg(
-            *named(
-                ordered="sort_array(collect_list(struct(rank, exchange.json, exchange.problems)))",
-                n_messages="sum(exchange.n_messages)",
-                n_calls="sum(exchange.n_calls)",
-            )
-        )
-    )
-    chat_json = F.concat(F.lit('{"messages":['), F.array_join("ordered.json", ","), F.lit("]}"))
-    return gathered.withColumns({"problems": F.flatten("ordered.problems"), "chat_json": chat_json}).drop("ordered")
-
-
-def _exchange(turn: dict, schemas: Mapping[str, Schema]) -> tuple:
-    """The JSON of a turn and of its calls' results, how many messages and calls that is, and its problems."""
-    links = {link["id"]: link for link in turn["links"] or ()}
-    message, results, problems = {"role": turn["role"], "content": turn["text"]}, [], []
-    if (answered := turn["tool_call_id"]) is not None:
-        message["tool_call_id"] = answered
-        problems.append(f"{answered}: {'second result' if answered in links else 'orphaned result'}")
-
-    calls = [call for call in turn["tool_calls"] or () if call]
-    for call, link, faults in _ordered_calls(calls, links):
-        arguments, argument_faults = _checked_arguments(call, schemas)
-        call_id, name = call["id"], call["name"]
-        message.setdefault("tool_calls", []).append({"id": call_id, "name": name, "arguments": arguments})
-        if link and link["is_answered"]:
-            results.append({"role": "tool", "tool_call_id": call_id, "name": name, "content": link["answer"]})
-        problems.extend(f"{call_id or ''}: {fault}" for fault in (*faults, *argument_faults))
-    return ",".join(map(canonical_json, [message, *results])), 1 + len(results), len(calls), problems
+    collected = named(steps="sort_array(collect_list(step))", contents="collect_set(content)")
+    return stack([steps, contents]).groupBy("conv_id", "part").agg(*collected)
+
+
+def _as_json(*names: str) -> Column:
+    return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+
+
+def _chat(steps: list[dict], contents: list[str], schemas: Mapping[str, Schema]) -> tuple:
+    """The fields of ``_CHAT`` for one part."""
+    turns = {turn["key"]: turn for turn in map(json.loads, contents)}
+    messages, problems = [], []
+    for step in steps:
+        turn, links = turns[step["key"]], {link["id"]: link for link in step["links"]}
+        message = {"role": turn["role"], "content": turn["text"]}
+        messages.append(message)
+        if (answered := turn["tool_call_id"]) is not None:
+            message["tool_call_id"] = answered
+            problems.append(f"{answered}: {'second result' if answered in links else 'orphaned result'}")
+
+        for call, link, faults in _ordered_calls([call for call in turn["tool_calls"] or () if call], links):
+            arguments, argument_faults = _checked_arguments(call, schemas)
+            call_id, name = call["id"], call["name"]
+            message.setdefault("tool_calls", []).append({"id": call_id, "name": name, "arguments": arguments})
+            if link and link["result_key"]:
+                answer = turns[link["result_key"]]["text"]
+                messages.append({"role": "tool", "tool_call_id": call_id, "name": name, "content": answer})
+            problems.extend(f"{call_id or ''}: {fault}" for fault in (*faults, *argument_faults))
+    n_calls = sum(len(message.get("tool_calls", ())) for message in messages)
+    return len(messages), n_calls, problems, canonical_json({"messages": messages})
 
 
 def _ordered_calls(calls: list[dict], links: dict[str, dict]) -> Iterator[tuple[dict, dict | None, list[str]]]:
@@ -176,7 +191,7 @@ def _ordered_calls(calls: list[dict], links: dict[str, dict]) -> Iterator[tuple[
         faults = {
             "missing id": call["id"] is None,
             "reused id": call["id"] is not None and not link,
-            "missing result": link and not link["is_answered"],
+            "missing result": link and not link["result_key"],
             "unmet dependency": not met.issuperset(call["depends_on"] or ()),
             "circular dependency": place in blocked,
         }
