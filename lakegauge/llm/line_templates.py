@@ -2,8 +2,8 @@
 
 As in log parsing (He et al., "Drain", 2017), tokens that are plainly variable are masked first. A line then descends
 the tree by its number of tokens and its leading tokens. In the leaf, tokens are counted per position, and the line's
-rarest ones are generalised to ``<*>``. What remains is its template. Counts can be summed in any order, so no leaf is
-ever gathered in one task, and the result does not depend on the order of the rows.
+rarest ones are generalised to ``<*>``. What remains is its template. Counts can be summed in any order, so a crowded
+leaf is never gathered in one task, and the result does not depend on the order of the rows.
 """
 
 import string
@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named, unused_name
 from lakegauge.llm.columns import let, text_key, words
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.combine import stack
+from lakegauge.operators.joins import StoredPartners, join_per_key
 from lakegauge.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
+# A leaf with more distinct lines than this is shared among tasks.
+MAX_ORDINARY_LEAF = 500
+
 # A token with a digit or an at sign, or a web address.
 _VARIABLE_TOKEN = r"(?<!\S)(?:[^\s\d@]*+[\d@]|\w++://)\S*+"
 
@@ -156,12 +160,34 @@ def _generalised_shapes(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     n_constant = f"int((size(split(masked, ' ')) * {tree.constant_percent:d}L + 99) div 100)"
     shapes = parsed.select("leaf", "shape", "masked").distinct().withColumn("n_constant", F.expr(n_constant))
-    tokens = shapes.select("leaf", "shape", "n_constant", _placed_tokens())
-    fields = tokens.withColumn("field", F.xxhash64("leaf", "position", "token")).drop("token")
-    shared = fields.groupBy("field").agg(*named(n_shapes="count(*)")).filter("n_shapes > 1")
+    return stack(map(_templates, _shared_fields(materialize(shapes))))
+
+
+def _shared_fields(shapes: DataFrame) -> list[DataFrame]:
+    """The tokens that several shapes of a leaf have at one position, with their number ``n_shapes``.
+
+    Ordinary leaves are dealt to tasks whole, so their tokens are counted without being shuffled. Those of crowded
+    leaves are counted by all tasks and joined back. The counts are the same either way.
+    """
+
+    def fields(some: DataFrame) -> DataFrame:
+        tokens = some.select("leaf", "shape", "n_constant", _placed_tokens())
+        return tokens.withColumn("field", F.xxhash64("leaf", "position", "token")).drop("token")
+
+    sizes = shapes.groupBy("leaf").count()
+    crowded = StoredPartners.of(sizes.filter(F.col("count") > MAX_ORDINARY_LEAF).select("leaf"), ["leaf"])
+    local = fields(crowded.join(shapes, "left_anti").repartition("leaf"))
+    spread = fields(crowded.join(shapes, "left_semi"))
+    counts = spread.groupBy("field").agg(*named(n_shapes="count(*)"))
+    return [
+        local.withColumn("n_shapes", F.expr("count(*) OVER (PARTITION BY field, leaf)")).filter("n_shapes > 1"),
+        join_per_key(spread, counts.filter("n_shapes > 1"), ["field"]),
+    ]
+
+
+def _templates(shared_fields: DataFrame) -> DataFrame:
     return (
-        join_per_key(fields, shared, ["field"])
-        .groupBy("leaf", "shape", "n_constant")
+        shared_fields.groupBy("leaf", "shape", "n_constant")
         .agg(*named(commonest="sort_array(collect_list(struct(-n_shapes AS rarity, position, field))).field"))
         .filter("size(commonest) >= n_constant")
         .select("leaf", "shape", *named(template="xxhash64(sort_array(slice(commonest, 1, n_constant)))"))

@@ -61,7 +61,9 @@ def test_the_least_id_can_keep_what_a_family_shares(spark):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_crowded_leaf_gives_what_a_plain_tree_gives(spark):
+@pytest.mark.parametrize("max_ordinary_leaf", [5, 10_000])
+def test_crowded_and_ordinary_leaves_give_what_a_plain_tree_gives(spark, monkeypatch, max_ordinary_leaf):
+    monkeypatch.setattr("lakegauge.llm.line_templates.MAX_ORDINARY_LEAF", max_ordinary_leaf)
     rng = random.Random(0)
 
     def line() -> str:
