@@ -22,6 +22,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Thousands of tiny jobs spend most of their time compiling, describing their plans and starting processes.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.driver.defaultJavaOptions", "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")

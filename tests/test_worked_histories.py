@@ -99,6 +99,13 @@ def test_skew_uses_lower_quantiles_of_successful_tasks(report):
     )
 
 
+def test_task_quantiles_of_a_small_table_are_its_own_values(report):
+    rows = [*[(True, -1)] * 6, *[(True, 5)] * 24, (True, 9), (False, 99)]
+    result = report(queries.approx_task_quantiles, task_history=table("successful duration", *rows))
+    zeros = [("", name, 31, 0, 0, 0, 0) for name in ("peak_execution_memory", "shuffle_total_bytes_read")]
+    assert_rows(result, [("", "duration", 31, 9, 5, 5, 9), *zeros])
+
+
 def test_a_straggler_takes_over_three_medians_in_a_stage_of_at_least_four(report):
     rows = [*[(1, 10, 2)] * 4, (1, 30, 99), (1, 31, 6), (1, 32, 7), (2, 1, 0), (2, 1, 0), (2, 50, 0)]
     tasks = table("stage_id duration shuffle_total_bytes_read", *rows, successful=True, host=None)

@@ -1,5 +1,6 @@
 """The reports on checks, metrics, prices and the lake, on a few rows whose results were worked out by hand."""
 
+import math
 from datetime import date, datetime
 
 from lakegauge.functions.times import epoch_millis
@@ -134,6 +135,25 @@ def test_misread_ids_are_told_from_placeholders_and_from_products_that_share_a_n
     )
 
 
+def test_dependence_between_columns_uses_the_rows_that_have_both(report):
+    rows = [(1, "tea", "a"), (2, "tea", "b"), (3, "rice", "a"), (4, "rice", "b"), (None, None, "a")]
+    result = report(prices.column_dependence, prices=table("product_id product_name store", *rows, collected_on=None))
+    one_bit, three_to_two = math.log(2), -0.6 * math.log(0.6) - 0.4 * math.log(0.4)
+    undated = [("collected_on", name, 0, *[None] * 5) for name in "delivery_id product_id product_name store".split()]
+    assert_rows(
+        result,
+        [
+            *undated,
+            ("delivery_id", "product_id", 4, 0.0, 2 * one_bit, 0.0, 0.25, 1.0),
+            ("delivery_id", "product_name", 4, 0.0, one_bit, 0.0, 0.5, 1.0),
+            ("delivery_id", "store", 5, 0.0, three_to_two, 0.0, 0.6, 1.0),
+            ("product_id", "product_name", 4, 2 * one_bit, one_bit, one_bit, 1.0, 0.5),
+            ("product_id", "store", 4, 2 * one_bit, one_bit, one_bit, 1.0, 0.5),
+            ("product_name", "store", 4, one_bit, one_bit, 0.0, 0.5, 0.5),
+        ],
+    )
+
+
 def test_freshness_with_gaps_and_negative_delays(report):
     rows = [("a", date(2025, 3, 1), march(4)), ("a", date(2025, 3, 5), march(5)), ("b", date(2025, 3, 8), march(7))]
     rows += [(None, date(2025, 4, 1), march(1)), ("c", None, march(1))]
