@@ -33,6 +33,9 @@ _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 2**19
 _MAX_REMEMBERED_BYTES = 64
 
+_IDS = pa.list_(pa.int32())
+_VERIFIED = pa.struct({"ids": _IDS, "round_trips": pa.bool_()})
+
 
 def encode(text: Column, model: PieceModel) -> Column:
     """The piece ids of a whole text, without start or end ids; none for a null or empty text. Nothing is shuffled.
@@ -41,7 +44,7 @@ def encode(text: Column, model: PieceModel) -> Column:
     how the model spells a space, so it is read as one.
     """
     encoder = Encoder(model)
-    return map_arrow_blocks(lambda texts: encoder.encode_block(texts.to_pylist()), pa.list_(pa.int32()), utf8(text))
+    return map_arrow_blocks(lambda texts: encoder.encode_block(texts.to_pylist()), _IDS, utf8(text))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -49,16 +52,35 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Control ids give nothing. Unknown, null and out-of-range ids give ``UNKNOWN_TEXT``, and stray bytes U+FFFD.
     """
+    return map_arrow_blocks(_decoder(model), pa.string(), ids.cast("array<int>"))
+
+
+def encode_verified(text: Column, model: PieceModel) -> Column:
+    """A struct of the ``ids`` that ``encode`` gives and ``round_trips``, whether ``decode`` gives the text back.
+
+    Asked for ids and for their decoding in one query, Spark would encode every text twice.
+    """
+    encoder, decode_block = Encoder(model), _decoder(model)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_block(texts.to_pylist())
+        round_trips = pc.equal(decode_block(ids).cast(texts.type), texts)
+        return pa.StructArray.from_arrays([ids, round_trips], fields=list(_VERIFIED))
+
+    return map_arrow_blocks(apply, _VERIFIED, utf8(text))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     table = pa.array([*(_spelling(text, kind) for text, _, kind in model.pieces), UNKNOWN_TEXT.encode()])
     space = " " if model.adds_leading_space else ""
 
-    def apply(sequences: pa.Array) -> pa.Array:
+    def decode_block(sequences: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
         known = np.minimum(sequences.flatten().fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
         texts = pc.binary_join(_as_lists(table.take(known), lengths), b"").to_pylist()
         return pa.array([text.removeprefix(space) for text in decoded(texts)], pa.string())
 
-    return map_arrow_blocks(apply, pa.string(), ids.cast("array<int>"))
+    return decode_block
 
 
 class _Memo(dict):

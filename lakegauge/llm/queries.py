@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
-from lakegauge.llm import piece_codec
 from lakegauge.llm.blocks import utf8
 from lakegauge.llm.classifier import fit_classifier, with_quality_score
-from lakegauge.llm.columns import or_empty, words
+from lakegauge.llm.columns import words
 from lakegauge.llm.examples import LabelledDocuments
 from lakegauge.llm.extraction import extract_main_text
 from lakegauge.llm.line_templates import drop_recurring_lines
 from lakegauge.llm.packing import pack_documents
+from lakegauge.llm.piece_codec import encode_verified
 from lakegauge.llm.piece_model import PieceModel
 from lakegauge.llm.rules import apply_rules, learn_rules
 from lakegauge.llm.sharding import assign_shards
@@ -91,9 +91,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text. The default model is in ``TOKENIZER_DIR``."""
     model = PieceModel.read(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    encoded = load_table(spark, data_dir, "documents").withColumn("ids", piece_codec.encode(F.col("text"), model))
-    round_trips = piece_codec.decode(F.col("ids"), model) == or_empty(F.col("text"))
-    return encoded.select("doc_id", "ids", *named(n_tokens="bigint(size(ids))", round_trips=round_trips))
+    verified = encode_verified(F.col("text"), model).alias("encoded")
+    encoded = load_table(spark, data_dir, "documents").select("doc_id", verified)
+    return encoded.select("doc_id", "encoded.ids", *named(n_tokens="bigint(size(encoded.ids))"), "encoded.round_trips")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lakegauge.llm.piece_codec import UNKNOWN_TEXT, Encoder, StreamingViterbi, decode, encode
+from lakegauge.llm.piece_codec import UNKNOWN_TEXT, Encoder, StreamingViterbi, decode, encode, encode_verified
 from lakegauge.llm.piece_model import NORMAL, UNKNOWN, PieceModel
 from lakegauge.llm.queries import PIECE_MODEL_FILE, document_pieces
 from lakegauge.sources.tables import load_table
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, with_clashing_columns
+from tests.support import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,12 @@ def test_odd_rows_make_an_exact_round_trip(spark, content):
     assert found == [(library.encode(text or ""), text or "") for _, text in ODD_ROWS]
 
 
+def test_a_text_with_the_space_mark_is_found_not_to_make_the_round_trip(spark, content):
+    verified = encode_verified(F.col("text"), PieceModel.parse(content))
+    found = documents(spark, enumerate(["a b", "a▁b", None])).coalesce(1).select(verified["round_trips"]).collect()
+    assert found == [(True,), (False,), (True,)]
+
+
 def test_ids_that_spell_no_text_are_decoded_too(spark, content):
     library = SentencePieceProcessor(model_proto=content)
     word, stray_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xFF>")
@@ -93,8 +100,10 @@ def test_a_model_that_would_be_encoded_wrongly_is_refused(unfit):
         PieceModel.parse(unfit)
 
 
-def test_the_query_encodes_every_document(spark, small_dir, content):
-    rows = document_pieces(spark, small_dir).join(load_table(spark, small_dir, "documents"), "doc_id").collect()
+def test_the_query_encodes_every_document_once(spark, small_dir, content):
+    result = document_pieces(spark, small_dir)
+    assert executed_plan(result).count("apply(") == 1
+    rows = result.join(load_table(spark, small_dir, "documents"), "doc_id").collect()
     library = SentencePieceProcessor(model_proto=content)
     assert len(rows) == 200
     assert all(row.round_trips and row.ids == library.encode(row.text) and row.n_tokens == len(row.ids) for row in rows)
