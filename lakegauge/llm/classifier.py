@@ -8,6 +8,7 @@ all of them in blocked matrix products, so scoring shuffles nothing.
 
 import string
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from lakegauge.functions.expressions import column
-from lakegauge.llm.blocks import map_blocks, utf8
+from lakegauge.llm.blocks import BLOCK_ROWS, map_blocks, utf8
 from lakegauge.llm.examples import LabelledDocuments
 
 WORD_BUCKETS = 1024
@@ -62,13 +63,19 @@ def fit_classifier(labelled: LabelledDocuments, max_examples: int = 10_000, dime
     The model holds about ``max_examples * dimensions`` numbers, whatever the size of the corpus.
     """
     examples = labelled.sample(_packed_terms, max_examples)
-    terms = np.array([np.frombuffer(row.features, np.float32) for row in examples]).reshape(len(examples), _TERMS)
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit_rows(terms * rarity.astype(np.float32))
+
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, max(len(examples), 1), BLOCK_ROWS):
+            packed = (zlib.decompress(row.features) for row in examples[start : start + BLOCK_ROWS])
+            yield np.frombuffer(b"".join(packed), np.float32).reshape(-1, _TERMS)
+
+    rarity = 1 + np.log((1 + len(examples)) / (1 + sum(np.count_nonzero(terms, axis=0) for terms in blocks())))
+    weighted = (_unit_rows(terms * rarity) for terms in blocks())
     # The eigenvectors of this small square matrix are the right singular vectors, weakest first.
-    _, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
-    return NeighbourModel(projection, _unit_rows(terms @ projection), np.array([row.label for row in examples]))
+    _, axes = np.linalg.eigh(sum(block.T @ block for block in weighted))
+    projection = rarity[:, None] * axes[:, ::-1][:, : min(dimensions, len(examples))]
+    vectors = np.vstack([_unit_rows(terms @ projection) for terms in blocks()])
+    return NeighbourModel(projection, vectors, np.array([row.label for row in examples]))
 
 
 def with_quality_score(
@@ -100,7 +107,8 @@ def _vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, sharpness: i
 
 
 def _packed_terms(text: Column) -> Column:
-    return map_blocks(lambda texts: [_terms(text).tobytes() for text in texts], pa.binary(), utf8(text))
+    """Most counts are 0, so the sample is kept compressed and unpacked a block at a time."""
+    return map_blocks(lambda texts: [zlib.compress(_terms(text), 1) for text in texts], pa.binary(), utf8(text))
 
 
 def _terms(text: bytes) -> np.ndarray:
