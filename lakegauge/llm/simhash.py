@@ -79,10 +79,12 @@ def drop_near_duplicates(
     doc_id, text = column(id_column), column(text_column)
     identity = F.struct(*named(has_no_id=doc_id.isNull(), id=doc_id, text_hash=F.xxhash64(text)))
     key = unused_name("identity", docs)
-    keepers = _grouped(docs, identity, text, shingle_words, radius).groupBy("root").agg(F.min("member").alias(key))
-    # Both sides have one row per key, so the join is even, and it reuses the shuffle that merges repeated rows.
-    distinct_rows = docs.withColumn(key, identity).dropDuplicates([key])
-    return distinct_rows.join(keepers.select(key).hint("merge"), key, "left_semi").drop(key)
+    groups = _grouped(docs, identity, text, shingle_words, radius).groupBy("root")
+    keepers = groups.agg(F.to_json(F.min("member")).alias(key)).select(key)
+    # Both sides have one row per key, so the join is even. With a text as its key, it reuses the shuffle that merges
+    # repeated rows; a struct would be cast first.
+    distinct_rows = docs.withColumn(key, F.to_json(identity)).dropDuplicates([key])
+    return distinct_rows.join(keepers.hint("merge"), key).drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, cell_size: int = CELL_SIZE) -> DataFrame:

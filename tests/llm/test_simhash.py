@@ -11,7 +11,7 @@ from lakegauge.llm.queries import simhash_groups
 from lakegauge.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from lakegauge.sources.tables import load_table
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -83,6 +83,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert executed_plan(kept).count("Exchange hashpartitioning(_identity") == 2
     assert_clashing_columns_kept(kept)
     assert_rows(kept.select("doc_id", "text"), [rows[place] for place in (0, 3, 4, 5, 7, 10, 11, 12, 13)])
 
