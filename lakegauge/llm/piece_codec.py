@@ -11,6 +11,7 @@ Tokenization", 2023). Either way the ids are those that the model was trained wi
 """
 
 import math
+import re
 import sys
 from array import array
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -23,12 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from lakegauge.llm.blocks import decoded, map_arrow_blocks, utf8
-from lakegauge.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from lakegauge.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
+from lakegauge.llm.piece_normaliser import Normaliser, any_of
 
 # What an unknown piece decodes to, and how far below the worst piece a unigram model scores it.
 UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
+# A unigram model scores a user-defined piece this much for each byte after its first; learned scores are negative.
+_USER_DEFINED_BONUS = 0.1
+
 # A task remembers the ids of this many stretches of text of up to this size, and as many steps between pieces.
 _REMEMBERED = 2**19
 _MAX_REMEMBERED_BYTES = 64
@@ -41,7 +46,8 @@ def encode(text: Column, model: PieceModel) -> Column:
     """The piece ids of a whole text, without start or end ids; none for a null or empty text. Nothing is shuffled.
 
     A character without a piece becomes its bytes, or the unknown id if the model has no byte pieces. The mark U+2581 is
-    how the model spells a space, so it is read as one.
+    how the model spells a space, so it is read as one. A model's character map is applied first, and its user-defined
+    pieces stay whole. The text of a control piece, such as ``<s>``, is ordinary text.
     """
     encoder = Encoder(model)
     return map_arrow_blocks(lambda texts: encoder.encode_block(texts.to_pylist()), _IDS, utf8(text))
@@ -108,7 +114,7 @@ class Encoder:
         self._model = model
 
     def encode_block(self, texts: Sequence[bytes]) -> pa.Array:
-        prepared = [self._prepare(text).encode() for text in decoded(texts)]
+        prepared = [self._normalise(text).encode() for text in decoded(texts)]
         content = np.frombuffer(b"".join(prepared), np.uint8)
         text_edges = np.cumsum([0, *map(len, prepared)])
         is_cut = np.ones(len(content) + 1, bool)
@@ -121,13 +127,6 @@ class Encoder:
         ids = self._ids_of(stretches.dictionary.to_numpy(zero_copy_only=False)).take(stretches.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_edges)), ids.values)
 
-    def _prepare(self, text: str) -> str:
-        if self._model.removes_extra_spaces:
-            text = " ".join(filter(None, text.split(" ")))
-        if text and self._model.adds_leading_space:
-            text = " " + text
-        return text.replace(SPACE_MARK, " ")
-
     def _ids_of(self, stretches: Iterable[bytes]) -> pa.ListArray:
         remembered = self._remembered
         packed = [remembered[text] if len(text) <= _MAX_REMEMBERED_BYTES else self._encode(text) for text in stretches]
@@ -135,7 +134,7 @@ class Encoder:
 
     def _encode(self, stretch: bytes) -> bytes:
         ids, piece_ids = array("i"), self._ids[NORMAL]
-        for piece in self._search.segment(stretch.decode()):
+        for piece in self._segment(stretch.decode()):
             if piece in piece_ids:
                 ids.append(piece_ids[piece])
             elif self._ids[BYTE]:
@@ -161,12 +160,25 @@ class Encoder:
     def _ids(self) -> dict[int, dict[str, int]]:
         by_kind = {NORMAL: {}, BYTE: {}, UNKNOWN: {}}
         for piece_id, (text, _, kind) in enumerate(self._model.pieces):
-            by_kind.setdefault(kind, {})[text.replace(SPACE_MARK, " ")] = piece_id
+            by_kind.setdefault(NORMAL if kind == USER_DEFINED else kind, {})[text.replace(SPACE_MARK, " ")] = piece_id
         return by_kind
 
     @cached_property
-    def _search(self) -> "StreamingViterbi":
-        return StreamingViterbi(self._model)
+    def _normalise(self) -> Normaliser:
+        return Normaliser(self._model)
+
+    @cached_property
+    def _segment(self) -> Callable[[str], Iterator[str]]:
+        """BPE never merges with a user-defined piece, so there the search runs only between such pieces."""
+        search = StreamingViterbi(self._model)
+        symbols = [text.replace(SPACE_MARK, " ") for text in self._model.user_defined]
+        split = re.compile(f"({any_of(symbols)})").split
+
+        def between_symbols(text: str) -> Iterator[str]:
+            for place, part in enumerate(split(text)):
+                yield from [part] if place % 2 else search.segment(part)
+
+        return between_symbols if symbols and self._model.is_bpe else search.segment
 
     @cached_property
     def _remembered(self) -> _Memo:
@@ -179,6 +191,9 @@ class StreamingViterbi:
     def __init__(self, model: PieceModel):
         self._scores = {text.replace(SPACE_MARK, " "): score for text, score, kind in model.pieces if kind == NORMAL}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        if not model.is_bpe:
+            for text in model.user_defined:
+                self._scores[text.replace(SPACE_MARK, " ")] = _USER_DEFINED_BONUS * (len(text.encode()) - 1)
         self._longest = max(map(len, self._scores))
         self._is_bpe = model.is_bpe
         self._beginnings = {piece[:length] for piece in self._scores for length in range(len(piece) + 1)}
@@ -279,7 +294,9 @@ def _path_to(backpointers: list[str], boundary: int) -> list[str]:
 def _spelling(text: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(text.strip("<>"), 16)])
-    return {NORMAL: text.replace(SPACE_MARK, " "), UNKNOWN: UNKNOWN_TEXT}.get(kind, "").encode()
+    if kind in (NORMAL, USER_DEFINED):
+        return text.replace(SPACE_MARK, " ").encode()
+    return UNKNOWN_TEXT.encode() if kind == UNKNOWN else b""
 
 
 def _as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

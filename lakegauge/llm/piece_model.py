@@ -10,12 +10,12 @@ from pathlib import Path
 SPACE_MARK = "▁"
 
 # Values and field numbers of the file format, a protocol buffer.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
-_CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES = 2, 3, 4
+_CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,11 @@ class PieceModel:
     is_bpe: bool
     adds_leading_space: bool = True
     removes_extra_spaces: bool = False
+    character_map: bytes = b""
+
+    @property
+    def user_defined(self) -> list[str]:
+        return [text for text, _, kind in self.pieces if kind == USER_DEFINED]
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":
@@ -36,18 +41,20 @@ class PieceModel:
     def parse(cls, content: bytes) -> "PieceModel":
         """Unigram and BPE models are supported. One that would be encoded wrongly here is refused."""
         fields = list(_fields(content))
-        trainer, normalizer = (
+        trainer, normalizer, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == section)))
-            for section in (_TRAINER, _NORMALIZER)
+            for section in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECE)
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or normalizer.get(_CHARACTER_MAP):
-            raise ValueError("only unigram and BPE models with leading spaces and no character map are supported")
-        if any(kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for _, _, kind in pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARK_SPACES, 1):
+            raise ValueError("only unigram and BPE models that mark leading spaces are supported")
+        if denormalizer.get(_CHARACTER_MAP):
+            raise ValueError("a character map for decoding is not supported")
+        if any(kind not in (NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE) for _, _, kind in pieces):
+            raise ValueError("unused pieces are not supported")
         options = (bool(normalizer.get(option, True)) for option in (_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES))
-        return cls(pieces, model_type == _BPE, *options)
+        return cls(pieces, model_type == _BPE, *options, normalizer.get(_CHARACTER_MAP, b""))
 
 
 def _piece(fields: dict) -> tuple[str, float, int]:

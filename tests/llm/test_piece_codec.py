@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from lakegauge.llm.piece_codec import UNKNOWN_TEXT, Encoder, StreamingViterbi, decode, encode, encode_verified
-from lakegauge.llm.piece_model import NORMAL, UNKNOWN, PieceModel
+from lakegauge.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from lakegauge.llm.queries import PIECE_MODEL_FILE, document_pieces
 from lakegauge.sources.tables import load_table
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, with_clashing_columns
@@ -23,19 +23,23 @@ def content() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes()
 
 
+def field(number: int, value: bytes) -> bytes:
+    return bytes([number * 8 + 2, len(value)]) + value
+
+
+def piece_fields(pieces: list[tuple]) -> bytes:
+    """Appended to a model file, these add the pieces to it."""
+    listed = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
+    return b"".join(field(1, piece) for piece in listed)
+
+
 def small_model(seed: int, model_type: int, removes_spaces: bool = False, kind: int = NORMAL) -> bytes:
     """A model file with made-up pieces and scores. With an odd seed, pieces reach across words."""
     rng = random.Random(seed)
     letters = "ab▁" if seed % 2 else "ab"
     longer = (rng.choice("ab▁") + "".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(40))
     pieces = [("<unk>", 0, UNKNOWN), *((text, -rng.randint(1, 40) / 4, kind) for text in sorted({*"ab▁", *longer}))]
-
-    def field(number: int, value: bytes) -> bytes:
-        return bytes([number * 8 + 2, len(value)]) + value
-
-    listed = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
-    options = field(2, bytes([24, model_type])) + field(3, bytes([32, removes_spaces]))
-    return b"".join(field(1, piece) for piece in listed) + options
+    return piece_fields(pieces) + field(2, bytes([24, model_type])) + field(3, bytes([32, removes_spaces]))
 
 
 def assert_same_ids(content: bytes, texts: list[str]) -> None:
@@ -59,6 +63,36 @@ def test_small_models_of_both_kinds_with_unknown_characters_and_ties(seed, model
     assert_same_ids(small_model(seed, model_type, removes_spaces=seed > 3), texts)
 
 
+@pytest.mark.parametrize(("rule", "removes_spaces"), [("nmt_nfkc", True), ("nfkc", False), ("nmt_nfkc_cf", False)])
+def test_character_maps_give_the_ids_of_the_library(content, rule, removes_spaces):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rule, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=removes_spaces
+    )
+    rng = random.Random(0)
+    parts = [*" \t\n\x01\xa0\u3000\u200b\u0301\u0323\u0302\u1100\u1161\u11a8▁eAﬁ①㍿ｶﾞ¨𝐀😀", "word", "<Ａ>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    model = content + piece_fields([("<Ａ>", 0, USER_DEFINED)]) + normaliser.serialized_model_proto()
+    assert_same_ids(model, [*texts, every_character])
+
+
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+def test_user_defined_pieces_stay_whole(seed, model_type):
+    symbols = ["<a>", "<a>b", "<b▁a>", "\n", "\n\n"]
+    model = small_model(seed, model_type) + piece_fields([(text, 0, USER_DEFINED) for text in symbols])
+    rng = random.Random(seed)
+    parts = [*"aabb x<>", "<a>", "<b a>", "x\n", "x\n\n"]
+    assert_same_ids(model, ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)])
+
+
+def test_user_defined_pieces_are_decoded_as_they_are_spelled(spark, content):
+    model = PieceModel.parse(content + piece_fields([("<turn>", 0, USER_DEFINED)]))
+    docs = documents(spark, [(1, "one<turn>two")]).coalesce(1)
+    ((ids, round_trips),) = docs.select(encode_verified(F.col("text"), model)).first()
+    assert round_trips and len(model.pieces) - 1 in ids
+
+
 @pytest.mark.parametrize("is_bpe", [True, False])
 def test_pieces_come_from_an_endless_stream_with_a_bounded_delay(content, is_bpe):
     model = PieceModel(PieceModel.parse(content).pieces, is_bpe)
@@ -94,7 +128,18 @@ def test_ids_that_spell_no_text_are_decoded_too(spark, content):
     assert found == [("",), ("word",), ("word" + UNKNOWN_TEXT * 4,), ("�",)]
 
 
-@pytest.mark.parametrize("unfit", [small_model(0, 3), small_model(0, 1, kind=4), b"\x0f", b"\x08\xff"])
+@pytest.mark.parametrize(
+    "unfit",
+    [
+        small_model(0, 3),
+        small_model(0, 1, kind=5),
+        small_model(0, 1) + field(3, bytes([40, 0])),
+        small_model(0, 1) + field(5, field(2, b"map")),
+        b"\x0f",
+        b"\x08\xff",
+    ],
+    ids=["words", "unused pieces", "unmarked spaces", "map for decoding", "no model", "cut off"],
+)
 def test_a_model_that_would_be_encoded_wrongly_is_refused(unfit):
     with pytest.raises(ValueError):
         PieceModel.parse(unfit)
