@@ -205,5 +205,8 @@ def _checked_arguments(call: dict, schemas: Mapping[str, Schema]) -> tuple[objec
         arguments = parse_arguments(call["arguments"])
     except ValueError:
         return call["arguments"], [*faults, "malformed arguments"]
-    found = violations(arguments, schemas.get(call["name"], True))
+    try:
+        found = list(violations(arguments, schemas.get(call["name"], True)))
+    except RecursionError:
+        found = ["$ too deep for its recursive schema"]
     return arguments, [*faults, *(f"invalid arguments ({violation})" for violation in found)]

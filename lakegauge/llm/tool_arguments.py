@@ -5,7 +5,9 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
+from urllib.parse import unquote
 
 # Deeper arguments count as malformed, so that nothing that handles them later runs out of stack.
 MAX_NESTING = 100
@@ -16,13 +18,23 @@ _TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "i
 _BOUNDS = {
     "minimum": (("integer", "number"), operator.ge),
     "maximum": (("integer", "number"), operator.le),
+    "exclusiveMinimum": (("integer", "number"), operator.gt),
+    "exclusiveMaximum": (("integer", "number"), operator.lt),
     "minLength": (("string",), operator.ge),
     "maxLength": (("string",), operator.le),
     "minItems": (("array",), operator.ge),
     "maxItems": (("array",), operator.le),
+    "minProperties": (("object",), operator.ge),
+    "maxProperties": (("object",), operator.le),
+}
+_ANNOTATIONS = set("$schema $comment $defs definitions title description default deprecated examples format".split())
+_COMBINATIONS = ("allOf", "anyOf", "oneOf")
+_KEYWORDS = {
+    *"$ref not type enum const pattern multipleOf".split(),
+    *"items prefixItems uniqueItems properties required additionalProperties".split(),
+    *_COMBINATIONS,
+    *_BOUNDS,
 }
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_KEYWORDS = {"type", "enum", "pattern", "anyOf", "items", "properties", "required", "additionalProperties", *_BOUNDS}
 
 Schema = Mapping[str, Any] | bool
 
@@ -49,45 +61,101 @@ def parse_arguments(text: str | None) -> Any:
 
 
 def require_supported(schema: Schema) -> None:
-    """Refuse a schema with a keyword that ``violations`` would pass over."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    single = (schema.get("items", True), schema.get("additionalProperties", True))
-    for inner in (*single, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
-        require_supported(inner)
-
+    """Refuse a schema with a keyword that ``violations`` would pass over, or a ``$ref`` that it could not follow.
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
+    A reference points into the schema itself. It may be recursive, as long as each cycle descends into the value.
+    """
+    seen, unvisited = set(), [schema]
+
+    def visit(inner: Schema, enclosing: frozenset[int]) -> None:
+        if id(inner) in enclosing:
+            raise ValueError("a schema refers to itself without descending into the value")
+        if isinstance(inner, bool) or id(inner) in seen:
+            return
+        if not isinstance(inner, Mapping):
+            raise ValueError(f"{inner!r} is not a schema")
+        if unknown := inner.keys() - _KEYWORDS - _ANNOTATIONS:
+            raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+        if any(type(inner[bound]) not in (int, float) for bound in inner.keys() & _BOUNDS):
+            raise ValueError("a bound must be a number")
+        seen.add(id(inner))
+        unvisited.extend([inner.get("items", True), inner.get("additionalProperties", True)])
+        unvisited.extend([*inner.get("prefixItems", ()), *inner.get("properties", {}).values()])
+        options = (option for keyword in _COMBINATIONS for option in inner.get(keyword, ()))
+        for of_same_value in (_referenced(inner, schema), inner.get("not", True), *options):
+            visit(of_same_value, enclosing | {id(inner)})
+
+    while unvisited:
+        visit(unvisited.pop(), frozenset())
+
+
+def violations(value: Any, schema: Schema) -> Iterator[str]:
     """The path and keyword of everything in the value that the schema forbids."""
+    return _violations(value, schema, schema, "$")
+
+
+def _violations(value: Any, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from () if schema else (f"{path} not allowed",)
         return
-    yield from (f"{path} {keyword}" for keyword in sorted(schema) if not _meets(value, keyword, schema[keyword]))
+    yield from (f"{path} {keyword}" for keyword in sorted(schema) if not _meets(value, keyword, schema[keyword], root))
+    for further in (_referenced(schema, root), *schema.get("allOf", ())):
+        yield from _violations(value, further, root, path)
     if isinstance(value, dict):
         yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
             inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], inner, f"{path}.{name}")
+            yield from _violations(value[name], inner, root, f"{path}.{name}")
     elif isinstance(value, list):
+        leading = dict(enumerate(schema.get("prefixItems", ())))
         for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+            yield from _violations(item, leading.get(place, schema.get("items", True)), root, f"{path}[{place}]")
 
 
-def _meets(value: Any, keyword: str, demand: Any) -> bool:
+def _meets(value: Any, keyword: str, demand: Any, root: Schema) -> bool:
     kind = _TYPES.get(type(value), "null")
     if keyword == "type":
         allowed = [demand] if isinstance(demand, str) else demand
         return kind in allowed or (kind == "integer" and "number" in allowed)
-    if keyword == "enum":
-        return any(value == option and isinstance(value, bool) == isinstance(option, bool) for option in demand)
-    if keyword == "anyOf":
-        return not all(any(violations(value, option)) for option in demand)
+    if keyword in ("enum", "const"):
+        return _comparable(value) in map(_comparable, demand if keyword == "enum" else [demand])
+    if keyword in ("anyOf", "oneOf"):
+        fitting = sum(not any(_violations(value, option, root, "$")) for option in demand)
+        return fitting == 1 or (fitting > 1 and keyword == "anyOf")
+    if keyword == "not":
+        return any(_violations(value, demand, root, "$"))
     if keyword == "pattern":
         return kind != "string" or re.search(demand, value) is not None
+    if keyword == "multipleOf":
+        # As decimals, 0.3 is a multiple of 0.1; as binary fractions it is not.
+        return kind not in ("integer", "number") or Fraction(str(value)) % Fraction(str(demand)) == 0
+    if keyword == "uniqueItems":
+        return kind != "array" or not demand or len(set(map(_comparable, value))) == len(value)
     kinds, holds = _BOUNDS.get(keyword, ((), None))
-    return kind not in kinds or holds(len(value) if kind in ("string", "array") else value, demand)
+    return kind not in kinds or holds(value if kind in ("integer", "number") else len(value), demand)
+
+
+def _referenced(schema: Mapping[str, Any], root: Schema) -> Schema:
+    """The part of ``root`` that a schema's ``$ref`` points to. Without one, it is the schema that allows everything."""
+    if "$ref" not in schema:
+        return True
+    document, *steps = unquote(schema["$ref"]).split("/")
+    try:
+        target = {"#": root}[document]
+        for step in steps:
+            target = target[int(step) if isinstance(target, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError) as error:
+        raise ValueError(f"{schema['$ref']} is no part of this schema") from error
+    return target
+
+
+def _comparable(value: Any) -> Any:
+    """A hashable form in which values are equal as JSON has it: 1 equals 1.0, but not true."""
+    if isinstance(value, dict):
+        return frozenset(zip(value, map(_comparable, value.values())))
+    if isinstance(value, list):
+        return tuple(map(_comparable, value))
+    return (bool, value) if isinstance(value, bool) else value
 
 
 def _object(pairs: list[tuple[str, Any]]) -> dict:

@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 
 from lakegauge.llm.chats import TOOL_CALLS, dependency_order, format_chats
-from lakegauge.llm.tool_arguments import canonical_json, parse_arguments, violations
+from lakegauge.llm.tool_arguments import canonical_json, parse_arguments, require_supported, violations
 from lakegauge.sources.tables import load_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -160,5 +160,49 @@ def test_equal_values_have_one_spelling():
 
 
 def test_a_schema_that_would_be_checked_only_in_part_is_refused(spark, small_dir):
-    with pytest.raises(ValueError, match="oneOf"):
-        format_chats(load_table(spark, small_dir, "conversations"), {"tool": {"items": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="contains"):
+        format_chats(load_table(spark, small_dir, "conversations"), {"tool": {"items": {"contains": {}}}})
+
+
+@pytest.mark.parametrize(
+    ("schema", "valid", "invalid", "violation"),
+    [
+        ({"const": [1]}, "[1.0]", "[true]", "$ const"),
+        ({"exclusiveMinimum": 0}, "0.1", "0", "$ exclusiveMinimum"),
+        ({"exclusiveMaximum": 1}, '"text"', "1", "$ exclusiveMaximum"),
+        ({"multipleOf": 0.1}, "0.3", "0.35", "$ multipleOf"),
+        ({"uniqueItems": True}, "[1, true, [1]]", '[{"a":1,"b":2}, {"b":2,"a":1}]', "$ uniqueItems"),
+        ({"minProperties": 1, "maxProperties": 1}, '{"a":1}', "{}", "$ minProperties"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, '["a"]', '["a", 1]', "$[1] not allowed"),
+        ({"oneOf": [{"minimum": 1}, {"maximum": 2}]}, "3", "2", "$ oneOf"),
+        ({"allOf": [{"minimum": 1}, {"maximum": 2}]}, "2", "3", "$ maximum"),
+        ({"not": {"type": "null"}}, "0", "null", "$ not"),
+        ({"$defs": {"a/b": {"type": "string"}}, "items": {"$ref": "#/$defs/a~1b"}}, '["a"]', "[1]", "$[0] type"),
+        ({"type": "array", "items": {"$ref": "#"}}, "[[], [[]]]", "[[], [1]]", "$[1][0] type"),
+    ],
+)
+def test_each_keyword_tells_valid_from_invalid(schema, valid, invalid, violation):
+    require_supported(schema)
+    assert [list(violations(parse_arguments(text), schema)) for text in (valid, invalid)] == [[], [violation]]
+
+
+def test_a_recursive_schema_reaches_the_deepest_arguments():
+    tree = {"anyOf": [{"type": "null"}, {"type": "array", "items": {"$ref": "#"}}]}
+    assert list(violations(parse_arguments("[" * 100 + "null" + "]" * 100), tree)) == []
+    assert list(violations(parse_arguments("[" * 100 + "1" + "]" * 100), tree)) == ["$ anyOf"]
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"$ref": "other.json#/a"},
+        {"$ref": "#/$defs/absent"},
+        {"anyOf": [{"$ref": "#"}]},
+        {"$defs": {"a": {"contains": {}}}, "items": {"$ref": "#/$defs/a"}},
+        {"items": [{"type": "string"}]},
+        {"minimum": 0, "exclusiveMinimum": True},
+    ],
+)
+def test_references_that_lead_nowhere_and_outdated_forms_are_refused(schema):
+    with pytest.raises(ValueError):
+        require_supported(schema)
