@@ -86,14 +86,14 @@ def _with_keys(turns: DataFrame) -> DataFrame:
 
 
 def _outline(keyed: DataFrame) -> DataFrame:
-    """Each distinct turn's ``place`` in its conversation, and the ids that it has called, needed and answered."""
+    """Each turn's ``place`` in its conversation, and the ids that it has called, needed and answered."""
     ids = named(
         place="struct(turn IS NULL AS is_last, turn, key)",
         called="nvl(tool_calls.id, array())",
         needed="nvl(flatten(array_compact(tool_calls.depends_on)), array())",
         answered="tool_call_id",
     )
-    return materialize(keyed.select("conv_id", *ids).distinct())
+    return materialize(keyed.select("conv_id", *ids))
 
 
 def _links(outline: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _links(outline: DataFrame) -> DataFrame:
 
 
 def _linked(outline: DataFrame) -> DataFrame:
-    """Each turn with ``links``, what is known of the ids it mentions. A result that moves to its call is left out."""
+    """Each distinct turn with ``links``, what is known of its ids. A result that moves to its call is left out."""
     ids = F.expr("array_compact(array_union(called || needed, array(answered)))")
     mentions = outline.withColumn("id", F.explode(ids))
     link = """struct(
@@ -123,7 +123,7 @@ def _linked(outline: DataFrame) -> DataFrame:
     )"""
     found = join_per_key(mentions.withColumn("reference", F.struct("conv_id", "id")), _links(outline), ["reference"])
     both = stack([outline, found.select("conv_id", "place", *named(link=link, has_moved="result_key = place.key"))])
-    per_turn = both.groupBy("conv_id", "place").agg(*named(links="collect_list(link)", has_moved="max(has_moved)"))
+    per_turn = both.groupBy("conv_id", "place").agg(*named(links="collect_set(link)", has_moved="max(has_moved)"))
     return per_turn.filter("has_moved IS NOT TRUE").drop("has_moved")
 
 

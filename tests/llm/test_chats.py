@@ -115,6 +115,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert formatted(spark, []) == []
 
 
+def test_repeated_calls_and_results_count_once(spark):
+    (chat,) = formatted(spark, [calling(0, call("b", "a"), call("a")), result(1, "b"), result(2, "a")] * 50)
+    assert (chat.n_calls, chat.problems) == (2, [])
+    assert [message.get("tool_call_id") for message in messages(chat)] == [None, "a", "b"]
+
+
 def test_conversations_without_tool_columns_make_an_exact_round_trip(spark, small_dir):
     turns = load_table(spark, small_dir, "conversations")
     chats = format_chats(turns, {}, turns_per_part=3).orderBy("conv_id", "part").collect()
