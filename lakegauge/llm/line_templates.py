@@ -42,7 +42,7 @@ class TemplateTree:
 
     leading_tokens: int = 2
     constant_percent: int = 70
-    min_documents: int = 3
+    min_documents: int = 2
 
     def __post_init__(self):
         if self.leading_tokens < 0 or not 0 < self.constant_percent <= 100 or self.min_documents < 2:

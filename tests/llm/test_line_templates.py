@@ -17,7 +17,7 @@ def plain_shape(line: str) -> tuple[tuple, tuple]:
     return (len(tokens), *masked[:2]), tuple(tokens if set(masked) == {"<*>"} else masked)
 
 
-def plain_cleaning(texts: list[str]) -> list[str]:
+def plain_cleaning(texts: list[str], min_documents: int) -> list[str]:
     shapes = {plain_shape(line) for text in texts for line in text.split("\n")}
     counts = Counter((leaf, field) for leaf, tokens in shapes for field in enumerate(tokens))
 
@@ -30,7 +30,9 @@ def plain_cleaning(texts: list[str]) -> list[str]:
     for text in texts:
         for line in filter(words_of, text.split("\n")):
             holders[template(line)].add(text)
-    return ["\n".join(line for line in text.split("\n") if len(holders[template(line)]) < 3) for text in texts]
+    return [
+        "\n".join(line for line in text.split("\n") if len(holders[template(line)]) < min_documents) for text in texts
+    ]
 
 
 def cleaned(spark, texts: list[str], **options) -> list[str]:
@@ -50,10 +52,16 @@ def test_variable_fields_are_generalised_and_the_rest_is_untouched(spark):
 
 def test_only_different_texts_make_a_template_recur(spark):
     texts = ["copied\ncopied\ncopied", *["copied\ntwice"] * 5, "twice\n1 2 3", "4 5 6", "7 8 9"]
-    assert cleaned(spark, texts) == texts
+    assert cleaned(spark, texts, tree=TemplateTree(min_documents=3)) == texts
     assert cleaned(spark, texts, tree=TemplateTree(min_documents=2)) == [*[""] * 6, "1 2 3", "4 5 6", "7 8 9"]
 
 
+def test_two_different_texts_are_enough_whatever_the_length_of_the_line(spark):
+    passage, copied = prose(0, 150, line_words=150), f"{prose(1, 30)}\nrefrain\nrefrain"
+    texts = [f"{passage}\nfirst\nThanks\nPage 1", *[f"Page 2\nThanks\nsecond\n{passage}"] * 3, copied, copied]
+    assert cleaned(spark, texts) == ["first", *["second"] * 3, copied, copied]
+
+
 def test_the_least_id_can_keep_what_a_family_shares(spark):
     rows = [(doc_id, f"shared by all\n{own}") for doc_id, own in [(None, "a"), (9, "b"), (4, "c"), (7, "c")]]
     result = drop_recurring_lines(documents(spark, rows), keep_first=True)
@@ -62,7 +70,8 @@ def test_the_least_id_can_keep_what_a_family_shares(spark):
 
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("max_ordinary_leaf", [5, 10_000])
-def test_crowded_and_ordinary_leaves_give_what_a_plain_tree_gives(spark, monkeypatch, max_ordinary_leaf):
+@pytest.mark.parametrize("min_documents", [2, 3])
+def test_crowded_and_ordinary_leaves_give_what_a_plain_tree_gives(spark, monkeypatch, max_ordinary_leaf, min_documents):
     monkeypatch.setattr("lakegauge.llm.line_templates.MAX_ORDINARY_LEAF", max_ordinary_leaf)
     rng = random.Random(0)
 
@@ -71,9 +80,9 @@ def test_crowded_and_ordinary_leaves_give_what_a_plain_tree_gives(spark, monkeyp
         return " ".join(rng.choice([["hot", "leaf"], ["hot", "leaf"], []]) + rest)
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(300)]
-    expected = plain_cleaning(texts)
+    expected = plain_cleaning(texts, min_documents)
     assert 0.2 < sum(map(len, expected)) / sum(map(len, texts)) < 0.8
-    assert cleaned(spark, texts) == expected
+    assert cleaned(spark, texts, tree=TemplateTree(min_documents=min_documents)) == expected
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -61,7 +61,7 @@ def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, plan
     assert removed == {
         "quality_classifier": set(range(100, 120)),
         "quality_rules": {200},
-        "line_dedup": {402},
+        "line_dedup": {401, 402},
         "simhash_near_dedup": {300, 301},
     }
     rows = docs.collect()
@@ -72,6 +72,14 @@ def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, plan
     assert_rows(batches.select("doc_id", "n_tokens"), [(row.doc_id, len(words_of(row.text))) for row in rows])
 
 
+def test_a_passage_of_two_texts_stays_only_in_the_first(spark, planted_dir):
+    passage = prose(0, 150, line_words=150)
+    rows = [(1, f"{passage}\nfirst"), (2, f"second\n{passage}")]
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.remove_recurring_lines(spark, docs, planted_dir)
+    assert_rows(kept, [(*rows[0], len(rows[0][1])), (2, "second", 6)])
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_returns_the_columns_it_got(spark, planted_dir, stage):
     extra = {"n_chars": F.lit(None).cast("bigint"), "score": F.lit("x"), "kept": F.lit(0), "n_dropped_lines": F.lit("")}
