@@ -1,5 +1,12 @@
 """The script to hand to ``spark-submit``; also run by ``python -m lakegauge``."""
 
+from pyspark.sql import SparkSession
+
 from lakegauge.cli import main
 
-main()
+try:
+    main()
+finally:
+    # Left to the JVM, the event log would be finished and the executors freed only after this process has ended.
+    if session := SparkSession.getActiveSession():
+        session.stop()

@@ -4,7 +4,10 @@ import os
 import shlex
 import subprocess
 import sys
-from collections.abc import Sequence
+import tempfile
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -22,25 +25,66 @@ from lakegauge.warehouse.base import Warehouse
 # The folder for event logs, in staging and in the store.
 LOG_FOLDER = "spark-events"
 
+# The settings without which a new application could not reach this one's files, or be reached by its executors.
+_INHERITED = ("spark.hadoop.", "spark.driver.host", "spark.driver.bindAddress")
+
+_NO_EXECUTOR_LIMIT = 2**31 - 1
+
 
 def run_logged(spark: SparkSession, app_name: str, staging: str, command: Sequence[str]) -> None:
     """Run one of this package's commands to its end, in a new standard session that logs below ``staging``.
 
-    Event logging and memory can only be set at an application's start, hence the new process. It goes to the same
-    master as ``spark``, and takes all else from the cluster's defaults.
+    Event logging and memory can only be set at an application's start, hence the new process. It has the master, the
+    address and the file system settings of ``spark``, and takes all else from the cluster's defaults. On a standalone
+    cluster ``spark`` makes room for it; see ``executors_lent``.
     """
     log_dir = Location(spark, f"{staging}/{LOG_FOLDER}").make_folder()
     session = ["--standard-tuning", "--app-name", app_name, "--event-log-dir", log_dir]
     # The gateway variables would attach the new process to this application's JVM.
     environment = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
     import_paths = [str(Path(__file__).parents[2]), *filter(None, [environment.get("PYTHONPATH")])]
-    with scratch_scope(spark):
+    with scratch_scope(spark), _inherited_settings(spark) as inherited, executors_lent(spark):
         scratch = f"spark.checkpoint.dir={scratch_folder(spark, 'application')}"
-        submit = shlex.join(["--master", spark.sparkContext.master, "--conf", scratch, "pyspark-shell"])
+        settings = ["--properties-file", inherited, "--load-spark-defaults", "--conf", scratch]
+        submit = shlex.join(["--master", spark.sparkContext.master, *settings, "pyspark-shell"])
         environment |= {"PYSPARK_SUBMIT_ARGS": submit, "PYTHONPATH": os.pathsep.join(import_paths)}
         subprocess.run([sys.executable, "-m", "lakegauge", *session, *command], env=environment, check=True)
 
 
+@contextmanager
+def executors_lent(spark: SparkSession) -> Iterator[None]:
+    """On a standalone cluster, give this application's executors back for the block and ask for new ones after it.
+
+    There an application keeps all the cores that it can get, so another that it waits for would never be given one.
+    Cached rows go with the executors and are computed again when needed; scratch space stays. Nothing is done under
+    other masters, or where dynamic allocation frees idle executors anyway.
+    """
+    context = spark.sparkContext
+    is_dynamic = context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if is_dynamic or not context.master.startswith("spark://"):
+        yield
+        return
+    # PySpark does not pass on these methods of SparkContext.
+    cluster, anywhere, over = spark._jsc.sc(), spark._jvm.PythonUtils.toScalaMap({}), threading.Event()
+
+    def give_back() -> None:
+        # An executor that is still starting can be given back only once it has registered.
+        while not over.is_set():
+            if (executors := cluster.getExecutorIds()).nonEmpty():
+                cluster.killExecutors(executors)
+            over.wait(1)
+
+    cluster.requestTotalExecutors(0, 0, anywhere)
+    lender = threading.Thread(target=give_back)
+    lender.start()
+    try:
+        yield
+    finally:
+        over.set()
+        lender.join()
+        cluster.requestTotalExecutors(_NO_EXECUTOR_LIMIT, 0, anywhere)
+
+
 def publish_staged_logs(
     staging: str, store: str, run: Run, zone: MetricsZone, warehouse: Warehouse, s3_endpoint: str | None = None
 ) -> None:
@@ -50,3 +94,17 @@ def publish_staged_logs(
         trees = (FileTree.at(root, s3_endpoint) for root in (staging, store))
         sync_files(spark, *trees, [LOG_FOLDER], f"{zone.root}/plans")
         publish_telemetry(read_event_logs(spark, f"{store}/{LOG_FOLDER}"), None, run, zone, warehouse)
+
+
+@contextmanager
+def _inherited_settings(spark: SparkSession) -> Iterator[str]:
+    """A properties file that only this user can read, as a command line would show any credentials to all."""
+    properties, text = spark._jvm.java.util.Properties(), spark._jvm.java.io.StringWriter()
+    for name, value in spark.sparkContext.getConf().getAll():
+        if name.startswith(_INHERITED):
+            properties.setProperty(name, value)
+    properties.store(text, None)
+    with tempfile.NamedTemporaryFile("w", encoding="utf-8", suffix=".properties") as file:
+        file.write(text.toString())
+        file.flush()
+        yield os.path.realpath(file.name)
