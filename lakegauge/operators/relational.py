@@ -26,13 +26,18 @@ def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
     return rows.agg(*named(**{name: "count(*)"}))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of this table, which is no stream, at a few megabytes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _SMALL_INPUT_BYTES
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share out an input that is too small to be split, before work that is heavy per row.
 
     Spark sizes its tasks by compressed bytes, so it gives a few megabytes to one core however many rows they hold.
     A larger input, or a stream, is returned as it is.
     """
-    if rows.isStreaming or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _SMALL_INPUT_BYTES:
+    if rows.isStreaming or not is_small(rows):
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_TASKS))
 

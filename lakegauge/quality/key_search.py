@@ -7,24 +7,26 @@ by counting, never by the estimate.
 
 A wide table has too many sets to list. So the search keeps only the smallest sets that are not ruled out, and works
 upwards from them, a bounded number of sets at a time, until all of those qualify.
+
+Sets that have their most varied column in common are counted from one shuffle of the rows by that column.
 """
 
 import math
+import operator
 from collections import defaultdict, deque
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import constant_rows, named, quoted
-from lakegauge.operators.relational import spread_if_small
+from lakegauge.functions.expressions import quoted
+from lakegauge.operators.gathering import fit_one_task
+from lakegauge.quality.key_counts import ColumnSet, KeyCounts, count_by_column, count_by_key
 from lakegauge.session import run_together
 from lakegauge.sources.tables import constant_table
 
-ColumnSet = frozenset[str]
-
 # About this many sets are estimated and decided together.
 _SETS_PER_STEP = 1500
 
@@ -38,12 +40,8 @@ _MIN_SHARE = 0.02
 # Sets share a query up to this many keys in all. Beyond it, the tasks' partial counts would spill.
 _KEYS_PER_QUERY = 10_000_000
 
-
-class KeyCounts(NamedTuple):
-    """How many of the counted rows have a key of their own, and how many share theirs."""
-
-    once: int = 0
-    repeated: int = 0
+# A shuffle of the rows also counts up to this many sets above the border, in case the estimates were too hopeful.
+_SPARE_SETS = 64
 
 
 def discover_keys(rows: DataFrame, min_uniqueness: float = 0.95) -> DataFrame:
@@ -71,7 +69,7 @@ def _smallest_keys(rows: DataFrame, total: int, min_uniqueness: float) -> dict[C
     while unsettled := sorted(lowest - qualifying.keys(), key=lambda names: (len(names), sorted(names))):
         untried = [names for names in unsettled if not any(map(names.issubset, growing))]
         step = set(islice(_open_sets(untried, growing, columns, qualifying), _SETS_PER_STEP))
-        decided = dict(_count_border(rows, total, min_uniqueness, step)) if step else {}
+        decided = dict(_count_border(rows, total, min_uniqueness, step, columns)) if step else {}
         qualifying |= {names: once for names, once in decided.items() if once is not None}
         failed = set(_largest(growing | (decided.keys() - qualifying.keys())))
         # Ruling out a set that may still grow would only swell ``lowest`` with sets that are about to go.
@@ -122,7 +120,7 @@ def _above(lowest: set[ColumnSet], failed: ColumnSet, columns: Sequence[str]) ->
 
 
 def _count_border(
-    rows: DataFrame, total: int, min_uniqueness: float, undecided: set[ColumnSet]
+    rows: DataFrame, total: int, min_uniqueness: float, undecided: set[ColumnSet], columns: Sequence[str]
 ) -> Iterator[tuple[ColumnSet, int | None]]:
     """Sets that decide all the given ones, each with its unique rows, or with None if it does not qualify."""
     at_best = _uniqueness_at_best(rows, total, undecided)
@@ -133,7 +131,9 @@ def _count_border(
     while undecided:
         border = [*_largest(undecided - promising), *_smallest(undecided & promising)]
         shares = {names: min(max(parts.pop(names, 1), _MIN_SHARE), 1) for names in border}
-        for names, counts in _count_keys(rows, total, shares).items():
+        together = {} if fit_one_task(total) else _by_shared_column(shares, undecided & promising, columns)
+        shares |= {names: 1 for sets in together.values() for names in sets}
+        for names, counts in _count_together(rows, total, shares, together).items():
             if (total - counts.repeated) / total < min_uniqueness:
                 yield names, None
                 undecided = {other for other in undecided if not other <= names}
@@ -149,45 +149,39 @@ def _uniqueness_at_best(rows: DataFrame, total: int, sets: Collection[ColumnSet]
     return {names: (once + 3 * math.sqrt(once * (1 - share))) / (share * total) for names, (once, _) in counted.items()}
 
 
+def _by_shared_column(
+    shares: Mapping[ColumnSet, float], promising: set[ColumnSet], columns: Sequence[str]
+) -> dict[str, list[ColumnSet]]:
+    """The sets by the last of their ``columns``, where they would shuffle at least as many keys as there are rows."""
+    together, spare = {}, sorted(promising - shares.keys(), key=lambda names: (len(names), sorted(names)))
+    last = {names: max(names, key=columns.index) for names in [*shares, *spare]}
+    for name in columns:
+        needed = [names for names in shares if last[names] == name]
+        if sum(map(shares.get, needed)) >= 1:
+            together[name] = needed + [names for names in spare if last[names] == name][:_SPARE_SETS]
+    return together
+
+
+def _count_together(
+    rows: DataFrame, total: int, shares: Mapping[ColumnSet, float], together: Mapping[str, Sequence[ColumnSet]]
+) -> dict[ColumnSet, KeyCounts]:
+    """``_count_keys``, with one shuffle for all the sets that are ``together`` under a column."""
+    counts = [partial(count_by_column, rows, total, sets, name) for name, sets in together.items()]
+    if apart := set(shares).difference(*together.values()):
+        counts.append(partial(_count_keys, rows, total, {names: shares[names] for names in apart}))
+    answers = run_together(rows.sparkSession, operator.call, counts)
+    return {names: counted for answer in answers for names, counted in answer.items()}
+
+
 def _count_keys(rows: DataFrame, total: int, shares: Mapping[ColumnSet, float]) -> dict[ColumnSet, KeyCounts]:
     """Per set, the counts for all rows of the keys whose hash falls in the set's share."""
     per_query = max(1, int(_KEYS_PER_QUERY / (total * max(shares.values()))))
     wanted = list(shares.items())
     queries = [dict(wanted[start : start + per_query]) for start in range(0, len(wanted), per_query)]
-    answers = run_together(rows.sparkSession, lambda some: _count_in_one_scan(rows, some), queries)
+    answers = run_together(rows.sparkSession, lambda some: count_by_key(rows, some), queries)
     return {names: counts for answer in answers for names, counts in answer.items()}
 
 
-def _count_in_one_scan(rows: DataFrame, shares: Mapping[ColumnSet, float]) -> dict[ColumnSet, KeyCounts]:
-    """``_count_keys`` as a single query.
-
-    A key is shuffled as a 128-bit fingerprint, which is short however long its values are, and long enough that a
-    collision is not to be expected in any table.
-    """
-    ranges = [
-        {"set_no": place, "has": [name in names for name in rows.columns], "highest": int(share * 2**64) - 2**63 - 1}
-        for place, (names, share) in enumerate(shares.items())
-    ]
-    hashes, fingerprint = {}, {}
-    for half in ("low", "high"):
-        own = {f"{half}_{place}": quoted(name) for place, name in enumerate(rows.columns)}
-        hashes |= {salt: f"xxhash64('{salt}', {value})" for salt, value in own.items()}
-        fingerprint[half] = " ^ ".join(f"if(has[{place}], {salt}, 0L)" for place, salt in enumerate(own))
-    per_set = (
-        spread_if_small(rows)
-        .select(*named(**hashes))
-        .select("*", F.inline(constant_rows(ranges, "set_no int, has array<boolean>, highest bigint")))
-        .select("set_no", "highest", *named(**fingerprint))
-        .filter("low <= highest")
-        .groupBy("set_no", *fingerprint)
-        .agg(*named(copies="count(*)"))
-        .groupBy("set_no")
-        .agg(*named(once="count_if(copies = 1)", repeated="sum(if(copies > 1, copies, 0))"))
-    )
-    found = {row.set_no: KeyCounts(row.once, row.repeated) for row in per_set.collect()}
-    return {names: found.get(place, KeyCounts()) for place, names in enumerate(shares)}
-
-
 def _smallest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
     return [names for names in sets if not any(other < names for other in sets)]
 

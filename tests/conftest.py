@@ -83,3 +83,11 @@ def at_scale(spark, monkeypatch) -> Iterator[None]:
         spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     ):
         yield
+
+
+@pytest.fixture
+def many_groups(monkeypatch) -> None:
+    """Makes a few thousand keys take the paths of tables whose keys are too many for one task."""
+    monkeypatch.setattr("lakegauge.operators.relational._SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr("lakegauge.operators.gathering.GROUPS_PER_TASK", 1000)
+    monkeypatch.setattr("lakegauge.operators.gathering._ONE_KEY_IN", 16)

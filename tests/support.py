@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakegauge.equivalent_sql import equivalent_sql
 from lakegauge.sources.filesystem import Location
 from lakegauge.sources.versioned import VersionedTable
+from lakegauge.telemetry.capture import Measurement
+from lakegauge.telemetry.facts import task_facts, work_events
 
 WRITE_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -97,6 +99,11 @@ def table(columns: str, *rows: tuple, **constants: object) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True), **constants) for row in rows]
 
 
+def task_totals(measurement: Measurement, *aggregates: str) -> tuple:
+    """SQL aggregates over the task facts of a measured region."""
+    return tuple(task_facts(work_events(measurement.log())).selectExpr(*aggregates).first())
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
