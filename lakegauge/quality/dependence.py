@@ -1,19 +1,24 @@
 """How much a table's columns tell about each other: a guide to redundant columns and to constraints worth declaring."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import named, quoted
-from lakegauge.operators.combine import side_by_side
-from lakegauge.operators.relational import spread_if_small
+from lakegauge.functions.expressions import named
+from lakegauge.operators.combine import side_by_side, stack
+from lakegauge.operators.gathering import estimate_groups, fit_one_task, gather, shortened
+from lakegauge.operators.relational import is_small, spread_if_small
 from lakegauge.sources.tables import constant_table
 
 # What a pair's rows are counted by: both values, the first alone, or the second alone.
 _SIDES = ("both", "first", "second")
 
+# The two columns of each pair, by its number.
+_Pairs = Mapping[int, tuple[str, str]]
+
 
 def pairwise_dependence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per pair of the columns, over the rows in which both are filled: entropies in nats and mutual information.
@@ -21,15 +26,16 @@ def pairwise_dependence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``first_determines`` is the greatest share of those rows that can be kept so that each first value has only one
     second value, and ``second_determines`` the reverse. The measures are null for a pair without rows.
 
-    All pairs are counted in one scan. Values are shuffled as 128-bit fingerprints, and only ever aggregated, so neither
-    long texts nor a dominant value matter.
+    Pairs with few combinations of values are counted in one scan. The others share one shuffle of the rows per more
+    varied column. Texts are shuffled as 128-bit fingerprints, and the rows of a dominant value are only ever
+    aggregated, so neither long texts nor such a value matter.
     """
     pairs = list(combinations(columns, 2))
     if not pairs:
         raise ValueError("give at least two columns")
     labels = [{"pair": place, "first_column": pair[0], "second_column": pair[1]} for place, pair in enumerate(pairs)]
     named_pairs = constant_table(rows.sparkSession, labels, "pair int, first_column string, second_column string")
-    measured = _distributions(_joint_counts(rows, columns)).groupBy("pair")
+    measured = _distributions(stack(_joint_counts(rows, columns))).groupBy("pair")
     by_side = {side: f"max(struct(size, entropy, kept)) FILTER (WHERE side = '{side}')" for side in _SIDES}
     shared = "first.entropy + second.entropy - both.entropy"
     return side_by_side([named_pairs, measured.agg(*named(**by_side))], ["pair"]).select(
@@ -46,19 +52,42 @@ def pairwise_dependence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _joint_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``copies`` of every combination of values in every ``pair``."""
+def _joint_counts(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The ``copies`` of every combination of values in every ``pair``, in parts that share no combination."""
+    names = {name: f"value_{place}" for place, name in enumerate(columns)}
+    values = shortened(rows, list(names)).toDF(*names.values())
+    pairs = dict(enumerate(combinations([names[name] for name in columns], 2)))
+    if is_small(rows):
+        yield _count_pairs(spread_if_small(values), pairs)
+        return
+    total, sizes = estimate_groups(values, [*pairs.values(), *([name] for name in values.columns)])
+    variety, by_column = dict(zip(values.columns, sizes[len(pairs) :])), defaultdict(dict)
+    for number, pair in pairs.items():
+        by_column[None if fit_one_task(sizes[number] * len(pairs)) else max(pair, key=variety.get)][number] = pair
+    if few := by_column.pop(None, None):
+        yield _count_pairs(values, few)
+    for name, some in by_column.items():
+        # As a task has all combinations of its values, their totals per value also shrink to a row before the shuffle.
+        placed = values.selectExpr("*", f"hash({name}) AS place")
+        parts = gather(placed, ["place"], total, sum(sizes[number] for number in some))
+        yield from (_count_pairs(part, some, "place") for part in parts if part is not None)
+
+
+def _count_pairs(values: DataFrame, pairs: _Pairs, *gathered_by: str) -> DataFrame:
+    """One part of ``_joint_counts``. Grouping also by what the rows are ``gathered_by`` spares the shuffle."""
     prints = {
-        f"{half}_{place}": f"if({quoted(name)} IS NULL, NULL, xxhash64('{half}', {quoted(name)}))"
-        for place, name in enumerate(columns)
+        f"{half}_{name}": f"if({name} IS NULL, NULL, xxhash64('{half}', {name}))"
+        for pair in pairs.values()
+        for name in pair
         for half in ("low", "high")
     }
     cells = [
-        f"struct({pair} AS pair, low_{a} AS a_low, high_{a} AS a_high, low_{b} AS b_low, high_{b} AS b_high)"
-        for pair, (a, b) in enumerate(combinations(range(len(columns)), 2))
+        f"struct({number} AS pair, low_{a} AS a_low, high_{a} AS a_high, low_{b} AS b_low, high_{b} AS b_high)"
+        for number, (a, b) in pairs.items()
     ]
-    paired = spread_if_small(rows.select(*named(**prints))).selectExpr(f"inline(array({', '.join(cells)}))").dropna()
-    return paired.groupBy(*paired.columns).agg(*named(copies="count(*)"))
+    printed = values.select(*gathered_by, *named(**prints))
+    paired = printed.selectExpr(*gathered_by, f"inline(array({', '.join(cells)}))").dropna()
+    return paired.groupBy(*paired.columns).agg(*named(copies="count(*)")).drop(*gathered_by)
 
 
 def _distributions(joint: DataFrame) -> DataFrame:
