@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.expressions import quoted, unused_name
+from lakegauge.functions.expressions import named, quoted, unused_name
 from lakegauge.operators.hot_keys import Pieces, plan_pieces
 from lakegauge.session import broadcast_bytes
 from lakegauge.sources.filesystem import Location
@@ -18,6 +18,9 @@ _PIECES_PER_TASK = 32
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# With this many keys in each 64-bit word, a Bloom filter lets through about one in a hundred other keys.
+_KEYS_PER_WORD = 4
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Nulls in the keys compare equal.
@@ -31,6 +34,16 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return StoredPartners.of(per_key, keys).join(rows, how)
 
 
+def join_rare_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_per_key`` where most rows have no partner. The keys must have the same types on both sides.
+
+    If the partners are too many to broadcast, a Bloom filter of their keys is, and only the rows that pass it are
+    shuffled and joined. Its size is bounded: beyond some millions of partners more rows pass, with the same result.
+    A ``left`` or ``left_anti`` join reads ``rows`` once more, for the others.
+    """
+    return StoredPartners.of(per_key, keys).join_rare(rows, how)
+
+
 def with_new_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``.
 
@@ -65,6 +78,13 @@ class StoredPartners:
             return join_null_safe(rows, self.rows.hint("merge"), self.keys, how)
         return _join_salted(rows, self.rows, self.keys, how, pieces)
 
+    def join_rare(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._fits_broadcast:
+            return self.join(rows, how)
+        candidates, others = _sift(rows, self.rows, self.keys)
+        joined = self.join(candidates, how)
+        return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
     @cached_property
     def _fits_broadcast(self) -> bool:
         # A narrow key takes only a byte or two in a file but about a hundred in memory, so rows are limited too.
@@ -78,6 +98,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(partners), F.expr(condition), how).drop(*partners.values())
 
 
+def _sift(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner, and those that surely have none. Each key sets three bits in one word."""
+    # Texts that are equal under a collation may have different hashes.
+    exact = [quoted(key) for key, kind in rows.select(*map(quoted, keys)).dtypes if " collate " not in kind]
+    key_hash = f"xxhash64({', '.join(exact) or 'NULL'})"
+    words = min(per_key.count() // _KEYS_PER_WORD + 1, _MAX_BROADCAST_ROWS)
+    word, bits, taken = (unused_name(name, rows) for name in ("_word", "_bits", "_taken"))
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    place = named(**{word: f"pmod(shiftright({key_hash}, 18), {words})", bits: own_bits})
+    bloom = materialize(per_key.select(*place).groupBy(word).agg(F.bit_or(bits).alias(taken)))
+    looked_up = rows.select("*", *place).join(F.broadcast(bloom), word, "left")
+    passes = F.expr(f"(nvl({taken}, 0) & {bits}) = {bits}")
+    return looked_up.filter(passes).drop(word, bits, taken), looked_up.filter(~passes).drop(word, bits, taken)
+
+
 def _join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, pieces: Pieces) -> DataFrame:
     """Cut each hot key into pieces in proportion to its share, and give every piece a copy of the key's partner."""
     types = dict(rows.dtypes)

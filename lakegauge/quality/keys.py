@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from lakegauge.functions.expressions import named
-from lakegauge.operators.joins import join_per_key
+from lakegauge.operators.joins import join_rare_keys
 from lakegauge.quality.analysis import OCCURRENCES, key_frequencies
 
 
@@ -16,5 +16,5 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def describe_repeats(rows: DataFrame, key: Sequence[str], details: Mapping[str, str | Column]) -> DataFrame:
     """The repeated keys with further aggregates, which are computed only for the few rows that have such a key."""
-    repeats = join_per_key(rows, repeated_keys(rows, key).select(*key), key, "left_semi")
+    repeats = join_rare_keys(rows, repeated_keys(rows, key).select(*key), key, "left_semi")
     return repeats.groupBy(*key).agg(*named(occurrences="count(*)", **details))

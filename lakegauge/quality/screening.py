@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions.expressions import named, quoted
 from lakegauge.operators.combine import stack
 from lakegauge.operators.increments import unrecorded_rows
-from lakegauge.operators.joins import join_null_safe, join_per_key, with_new_keys
+from lakegauge.operators.joins import join_null_safe, join_per_key, join_rare_keys, with_new_keys
 from lakegauge.operators.upsert import latest_per_key
 from lakegauge.quality.analysis import OCCURRENCES
 from lakegauge.quality.checks import SUCCESS, Check, verify
@@ -29,7 +29,7 @@ def quarantine_rows(rows: DataFrame, key: Sequence[str], amount: str, output: Sp
         "repeated_key": f"{OCCURRENCES} IS NOT NULL",
         f"negative_{amount}": f"({quoted(amount)} < 0) IS TRUE",
     }
-    flagged = join_per_key(rows, repeated_keys(rows, key), key, "left").select(
+    flagged = join_rare_keys(rows, repeated_keys(rows, key), key, "left").select(
         *map(quoted, rows.columns), *named(**flags)
     )
     output.replace(flagged, F.expr(" OR ".join(map(quoted, flags))), reasons=list(flags))

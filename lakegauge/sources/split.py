@@ -1,6 +1,7 @@
 """A table of accepted rows and a table of rejected ones that are always written together."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lakegauge.sources.versioned import VersionedTable
 
 _OUTCOME = "_outcome"
 _IS_REASON = "is_reason"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class SplitOutput:
@@ -28,11 +30,13 @@ class SplitOutput:
 
     def replace(self, rows: DataFrame, is_rejected: Column, reasons: Sequence[str] = ()) -> None:
         """Replace both tables. The ``reasons`` columns are kept for rejected rows only."""
-        self.table.replace(self._routed(rows, is_rejected, rows.columns, reasons), gather=False)
+        with _both_files_open(rows.sparkSession):
+            self.table.replace(self._routed(rows, is_rejected, rows.columns, reasons), gather=False)
 
     def append(self, rows: DataFrame, is_rejected: Column, columns: Sequence[str]) -> None:
         """Add these ``columns`` of each row to one of the tables."""
-        self.table.append(self._routed(rows, is_rejected, columns, ()), gather=False)
+        with _both_files_open(rows.sparkSession):
+            self.table.append(self._routed(rows, is_rejected, columns, ()), gather=False)
 
     def _routed(
         self, rows: DataFrame, is_rejected: Column, columns: Sequence[str], reasons: Sequence[str]
@@ -42,3 +46,17 @@ class SplitOutput:
             *[F.when(is_rejected, column(name)).alias(name, metadata={_IS_REASON: True}) for name in reasons],
             F.when(is_rejected, self._rejected).otherwise(self._accepted).alias(_OUTCOME),
         )
+
+
+@contextmanager
+def _both_files_open(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chose a limit, let a task write to both tables at once and not sort all its rows first."""
+    if spark.conf.get(_OPEN_FILES, None):
+        yield
+        return
+    # Spark goes back to sorting as soon as the limit is reached, so it has to be above two.
+    spark.conf.set(_OPEN_FILES, "3")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
