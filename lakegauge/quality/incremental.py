@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, named, quoted, sums_of
 from lakegauge.operators.combine import side_by_side, stack
+from lakegauge.operators.grouping import aggregate_per_key
 from lakegauge.operators.increments import row_fingerprint, unrecorded_rows
 from lakegauge.operators.joins import StoredPartners, join_per_key
 from lakegauge.quality.analysis import (
@@ -88,7 +89,7 @@ class KeyLedger:
                 return
             earlier = self._earlier_sightings(rows).withColumnRenamed(OCCURRENCES, "seen").drop(self._period)
             sightings = stack([sightings, earlier])
-        counted = sightings.groupBy(*self._identity).agg(*named(**sums_of(OCCURRENCES, "seen")))
+        counted = aggregate_per_key(sightings, self._identity, *named(**sums_of(OCCURRENCES, "seen")))
         constants = {self._period: F.lit(period).cast("bigint"), "is_new": F.lit(True), "seen_on_record": F.col("seen")}
         self._record(counted.filter(f"{OCCURRENCES} > 0").withColumns(constants))
 
@@ -131,7 +132,8 @@ class KeyLedger:
 
     def _earlier_sightings(self, rows: DataFrame) -> DataFrame:
         """The sightings of the keys in ``rows``. Without partitions, the range of the first key column skips files."""
-        keys = StoredPartners.of(rows.select(*self._key).distinct(), self._key)
+        counted = aggregate_per_key(rows, self._key, F.count("*").alias(OCCURRENCES))
+        keys = StoredPartners.of(counted.drop(OCCURRENCES), self._key)
         if self._sightings.current.partition_by:
             nearby = self._sightings.read(self._sightings.partitions_of(keys.rows))
         else:
