@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import constant_rows, named, quoted
 from lakegauge.operators.combine import side_by_side
+from lakegauge.operators.grouping import aggregate_per_key
 from lakegauge.quality.metrics import KeyMetric, Metric, ScanMetric
 from lakegauge.sources.scratch import materialize
 
@@ -96,8 +97,8 @@ def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_frequencies(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each key occurs (``OCCURRENCES``), within each group of ``by``."""
-    columns = map(quoted, dict.fromkeys([*by, *key]))
-    return with_key(rows, key).groupBy(*columns).agg(F.count("*").alias(OCCURRENCES))
+    columns = list(dict.fromkeys([*by, *key]))
+    return aggregate_per_key(with_key(rows, key), columns, F.count("*").alias(OCCURRENCES))
 
 
 def key_totals(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
