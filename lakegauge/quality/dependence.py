@@ -2,20 +2,23 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField, StructType
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.combine import side_by_side, stack
 from lakegauge.operators.gathering import estimate_groups, fit_one_task, gather, shortened
-from lakegauge.operators.relational import is_small, spread_if_small
+from lakegauge.operators.relational import is_small, keep_columns, spread_if_small
 from lakegauge.sources.tables import constant_table
 
 # What a pair's rows are counted by: both values, the first alone, or the second alone.
 _SIDES = ("both", "first", "second")
 
+_HALVES = ("low", "high")
+
 # The two columns of each pair, by its number.
 _Pairs = Mapping[int, tuple[str, str]]
 
@@ -26,7 +29,7 @@ def pairwise_dependence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``first_determines`` is the greatest share of those rows that can be kept so that each first value has only one
     second value, and ``second_determines`` the reverse. The measures are null for a pair without rows.
 
-    Pairs with few combinations of values are counted in one scan. The others share one shuffle of the rows per more
+    Pairs with few combinations of values are counted in one scan. The others share one shuffle of the rows per much
     varied column. Texts are shuffled as 128-bit fingerprints, and the rows of a dominant value are only ever
     aggregated, so neither long texts nor such a value matter.
     """
@@ -55,39 +58,76 @@ def pairwise_dependence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _joint_counts(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """The ``copies`` of every combination of values in every ``pair``, in parts that share no combination."""
     names = {name: f"value_{place}" for place, name in enumerate(columns)}
-    values = shortened(rows, list(names)).toDF(*names.values())
+    chosen = keep_columns(rows, list(names)).toDF(*names.values())
+    values = shortened(chosen, chosen.columns)
     pairs = dict(enumerate(combinations([names[name] for name in columns], 2)))
     if is_small(rows):
-        yield _count_pairs(spread_if_small(values), pairs)
+        yield _count_pairs(_in_halves(spread_if_small(values)), pairs)
         return
     total, sizes = estimate_groups(values, [*pairs.values(), *([name] for name in values.columns)])
-    variety, by_column = dict(zip(values.columns, sizes[len(pairs) :])), defaultdict(dict)
+    # A pair goes to the column whose different values take more room, since the other is copied to every task.
+    room = {field.name: size * len(_numbers(field)) for field, size in zip(values.schema, sizes[len(pairs) :])}
+    by_column = defaultdict(dict)
     for number, pair in pairs.items():
-        by_column[None if fit_one_task(sizes[number] * len(pairs)) else max(pair, key=variety.get)][number] = pair
+        by_column[None if fit_one_task(sizes[number] * len(pairs)) else max(pair, key=room.get)][number] = pair
     if few := by_column.pop(None, None):
-        yield _count_pairs(values, few)
+        yield _count_pairs(_in_halves(values), few)
     for name, some in by_column.items():
         # As a task has all combinations of its values, their totals per value also shrink to a row before the shuffle.
-        placed = values.selectExpr("*", f"hash({name}) AS place")
-        parts = gather(placed, ["place"], total, sum(sizes[number] for number in some))
-        yield from (_count_pairs(part, some, "place") for part in parts if part is not None)
-
-
-def _count_pairs(values: DataFrame, pairs: _Pairs, *gathered_by: str) -> DataFrame:
-    """One part of ``_joint_counts``. Grouping also by what the rows are ``gathered_by`` spares the shuffle."""
-    prints = {
-        f"{half}_{name}": f"if({name} IS NULL, NULL, xxhash64('{half}', {name}))"
-        for pair in pairs.values()
-        for name in pair
-        for half in ("low", "high")
+        filled = shortened(chosen.filter(f"{name} IS NOT NULL"), chosen.columns)
+        parts = gather(_in_halves(filled), [f"low_{name}"], total, sum(sizes[number] for number in some))
+        yield from (_count_partners(part, some, name) for part in parts if part is not None)
+
+
+def _numbers(field: StructField) -> list[str]:
+    """SQL for the one or two 64-bit numbers that stand for a shortened value. Unlike hashes, ids and dates compress."""
+    name, kind = field.name, field.dataType
+    if isinstance(kind, StructType):
+        return [f"{name}.{half}" for half in kind.names]
+    if isinstance(kind, (BooleanType, IntegralType)):
+        return [f"bigint({name})"]
+    if isinstance(kind, DateType):
+        return [f"bigint(unix_date({name}))"]
+    # No two values of up to 64 bits have the same xxhash64, and only a decimal can be longer.
+    halves = _HALVES if isinstance(kind, DecimalType) else _HALVES[:1]
+    return [f"if({name} IS NULL, NULL, xxhash64('{half}', {name}))" for half in halves]
+
+
+def _in_halves(values: DataFrame) -> DataFrame:
+    """Every column as the two plain columns ``low_*``, which is null for null, and ``high_*``, which may be just 0."""
+    halves = {
+        f"{half}_{field.name}": number
+        for field in values.schema
+        for half, number in zip_longest(_HALVES, _numbers(field), fillvalue="0L")
     }
+    return values.select(*named(**halves))
+
+
+def _count_pairs(halves: DataFrame, pairs: _Pairs) -> DataFrame:
+    """One part of ``_joint_counts``."""
     cells = [
         f"struct({number} AS pair, low_{a} AS a_low, high_{a} AS a_high, low_{b} AS b_low, high_{b} AS b_high)"
         for number, (a, b) in pairs.items()
     ]
-    printed = values.select(*gathered_by, *named(**prints))
-    paired = printed.selectExpr(*gathered_by, f"inline(array({', '.join(cells)}))").dropna()
-    return paired.groupBy(*paired.columns).agg(*named(copies="count(*)")).drop(*gathered_by)
+    return _count_cells(halves, cells)
+
+
+def _count_partners(halves: DataFrame, pairs: _Pairs, shared: str) -> DataFrame:
+    """``_count_pairs`` for pairs with a ``shared`` column. Rows that are gathered by it need no further shuffle."""
+    partners = {number: b if a == shared else a for number, (a, b) in pairs.items()}
+    cells = [f"struct({number} AS pair, low_{name} AS low, high_{name} AS high)" for number, name in partners.items()]
+    counted = _count_cells(halves, cells, f"low_{shared}", f"high_{shared}")
+    is_first, sides = F.col("pair").isin([number for number, (a, _) in pairs.items() if a == shared]), {}
+    for half in _HALVES:
+        own, partner = F.col(f"{half}_{shared}"), F.col(half)
+        sides[f"a_{half}"] = F.when(is_first, own).otherwise(partner)
+        sides[f"b_{half}"] = F.when(is_first, partner).otherwise(own)
+    return counted.select("pair", *named(**sides), "copies")
+
+
+def _count_cells(halves: DataFrame, cells: Sequence[str], *shared: str) -> DataFrame:
+    paired = halves.selectExpr(*shared, f"inline(array({', '.join(cells)}))").dropna()
+    return paired.groupBy(*paired.columns).agg(*named(copies="count(*)"))
 
 
 def _distributions(joint: DataFrame) -> DataFrame:

@@ -1,5 +1,11 @@
 """Column dependence where pairs have about as many combinations as rows."""
 
+import math
+from collections import Counter
+from itertools import combinations
+
+import pytest
+
 from lakegauge.quality.dependence import pairwise_dependence
 from lakegauge.telemetry.capture import measured
 from tests.support import assert_rows, task_totals
@@ -23,3 +29,48 @@ def test_hot_values_and_nulls_give_the_same_measures_as_in_a_small_table(spark,
     expected = pairwise_dependence(rows, rows.columns).collect()
     request.getfixturevalue("many_groups")
     assert_rows(pairwise_dependence(rows, rows.columns), expected)
+
+
+def test_a_row_takes_only_one_fingerprint_through_the_shuffles(spark, many_groups, monkeypatch):
+    monkeypatch.setattr("lakegauge.operators.gathering.GROUPS_PER_TASK", 50_000)
+    rows = spark.range(0, 600_000, 1, 1).selectExpr(
+        "id div 30000 AS day", "id % 30000 AS item", "concat('name ', id % 30000 % 24000) AS name"
+    )
+    dependence = pairwise_dependence(rows, rows.columns)
+    with measured(spark) as measurement:
+        found = dependence.collect()
+    assert sorted(row.second_determines for row in found) == [0.05, 0.05, 0.8]
+    assert task_totals(measurement, "sum(shuffle_bytes_written)")[0] < 40 * 600_000
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_values_of_any_type_with_nulls_and_repeats_are_counted_exactly(spark, request, is_large):
+    once = spark.range(600).selectExpr(
+        "date_from_unix_date(int(nullif(id % 9, 8) - 4)) AS day",
+        "shiftleft(nullif(id % 250, 7) - 100, 32) AS code",
+        "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(id % 300) END AS name",
+        "timestamp_micros(nullif(id % 400, 1)) AS moment",
+        "CAST(id % 3 AS decimal(10, 0)) * 18446744073709551616BD AS amount",
+        "double(elt(int(id % 5) + 1, 'NaN', '0.0', '-0.0', '0.5', NULL)) AS share",
+        "nullif(id % 4, 3) > 0 AS flag",
+    )
+    rows = once.union(once)
+    stored = [["NaN" if value != value else value for value in row] for row in rows.collect()]
+    expected = [
+        (first, second, *measures_of([(row[a], row[b]) for row in stored if None not in (row[a], row[b])]))
+        for (a, first), (b, second) in combinations(enumerate(rows.columns), 2)
+    ]
+    if is_large:
+        request.getfixturevalue("many_groups")
+    assert_rows(pairwise_dependence(rows, rows.columns), expected)
+
+
+def measures_of(pairs: list[tuple]) -> tuple:
+    size = len(pairs)
+    first, second, both = (
+        sum(copies / size * math.log(size / copies) for copies in Counter(values).values())
+        for values in (*zip(*pairs), pairs)
+    )
+    rising = Counter(pairs).most_common()[::-1]
+    kept = [sum({pair[side]: copies for pair, copies in rising}.values()) / size for side in (0, 1)]
+    return size, first, second, max(first + second - both, 0.0), *kept
