expire_raw_rows: write the weeks without sorting the rows

Symptom: Each task of expire_raw_rows held all its rows before writing any, so large input splits spilled to disk.
Evidence: The plan had a sort by week before both writes, the append and the rewrite of the cutoff week. On 5.1 million rows the largest writing task held 134 MB.
Fix: Keep one file open per week, for up to 26 weeks in a task, and stream the rows into them. Split outputs already wrote this way, and both now share the helper.
Effect: at 1 GB of input CPU 288 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 1.72 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 705 -> 105 MB; at 6 GB of input CPU 894 -> 768 s, shuffle 0.00 -> 0.00 GB, spill 7.87 -> 0.00 GB, read 2.19 -> 2.16 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 906 -> 135 MB; with hot keys, at 1 GB of input CPU 279 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 1.70 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 705 -> 105 MB.

@@ -18,6 +18,7 @@ from lakegauge.sources.filesystem import Location
 from lakegauge.sources.history import read_history
 from lakegauge.sources.tables import constant_table, listing_of
 from lakegauge.sources.versioned import NO_VALUE, Batch, Version, VersionedTable
+from lakegauge.sources.writers import files_kept_open
 
 # A compacted date has at most one file more than it fills with files of this share of the target size.
 _MIN_FILE_SHARE = 0.64
@@ -25,6 +26,9 @@ _MIN_FILE_SHARE = 0.64
 # A table notes the version of its last compaction under this name.
 _COMPACTION = "compaction"
 
+# Every open file has its own buffers, so a task writes at most half a year of weeks at once.
+_MAX_OPEN_WEEKS = 26
+
 
 class ExpiringTable:
     """A table stored in one folder per week of ``time_column``, so that retention is cheap however large it is."""
@@ -37,8 +41,9 @@ class ExpiringTable:
             raise ValueError(f"the table at {root} is not stored by week of {time_column}")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. They arrive in time order, so a task has few weeks to write and nothing needs to be shuffled."""
-        self.table.append(rows, gather=False)
+        """Add rows. They arrive in time order, so a task has few weeks to write and needs no shuffle and no sort."""
+        with files_kept_open(rows.sparkSession, _MAX_OPEN_WEEKS):
+            self.table.append(rows, gather=False)
 
     def expire(self, retention: Retention, plans: str | None = None) -> DataFrame:
         """Take the expired rows out in one atomic step, then write and return the plan to remove their files.
@@ -50,7 +55,8 @@ class ExpiringTable:
         boundary = (cutoff - date(1970, 1, 1)).days - cutoff.weekday()
         affected = {week for week in self.table.partitions() if week != NO_VALUE and int(week) <= boundary}
         survivors = self.table.read([str(boundary)]).filter(~retention.has_expired(self._time_column))
-        self.table.replace(survivors, affected, gather=False)
+        with files_kept_open(self.table.spark, _MAX_OPEN_WEEKS):
+            self.table.replace(survivors, affected, gather=False)
         superseded = [self.table.path_of(folder) for folder, week in before.folders.items() if week in affected]
         plan = listing_of(self.table.spark, superseded, self.table.root)
         return write_plan(plan, f"{plans or self.table.root}/expired_rows")

@@ -1,17 +1,17 @@
 """A table of accepted rows and a table of rejected ones that are always written together."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import column, quoted
 from lakegauge.sources.versioned import VersionedTable
+from lakegauge.sources.writers import files_kept_open
 
 _OUTCOME = "_outcome"
 _IS_REASON = "is_reason"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class SplitOutput:
@@ -48,15 +48,6 @@ class SplitOutput:
         )
 
 
-@contextmanager
-def _both_files_open(spark: SparkSession) -> Iterator[None]:
+def _both_files_open(spark: SparkSession) -> AbstractContextManager[None]:
     """Unless the session chose a limit, let a task write to both tables at once and not sort all its rows first."""
-    if spark.conf.get(_OPEN_FILES, None):
-        yield
-        return
-    # Spark goes back to sorting as soon as the limit is reached, so it has to be above two.
-    spark.conf.set(_OPEN_FILES, "3")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_FILES)
+    return files_kept_open(spark, partitions=2)

@@ -19,7 +19,8 @@ from lakegauge.plans import upkeep
 from lakegauge.sources.history import append_history, read_history
 from lakegauge.sources.tables import load_table, table_path
 from lakegauge.sources.versioned import VersionedTable
-from tests.support import assert_rows, stop_at_commit
+from lakegauge.telemetry.capture import measured
+from tests.support import assert_rows, stop_at_commit, task_totals
 
 
 def make_files(root: Path, contents: dict[str, str], age_days: int = 0) -> FileTree:
@@ -176,6 +177,30 @@ def test_row_retention_plans_the_removal_of_exactly_the_files_that_it_supersedes
     assert_rows(raw.table.read(), kept)
 
 
+def test_an_expiring_table_is_written_and_trimmed_without_holding_its_rows(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("TIMESTAMP_NTZ '2025-06-30 19:00:00' - id * INTERVAL 1 HOUR AS received_at")
+    raw = ExpiringTable(spark, str(tmp_path), "received_at")
+    with measured(spark) as measurement:
+        raw.append(rows)
+        raw.expire(ROW_RETENTION)
+    assert task_totals(measurement, "max(peak_execution_memory)") == (0,)
+    assert raw.table.read().count() == 7 * 24
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("count", [0, 600])
+def test_unordered_repeated_and_undated_rows_of_many_weeks_are_all_stored(spark, tmp_path, count):
+    days = "nullif(id * 37 % 300, 150) * INTERVAL 1 DAY"
+    rows = spark.range(0, count, 1, 1).selectExpr(f"TIMESTAMP_NTZ '2025-06-30 20:00:00' - {days} AS received_at")
+    raw, given = ExpiringTable(spark, str(tmp_path), "received_at"), rows.collect()
+    raw.append(rows)
+    assert_rows(raw.table.read(), given)
+    assert len(raw.table.read().inputFiles()) == len(raw.table.partitions())
+    raw.expire(ROW_RETENTION)
+    kept = [row for row in given if row.received_at is None or row.received_at >= ROW_RETENTION.cutoff]
+    assert_rows(raw.table.read(), kept)
+
+
 def test_a_table_with_another_layout_is_not_taken_for_an_expiring_one(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), partition_by="id").append(spark.range(2))
     with pytest.raises(ValueError, match="by week"):
