straggler_tasks: take both medians from one shuffle

Symptom: straggler_tasks wrote and read 52 MB of shuffle for 0.02 GB of task history.
Evidence: The medians took three shuffles: 14 MB to count equal values, 22 MB to rank them and 5 MB to pick them. Counting saved almost nothing, as 349,488 tasks still became 648,333 rows.
Fix: exact_quantiles has a mostly_distinct option that shuffles the rows once by group, and then splits, ranks and picks the values within the task. Hot stages are still counted and sliced across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 177 -> 213 s, shuffle 0.68 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 118 -> 110 MB; at 6 GB of input CPU 396 -> 354 s, shuffle 4.20 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 181 -> 185 s, shuffle 0.64 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 118 -> 110 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
 from lakegauge.operators.joins import join_null_safe
-from lakegauge.operators.slices import IS_CUT, SLICE, find_cuts
+from lakegauge.operators.slices import IS_CUT, SLICE, Cuts, find_cuts
 
 # Takes SQL for a value within the slice and for what other slices carry over, which may be null, and merges them.
 Combine = Callable[[str, str], str]
@@ -54,7 +54,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    cuts: Cuts | None
 
     @classmethod
     def of(
@@ -65,7 +65,11 @@ class OrderedGroups:
         If ``rows`` is an aggregate, give the rows it sums up as ``source``; they can be read without a shuffle.
         """
         cuts = find_cuts(rows if source is None else source, keys, order)
-        return cls(cuts.apply(rows) if cuts else rows, keys, order, has_cuts=cuts is not None)
+        return cls(cuts.apply(rows) if cuts else rows, keys, order, cuts)
+
+    @property
+    def has_cuts(self) -> bool:
+        return self.cuts is not None
 
     @property
     def rows(self) -> DataFrame:

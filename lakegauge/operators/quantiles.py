@@ -1,14 +1,18 @@
 """Exact quantiles per group that never hold a group's values in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.expressions import named
+from lakegauge.operators.combine import stack
+from lakegauge.operators.joins import join_null_safe
 from lakegauge.operators.ordered import OrderedGroups, group_sum, sum_before
+from lakegauge.operators.slices import IS_CUT
+from lakegauge.session import shuffle_partitions
 
 
 class Quantile(NamedTuple):
@@ -22,23 +26,64 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], **quantiles: Quantile) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], *, mostly_distinct: bool = False, **quantiles: Quantile
+) -> DataFrame:
     """One row per group with the named quantiles and ``value_count``. Nulls are left out.
 
-    The columns must have a common type. Equal values are counted before anything is sorted.
+    The columns must have a common type. Equal values are counted before anything is sorted. That saves nothing where
+    a group's values are ``mostly_distinct``, so then only large groups are counted, and the others take one shuffle
+    instead of three. The result is the same either way.
     """
     columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value")).filter("value IS NOT NULL")
-    counted = values.groupBy(*values.columns).agg(*named(copies="count(*)"))
-    ranked = OrderedGroups.of(counted, [*keys, "column_no"], ["value"], source=values).with_running(
-        smaller=sum_before("copies"), value_count=group_sum("copies")
-    )
-    picks = {
-        name: f"max(value) FILTER (WHERE column_no = {columns.index(column)} AND {_holds_rank(share)})"
+    is_candidate = " OR ".join(_holds_rank(share) for _, share in quantiles.values())
+    picks = {"value_count": "max(value_count)"} | {
+        name: f"max(if(column_no = {columns.index(column)} AND {_holds_rank(share)}, value, NULL))"
         for name, (column, share) in quantiles.items()
     }
-    candidates = ranked.rows.filter(" OR ".join(_holds_rank(share) for _, share in quantiles.values()))
-    return candidates.groupBy(*keys).agg(*named(value_count="max(value_count)", **picks))
+    if mostly_distinct:
+        parts = _gathered_groups(rows, keys, columns)
+        return stack(_aggregate_sorted(_ranked(part).filter(is_candidate), keys, picks) for part in parts)
+    values = _values(rows, keys, columns)
+    groups = OrderedGroups.of(_counted(values), [*keys, "column_no"], ["value"], source=values)
+    return _ranked(groups).filter(is_candidate).groupBy(*keys).agg(*named(**picks))
+
+
+def _values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value")).filter("value IS NOT NULL")
+
+
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy(*values.columns).agg(*named(copies="count(*)"))
+
+
+def _ranked(groups: OrderedGroups) -> DataFrame:
+    return groups.with_running(smaller=sum_before("copies"), value_count=group_sum("copies")).rows
+
+
+def _gathered_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Iterator[OrderedGroups]:
+    """The counted values of the large groups, if there are any, and the single values of the others.
+
+    A task gets all columns of a group. So they count together towards its size, and there are more tasks for more
+    columns. Equal single values may be ranked in any order, since each rank still gets the same value.
+    """
+    per_column = [*keys, "column_no"]
+    whole = OrderedGroups.of(_values(rows, keys, columns), keys, ["column_no", "value"])
+    if whole.has_cuts:
+        yield OrderedGroups(_counted(whole.sliced.filter(IS_CUT)), per_column, ["value"], whole.cuts)
+        # There is at most about one large group per task.
+        rows = join_null_safe(rows, F.broadcast(whole.cuts.per_group), keys, "left_anti")
+    gathered = rows.repartition(len(columns) * shuffle_partitions(rows.sparkSession), *keys)
+    yield OrderedGroups(_values(gathered, keys, columns).withColumn("copies", F.lit(1)), per_column, ["value"], None)
+
+
+def _aggregate_sorted(ranked: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per group. A window reuses the order of the ranking, where ``groupBy`` would hold a task's groups."""
+    in_order = Window.partitionBy(*keys).orderBy("column_no", "value")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.expr(aggregate).over(whole) for name, aggregate in aggregates.items()}
+    placed = ranked.select(*keys, *named(_place=F.row_number().over(in_order), **totals))
+    return placed.filter("_place = 1").drop("_place")
 
 
 def _holds_rank(share: float) -> str:

@@ -41,7 +41,7 @@ def stragglers(tasks: DataFrame, factor: int = 3, min_tasks: int = 4) -> DataFra
     """The successful tasks that took over ``factor`` times their stage's median; ``data_skew`` if the input did."""
     successful = _successful(tasks).select(*_STAGE, "task_index", "host", "duration", "input_bytes")
     medians = exact_quantiles(
-        successful, _STAGE, median_duration=median("duration"), median_input=median("input_bytes")
+        successful, _STAGE, mostly_distinct=True, median_duration=median("duration"), median_input=median("input_bytes")
     )
     comparable = medians.filter(f"value_count >= {min_tasks:d} AND median_duration > 0").drop("value_count")
     return (
